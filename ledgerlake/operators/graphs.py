@@ -1,0 +1,166 @@
+"""Graph algorithms as joins and aggregates over a table of edges from ``src`` to ``dst``.
+
+No step gathers a node's neighbours in one place, so a hub is just a hot key. Every pass is stored
+in the shared folder, which keeps plans short and limits the loss of an executor to one pass.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.operators.aggregates import count, largest, smallest, summarise, total
+from ledgerlake.operators.joins import lookup, prepare_lookup
+from ledgerlake.sources.scratch import materialize
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    others = [column for column in edges.columns if column not in ("src", "dst")]
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
+
+
+def with_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add a column of the nodes to each edge, as ``src_<column>`` and ``dst_<column>``."""
+    joined = edges
+    for end in ("src", "dst"):
+        joined = lookup(joined, nodes.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}"), end, skew_from=edges)
+    return joined
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` that has an edge with a ``component``; the label is one of its nodes.
+
+    Each pass renames every node after its first neighbour in a hashed order and merges nodes of the
+    same name, which shrinks the graph by a constant factor, so a chain of n nodes takes O(log n)
+    passes (randomised contraction; Bögeholz, Brand and Todor, 2020). Passes alternate between letting
+    a node keep its own name, which closes a last edge, and not, which folds a hub's leaves at once.
+    """
+    renamings = []
+    edges = edges.select("src", "dst")
+    for number in itertools.count():
+        order = (lambda node: F.xxhash64(node, F.lit(number))) if number else F.col
+        choice = F.col("dst") if number % 2 else F.when(order("src") < order("dst"), F.col("src")).otherwise(F.col("dst"))
+        choices = _both_ways(edges).select(F.col("src").alias("node"), choice.alias("component"))
+        renamings.append(materialize(choices.groupBy("node").agg(F.min_by("component", order("component")).alias("component"))))
+        renamed = with_both_ends(edges, renamings[-1], "component").selectExpr(
+            "least(src_component, dst_component) AS src", "greatest(src_component, dst_component) AS dst"
+        )
+        edges = materialize(renamed.where("src != dst").distinct())
+        if edges.isEmpty():
+            break
+
+    # Composed from the last and smallest renaming backwards, so the full set of nodes is joined only once.
+    labels = renamings.pop()
+    for earlier in reversed(renamings):
+        later = labels.selectExpr("node AS component", "component AS renamed")
+        labels = lookup(earlier, later, "component", "left").selectExpr("node", "coalesce(renamed, component) AS component")
+    return labels
+
+
+def directed_triangles(edges: DataFrame) -> DataFrame:
+    """Every cycle of three nodes, once, as ``ring``: its three edges in order from any starting node.
+
+    A cycle is sought only from its node with the fewest edges. A hub is almost never that node, so
+    its neighbours are not paired up, and m edges give at most O(m^1.5) candidates.
+    """
+    edges = materialize(edges)
+    degrees = materialize(summarise(_both_ways(edges), [F.col("src").alias("node")], {"degree": count()}))
+    ranked = with_both_ends(edges, degrees, "degree").select(
+        F.struct(*edges.columns).alias("edge"),
+        F.expr("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)").alias("climbs"),
+    )
+    leaving = ranked.where("climbs").selectExpr("edge.src AS start", "edge AS first")
+    returning = ranked.where("NOT climbs").selectExpr("edge.dst AS start", "edge AS last")
+    candidates = leaving.join(returning, "start").selectExpr("first", "last", "first.dst AS src", "last.src AS dst")
+    closed = lookup(materialize(candidates.where("src != dst")), edges, ["src", "dst"])
+    return closed.select(F.array("first", F.struct(*edges.columns), "last").alias("ring"))
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The ``score`` of each ``node``, averaging 1, with edges followed in proportion to their ``weight``.
+
+    A node without edges out passes its score to all nodes equally. The search stops once every
+    score's estimated relative error is within the tolerance.
+
+    Money circling in closed loops makes plain iteration converge no faster than the damping factor.
+    Extrapolating over six steps cancels that error for loops of 2, 3 and 6 nodes (power
+    extrapolation; Haveliwala et al., 2003), and six steps also make one Spark query.
+    """
+    steps = 6
+    decay = damping**steps
+    edges = materialize(edges)
+    sent = summarise(edges, [F.col("src").alias("node")], {"sent": total("weight")})
+    nodes = materialize(nodes.join(sent, "node", "left"))
+    shares = lookup(edges, nodes.withColumnRenamed("node", "src"), "src").selectExpr("src", "dst", "weight / sent AS share")
+    from_senders = prepare_lookup(materialize(shares), ["src"], like=nodes)
+    node_count, idle_score = nodes.selectExpr("count(*)", "count_if(sent IS NULL)").first()
+    scores = nodes.withColumn("score", F.lit(1.0))
+    if idle_score == node_count:
+        return scores.drop("sent")
+
+    for block in itertools.count():
+        base = 1 - damping + damping * idle_score / node_count
+        score = base + damping * F.coalesce("received", F.lit(0.0))
+        current = scores.select(F.col("node").alias("src"), ((F.col("score") - base) / damping).alias("received"))
+        for _ in range(steps):
+            passed = from_senders(current, "left").select(F.col("dst").alias("src"), (score * F.col("share")).alias("part"))
+            current = summarise(passed, ["src"], {"received": total("part")})
+        state = materialize(scores.join(current.withColumnRenamed("src", "node"), "node", "left").withColumn("next", score))
+
+        mean, idle_before, idle_after, lowest, highest = state.selectExpr(
+            "avg(next)",
+            "sum(IF(sent IS NULL, score, 0))",
+            "sum(IF(sent IS NULL, next, 0))",
+            "min(next / score)",
+            "max(next / score)",
+        ).first()
+        change = max(highest / mean - 1, 1 - lowest / mean)
+        if change * decay / (1 - decay) <= tolerance:
+            return state.select("node", (F.col("next") / mean).alias("score"))
+        pull = decay if block % 2 else 0.0
+        extrapolated = (F.col("next") / mean - pull * F.col("score")) / (1 - pull)
+        scores = state.select("node", "sent", F.greatest(extrapolated, F.lit(1 - damping)).alias("score"))
+        idle_score = max(idle_after / mean - pull * idle_before, 0.0) / (1 - pull)
+
+
+def modular_communities(edges: DataFrame, resolution: float, settled_share: float, max_passes: int) -> DataFrame:
+    """Label each ``node`` that has an edge with a ``community``, ignoring the direction of the weighted edges.
+
+    Every node moves to the neighbouring community that raises modularity most, as in the first phase
+    of the Louvain method. Modularity charges a community for its total weight, so a hub that everyone
+    is tied to can't absorb them. A changing third of the nodes sits out each pass, which stops
+    neighbours from swapping places for ever.
+    """
+    links = materialize(summarise(_both_ways(edges), ["src", "dst"], {"weight": total("weight")}))
+    labels = materialize(
+        summarise(links, [F.col("src").alias("node")], {"strength": total("weight")}).withColumn("community", F.col("node"))
+    )
+    node_count, all_weight = labels.selectExpr("count(*)", "sum(strength)").first()
+    from_neighbours = prepare_lookup(links, ["dst"], like=labels)
+
+    for number in range(max_passes if node_count else 0):
+        members = lookup(labels, summarise(labels, ["community"], {"volume": total("strength")}), "community")
+        neighbouring = from_neighbours(members.selectExpr("node AS dst", "community", "volume"), "inner")
+        offers = summarise(
+            neighbouring.selectExpr("src AS node", "community", "volume", "weight").union(
+                members.selectExpr("node", "community", "volume", "0")
+            ),
+            ["node", F.col("community").alias("offer")],
+            {"volume": largest("volume"), "weight": total("weight")},
+        )
+        is_own = F.col("offer") == F.col("community")
+        others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
+        gain = F.col("weight") - others / all_weight * F.col("strength") * resolution
+        best = (
+            lookup(offers, labels, "node", skew_from=links.withColumnRenamed("src", "node"))
+            .groupBy("node", "strength", "community")
+            .agg(F.max(F.struct(gain, is_own, F.bitwise_not("offer"), "offer"))["offer"].alias("best"))
+        )
+        sits_out = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(3)) == 0
+        chosen = F.when(sits_out, F.col("community")).otherwise(F.col("best"))
+        labels = materialize(best.select("node", "strength", chosen.alias("community"), F.expr("best != community AS restless")))
+        if labels.where("restless").count() <= (1 - settled_share) * node_count:
+            break
+    return labels.select("node", "community")
