@@ -85,8 +85,8 @@ def refresh_monthly_summary(
 ) -> DataFrame:
     """Bring the monthly summary per customer and type up to date with the transactions that have arrived.
 
-    Ids rise with arrival, so the highest merged id is the position. The backlog is merged in
-    several increments, each published with its position, so a stop loses at most one of them.
+    Ids rise with arrival, so the highest merged id is the position. The ids are cut into
+    equal ranges, each published with its position, so a stop loses the work of one range at most.
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
@@ -95,8 +95,6 @@ def refresh_monthly_summary(
         with store.change() as change:
             _merge_monthly(change, ledger, ledger.transactions)
     else:
-        position = store.progress(MONTHLY_SUMMARY)
-        start = first_id - 1 if position is None else position
         for done in range(1, increments + 1):
-            merge_monthly_increment(store, ledger, start + (last_id - start) * done // increments)
+            merge_monthly_increment(store, ledger, first_id + (last_id - first_id) * done // increments)
     return store.read(MONTHLY_SUMMARY)

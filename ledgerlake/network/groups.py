@@ -67,9 +67,7 @@ def linked_customers(spark: SparkSession, source: Source, *, placeholder_above:
     )
 
 
-def transfer_communities(
-    spark: SparkSession, source: Source, *, resolution: float = 1.0, settled_share: float = 0.98, max_passes: int = 30
-) -> DataFrame:
+def transfer_communities(spark: SparkSession, source: Source, *, resolution: float = 2.0) -> DataFrame:
     """Split the transfer network into tight communities of customers who mostly pay each other.
 
     Ties are weighed by the number of transfers. Each customer is listed with their community's
@@ -78,7 +76,7 @@ def transfer_communities(
     """
     ledger = Ledger.of(spark, source)
     links = materialize(transfer_links(ledger, {"weight": count(), "amount": total("amount")}))
-    labels = modular_communities(links.drop("amount"), resolution, settled_share, max_passes)
+    labels = modular_communities(links.drop("amount"), resolution)
     sent = summarise(
         with_both_ends(links, labels, "community"),
         [F.col("src").alias("node")],

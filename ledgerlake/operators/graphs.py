@@ -125,20 +125,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
         idle_score = max(idle_after / mean - pull * idle_before, 0.0) / (1 - pull)
 
 
-def modular_communities(edges: DataFrame, resolution: float, settled_share: float, max_passes: int) -> DataFrame:
-    """Label each ``node`` that has an edge with a ``community``, ignoring the direction of the weighted edges.
+def _move_nodes(links: DataFrame, resolution: float, settled_share: float, max_passes: int) -> DataFrame:
+    """Let every node join the neighbouring community that raises modularity most, until few still want to move.
 
-    Every node moves to the neighbouring community that raises modularity most, as in the first phase
-    of the Louvain method. Modularity charges a community for its total weight, so a hub that everyone
-    is tied to can't absorb them. A changing third of the nodes sits out each pass, which stops
-    neighbours from swapping places for ever.
+    All nodes choose at once. A move to a smaller community is made only half the time, which stops
+    two neighbours from swapping places for ever.
     """
-    links = materialize(summarise(_both_ways(edges), ["src", "dst"], {"weight": total("weight")}))
-    labels = materialize(
-        summarise(links, [F.col("src").alias("node")], {"strength": total("weight")}).withColumn("community", F.col("node"))
-    )
+    strengths = summarise(links, [F.col("src").alias("node")], {"strength": total("weight")})
+    labels = materialize(strengths.withColumn("community", F.col("node")))
     node_count, all_weight = labels.selectExpr("count(*)", "sum(strength)").first()
-    from_neighbours = prepare_lookup(links, ["dst"], like=labels)
+    from_neighbours = prepare_lookup(links.where("src != dst"), ["dst"], like=labels)
 
     for number in range(max_passes if node_count else 0):
         members = lookup(labels, summarise(labels, ["community"], {"volume": total("strength")}), "community")
@@ -153,14 +149,37 @@ def modular_communities(edges: DataFrame, resolution: float, settled_share: floa
         is_own = F.col("offer") == F.col("community")
         others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
         gain = F.col("weight") - others / all_weight * F.col("strength") * resolution
-        best = (
-            lookup(offers, labels, "node", skew_from=links.withColumnRenamed("src", "node"))
-            .groupBy("node", "strength", "community")
-            .agg(F.max(F.struct(gain, is_own, F.bitwise_not("offer"), "offer"))["offer"].alias("best"))
+        choices = summarise(
+            lookup(offers, labels, "node", skew_from=links.withColumnRenamed("src", "node")),
+            ["node", "strength", "community"],
+            {"best": largest(F.struct(gain, is_own, "volume", "offer")), "volume": largest(F.when(is_own, F.col("volume")))},
+        )
+        moves = f"best.volume > volume OR pmod(xxhash64(node, {number}), 2) = 0"
+        labels = materialize(
+            choices.selectExpr(
+                "node", "strength", f"IF({moves}, best.offer, community) AS community", "best.offer != community AS restless"
+            )
         )
-        sits_out = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(3)) == 0
-        chosen = F.when(sits_out, F.col("community")).otherwise(F.col("best"))
-        labels = materialize(best.select("node", "strength", chosen.alias("community"), F.expr("best != community AS restless")))
         if labels.where("restless").count() <= (1 - settled_share) * node_count:
             break
     return labels.select("node", "community")
+
+
+def modular_communities(edges: DataFrame, resolution: float, settled_share: float = 0.9, max_passes: int = 20) -> DataFrame:
+    """Label each ``node`` that has an edge with a ``community``, ignoring the direction of the weighted edges.
+
+    This is the Louvain method (Blondel et al., 2008): nodes gather into small groups, and then the
+    groups gather in the same way. Modularity charges a community for its total weight, so a hub
+    that everyone is tied to can't absorb them. Further levels would only glue unrelated circles together.
+    """
+
+    def merged(links: DataFrame) -> DataFrame:
+        return materialize(summarise(links, ["src", "dst"], {"weight": total("weight")}))
+
+    links = merged(_both_ways(edges))
+    groups = _move_nodes(links, resolution, settled_share, max_passes)
+    between_groups = with_both_ends(links, groups, "community").selectExpr(
+        "src_community AS src", "dst_community AS dst", "weight"
+    )
+    communities = _move_nodes(merged(between_groups), resolution, settled_share, max_passes)
+    return lookup(groups.toDF("node", "group"), communities.toDF("group", "community"), "group").select("node", "community")

@@ -10,7 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import model
 
-_READER_OPTIONS = {"csv": {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
+# The supported file formats, with options under which every value survives a write and a read.
+_EXACT_TEXT = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+FILE_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "json": _EXACT_TEXT,
+    "csv": {
+        **_EXACT_TEXT,
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
 
 
 def _table_property(table: model.Table) -> property:
@@ -48,6 +64,7 @@ class Ledger:
         self.spark = spark
         self.folder = None if folder is None else os.fspath(folder).rstrip("/")
         self.file_format = file_format
+        self._options = FILE_OPTIONS[file_format]
         self._tables = dict(tables or {})
 
     @classmethod
@@ -82,10 +99,6 @@ class Ledger:
         path = f"{self._folder_of(name)}/{name}.{self.file_format}"
         return self.spark.read.load(path, self.file_format, model.TABLES[name].ddl, **self._options)
 
-    @property
-    def _options(self) -> dict[str, str]:
-        return _READER_OPTIONS.get(self.file_format, {})
-
     def _folder_of(self, name: str) -> str:
         if self.folder is None:
             raise LookupError(f"the ledger has no folder from which to read {name}")

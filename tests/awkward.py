@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import permutations
 
-from tests.support import account, line, request, transaction, user
+from tests.support import account, line, transaction, transfer_request, user
 
 HUGE = "9999999999999.99"
 AMOUNTS = [0, "-0.01", -50, "0.01", "0.02", 10, 10, 10, 110, 250, 800, "800.01", 1000, 2500, 4000, 5000, "5000.01"]
@@ -247,7 +247,7 @@ def _history(dice):
 
 def _feeds(dice):
     requests = [
-        request(
+        transfer_request(
             7 * id,
             dice.mostly(dice.key(50), [None], 0.01),
             dice.mostly(51 - dice.key(50), [None, 1], 0.04),

@@ -29,6 +29,11 @@ def sample(data_dir):
     return data_dir / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_sample(data_dir):
+    return data_dir / "sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_ledger(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -39,6 +44,12 @@ def empty(tmp_path_factory):
     return write_ledger(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def folder(request):
+    """The ledger whose fixture the test's parameter names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast, as on a large ledger."""

@@ -1,17 +1,20 @@
 """Building small ledgers and comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerlake.model import EXTRACTS, FEEDS, TABLES
+from ledgerlake.sources.files import Folder
 
 NOON = datetime(2024, 1, 15, 12)
 
@@ -41,7 +44,7 @@ def transaction(id, account_id, type_id, amount, at=NOON, **columns):
     return {"id": id, "account_id": account_id, "type_id": type_id, "amount": amount, "transaction_date": at, **columns}
 
 
-def request(id, source, dest, amount, at=NOON, **columns):
+def transfer_request(id, source, dest, amount, at=NOON, **columns):
     parties = {"source_account_id": source, "dest_account_id": dest, "initiator_user_id": 1}
     return {"request_id": id, "batch_id": id, **parties, "amount": amount, "requested_at": at, **columns}
 
@@ -79,9 +82,10 @@ def write_rows(path, table, rows):
 
 
 def deliver(folder, table, rows):
-    """Add one more file to a table of the ledger."""
+    """Add one more file to a table of the ledger. A running stream never sees it half written."""
     files = folder / f"{table}.parquet"
-    write_rows(files / f"delivery-{len(list(files.glob('*')))}.parquet", table, rows)
+    write_rows(files / "_draft", table, rows)
+    (files / "_draft").rename(files / f"delivery-{len(list(files.iterdir()))}.parquet")
 
 
 def write_ledger(folder, **tables):
@@ -142,3 +146,23 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a crash of the application."""
+
+
+@contextmanager
+def stopping_at(publication, after=False):
+    """Crash just before, or just after, the nth change is published. No later change gets through."""
+    publish, numbers = Folder.publish_text, itertools.count(1)
+
+    def publish_or_stop(folder, name, text):
+        number = next(numbers)
+        if number < publication + after:
+            publish(folder, name, text)
+        if number >= publication:
+            raise Stop
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
