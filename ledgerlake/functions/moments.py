@@ -43,6 +43,16 @@ def z_score() -> Column:
     return F.try_divide(distance, F.col("stddev") * 100)
 
 
+def z_may_exceed(threshold: float) -> Column:
+    """A quick test in doubles, on the moments alone, that errs only towards true.
+
+    It spares the exact arithmetic for the great majority of amounts, which are nowhere near the threshold.
+    """
+    mean, mean_square = (F.try_divide(F.col(name).cast("double"), "n") for name in ("cents", "squares"))
+    least_variance = F.greatest(mean_square * (1 - 1e-12) - mean * mean, F.lit(0.0))
+    return F.col("amount").cast("double") * 100 + 1 > mean + F.sqrt(least_variance) * float(threshold)
+
+
 def z_exceeds(threshold: float) -> Column:
     """Whether the exact z-score of ``amount`` is strictly above a positive threshold."""
     above, below = (Fraction(str(threshold)) ** 2).as_integer_ratio()
@@ -52,4 +62,4 @@ def z_exceeds(threshold: float) -> Column:
     lead = distance * (n * distance - 2 * remainder) * below - F.col("scatter") * above
     exact = F.coalesce(F.try_multiply(n, lead) > -remainder * remainder * (above + below), lead > 0)
     margin = z_score() - float(threshold)
-    return F.when(margin < -_TOO_CLOSE, False).when(margin > _TOO_CLOSE, True).when(margin.isNotNull(), exact)
+    return F.when(F.abs(margin) < _TOO_CLOSE, exact).otherwise(margin > 0)

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.parsing import has_format, in_domain, json_object, typed_value
+from ledgerlake.functions.parsing import has_format, in_domain, json_object
 from ledgerlake.functions.text import fold
-from ledgerlake.model import DETAILS, EXTRACTS, LINE_TARGETS, Field, Table
+from ledgerlake.model import DETAILS, EXTRACTS, LINE_TARGETS, Table
 from ledgerlake.operators.aggregates import count, smallest, summarise
 from ledgerlake.operators.frames import stack
 from ledgerlake.operators.joins import lookup, orphan_flag, with_orphan_flags
@@ -18,18 +18,29 @@ from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
 
 
-def _findings(rows: DataFrame, table_name: Column, row_id: str, rules: Mapping[str, Column], name: str) -> DataFrame:
-    """One row for each row and rule whose expression isn't null, with that value in the column ``name``."""
+def _findings(rows: DataFrame, table: Table, rules: Mapping[str, Column], name: str) -> DataFrame:
+    """One row for each stored row and rule whose expression isn't null, with that value in the column ``name``."""
     outcomes = F.array(*(F.struct(F.lit(rule).alias("rule"), value.alias(name)) for rule, value in rules.items()))
     return (
-        rows.select(table_name.alias("table_name"), F.col(row_id).alias("row_id"), F.inline(outcomes))
+        rows.where(F.coalesce(*rules.values()).isNotNull())
+        .select("id", F.inline(outcomes))
         .where(F.isnotnull(name))
-        .select("table_name", "rule", "row_id", name)
+        .selectExpr(f"'{table.name}' AS table_name", "rule", "id AS row_id", name)
     )
 
 
 def _parsed_lines(ledger: Ledger) -> DataFrame:
-    return ledger.load_rows.select("line_id", "target", json_object(F.col("payload")).alias("sent"))
+    lines = ledger.load_rows.withColumnsRenamed({"target": "table_name", "line_id": "row_id"})
+    return lines.select("table_name", "row_id", json_object(F.col("payload")).alias("sent"))
+
+
+def _required_keys(*, with_default: bool) -> Column:
+    """The required columns of the line's target that have, or don't have, a default."""
+    names = {
+        table.name: [field.name for field in table.fields if field.required and (field.default is not None) == with_default]
+        for table in LINE_TARGETS
+    }
+    return F.coalesce(*(F.when(F.col("table_name") == target, F.lit(keys)) for target, keys in names.items()))
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,36 +50,38 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     breaks the single rule 'payload'.
     """
     sent = F.col("sent")
-    broken = {"payload": sent.isNull()}
-    for table in LINE_TARGETS:
-        for field in table.fields:
-            if field.required:
-                applies = sent.isNotNull() if field.default is None else F.map_contains_key(sent, field.name)
-                is_null = (F.col("target") == table.name) & applies & sent[field.name].isNull()
-                broken[field.name] = broken[field.name] | is_null if field.name in broken else is_null
-    lines = _parsed_lines(Ledger.of(spark, source)).where(F.col("target").isin([table.name for table in LINE_TARGETS]))
-    rules = {rule: F.when(condition, True) for rule, condition in broken.items()}
+    sent_despite_default = F.array_intersect(_required_keys(with_default=True), F.map_keys(sent))
+    needed = F.coalesce(F.concat(_required_keys(with_default=False), sent_despite_default), F.lit(["payload"]))
     # Lines delivered twice are merged among the few findings rather than in the whole feed.
-    return _findings(lines, F.col("target"), "line_id", rules, "broken").drop("broken").distinct()
-
-
-def _bounds_problem(text: Column, field: Field) -> Column:
-    if field.max_length:
-        return F.when(~in_domain(text, field), "too_long")
-    return F.when(~has_format(text, field), "not_a_number").when(
-        text.isNotNull() & typed_value(text, field).isNull(), "out_of_range"
+    return (
+        _parsed_lines(Ledger.of(spark, source))
+        .where(F.col("table_name").isin([table.name for table in LINE_TARGETS]))
+        .withColumn("rule", F.explode(needed))
+        .where("sent[rule] IS NULL")
+        .select("table_name", "rule", "row_id")
+        .distinct()
     )
 
 
 def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Find incoming values that can't be stored: unreadable or out-of-range decimals and over-long text."""
-    fields = {field.name: field for table in LINE_TARGETS for field in table.fields}
-    rules = {
-        name: _bounds_problem(F.col("sent")[name], field)
-        for name, field in fields.items()
-        if field.max_length or field.type.startswith("decimal")
-    }
-    return _findings(_parsed_lines(Ledger.of(spark, source)), F.col("target"), "line_id", rules, "problem").distinct()
+    fields = [field for table in LINE_TARGETS for field in table.fields]
+    rule, text = F.col("rule"), F.col("text")
+    lengths = {field.name: field.max_length for field in fields if field.max_length}
+    problem = F.when(F.length(text) > F.map_from_arrays(F.lit([*lengths]), F.lit([*lengths.values()]))[rule], "too_long")
+    for decimal in {field.type: field for field in fields if field.type.startswith("decimal")}.values():
+        problem = problem.when(
+            rule.isin([field.name for field in fields if field.type == decimal.type]),
+            F.when(~has_format(text, decimal), "not_a_number").when(text.try_cast(decimal.type).isNull(), "out_of_range"),
+        )
+    # The outer explode keeps Spark from parsing each payload again to test for an empty map.
+    return (
+        _parsed_lines(Ledger.of(spark, source))
+        .select("table_name", "row_id", F.explode_outer("sent").alias("rule", "text"))
+        .where(text.isNotNull() & problem.isNotNull())
+        .select("table_name", "rule", "row_id", problem.alias("problem"))
+        .distinct()
+    )
 
 
 def check_domain(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +93,7 @@ def check_domain(spark: SparkSession, source: Source) -> DataFrame:
         return {field.name: F.when(~in_domain(F.col(field.name), field), F.col(field.name)) for field in limited}
 
     return stack(
-        _findings(ledger.table(table.name), F.lit(table.name), "id", checked, "value")
+        _findings(ledger.table(table.name), table, checked, "value")
         for table in EXTRACTS
         if (checked := rules(table))
     )
@@ -93,22 +106,23 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     lowest id among them, so a clash of any size gives one row per member.
     """
     ledger = Ledger.of(spark, source)
-
-    def unique_keys(table: Table) -> dict[str, Column]:
-        keys = {field.name: fold(F.col(field.name)) for field in table.fields if field.unique}
-        if table is DETAILS:
-            keys["transaction_id"] = F.concat_ws(" ", "transaction_id", "kind")
-        return keys
-
-    values = stack(
-        _findings(ledger.table(table.name), F.lit(table.name), "id", keys, "value")
-        for table in EXTRACTS
-        if (keys := unique_keys(table))
-    )
+    keys = [(table, field.name, fold(F.col(field.name))) for table in EXTRACTS for field in table.fields if field.unique]
+    keys.append((DETAILS, "transaction_id", F.concat_ws(" ", "transaction_id", "kind")))
     key = ["table_name", "rule", "value"]
-    groups = summarise(values, key, {"first_id": smallest("row_id"), "group_size": count()})
-    clashes = materialize(groups.where("group_size > 1"))
-    return lookup(values, clashes, key).select("table_name", "rule", "row_id", "first_id", "group_size")
+    values = stack(
+        ledger.table(table.name)
+        .where(F.isnotnull(column))
+        .select(F.lit(table.name), F.lit(column), value, "id")
+        .toDF(*key, "row_id")
+        for table, column, value in keys
+    ).withColumn("hash", F.xxhash64(*key))
+
+    # Only hashes are shuffled in full. The few rows whose hash repeats are then compared by value.
+    repeated = materialize(values.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = materialize(lookup(values, repeated, "hash"))
+    groups = summarise(suspects, key, {"first_id": smallest("row_id"), "group_size": count()})
+    clashes = lookup(suspects, groups.where("group_size > 1"), key)
+    return clashes.select("table_name", "rule", "row_id", "first_id", "group_size")
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,7 +132,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     def orphans(table: Table) -> DataFrame:
         rows = ledger.table(table.name).select("id", *table.foreign_keys)
         rules = {column: F.when(F.col(orphan_flag(column)), F.col(column)) for column in table.foreign_keys}
-        return _findings(with_orphan_flags(rows, ledger.parents(table)), F.lit(table.name), "id", rules, "missing_id")
+        return _findings(with_orphan_flags(rows, ledger.parents(table)), table, rules, "missing_id")
 
     with side_by_side() as start:
         checks = [start(orphans, table) for table in EXTRACTS if table.foreign_keys]

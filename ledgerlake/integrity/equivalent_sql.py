@@ -156,3 +156,9 @@ SELECT bank_id, count(DISTINCT a.id) AS account_count,
        )) AS unaudited_txns
 FROM bank_accounts a LEFT JOIN bank_transactions t ON t.account_id = a.id GROUP BY bank_id
 """
+
+THIRD_PARTY_INITIATORS = f"""
+SELECT initiator_id, count(DISTINCT owner_id) AS owner_count, count(*) AS txn_count, sum(amount) AS total_amount,
+       min(transaction_date) AS first_at, max(transaction_date) AS last_at
+FROM ({RECONCILE_AUDIT}) WHERE initiator_id != owner_id GROUP BY initiator_id
+"""

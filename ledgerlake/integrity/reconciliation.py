@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import beyond_overdraft, or_zero
 from ledgerlake.functions.transaction_types import audited_type_id, has_known_type, type_name
-from ledgerlake.operators.aggregates import count, largest, summarise, summarise_through, total
-from ledgerlake.operators.frames import stack
+from ledgerlake.model import TIME, TOTAL
+from ledgerlake.operators.aggregates import count, largest, recombine, smallest, summarise, summarise_through, total
+from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.operators.joins import lookup, orphan_flag, with_orphan_flags
-from ledgerlake.operators.ordered import with_position
+from ledgerlake.operators.ordered import accumulate
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
-from ledgerlake.sources.views import account_keys
+from ledgerlake.sources.views import account_keys, volume
 
 # Audit rows carry no transaction id, so an operation is recognised by these columns.
 OPERATION = ("type_id", "amount", "transaction_date")
@@ -67,11 +68,15 @@ def card_current_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def _paired_in_id_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Within each key, merge the nth transaction with the nth audit row. Rows without a partner stay single."""
-    sides = rows.selectExpr("*", "audit_id IS NULL AS is_transaction", "coalesce(transaction_id, audit_id) AS id")
-    numbered = with_position(sides, ["id"], [*keys, "is_transaction"])
-    return summarise(numbered, [*keys, "position"], {name: largest(name) for name in _BOTH_SIDES}).select(
-        *_BOTH_SIDES, *OPERATION
+    numbered = accumulate(
+        rows,
+        keys,
+        ["transaction_id", "audit_id"],
+        {"transactions": count(F.isnull("audit_id")), "audits": count(F.isnull("transaction_id"))},
     )
+    position = F.expr("IF(audit_id IS NULL, transactions, audits)")
+    pairs = summarise(numbered, [*keys, position], {name: largest(name) for name in _BOTH_SIDES})
+    return pairs.select(*_BOTH_SIDES, *OPERATION)
 
 
 def reconcile_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,3 +132,15 @@ def bank_integrity_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     checked = lookup(transactions, audited, OPERATION, "left").join(detailed, "id", "left")
     per_bank = summarise_through(checked, account_keys(ledger, "bank_id"), "account_id", ["bank_id"], measures)
     return account_faults.join(per_bank, "bank_id", "left").withColumns({name: or_zero(name) for name in measures})
+
+
+def third_party_initiators(spark: SparkSession, source: Source) -> DataFrame:
+    """Show who starts operations on other people's accounts, such as advisers, and for how many owners."""
+    on_behalf = reconcile_audit(spark, source).where("status = 'by_other' AND owner_id IS NOT NULL")
+    measures = {**volume(), "first_at": smallest("transaction_date"), "last_at": largest("transaction_date")}
+    per_owner = summarise(on_behalf, ["initiator_id", "owner_id"], measures).withColumn("owner_count", F.lit(1))
+    return shaped(
+        recombine(per_owner, ["initiator_id"], {**measures, "owner_count": count()}),
+        f"initiator_id bigint, owner_count bigint, txn_count bigint, total_amount {TOTAL}, first_at {TIME}, "
+        f"last_at {TIME}",
+    )

@@ -14,8 +14,7 @@ from ledgerlake.model import ACCOUNT_LINES, CARD_LINES, TABLES, TOTAL, TRANSACTI
 from ledgerlake.operators.aggregates import count, smallest, summarise, total
 from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import with_next_ids
-from ledgerlake.sources.feeds import IS_LOADED, LOADED, checked_lines, lines_for, refused_lines, unseen
+from ledgerlake.sources.feeds import IS_LOADED, LOADED, checked_lines, lines_for, refused_lines, unseen, with_new_ids
 from ledgerlake.sources.ledger import Source
 from ledgerlake.sources.scratch import Output, materialize
 from ledgerlake.sources.store import TableStore
@@ -43,7 +42,6 @@ def insert_lines(store: TableStore, source: Source, table: Table) -> DataFrame:
     published together. Loaded lines get consecutive ids in ``line_id`` order.
     """
     ledger = store.ledger(source)
-    stored = ledger.table(table.name)
     receipts, quarantine = f"{table.name}_loaded", f"{table.name}_quarantine"
     with store.change() as change:
         change.seed(ledger, TABLES[table.name])
@@ -51,9 +49,9 @@ def insert_lines(store: TableStore, source: Source, table: Table) -> DataFrame:
         checked = checked_lines(ledger, lines, table)
         for field in table.fields:
             if field.unique:
-                checked = _refuse_duplicates(checked, stored, field.name)
+                checked = _refuse_duplicates(checked, ledger.table(table.name), field.name)
         change.append(quarantine, refused_lines(checked))
-        numbered = with_next_ids(checked.where(IS_LOADED).select("line_id", *table.columns), ["line_id"], stored)
+        numbered = with_new_ids(change, ledger, table.name, checked.where(IS_LOADED).select("line_id", *table.columns))
         change.append(table.name, change.append(receipts, numbered).result())
     outcomes = stack([store.read(receipts).withColumn("outcome", F.lit(LOADED)), store.read(quarantine)])
     return outcomes.select("line_id", "outcome", "id", *table.columns)

@@ -13,8 +13,15 @@ from ledgerlake.functions.text import fold
 from ledgerlake.model import STOCKS, USERS, Field, Table
 from ledgerlake.operators.aggregates import smallest, summarise
 from ledgerlake.operators.frames import stack
-from ledgerlake.operators.ordered import with_next_ids
-from ledgerlake.sources.feeds import IS_LOADED, checked_lines, default_value, lines_for, refused_lines, unseen
+from ledgerlake.sources.feeds import (
+    IS_LOADED,
+    checked_lines,
+    default_value,
+    lines_for,
+    refused_lines,
+    unseen,
+    with_new_ids,
+)
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import Output, materialize
 from ledgerlake.sources.store import Change, TableStore
@@ -70,7 +77,7 @@ def upsert_users(spark: SparkSession, source: Source, output: Output = None) ->
         holders = summarise(ledger.users, [email.alias("key")], {"id": smallest("id")})
         lines = materialize(_winning_lines(change, ledger, _CONTACT_LINES, email).join(holders, "key", "left").drop("key"))
         known = _updated(ledger.users, lines.where("id IS NOT NULL").drop("line_id", "email"))
-        new = with_next_ids(lines.where("id IS NULL").drop("id"), ["line_id"], ledger.users).withColumns(
+        new = with_new_ids(change, ledger, USERS.name, lines.where("id IS NULL").drop("id")).withColumns(
             {"start_date": default_value(USERS["start_date"]), "action": F.lit("inserted")}
         )
         change.replace(USERS.name, stack([known, new.drop("line_id")]))

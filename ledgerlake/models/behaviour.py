@@ -33,7 +33,7 @@ def _traits() -> dict:
     }
     for type_id, name in TYPE_NAMES.items():
         traits[f"{name.lower()}_count"] = count(has_type(type_id))
-        traits[f"{name.lower()}_volume"] = total(F.when(has_type(type_id), size).otherwise(0.0))
+        traits[f"{name.lower()}_volume"] = total(size, has_type(type_id))
     return traits
 
 

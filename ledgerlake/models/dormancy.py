@@ -40,8 +40,8 @@ def _snapshots(ledger: Ledger, horizon_days: int) -> DataFrame:
         seen.where("back = 0 OR before_cutoff > 0"),
         ["account_id", "back"],
         {
-            "recent_count": total(F.when(age.between(1, horizon_days), F.col("n"))),
-            "latest_third_count": total(F.when(age.between(1, horizon_days // 3), F.col("n")).otherwise(0)),
+            "recent_count": total("n", age.between(1, horizon_days)),
+            "latest_third_count": total("n", age.between(1, horizon_days // 3)),
             "last_txn_at": largest(F.when(age > 0, F.col("last_at"))),
             "idle_days": smallest(F.when(age > 0, age)),
             "span_days": largest(age),

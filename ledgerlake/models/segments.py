@@ -26,7 +26,7 @@ def _usage(ledger: Ledger) -> DataFrame:
     measures = {}
     for type_id, name in TYPE_NAMES.items():
         measures[f"{name.lower()}_count"] = count(has_type(type_id))
-        measures[f"{name.lower()}_volume"] = total(F.when(has_type(type_id), F.abs("amount")).otherwise(0))
+        measures[f"{name.lower()}_volume"] = total(F.abs("amount"), has_type(type_id))
     movements = ledger.transactions.where(has_known_type())
     per_user = summarise_through(movements, owned_accounts(ledger), "account_id", ["user_id"], measures)
     return shaped(per_user, f"user_id bigint, {_USAGE}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.moments import z_exceeds
 from ledgerlake.functions.money import or_zero
 from ledgerlake.functions.transaction_types import has_known_type
-from ledgerlake.monitoring.outliers import ABNORMAL_Z, withdrawals_with_profile
+from ledgerlake.monitoring.outliers import ABNORMAL_Z, unusual_withdrawals
 from ledgerlake.monitoring.rules import alert_reason
 from ledgerlake.monitoring.shifts import with_shift_alerts
 from ledgerlake.operators.aggregates import count, summarise, total
@@ -39,7 +39,7 @@ def fraud_case_list(spark: SparkSession, source: Source) -> DataFrame:
         ["user_id"],
         {"rule_hits": total("rule_hits"), "shift_hits": count(F.isnotnull("alert"))},
     )
-    outliers = withdrawals_with_profile(ledger).where(z_exceeds(ABNORMAL_Z))
+    outliers = unusual_withdrawals(ledger, ABNORMAL_Z).where(z_exceeds(ABNORMAL_Z))
     return (
         per_user.join(summarise(outliers, ["user_id"], {"outlier_hits": count()}), "user_id", "left")
         .withColumn("outlier_hits", or_zero("outlier_hits"))

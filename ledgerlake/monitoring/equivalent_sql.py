@@ -1,7 +1,7 @@
 """What each detector returns, in DuckDB SQL over views named after the tables."""
 
 from ledgerlake.functions.equivalent_sql import TYPE_NAME, VOLUME, cents, ratio
-from ledgerlake.sources.equivalent_sql import BOOKED, OWNED
+from ledgerlake.sources.equivalent_sql import BOOKED, OWNED, REQUESTS
 
 RULE_ALERTS = f"""(
     SELECT *, id AS transaction_id, coalesce(
@@ -17,6 +17,45 @@ SELECT transaction_id, name AS user_name, email, iban, {TYPE_NAME} AS txn_type,
 FROM {RULE_ALERTS} ORDER BY amount DESC, transaction_id
 """
 
+FRAUD_RULE_BACKTEST = f"""
+SELECT * EXCLUDE all_fraud, {ratio("100 * fraud_count", "labelled_count")} AS hit_pct,
+       {ratio("100 * fraud_count", "all_fraud")} AS caught_pct
+FROM (
+    SELECT {TYPE_NAME} AS txn_type, coalesce(reason, 'none') AS reason, count(*) AS txn_count,
+           count(*) FILTER (fraud_label IN (0, 1)) AS labelled_count, count(*) FILTER (fraud_label = 1) AS fraud_count,
+           sum(fraud_count) OVER (PARTITION BY type_id) AS all_fraud
+    FROM {OWNED} LEFT JOIN (SELECT id, reason FROM {RULE_ALERTS}) USING (id)
+    WHERE type_id IN (1, 2, 3) GROUP BY type_id, reason
+)
+"""
+
+CARD_LIMIT_CONFLICTS = """
+FROM (
+    SELECT c.id AS card_id, unnest([
+               if(c.withdrawal_limit > a.withdrawal_limit, 'above_account_limit', NULL),
+               if(c.withdrawal_limit > b.withdrawal_limit, 'above_bank_limit', NULL),
+               if(lower(trim(status, ' ')) != 'active', 'account_not_active', NULL)
+           ]) AS warning, account_id, status,
+           c.withdrawal_limit AS card_limit, a.withdrawal_limit AS account_limit, b.withdrawal_limit AS bank_limit
+    FROM bank_cards c JOIN bank_accounts a ON a.id = account_id LEFT JOIN banks b ON b.id = bank_id
+)
+WHERE warning IS NOT NULL
+"""
+
+PENDING_TRANSFER_WARNINGS = f"""
+FROM (
+    SELECT request_id, unnest([
+               if(amount > s.transfer_limit, 'above_transfer_limit', NULL),
+               if(lower(trim(s.status, ' ')) != 'active', 'source_not_active', NULL),
+               if(lower(trim(d.status, ' ')) != 'active', 'destination_not_active', NULL),
+               if(initiator_user_id != s.owner, 'not_started_by_owner', NULL)
+           ]) AS warning, source_account_id, dest_account_id, amount
+    FROM {REQUESTS} JOIN bank_accounts s ON s.id = source_account_id JOIN bank_accounts d ON d.id = dest_account_id
+    WHERE valid
+)
+WHERE warning IS NOT NULL
+"""
+
 DAILY_LIMIT_BREACHES = f"""
 SELECT account_id, transaction_date::DATE AS txn_day, rule, {VOLUME}, limit_amount, sum(amount) - limit_amount AS excess
 FROM (

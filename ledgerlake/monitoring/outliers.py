@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.moments import with_spread, z_exceeds, z_score
+from ledgerlake.functions.moments import with_spread, z_exceeds, z_may_exceed, z_score
 from ledgerlake.functions.money import rounded_ratio
 from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import MONEY, TIME, WITHDRAWAL
@@ -26,19 +26,19 @@ def _withdrawals(ledger: Ledger) -> DataFrame:
     return withdrawals.selectExpr("id AS transaction_id", "account_id", "amount", "transaction_date")
 
 
-def _severity(critical: float) -> Column:
-    return F.when(z_exceeds(critical), "critical").otherwise("abnormal")
+def _severity(abnormal: float, critical: float) -> Column:
+    return F.when(z_exceeds(critical), "critical").when(z_exceeds(abnormal), "abnormal")
 
 
-def withdrawals_with_profile(ledger: Ledger) -> DataFrame:
-    """Every withdrawal of a stored customer, beside the name and spread of all that customer's withdrawals.
+def unusual_withdrawals(ledger: Ledger, threshold: float) -> DataFrame:
+    """The withdrawals that may have a z-score above the threshold, or none, beside their owner's spread.
 
     The statistics are aggregated and joined back; a window would hold a customer's history in one task.
     """
     withdrawals, owners = _withdrawals(ledger), account_owners(ledger)
     moments = summarise_through(withdrawals, owners, "account_id", ["user_id"], amount_moments())
-    profiles = with_spread(moments).join(customers(ledger, "name"), "user_id")
-    return lookup(withdrawals, materialize(lookup(owners, profiles, "user_id")), "account_id")
+    scored = lookup(withdrawals, materialize(lookup(owners, moments, "user_id")), "account_id")
+    return materialize(with_spread(scored.where(z_may_exceed(threshold))))
 
 
 def withdrawal_outliers(
@@ -49,15 +49,13 @@ def withdrawal_outliers(
     The deviation is that of the population. Where it is 0, as with a single withdrawal, nothing
     can be told and every withdrawal is listed as 'undetermined'.
     """
-    all_equal = F.col("scatter") == 0
-    flagged = withdrawals_with_profile(Ledger.of(spark, source)).where(all_equal | z_exceeds(abnormal))
-    alerts = flagged.withColumns(
-        {
-            "user_mean": rounded_ratio(F.col("cents"), F.col("n") * 100),
-            "user_stddev": F.round("stddev", 2),
-            "z_score": F.round(z_score(), 2),
-            "alert": F.when(all_equal, "undetermined").otherwise(_severity(critical)),
-        }
+    ledger = Ledger.of(spark, source)
+    alerts = (
+        lookup(unusual_withdrawals(ledger, abnormal), customers(ledger, "name"), "user_id")
+        .withColumn("alert", F.when(F.col("scatter") == 0, "undetermined").otherwise(_severity(abnormal, critical)))
+        .where("alert IS NOT NULL")
+        .withColumn("user_mean", rounded_ratio(F.col("cents"), F.col("n") * 100))
+        .withColumns({"user_stddev": F.round("stddev", 2), "z_score": F.round(z_score(), 2)})
     )
     return shaped(
         alerts,
@@ -80,8 +78,9 @@ def withdrawal_outliers_to_date(
     history = accumulate(
         withdrawals, ["user_id"], ["transaction_date", "transaction_id"], amount_moments(), inclusive=False
     )
-    flagged = with_spread(history.where(F.col("n") >= min_history)).where(z_exceeds(abnormal))
-    return flagged.withColumns({"z_score": z_score(), "alert": _severity(critical)}).selectExpr(
+    unusual = materialize(with_spread(history.where((F.col("n") >= min_history) & z_may_exceed(abnormal))))
+    scored = unusual.withColumns({"z_score": z_score(), "alert": _severity(abnormal, critical)})
+    return scored.where("alert IS NOT NULL").selectExpr(
         "transaction_id",
         "user_id",
         "amount",

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import rounded_ratio
 from ledgerlake.functions.transaction_types import has_known_type, has_type, type_name
 from ledgerlake.model import LARGE_AMOUNT, MONEY, NEAR_LIMIT, TOTAL, TRANSFER, WITHDRAWAL
-from ledgerlake.operators.aggregates import summarise
+from ledgerlake.operators.aggregates import count, summarise
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import lookup
+from ledgerlake.sources.feeds import valid_requests
 from ledgerlake.sources.ledger import Ledger, Source
-from ledgerlake.sources.views import account_keys, owned_accounts, volume
+from ledgerlake.sources.views import account_keys, is_active, owned_accounts, volume
 
 
 def alert_reason(large: Decimal = LARGE_AMOUNT, near_limit: Decimal = NEAR_LIMIT) -> Column:
@@ -31,8 +33,9 @@ def rule_alerts(ledger: Ledger, transactions: DataFrame, reason: Column) -> Data
     movements = transactions.where(has_known_type()).selectExpr(
         "id AS transaction_id", "account_id", "type_id", "amount", "transaction_date"
     )
-    accounts = owned_accounts(ledger, ["iban", "withdrawal_limit", "transfer_limit"], ["name", "email"])
-    return lookup(movements, accounts, "account_id").withColumn("reason", reason).where("reason IS NOT NULL")
+    limited = lookup(movements, account_keys(ledger, "withdrawal_limit", "transfer_limit"), "account_id")
+    alerts = limited.select(*movements.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return lookup(alerts, owned_accounts(ledger, ["iban"], ["name", "email"]), "account_id", skew_from=movements)
 
 
 def suspicious_transactions(
@@ -51,18 +54,44 @@ def suspicious_transactions(
     )
 
 
+def fraud_rule_backtest(
+    spark: SparkSession, source: Source, *, large: Decimal = LARGE_AMOUNT, near_limit: Decimal = NEAR_LIMIT
+) -> DataFrame:
+    """Measure the screening rules against the fraud labels, to see what a change of thresholds would do.
+
+    One row per transaction type and reason, with 'none' for what the rules let through. ``hit_pct`` is
+    the share of its labelled transactions that are fraud, ``caught_pct`` its share of the type's fraud.
+    """
+    ledger = Ledger.of(spark, source)
+    movements = ledger.transactions.where(has_known_type()).drop("transaction_date")
+    label = F.col("fraud_label")
+    outcomes = summarise(
+        lookup(movements, owned_accounts(ledger, ["withdrawal_limit", "transfer_limit"]), "account_id"),
+        [type_name().alias("txn_type"), alert_reason(large, near_limit).otherwise("none").alias("reason")],
+        {"txn_count": count(), "labelled_count": count(label.isin(0, 1)), "fraud_count": count(label == 1)},
+    )
+    frauds = F.col("fraud_count")
+    return outcomes.withColumns(
+        {
+            "hit_pct": rounded_ratio(frauds * 100, F.col("labelled_count")),
+            "caught_pct": rounded_ratio(frauds * 100, F.sum(frauds).over(Window.partitionBy("txn_type"))),
+        }
+    )
+
+
+def _limits(ledger: Ledger) -> DataFrame:
+    """Every account with its status, its own limits and ``bank_limit``, which is null for an unknown bank."""
+    accounts = account_keys(ledger, "bank_id", "status", "withdrawal_limit", "transfer_limit")
+    banks = ledger.banks.selectExpr("id AS bank_id", "withdrawal_limit AS bank_limit")
+    return lookup(accounts, banks, "bank_id", "left")
+
+
 def daily_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
     """Find days on which an account's withdrawals or transfers together pass its own or its bank's limit."""
     ledger = Ledger.of(spark, source)
     outflows = ledger.transactions.where(has_type(WITHDRAWAL, TRANSFER))
     days = summarise(outflows, ["account_id", "type_id", F.expr("CAST(transaction_date AS DATE) AS txn_day")], volume())
-    limits = lookup(
-        account_keys(ledger, "bank_id", "withdrawal_limit", "transfer_limit"),
-        ledger.banks.selectExpr("id AS bank_id", "withdrawal_limit AS bank_limit"),
-        "bank_id",
-        "left",
-    )
-    tests = days.join(limits, "account_id").selectExpr(
+    tests = days.join(_limits(ledger), "account_id").selectExpr(
         "*",
         f"""stack(3,
             'account_withdrawal', {WITHDRAWAL}, withdrawal_limit,
@@ -76,3 +105,40 @@ def daily_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
         f"account_id bigint, txn_day date, rule string, txn_count bigint, total_amount {TOTAL}, "
         f"limit_amount {MONEY}, excess {TOTAL}",
     )
+
+
+def _warnings(rows: DataFrame, **conditions: Column) -> DataFrame:
+    """Each row once for every condition that it meets, with that condition's name as ``warning``."""
+    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    return rows.withColumn("warning", F.explode(names)).where("warning IS NOT NULL")
+
+
+def card_limit_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Find cards that allow larger withdrawals than their account or bank, or whose account is not active."""
+    ledger = Ledger.of(spark, source)
+    cards = ledger.cards.selectExpr("id AS card_id", "account_id", "withdrawal_limit AS card_limit")
+    conflicts = _warnings(
+        lookup(cards, _limits(ledger).withColumnRenamed("withdrawal_limit", "account_limit"), "account_id"),
+        above_account_limit=F.expr("card_limit > account_limit"),
+        above_bank_limit=F.expr("card_limit > bank_limit"),
+        account_not_active=~is_active(),
+    )
+    return conflicts.select("card_id", "warning", "account_id", "status", "card_limit", "account_limit", "bank_limit")
+
+
+def pending_transfer_warnings(spark: SparkSession, source: Source) -> DataFrame:
+    """List the valid pending transfers that deserve a look first, since posting checks no limit, status or owner."""
+    ledger = Ledger.of(spark, source)
+    transfers = valid_requests(ledger)
+    for side, columns in (("source", ["owner", "transfer_limit"]), ("dest", [])):
+        key = f"{side}_account_id"
+        accounts = ledger.accounts.select(F.col("id").alias(key), is_active().alias(f"{side}_is_active"), *columns)
+        transfers = lookup(transfers, accounts, key, skew_from=ledger.transfer_requests)
+    warnings = _warnings(
+        transfers,
+        above_transfer_limit=F.expr("amount > transfer_limit"),
+        source_not_active=~F.col("source_is_active"),
+        destination_not_active=~F.col("dest_is_active"),
+        not_started_by_owner=F.expr("initiator_user_id != owner"),
+    )
+    return warnings.select("request_id", "warning", "source_account_id", "dest_account_id", "amount")

@@ -11,6 +11,7 @@ from ledgerlake.model import TOTAL
 from ledgerlake.operators.aggregates import summarise_through
 from ledgerlake.operators.frames import shaped
 from ledgerlake.sources.ledger import Ledger, Source
+from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.views import account_owners, customers, volume, with_month
 
 # Changes in percent above which a month is a warning and critical.
@@ -69,8 +70,11 @@ def monthly_behaviour_shifts(
             }
         )
     )
-    return shaped(
+    report = shaped(
         alerts,
         f"user_id bigint, name string, year int, month int, txn_type string, txn_count bigint, total_amount {TOTAL}, "
         f"count_change_pct {TOTAL}, volume_change_pct {TOTAL}, alert string",
-    ).orderBy(F.abs("volume_change_pct").desc_nulls_last(), "user_id", "year", "month", "txn_type")
+    )
+    # A global sort reads its input twice, first for a sample. Storing the alerts spares a second pass over the months.
+    largest_first = F.abs("volume_change_pct").desc_nulls_last()
+    return materialize(report).orderBy(largest_first, "user_id", "year", "month", "txn_type")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import or_zero, wealth
+from ledgerlake.functions.money import wealth
 from ledgerlake.functions.text import fold
 from ledgerlake.model import TOTAL
 from ledgerlake.network.links import transfer_links
@@ -25,7 +25,7 @@ def _grouped(ledger: Ledger, labels: DataFrame, figures: DataFrame, group: str)
     ``labels`` and ``figures`` are keyed by ``node``. A label is the id of some member of the group,
     so a customer without one can use their own id and forms a group of one.
     """
-    sums = {name: total(or_zero(name)) for name in figures.columns if name != "node"}
+    sums = {name: total(name) for name in figures.columns if name != "node"}
     members = materialize(
         ledger.users.selectExpr("id AS node")
         .join(labels.toDF("node", "label"), "node", "left")
@@ -59,7 +59,7 @@ def linked_customers(spark: SparkSession, source: Source, *, placeholder_above:
     holders = summarise(contacts, ["contact", "value"], {"src": smallest("id"), "holders": count()})
     # Linking each holder to the first one connects them all with one edge apiece.
     shared = materialize(holders.where(F.col("holders").between(2, placeholder_above)))
-    links = contacts.join(shared, ["contact", "value"]).where("id != src").selectExpr("src", "id AS dst")
+    links = lookup(contacts, shared, ["contact", "value"]).where("id != src").selectExpr("src", "id AS dst")
     owned = summarise(ledger.accounts, [F.col("owner").alias("node")], {"group_wealth": total(wealth())})
     return shaped(
         _grouped(ledger, connected_components(materialize(links)), owned, "group"),
@@ -77,13 +77,14 @@ def transfer_communities(spark: SparkSession, source: Source, *, resolution: flo
     ledger = Ledger.of(spark, source)
     links = materialize(transfer_links(ledger, {"weight": count(), "amount": total("amount")}))
     labels = modular_communities(links.drop("amount"), resolution)
+    is_internal = F.expr("src_community = dst_community")
     sent = summarise(
         with_both_ends(links, labels, "community"),
         [F.col("src").alias("node")],
         {
             "sent_count": total("weight"),
-            "internal_count": total(F.expr("IF(src_community = dst_community, weight, NULL)")),
-            "internal_amount": total(F.expr("IF(src_community = dst_community, amount, NULL)")),
+            "internal_count": total("weight", is_internal),
+            "internal_amount": total("amount", is_internal),
         },
     )
     return shaped(

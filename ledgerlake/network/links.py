@@ -9,39 +9,27 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import LARGE_AMOUNT, TIME, TOTAL, TRANSFER
-from ledgerlake.operators.aggregates import Measures, count, largest, smallest, summarise_through, total
+from ledgerlake.operators.aggregates import Measures, count, largest, smallest, summarise, total
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.graphs import directed_triangles, page_rank
 from ledgerlake.operators.joins import lookup, orphan_flag, with_orphan_flags
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.views import first_details, owned_accounts
 
-_IS_BETWEEN_CUSTOMERS = "src != dst"
 
-
-def _addressed(ledger: Ledger, transfers: DataFrame) -> DataFrame:
-    """The transfers whose first transfer detail names a stored customer, as ``dst``."""
+def customer_transfers(ledger: Ledger) -> DataFrame:
+    """The transfers from one stored customer, ``src``, to another, ``dst``, whom the first transfer detail names."""
     recipient = "user_destination_id"
     details = with_orphan_flags(ledger.details.where("kind = 'transfer'"), {recipient: ledger.users})
     known = details.withColumn("dst", F.when(~F.col(orphan_flag(recipient)), F.col(recipient)))
-    return transfers.join(first_details(known, "dst").where("dst IS NOT NULL"), "id")
-
-
-def _senders(ledger: Ledger) -> DataFrame:
-    return owned_accounts(ledger).withColumnRenamed("user_id", "src")
-
-
-def customer_transfers(ledger: Ledger, condition: str = "true") -> DataFrame:
-    """The transfers from one stored customer, ``src``, to another, ``dst``."""
-    transfers = ledger.transactions.where(has_type(TRANSFER)).where(condition)
-    sent = lookup(_addressed(ledger, transfers), _senders(ledger), "account_id", skew_from=transfers)
-    return sent.where(_IS_BETWEEN_CUSTOMERS)
+    senders = owned_accounts(ledger).withColumnRenamed("user_id", "src")
+    sent = lookup(ledger.transactions.where(has_type(TRANSFER)), senders, "account_id")
+    return sent.join(first_details(known, "dst"), "id").where("src != dst")
 
 
-def transfer_links(ledger: Ledger, measures: Measures, condition: str = "true") -> DataFrame:
+def transfer_links(ledger: Ledger, measures: Measures) -> DataFrame:
     """The same transfers, summarised per ordered pair of customers."""
-    transfers = _addressed(ledger, ledger.transactions.where(has_type(TRANSFER)).where(condition))
-    return summarise_through(transfers, _senders(ledger), "account_id", ["src", "dst"], measures).where(_IS_BETWEEN_CUSTOMERS)
+    return summarise(customer_transfers(ledger), ["src", "dst"], measures)
 
 
 def transfer_counterparties(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,6 +75,7 @@ def circular_transfers(spark: SparkSession, source: Source, *, large: Decimal =
 def transfer_centrality(spark: SparkSession, source: Source, *, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Score customers by how much transferred money tends to end up with them: PageRank weighted by amount."""
     ledger = Ledger.of(spark, source)
-    links = transfer_links(ledger, {"weight": total(F.col("amount").cast("double"))}, "amount > 0")
+    amount = F.col("amount")
+    links = transfer_links(ledger, {"weight": total(amount.cast("double"), amount > 0)}).where("weight > 0")
     scores = page_rank(ledger.users.selectExpr("id AS node"), links, damping, tolerance)
     return scores.withColumnRenamed("node", "user_id")

@@ -83,9 +83,9 @@ def trace_fraud_proceeds(
     strictly earlier and within the window; its hop is one more than the smallest among those.
     """
     transfers = materialize(
-        customer_transfers(Ledger.of(spark, source), "amount > 0").selectExpr(
-            "id", "src", "dst", "amount", "transaction_date", "IF(fraud_label = 1, 0, NULL) AS hop"
-        )
+        customer_transfers(Ledger.of(spark, source))
+        .where("amount > 0")
+        .selectExpr("id", "src", "dst", "amount", "transaction_date", "IF(fraud_label = 1, 0, NULL) AS hop")
     )
     traced = [transfers.where("hop = 0")]
     # A transfer that follows no receipt at all can never be reached, so it is left out of every pass.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +19,24 @@ class Measure(NamedTuple):
     combine: Callable[[Column | str], Column]
     value: Column | str
 
+    def of_pieces(self, *pieces: Column) -> Column:
+        """Combine partial results that stand side by side, any of which may be null."""
+        if self.combine is F.sum:
+            return reduce(add, (F.coalesce(piece, F.lit(0)) for piece in pieces))
+        return reduce(F.greatest if self.combine is F.max else F.least, pieces)
+
 
 Measures = Mapping[str, Measure]
 
 
-def total(value: Column | str) -> Measure:
-    return Measure(F.sum, value)
+def total(value: Column | str, where: Column | None = None) -> Measure:
+    """The sum of a value over all rows, or over those that meet the condition."""
+    return Measure(F.sum, value if where is None else F.when(where, F.col(value) if isinstance(value, str) else value))
 
 
-def count(condition: Column | None = None) -> Measure:
+def count(where: Column | None = None) -> Measure:
     """The number of rows, or of those that meet the condition."""
-    return total(F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
+    return total(F.lit(1), where)
 
 
 def smallest(value: Column | str) -> Measure:
@@ -39,8 +48,10 @@ def largest(value: Column | str) -> Measure:
 
 
 def summarise(rows: DataFrame, keys: Sequence[Column | str], measures: Measures) -> DataFrame:
-    """One row per key with each measure."""
-    return rows.groupBy(*keys).agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+    """One row per key with each measure. A sum of nothing is 0."""
+    return rows.groupBy(*keys).agg(
+        *(measure.of_pieces(measure.combine(measure.value)).alias(name) for name, measure in measures.items())
+    )
 
 
 def recombine(summaries: DataFrame, keys: Sequence[Column | str], measures: Measures) -> DataFrame:

@@ -7,12 +7,15 @@ in the shared folder, which keeps plans short and limits the loss of an executor
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.aggregates import count, largest, smallest, summarise, total
+from ledgerlake.operators.aggregates import count, largest, summarise, total
 from ledgerlake.operators.joins import lookup, prepare_lookup
+from ledgerlake.operators.skew import BLOCK_ROWS
 from ledgerlake.sources.scratch import materialize
 
 
@@ -29,27 +32,60 @@ def with_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame
     return joined
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _contraction(edges: DataFrame, number: int) -> DataFrame:
+    """Rename each ``node`` after its first neighbour, in an order that is drawn anew for each pass.
+
+    Passes alternate between letting a node keep its own name, which closes a last edge, and not,
+    which folds all leaves of a hub at once.
+    """
+
+    def order(column: str) -> Column:
+        return F.xxhash64(column, F.lit(number)) if number else F.col(column)
+
+    keeps_name = F.lit(False) if number % 2 else order("src") < order("dst")
+    choices = _both_ways(edges).withColumn("choice", F.when(keeps_name, F.col("src")).otherwise(F.col("dst")))
+    return choices.groupBy(F.col("src").alias("node")).agg(F.min_by("choice", order("choice")).alias("component"))
+
+
+def _union_find(edges: DataFrame) -> DataFrame:
+    """The components of a bounded number of edges, found in one task."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for src, dst in zip(*batch.to_pydict().values()):
+                parents[root(src)] = root(dst)
+        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
+
+    return edges.repartition(1).mapInArrow(label, "node bigint, component bigint")
+
+
+def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Label each ``node`` that has an edge with a ``component``; the label is one of its nodes.
 
-    Each pass renames every node after its first neighbour in a hashed order and merges nodes of the
-    same name, which shrinks the graph by a constant factor, so a chain of n nodes takes O(log n)
-    passes (randomised contraction; Bögeholz, Brand and Todor, 2020). Passes alternate between letting
-    a node keep its own name, which closes a last edge, and not, which folds a hub's leaves at once.
+    Each pass merges the nodes that take the same name, which shrinks the graph by a constant factor,
+    so even a chain of n nodes needs O(log n) passes (randomised contraction; Bögeholz, Brand and
+    Todor, 2020). Once it has shrunk to ``block_rows`` edges, one task finishes it.
     """
     renamings = []
     edges = edges.select("src", "dst")
     for number in itertools.count():
-        order = (lambda node: F.xxhash64(node, F.lit(number))) if number else F.col
-        choice = F.col("dst") if number % 2 else F.when(order("src") < order("dst"), F.col("src")).otherwise(F.col("dst"))
-        choices = _both_ways(edges).select(F.col("src").alias("node"), choice.alias("component"))
-        renamings.append(materialize(choices.groupBy("node").agg(F.min_by("component", order("component")).alias("component"))))
+        renamings.append(materialize(_contraction(edges, number)))
         renamed = with_both_ends(edges, renamings[-1], "component").selectExpr(
             "least(src_component, dst_component) AS src", "greatest(src_component, dst_component) AS dst"
         )
         edges = materialize(renamed.where("src != dst").distinct())
-        if edges.isEmpty():
+        if (edge_count := edges.count()) <= block_rows:
             break
+    if edge_count:
+        renamings.append(materialize(_union_find(edges)))
 
     # Composed from the last and smallest renaming backwards, so the full set of nodes is joined only once.
     labels = renamings.pop()
@@ -100,14 +136,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     if idle_score == node_count:
         return scores.drop("sent")
 
+    # Scores are counted in units of what every node gets anyway, so all steps run the same generated code.
+    score = 1 + damping * F.coalesce("received", F.lit(0.0))
     for block in itertools.count():
-        base = 1 - damping + damping * idle_score / node_count
-        score = base + damping * F.coalesce("received", F.lit(0.0))
-        current = scores.select(F.col("node").alias("src"), ((F.col("score") - base) / damping).alias("received"))
+        unit = 1 - damping + damping * idle_score / node_count
+        current = scores.select(F.col("node").alias("src"), ((F.col("score") / unit - 1) / damping).alias("received"))
         for _ in range(steps):
-            passed = from_senders(current, "left").select(F.col("dst").alias("src"), (score * F.col("share")).alias("part"))
-            current = summarise(passed, ["src"], {"received": total("part")})
-        state = materialize(scores.join(current.withColumnRenamed("src", "node"), "node", "left").withColumn("next", score))
+            passed = from_senders(current, "left").groupBy("dst").agg(F.sum(score * F.col("share")))
+            current = passed.toDF("src", "received")
+        state = materialize(scores.join(current.toDF("node", "received"), "node", "left").withColumn("next", score))
 
         mean, idle_before, idle_after, lowest, highest = state.selectExpr(
             "avg(next)",

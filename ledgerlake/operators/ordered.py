@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ledgerlake.operators.aggregates import Measure, Measures, count, summarise, total
+from ledgerlake.operators.aggregates import Measures, count, summarise, total
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.skew import SAMPLES_PER_SLICE, bounded_sample, hash_is_in, key_hash
 from ledgerlake.sources.scratch import materialize
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
@@ -34,24 +34,19 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> d
     return {value: points for value, points in cuts.items() if points}
 
 
-def _slice_number(positions: DataFrame, cuts: Sequence[str]) -> Column:
-    """How many of the sorted cut points lie at or before the row, by binary search."""
-    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema.toNullable()), _EXACT_TIMES)
-    position = F.struct(*positions.columns)
-    strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(points, passed + stride - 1) <= position, passed + stride).otherwise(passed),
-    )
-
+def _with_slice(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``: how many of the sorted cut points lie at or before the row's position; 0 for a null position.
 
-def _joined(measure: Measure, *pieces: Column) -> Column:
-    """Combine partial results, any of which may be null. A sum of nothing is 0."""
-    if measure.combine is F.sum:
-        first, *others = (F.coalesce(piece, F.lit(0)) for piece in pieces)
-        return sum(others, first)
-    return (F.greatest if measure.combine is F.max else F.least)(*pieces) if len(pieces) > 1 else pieces[0]
+    This is a binary search with one projection for each bit of the answer, so it stays in generated code.
+    """
+    point_type = rows.select(position).schema[0].dataType.toNullable()
+    sliced = rows.withColumns({"_position": position.cast(point_type), "_slice": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        points = F.from_json(F.lit(f"[{midpoints}]"), ArrayType(point_type), _EXACT_TIMES)
+        is_past = F.col("_position") >= F.get(points, "_slice")
+        sliced = sliced.withColumn("_slice", F.shiftleft("_slice", 1).bitwiseOR(F.when(is_past, 1).otherwise(0)))
+    return sliced.drop("_position")
 
 
 def accumulate(
@@ -67,11 +62,11 @@ def accumulate(
     cuts = _cut_points(rows, keys, order)
     if not cuts:
         window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
-        return rows.withColumns({name: _joined(m, m.combine(m.value).over(window)) for name, m in measures.items()})
+        return rows.withColumns({name: m.of_pieces(m.combine(m.value).over(window)) for name, m in measures.items()})
 
     is_hot = hash_is_in(keys, cuts)
-    number = _slice_number(rows.select(*keys, *order), [point for points in cuts.values() for point in points])
-    sliced = rows.withColumn("_slice", F.when(is_hot, number).otherwise(-1))
+    position = F.when(is_hot, F.struct(*keys, *order))
+    sliced = _with_slice(rows, position, [point for points in cuts.values() for point in points])
 
     # One row per slice of a hot key: at most twice the number of cut points, whatever the size of the data.
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,23 +79,13 @@ def accumulate(
     within = sliced.withColumns({f"_within_{name}": m.combine(m.value).over(window) for name, m in measures.items()})
     return within.join(F.broadcast(openings), F.struct(*keys, "_slice") == F.col("_opening_of"), "left").select(
         *rows.columns,
-        *(_joined(m, F.col(f"_opening_{name}"), F.col(f"_within_{name}")).alias(name) for name, m in measures.items()),
+        *(m.of_pieces(F.col(f"_opening_{name}"), F.col(f"_within_{name}")).alias(name) for name, m in measures.items()),
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """Number the rows of each key from 1, without gaps and the same way on every run."""
-    return accumulate(rows, keys, order, {name: count()})
-
-
-def last_id(table: DataFrame) -> Column:
-    """The largest ``id`` of the table, 0 if it is empty."""
-    return table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-
-
-def with_next_ids(rows: DataFrame, order: Sequence[str], table: DataFrame) -> DataFrame:
-    """Give new rows consecutive ``id`` values that follow the largest one in the table."""
-    return with_position(rows, order, name="id").withColumn("id", F.col("id") + last_id(table))
+def numbered(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number all rows in the given order, from ``after`` + 1, without gaps and the same way on every run."""
+    return accumulate(rows, [], order, {name: count()}).withColumn(name, F.col(name) + after)
 
 
 def with_ranks(rows: DataFrame, **ranked: str) -> DataFrame:

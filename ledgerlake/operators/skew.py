@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A hot key is cut into slices of about a quarter of a shuffle partition, each backed by this many sampled rows.
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 10
-_MAX_SLICES = 50_000
+_MAX_SLICES = 20_000
 
 # The most rows that one task is ever given to work through in sequence.
 BLOCK_ROWS = 1_000_000

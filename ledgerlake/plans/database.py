@@ -95,14 +95,12 @@ def load_ledger_with_integrity(spark: SparkSession, source: Source, output: Outp
                 start(_load_checked, store, extracts, table)
 
     def counts(table: Table) -> DataFrame:
-        outcomes = store.read(table.name).selectExpr("true AS loaded").union(
-            store.read(orphans_table(table)).selectExpr("false")
-        )
-        return outcomes.selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS rows_read",
-            "count_if(loaded) AS rows_loaded",
-            "count_if(NOT loaded) AS rows_rejected",
-        )
+        sides = {
+            "rows_read": extracts.table(table.name),
+            "rows_loaded": store.read(table.name),
+            "rows_rejected": store.read(orphans_table(table)),
+        }
+        marks = stack(rows.selectExpr(f"true AS {side}") for side, rows in sides.items())
+        return marks.selectExpr(f"'{table.name}' AS table_name", *(f"count({side}) AS {side}" for side in sides))
 
     return stack(map(counts, EXTRACTS))

@@ -34,8 +34,8 @@ def account_flows(transfers: DataFrame, within: Sequence[str] = ()) -> DataFrame
     measures = {
         "sent_count": count(F.col("is_debit")),
         "received_count": count(~F.col("is_debit")),
-        "debited": total(F.expr("IF(is_debit, amount, 0)")),
-        "credited": total(F.expr("IF(is_debit, 0, amount)")),
+        "debited": total("amount", F.col("is_debit")),
+        "credited": total("amount", ~F.col("is_debit")),
     }
     flows = summarise(legs(transfers), [*within, "account_id"], measures)
     return flows.withColumn("delta", F.expr("credited - debited").cast(TOTAL))

@@ -21,7 +21,7 @@ from ledgerlake.model import ACCOUNTS, TOTAL, TRANSFER_REQUESTS
 from ledgerlake.operators.aggregates import summarise, total
 from ledgerlake.operators.frames import stack
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import accumulate, with_position
+from ledgerlake.operators.ordered import accumulate, numbered
 from ledgerlake.operators.skew import BLOCK_ROWS
 from ledgerlake.posting.balances import account_flows, legs, with_deltas
 from ledgerlake.posting.transfers import ORDERED_OUTCOMES, QUARANTINE, new_requests
@@ -45,21 +45,21 @@ def _effects(transfers: DataFrame) -> DataFrame:
 
 def _narrow(transfers: DataFrame) -> DataFrame:
     """Fold the decided transfers into the ``funds`` of the doubtful ones, and decide those that can be."""
-    doubtful = "committed IS NULL"
+    doubtful, is_debit = F.isnull("committed"), F.col("is_debit")
     earlier = accumulate(
         _effects(transfers.where("committed IS NOT FALSE")),
         ["account_id"],
         QUEUE_ORDER,
         {
-            "certain": total(F.expr("IF(committed, effect, NULL)")),
-            "at_worst": total(F.expr(f"IF({doubtful} AND is_debit, effect, NULL)")),
-            "at_best": total(F.expr(f"IF({doubtful} AND NOT is_debit, effect, NULL)")),
+            "certain": total("effect", F.col("committed")),
+            "at_worst": total("effect", doubtful & is_debit),
+            "at_best": total("effect", doubtful & ~is_debit),
         },
         inclusive=False,
     )
     verdict = F.expr("CASE WHEN funds + at_worst >= amount THEN true WHEN funds + at_best < amount THEN false END")
     return (
-        earlier.where(f"is_debit AND {doubtful}")
+        earlier.where(doubtful & is_debit)
         .withColumn("funds", F.expr("funds + certain").cast(TOTAL))
         .withColumn("committed", verdict)
         .select(transfers.columns)
@@ -88,8 +88,8 @@ def _replay(transfers: DataFrame, row_count: int, block_rows: int) -> list[DataF
     """Decide transfers block after block, handing each block the net effect of those before it."""
     if row_count <= block_rows:
         return [_replay_block(transfers)]
-    numbered = with_position(transfers, QUEUE_ORDER).withColumn("block", F.expr(f"(position - 1) div {block_rows}"))
-    blocks = materialize(numbered.drop("position"), "block")
+    queue = numbered(transfers, QUEUE_ORDER, "position")
+    blocks = materialize(queue.selectExpr(*transfers.columns, f"(position - 1) div {block_rows} AS block"), "block")
     decided, moved = [_replay_block(blocks.where("block = 0").drop("block"))], []
     for number in range(1, -(-row_count // block_rows)):
         flows = account_flows(decided[-1].where("committed")).selectExpr("account_id AS source_account_id", "delta")
@@ -138,7 +138,7 @@ def post_transfers_in_order(
             _effects(decided).where("committed OR is_debit"),
             ["account_id"],
             QUEUE_ORDER,
-            {"moved": total(F.expr("IF(committed, effect, NULL)"))},
+            {"moved": total("effect", F.col("committed"))},
         )
         outcomes = history.where("is_debit").selectExpr(
             *TRANSFER_REQUESTS.columns,

@@ -10,9 +10,8 @@ from ledgerlake.model import ACCOUNTS, AUDIT_LOGS, MONEY, TOTAL, TRANSACTION_LIN
 from ledgerlake.operators.aggregates import count, summarise, total
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import with_next_ids
 from ledgerlake.posting.balances import with_deltas, with_flows
-from ledgerlake.sources.feeds import IS_LOADED, checked_lines, lines_for, refused_lines, unseen
+from ledgerlake.sources.feeds import IS_LOADED, checked_lines, lines_for, refused_lines, unseen, with_new_ids
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import Output
 from ledgerlake.sources.store import Change, TableStore
@@ -61,7 +60,7 @@ def append_audit(spark: SparkSession, source: Source, output: Output = None) ->
     with store.change() as change:
         change.seed(ledger, AUDIT_LOGS)
         movements = new_movements(change, ledger, ledger.load_rows, AUDITED_LINES)
-        numbered = with_next_ids(movements, ["line_id"], ledger.audit_logs)
+        numbered = with_new_ids(change, ledger, AUDIT_LOGS.name, movements)
         entries = lookup(numbered, account_owners(ledger), "account_id", skew_from=movements)
         entries = entries.withColumn("type", type_name(str.upper)).select("line_id", *AUDIT_LOGS.columns)
         change.append(AUDIT_LOGS.name, change.append(AUDITED_LINES, entries).result())

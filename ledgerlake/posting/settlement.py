@@ -34,7 +34,7 @@ def _narrow(transfers: DataFrame) -> DataFrame:
     inflows = summarise(
         transfers,
         [F.col("dest_account_id").alias("source_account_id")],
-        {"certain": total(F.expr("IF(settled, moved, 0)")), "possible": total(F.expr("IF(settled IS NULL, moved, 0)"))},
+        {"certain": total("moved", F.col("settled")), "possible": total("moved", F.isnull("settled"))},
     )
     return (
         lookup(transfers.where("settled IS NULL"), inflows, "source_account_id", "left")

@@ -6,6 +6,8 @@ audit row for the initiator. All of that is published together with the journal
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from ledgerlake.model import (
 from ledgerlake.operators.aggregates import count, summarise, total
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import last_id, with_position
+from ledgerlake.operators.ordered import numbered
 from ledgerlake.posting.balances import account_flows, with_deltas, with_flows
 from ledgerlake.sources.feeds import IS_VALID, checked_requests, unseen, valid_requests
 from ledgerlake.sources.ledger import Ledger, Source
@@ -35,6 +37,16 @@ JOURNAL, QUARANTINE, ORDERED_OUTCOMES = "transfer_journal", "transfer_quarantine
 BATCH_DECISIONS, ACCEPTED_REQUESTS, REFUSED_REQUESTS = "batch_decisions", "accepted_requests", "refused_requests"
 
 
+def single_request(
+    spark: SparkSession, request_id: int, source_account_id: int, dest_account_id: int, initiator: int, amount: Decimal
+) -> DataFrame:
+    """One transfer made now, to stand in for a ledger's ``transfer_requests`` when it is posted or previewed."""
+    now = F.localtimestamp() - F.expr("make_dt_interval(0, 0, 0, extract(SECOND FROM localtimestamp()) % 1)")
+    values = (request_id, request_id, source_account_id, dest_account_id, initiator, amount)
+    row = spark.range(1).select(*map(F.lit, values), now).toDF(*TRANSFER_REQUESTS.columns)
+    return shaped(row, TRANSFER_REQUESTS.ddl)
+
+
 def new_requests(store: TableStore, ledger: Ledger, requests: DataFrame) -> DataFrame:
     """The requests that no posting job has handled in this store yet, checked and each once."""
     fresh = unseen(requests, "request_id", store, JOURNAL, QUARANTINE, ORDERED_OUTCOMES)
@@ -49,11 +61,13 @@ def post_requests(change: Change, ledger: Ledger, requests: DataFrame) -> None:
     change.append(QUARANTINE, checked.where(f"NOT {IS_VALID}"))
     change.replace(ACCOUNTS.name, with_deltas(ledger.accounts, account_flows(valid)))
 
-    position = F.col("position")
-    numbered = with_position(valid, ["request_id"]).withColumns(
-        {"transaction_id": last_id(ledger.transactions) + position, "audit_id": last_id(ledger.audit_logs) + position}
-    )
-    entries = _entries(change.append(JOURNAL, numbered.drop("position")).result())
+    posted = valid.count()
+    ids = {
+        column: F.col("position") + change.reserve_ids(ledger, table.name, posted)
+        for column, table in (("transaction_id", TRANSACTIONS), ("audit_id", AUDIT_LOGS))
+    }
+    journal = numbered(valid, ["request_id"], "position").withColumns(ids).drop("position")
+    entries = _entries(change.append(JOURNAL, journal).result())
     change.append(TRANSACTIONS.name, entries.withColumnRenamed("transaction_id", "id"))
     change.append(AUDIT_LOGS.name, entries.withColumnsRenamed({"audit_id": "id", "audit_type": "type"}))
 
@@ -131,7 +145,7 @@ def screen_transfer_batches(spark: SparkSession, source: Source, output: Output
         {
             "request_count": count(),
             "invalid_count": count(~F.expr(IS_VALID)),
-            "valid_amount": total(F.expr(f"IF({IS_VALID}, amount, 0)")),
+            "valid_amount": total("amount", F.expr(IS_VALID)),
         },
     )
     payers = lookup(

@@ -16,7 +16,7 @@ from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import accumulate
 from ledgerlake.sources.ledger import Ledger, Source
-from ledgerlake.sources.views import account_keys, latest_time, owned_accounts, totals_by_type, with_month
+from ledgerlake.sources.views import account_keys, is_active, latest_time, owned_accounts, totals_by_type, with_month
 
 
 def transactions_with_owner(spark: SparkSession, source: Source, *, type_id: int = WITHDRAWAL) -> DataFrame:
@@ -75,7 +75,7 @@ def dormant_accounts(spark: SparkSession, source: Source, *, idle_days: int = 18
     reporting_day = latest_time(ledger).cast("date")
     accounts = (
         account_keys(ledger, "owner", "iban", "status", "start_date", wealth().alias("wealth"))
-        .where(F.lower(F.trim("status")) == "active")
+        .where(is_active())
         .join(last_use, "account_id", "left")
         .withColumn("idle_days", F.datediff(reporting_day, F.coalesce(F.col("last_txn_at").cast("date"), "start_date")))
     )
@@ -114,10 +114,10 @@ def monthly_account_statements(spark: SparkSession, source: Source) -> DataFrame
         .join(account_keys(ledger, "iban"), "account_id")
     )
     # Each active month also yields the quiet months that follow it, with nothing but the carried flow.
-    is_active = F.col("statement_month") == F.col("month")
+    has_rows = F.col("statement_month") == F.col("month")
     statements = (
         active.withColumn("statement_month", F.explode(F.sequence("month", "quiet_until")))
-        .withColumns({name: F.when(is_active, F.col(name)).otherwise(0) for name in (*measures, "net_flow")})
+        .withColumns({name: F.when(has_rows, F.col(name)).otherwise(0) for name in (*measures, "net_flow")})
         .withColumn("month", month_label("statement_month"))
     )
     return shaped(

@@ -77,8 +77,8 @@ def withdrawal_rate_totals(spark: SparkSession, source: Source) -> DataFrame:
         {
             **volume(),
             "unrated_count": count(F.isnull("rate")),
-            "rated_amount": total(F.expr("IF(rate IS NULL, 0, amount)")),
-            "at_recorded_rate": total(F.expr("coalesce(amount * rate, 0)")),
+            "rated_amount": total("amount", F.isnotnull("rate")),
+            "at_recorded_rate": total(F.expr("amount * rate")),
         },
     )
     report = (

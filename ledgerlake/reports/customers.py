@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_label, month_number
-from ledgerlake.functions.money import mean_amount, or_zero, rounded_ratio, wealth
+from ledgerlake.functions.money import mean_amount, rounded_ratio, wealth
 from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import DEPOSIT, MONEY, TIME, TOTAL
 from ledgerlake.operators.aggregates import Measures, count, largest, recombine, summarise, summarise_through, total
@@ -91,7 +91,7 @@ def _per_customer(ledger: Ledger, *children: tuple[DataFrame, Measures]) -> Data
         accounts = accounts.join(summarise(rows, ["account_id"], measures), "account_id", "left")
         all_measures.update(measures)
     per_user = customers(ledger, "name").join(recombine(accounts, ["user_id"], all_measures), "user_id", "left")
-    return per_user.withColumns({name: or_zero(name) for name, m in all_measures.items() if m.combine is F.sum})
+    return per_user.withColumns({name: measure.of_pieces(F.col(name)) for name, measure in all_measures.items()})
 
 
 def customer_overview(spark: SparkSession, source: Source) -> DataFrame:

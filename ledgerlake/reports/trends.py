@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_label
-from ledgerlake.functions.money import mean_amount, or_zero, percent_change
+from ledgerlake.functions.money import mean_amount, percent_change
 from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import DEPOSIT, LARGE_AMOUNT, MONEY, TOTAL
 from ledgerlake.operators.aggregates import Measures, count, recombine, summarise, summarise_through
@@ -16,15 +16,7 @@ from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.views import account_owners, totals_by_type, volume, volume_and_range, with_month
 
-_TRANSACTION_INDICATORS = (
-    "txn_count",
-    "total_amount",
-    "avg_amount",
-    "deposit_total",
-    "withdrawal_total",
-    "transfer_total",
-    "large_txn_count",
-)
+_MONEY_INDICATORS = ("total_amount", "avg_amount", "deposit_total", "withdrawal_total", "transfer_total")
 
 
 def across_customers(per_user: DataFrame, *keys: str) -> DataFrame:
@@ -66,19 +58,17 @@ def kpi_measures(large: Decimal) -> Measures:
 
 
 def kpi_dashboard(spark: SparkSession, source: Source, *, large: Decimal = LARGE_AMOUNT) -> DataFrame:
-    """Give nine global indicators as label and text value, from one pass over each table."""
+    """Give nine global indicators as label and text value. Without transactions the amounts are null."""
     ledger = Ledger.of(spark, source)
-    activity = summarise(ledger.transactions, [], kpi_measures(large)).withColumns(
-        {
-            "avg_amount": mean_amount("total_amount", "txn_count"),
-            "txn_count": or_zero("txn_count"),
-            "large_txn_count": or_zero("large_txn_count"),
-        }
+    activity = (
+        summarise(ledger.transactions, [], kpi_measures(large))
+        .withColumn("avg_amount", mean_amount("total_amount", "txn_count"))
+        .withColumns({name: F.when(F.col("txn_count") > 0, F.col(name)) for name in _MONEY_INDICATORS})
     )
     figures = (
         ledger.users.selectExpr("count(*) AS user_count"),
         ledger.accounts.selectExpr("count(*) AS account_count"),
-        activity.select(*_TRANSACTION_INDICATORS),
+        activity.select("txn_count", *_MONEY_INDICATORS, "large_txn_count"),
     )
     return stack(
         row.select(*(F.col(name).cast("string") for name in row.columns)).unpivot([], None, "indicator", "value")

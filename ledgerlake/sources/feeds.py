@@ -17,9 +17,10 @@ from ledgerlake.functions.parsing import json_object, typed_value
 from ledgerlake.model import ARRIVAL_TIME, LOAD_ROWS, TRANSFER_REQUESTS, Field, Table
 from ledgerlake.operators.frames import stack
 from ledgerlake.operators.joins import orphan_flag, with_orphan_flags
+from ledgerlake.operators.ordered import numbered
 from ledgerlake.sources.ledger import Ledger
 from ledgerlake.sources.scratch import materialize
-from ledgerlake.sources.store import TableStore
+from ledgerlake.sources.store import Change, TableStore
 
 LOADED = "loaded"
 IS_LOADED = f"outcome = '{LOADED}'"
@@ -85,6 +86,11 @@ def checked_lines(ledger: Ledger, lines: DataFrame, table: Table) -> DataFrame:
     return materialize(flagged.select(*lines.columns, *table.columns, outcome.alias("outcome")))
 
 
+def with_new_ids(change: Change, ledger: Ledger, table: str, lines: DataFrame) -> DataFrame:
+    """Give the lines the table's next ``id`` values, consecutively in ``line_id`` order."""
+    return numbered(lines, ["line_id"], "id", after=change.reserve_ids(ledger, table, lines.count()))
+
+
 def refused_lines(checked: DataFrame) -> DataFrame:
     """What goes into quarantine: each line that was not loaded, as it arrived, with its outcome."""
     return checked.where(f"NOT {IS_LOADED}").select(*LOAD_ROWS.columns, "outcome")

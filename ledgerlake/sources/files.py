@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,9 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._child(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder; none if it doesn't exist."""
         child = self._child(subfolder)
@@ -44,9 +49,22 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer has published {target.toString()}")
 
-    def make_temporary(self, prefix: str) -> str:
+    def temporary_until_exit(self) -> str:
         """Create a subfolder with a new name, which is removed when the application exits."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
+        created = self._create_temporary()
+        self._files.deleteOnExit(created)
+        return created.toString()
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Create a subfolder with a new name, which is removed when the block ends."""
+        created = self._create_temporary()
+        try:
+            yield created.toString()
+        finally:
+            self._files.delete(created, True)
+
+    def _create_temporary(self):
+        created = self._child(f"scratch-{uuid4().hex}")
+        self._files.mkdirs(created)
+        return created

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import model
+from ledgerlake.sources.files import Folder
 
 # The supported file formats, with options under which every value survives a write and a read.
 _EXACT_TEXT = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
@@ -88,9 +88,11 @@ class Ledger:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, in the order of their arrival."""
         reader = self.spark.readStream.schema(model.TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch)
-        # The file source refuses the path of a single file, but accepts a pattern that matches one.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._folder_of(name))
-        return reader.load(f"{folder}/{{{name}.{self.file_format}}}", self.file_format, **self._options)
+        folder, entry = self._folder_of(name), f"{name}.{self.file_format}"
+        if Folder(self.spark, folder).is_file(entry):
+            # The file source refuses the path of a single file, but accepts a pattern that matches one.
+            entry = "{" + entry + "}"
+        return reader.load(f"{folder}/{entry}", self.file_format, **self._options)
 
     def _read(self, name: str) -> DataFrame:
         if name == model.TRANSACTION_TYPES.name:

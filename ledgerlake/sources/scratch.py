@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources.files import Folder
 
 Output = str | os.PathLike | None
 
-_scratch_folders: WeakKeyDictionary = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,15 +38,30 @@ def output_folder(spark: SparkSession, output: Output) -> str:
     return f"{shared_folder(spark)}/ledger-{uuid4().hex}" if output is None else os.fspath(output)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that this thread makes in it."""
+    with Folder(spark, shared_folder(spark)).temporary() as folder:
+        outer = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    if spark.sparkContext not in _application_folders:
+        _application_folders[spark.sparkContext] = Folder(spark, shared_folder(spark)).temporary_until_exit()
+    return _application_folders[spark.sparkContext]
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 
     This cuts the lineage, and gives later steps a true size, column pruning and filter pushdown.
+    Outside a ``scratch_scope`` the table lasts until the application exits.
     """
     spark = rows.sparkSession
-    context = spark.sparkContext
-    if context not in _scratch_folders:
-        _scratch_folders[context] = Folder(spark, shared_folder(spark)).make_temporary("scratch")
-    path = f"{_scratch_folders[context]}/{uuid4().hex}"
+    path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by or None)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,6 +18,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake import model
@@ -25,7 +26,7 @@ from ledgerlake.operators.frames import conform
 from ledgerlake.operators.threads import side_by_side
 from ledgerlake.sources.files import Folder
 from ledgerlake.sources.ledger import Ledger, Source
-from ledgerlake.sources.scratch import Output, output_folder
+from ledgerlake.sources.scratch import Output, output_folder, scratch_scope
 
 _MANIFESTS = "manifests"
 _PART = "part"
@@ -76,6 +77,13 @@ class TableStore:
         stored = {table.name: self.read(table.name).select(table.columns) for table in model.EXTRACTS if table.name in self}
         return Ledger.of(self.spark, source).with_tables(stored)
 
+    def compact(self, table: str) -> None:
+        """Gather the small files that many appends have left. A table that is kept in parts stays so."""
+        parts = set(self._manifest["tables"][table]["folders"].values())
+        part = F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1) if parts - {_WHOLE} else None
+        with self.change() as change:
+            change.rewrite(table, self.read(table).hint("rebalance") if part is None else self.read(table), part)
+
     def superseded_folders(self) -> list[str]:
         """Folders that no table uses any more, which can be expired while no job is running."""
         used = {folder.split("/")[1] for table in self._manifest["tables"].values() for folder in table["folders"]}
@@ -83,8 +91,11 @@ class TableStore:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Collect writes, and publish them together if the block and all of them succeed."""
-        with side_by_side() as start:
+        """Collect writes, and publish them together if the block and all of them succeed.
+
+        Scratch tables made inside the block are removed after it, so a long-running stream leaves none behind.
+        """
+        with scratch_scope(self.spark), side_by_side() as start:
             change = Change(self, start)
             yield change
         with self._lock:
@@ -113,6 +124,18 @@ class Change:
         """Record how far a job has come, to be published with its rows."""
         self._progress[job] = position
 
+    def reserve_ids(self, ledger: Ledger, table: str, count: int) -> int:
+        """Take the next ``count`` ids of a table, and return the id before the first of them.
+
+        The counter is published with the rows, so the table is scanned for its largest id only once.
+        """
+        counter = f"{table}.id"
+        last_id = self._progress.get(counter, self.store.progress(counter))
+        if last_id is None:
+            (last_id,) = ledger.table(table).selectExpr("coalesce(max(id), 0)").first()
+        self.record(counter, last_id + count)
+        return last_id
+
     def seed(self, ledger: Ledger, *tables: model.Table) -> None:
         """Copy in those of the ledger's tables that are not stored yet."""
         for table in tables:

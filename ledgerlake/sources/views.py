@@ -26,6 +26,11 @@ def account_owners(ledger: Ledger, *columns: Column | str) -> DataFrame:
     return account_keys(ledger, F.col("owner").alias("user_id"), *columns)
 
 
+def is_active() -> Column:
+    """Whether an account's ``status`` is 'active', regardless of case and surrounding spaces."""
+    return F.lower(F.trim("status")) == "active"
+
+
 def customers(ledger: Ledger, *columns: Column | str) -> DataFrame:
     """Every stored customer as ``user_id``, with the given columns."""
     return ledger.users.select(F.col("id").alias("user_id"), *columns)
@@ -65,10 +70,7 @@ def volume_and_range() -> Measures:
 
 def totals_by_type() -> Measures:
     """``withdrawal_total``, ``deposit_total`` and ``transfer_total``, each 0 in a group without that type."""
-    return {
-        f"{name.lower()}_total": total(F.when(has_type(type_id), F.col("amount")).otherwise(0))
-        for type_id, name in TYPE_NAMES.items()
-    }
+    return {f"{name.lower()}_total": total("amount", has_type(type_id)) for type_id, name in TYPE_NAMES.items()}
 
 
 def amount_moments() -> Measures:

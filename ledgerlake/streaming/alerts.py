@@ -15,15 +15,16 @@ from ledgerlake.loading.summaries import StoredSummary, parts_of
 from ledgerlake.model import AUDIT_LOGS, LARGE_AMOUNT, MONEY, NEAR_LIMIT, TIME, TOTAL, TRANSACTIONS, WITHDRAWAL
 from ledgerlake.monitoring.rules import alert_reason, rule_alerts
 from ledgerlake.operators.aggregates import count, largest, recombine, smallest, summarise
-from ledgerlake.operators.frames import shaped
+from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.sources.ledger import Source
-from ledgerlake.sources.scratch import Output
+from ledgerlake.sources.scratch import Output, materialize
 from ledgerlake.sources.store import Change, TableStore
 from ledgerlake.sources.views import account_keys, volume
 from ledgerlake.streaming.runner import CATCH_UP, Pace, run_stream
 
 FRAUD_ALERTS = "fraud_alerts"
 AUDIT_GAPS = "audit_gaps"
+OPERATION_COUNTS = "operation_counts"
 VELOCITY_ALERTS = "velocity_alerts"
 BURSTS = "activity_bursts"
 
@@ -52,21 +53,28 @@ def stream_suspicious_transactions(
     return store.read(FRAUD_ALERTS)
 
 
-def stream_audit_gaps(spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = CATCH_UP) -> DataFrame:
-    """Watch the transaction and audit streams together and list the operations whose counts disagree."""
+def stream_audit_gaps(
+    spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Watch the transaction and audit streams together and list the operations whose counts disagree.
+
+    The counts are about as many as the transactions, so they are only ever appended. Earlier ones are
+    looked up just for the operations that had a gap, or that the batch leaves unbalanced.
+    """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    is_audit = F.col("is_audit")
-    counts = StoredSummary(
-        "operation_counts", OPERATION, {"txn_count": count(~is_audit), "audit_count": count(is_audit)}, month_of()
-    )
-
-    def gaps(operations: DataFrame) -> DataFrame:
-        status = F.expr("IF(txn_count > audit_count, 'unaudited', 'no_transaction')")
-        return operations.where("txn_count != audit_count").withColumn("status", status)
+    measures, month = {"txn_count": count(~F.col("is_audit")), "audit_count": count(F.col("is_audit"))}, month_of()
+    is_gap = F.col("txn_count") != F.col("audit_count")
+    status = F.expr("IF(txn_count > audit_count, 'unaudited', 'no_transaction')")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        counts.merge(change, summarise(batch, counts.keys, counts.measures), {AUDIT_GAPS: gaps})
+        counts, touched = change.append(OPERATION_COUNTS, summarise(batch, OPERATION, measures), month).result(), None
+        if AUDIT_GAPS in store:
+            touched = parts_of(counts, month)
+            watched = stack([counts.where(is_gap), store.read(AUDIT_GAPS, touched)]).select(*OPERATION).distinct()
+            history = stack([counts, store.read(OPERATION_COUNTS, touched)])
+            counts = recombine(history.join(materialize(watched), list(OPERATION)), OPERATION, measures)
+        change.rewrite(AUDIT_GAPS, counts.where(is_gap).withColumn("status", status), month, touched)
 
     transactions = ledger.stream(TRANSACTIONS.name, pace.files_per_batch).where(has_known_type())
     audits = audited_operations(ledger.stream(AUDIT_LOGS.name, pace.files_per_batch)).where("amount IS NOT NULL")

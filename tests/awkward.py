@@ -31,7 +31,7 @@ OFFSETS = [0, 0, 0, 0.000001, 1, 60, 60.000001, 600, 601, 900, 1200, 3600, 86_40
 
 BROKEN_PAYLOADS = [None, "", "[]", "null", "7", '"text"', "{}", '{"amount": "1"', '{"amount": "1"} x', "{'a': 'b'}", '[{"a": 1}]']
 ODD_NUMBERS = ["1.005", "-1.005", "0.00495", "007", "1e3", " 5", "5\n", "5.", ".5", "+5", "", "NaN", "٣", "9999999999999.995", HUGE]
-ODD_DAYS = ["2024-02-30", "2024-2-3", "2024-02-29 ", "2024-02-29T00:00:00", "today"]
+ODD_DAYS = ["2024-02-30", "2024-2-3", "2024-02-29 ", "2024-02-29T00:00:00", "today", "0001-01-01", "9999-12-31"]
 ODD_TIMES = ["2024-03-10 02:30:00", "2024-01-01 24:00:00", "2024-01-01", "2024-01-01 10:00:00.5", "2023-02-29 10:00:00"]
 
 

@@ -7,12 +7,14 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.functions.equivalent_sql import folded
 from ledgerlake.network.equivalent_sql import CIRCULAR_TRANSFERS, TRACE_FRAUD_PROCEEDS, TRANSFERS
 from ledgerlake.network.groups import linked_customers, transfer_communities, transfer_networks
 from ledgerlake.network.links import circular_transfers, transfer_centrality
 from ledgerlake.network.tracing import trace_fraud_proceeds
+from ledgerlake.operators.graphs import connected_components
 from tests.support import NOON, account, assert_same_rows, run_sql, transfer_tables, tuples, user, write_ledger
 
 
@@ -74,6 +76,14 @@ def test_linked_customers_equal_a_flood_fill(spark, folder, no_broadcast):
     assert sorted(tuples(linked_customers(spark, folder))) == flood_groups(user_ids(folder), pairs, wealth)
 
 
+def test_contraction_alone_finishes_a_long_chain_and_a_large_star(spark):
+    chain = spark.range(3000).selectExpr("id AS src", "id + 1 AS dst")
+    star = spark.range(5000, 8000).selectExpr("id AS src", "9000L AS dst")
+    labels = connected_components(chain.union(star), block_rows=0)
+    groups = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert sorted(tuples(groups)) == [(0, 3000, 3001), (5000, 9000, 3001)]
+
+
 def test_a_value_links_twenty_customers_but_not_twenty_one(spark, tmp_path):
     users = [user(id, address="first" if id <= 20 else "second") for id in range(1, 42)]
     folder = write_ledger(tmp_path, bank_users=users, bank_accounts=[account(1)])

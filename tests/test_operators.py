@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.aggregates import count, largest, smallest, summarise, summarise_through, total
 from ledgerlake.operators.joins import fits_broadcast, lookup
-from ledgerlake.operators.ordered import accumulate, with_next_ids, with_ranks
+from ledgerlake.operators.ordered import accumulate, numbered, with_ranks
 from ledgerlake.operators.skew import bounded_sample
 from tests.support import assert_same_rows, settings, tuples
 
@@ -84,9 +84,9 @@ def test_accumulating_spreads_a_hot_key_whose_rows_share_one_time(facts, fixed_p
 
 
 def test_new_ids_are_consecutive_however_the_rows_are_partitioned(spark, facts, fixed_partitions):
-    numbered = with_next_ids(facts.selectExpr("id * id AS line_id").repartition(13), ["line_id"], spark.range(42))
-    assert sorted(tuples(numbered)) == [(number**2, number + 42) for number in range(ROWS)]
-    assert largest_task(numbered) < ROWS / 8
+    lines = numbered(facts.selectExpr("id * id AS line_id").repartition(13), ["line_id"], "id", after=41)
+    assert sorted(tuples(lines)) == [(number**2, number + 42) for number in range(ROWS)]
+    assert largest_task(lines) < ROWS / 8
 
 
 def test_ranks_equal_a_global_window(facts, no_broadcast):

@@ -1,6 +1,8 @@
 """Reading extracts, the table store and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,27 @@ def test_rows_are_appended_by_column_name(spark, tmp_path):
     assert sorted(tuples(store.read("pairs"))) == [(1, "x"), (2, "y"), (3, None)]
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_compaction_keeps_rows_and_parts_in_fewer_files(spark, tmp_path, in_parts):
+    store = TableStore(spark, tmp_path)
+    for start in (0, 10, 20):
+        with store.change() as change:
+            change.append("numbers", spark.range(start, start + 10), F.col("id") % 2 if in_parts else None)
+    store.compact("numbers")
+    assert len(store.read("numbers").inputFiles()) == 1 + in_parts
+    assert_same_rows(store.read("numbers"), spark.range(30))
+    assert_same_rows(store.read("numbers", ["0"]), spark.range(0, 30, 1 + in_parts))
+
+
+def test_a_change_removes_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    earlier = materialize(spark.range(3))
+    with TableStore(spark, tmp_path).change() as change:
+        (inside,) = materialize(earlier.coalesce(1)).inputFiles()
+        change.append("numbers", earlier)
+    assert not Path(urlparse(inside).path).exists()
+    assert earlier.count() == materialize(earlier).count() == 3
+
+
 def test_a_writer_with_a_stale_view_is_refused(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     with first.change() as change:

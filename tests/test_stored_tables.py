@@ -1,7 +1,7 @@
 """What the writing jobs leave in the store, beyond the result that they return."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -79,6 +79,20 @@ def test_a_request_is_posted_once_even_by_different_jobs(spark, source, output):
     assert sorted(tuples(transfers.post_transfers(spark, source, output), "account_id", "balance_after")) == [(1, 850), (2, 150)]
 
 
+def test_a_single_transfer_is_posted_and_an_impossible_one_only_previewed(spark, source, output):
+    write_ledger(source, bank_users=[user(1)], bank_accounts=[account(1, balance=1000), account(3)])
+    payment = transfers.single_request(spark, 1, 1, 3, 1, Decimal(250))
+    (entry,) = transfers.journal_transfers(spark, Ledger(spark, source, tables={"transfer_requests": payment}), output).collect()
+    (now,) = spark.sql("SELECT localtimestamp()").first()
+    assert entry.transaction_date.microsecond == 0 and abs(now - entry.transaction_date) < timedelta(hours=2)
+
+    impossible = transfers.single_request(spark, 2, 1, 3, 1, Decimal(10_000))
+    posted = TableStore(spark, output).ledger(source).with_tables({"transfer_requests": impossible})
+    preview = tuples(transfers.preview_postings(spark, posted))
+    assert sorted(preview) == [(1, 750, -10_000, -9250, True), (3, 250, 10_000, 10_250, False)]
+    assert sorted(tuples(TableStore(spark, output).read("bank_accounts"), "balance")) == [(250,), (750,)]
+
+
 def test_screening_stores_whole_batches_on_one_side_or_the_other(spark, awkward, output):
     transfers.screen_transfer_batches(spark, awkward, output)
     store = TableStore(spark, output)

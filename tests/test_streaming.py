@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerlake import TableStore
 from ledgerlake.jobs import all_jobs
-from ledgerlake.streaming.alerts import stream_activity_bursts, stream_audit_gaps
+from ledgerlake.streaming.alerts import AUDIT_GAPS, stream_activity_bursts, stream_audit_gaps
 from ledgerlake.streaming.figures import DAILY_KPIS, stream_daily_kpis
 from ledgerlake.streaming.runner import Pace
 from tests.awkward import awkward_tables
@@ -40,7 +40,7 @@ def test_shuffled_deliveries_with_crashes_give_the_batch_result(spark, tmp_path,
 
     # The first batch is published but Spark never hears of it; the second is written but not published.
     for after in (True, False):
-        with stopping_at(1, after), pytest.raises(StreamingQueryException):
+        with stopping_at(1, after), pytest.raises(StreamingQueryException, match="raise Stop"):
             job(spark, source, output, pace=FILE_BY_FILE)
     for name in STREAMED_TABLES:
         deliver(source, name, tables[name][2::3])
@@ -61,11 +61,11 @@ def test_a_late_audit_row_closes_its_gap_and_rewrites_only_its_month(spark, tmp_
     output, june = tmp_path / "output", datetime(2024, 6, 1)
     source = write_ledger(tmp_path / "source", bank_transactions=[transaction(1, 1, 2, 5), transaction(2, 1, 2, 5, june)])
     assert stream_audit_gaps(spark, source, output).count() == 2
-    june_files = TableStore(spark, output).read("operation_counts", ["2024-06"]).inputFiles()
+    june_files = TableStore(spark, output).read(AUDIT_GAPS, ["2024-06"]).inputFiles()
 
     deliver(source, "audit_logs", [{"id": 1, "user_id": 1, "type": "deposit", "amount": 5, "transaction_date": NOON}])
     assert tuples(stream_audit_gaps(spark, source, output), "transaction_date", "status") == [(june, "unaudited")]
-    assert TableStore(spark, output).read("operation_counts", ["2024-06"]).inputFiles() == june_files
+    assert TableStore(spark, output).read(AUDIT_GAPS, ["2024-06"]).inputFiles() == june_files
 
 
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
