@@ -37,7 +37,9 @@ def _parsed_lines(ledger: Ledger) -> DataFrame:
 def _required_keys(*, with_default: bool) -> Column:
     """The required columns of the line's target that have, or don't have, a default."""
     names = {
-        table.name: [field.name for field in table.fields if field.required and (field.default is not None) == with_default]
+        table.name: [
+            field.name for field in table.fields if field.required and (field.default is not None) == with_default
+        ]
         for table in LINE_TARGETS
     }
     return F.coalesce(*(F.when(F.col("table_name") == target, F.lit(keys)) for target, keys in names.items()))
@@ -68,11 +70,15 @@ def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
     fields = [field for table in LINE_TARGETS for field in table.fields]
     rule, text = F.col("rule"), F.col("text")
     lengths = {field.name: field.max_length for field in fields if field.max_length}
-    problem = F.when(F.length(text) > F.map_from_arrays(F.lit([*lengths]), F.lit([*lengths.values()]))[rule], "too_long")
+    problem = F.when(
+        F.length(text) > F.map_from_arrays(F.lit([*lengths]), F.lit([*lengths.values()]))[rule], "too_long"
+    )
     for decimal in {field.type: field for field in fields if field.type.startswith("decimal")}.values():
         problem = problem.when(
             rule.isin([field.name for field in fields if field.type == decimal.type]),
-            F.when(~has_format(text, decimal), "not_a_number").when(text.try_cast(decimal.type).isNull(), "out_of_range"),
+            F.when(~has_format(text, decimal), "not_a_number").when(
+                text.try_cast(decimal.type).isNull(), "out_of_range"
+            ),
         )
     # The outer explode keeps Spark from parsing each payload again to test for an empty map.
     return (
@@ -106,7 +112,9 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     lowest id among them, so a clash of any size gives one row per member.
     """
     ledger = Ledger.of(spark, source)
-    keys = [(table, field.name, fold(F.col(field.name))) for table in EXTRACTS for field in table.fields if field.unique]
+    keys = [
+        (table, field.name, fold(F.col(field.name))) for table in EXTRACTS for field in table.fields if field.unique
+    ]
     keys.append((DETAILS, "transaction_id", F.concat_ws(" ", "transaction_id", "kind")))
     key = ["table_name", "rule", "value"]
     values = stack(

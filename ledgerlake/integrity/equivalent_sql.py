@@ -16,7 +16,10 @@ WITH targets (target, required, defaulted) AS (VALUES
     ('stock_market', ['id', 'stock_name', 'unit_value'], ['evolution_daily'])
 )
 SELECT target AS table_name, rule, line_id AS row_id
-FROM (SELECT *, unnest(if(doc IS NULL, ['payload'], required || defaulted)) AS rule FROM {LINES} JOIN targets USING (target))
+FROM (
+    SELECT *, unnest(if(doc IS NULL, ['payload'], required || defaulted)) AS rule
+    FROM {LINES} JOIN targets USING (target)
+)
 WHERE doc IS NULL OR ((doc ->> rule) IS NULL AND list_contains(required || json_keys(doc), rule))
 """
 

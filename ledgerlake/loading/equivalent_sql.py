@@ -95,7 +95,8 @@ _CONTACT_LINES = checked_lines(
 UPSERT_USERS = f"""
 WITH winners AS (
     SELECT *, (SELECT min(id) FROM bank_users u WHERE {folded("u.email")} = {folded("l.email")}) AS id
-    FROM {_CONTACT_LINES} l WHERE outcome = 'loaded' QUALIFY line_id = max(line_id) OVER (PARTITION BY {folded("email")})
+    FROM {_CONTACT_LINES} l WHERE outcome = 'loaded'
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY {folded("email")})
 )
 SELECT id, email, name, phone_number, address, 'kept' AS action FROM bank_users ANTI JOIN winners USING (id)
 UNION ALL

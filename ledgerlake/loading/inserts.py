@@ -32,7 +32,9 @@ def _refuse_duplicates(checked: DataFrame, stored: DataFrame, column: str) -> Da
     key = fold(F.col(column)).alias("key")
     claims = summarise(checked.where(IS_LOADED), [key], {"line_id": smallest("line_id")})
     granted = claims.join(stored.select(key).distinct(), "key", "left_anti").selectExpr("line_id", "true AS granted")
-    return materialize(_refuse(checked.join(granted, "line_id", "left"), "granted IS NULL", "duplicate").drop("granted"))
+    return materialize(
+        _refuse(checked.join(granted, "line_id", "left"), "granted IS NULL", "duplicate").drop("granted")
+    )
 
 
 def insert_lines(store: TableStore, source: Source, table: Table) -> DataFrame:
@@ -85,7 +87,9 @@ def load_statements_atomically(spark: SparkSession, source: Source, output: Outp
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    lines = unseen(lines_for(ledger.load_rows, TRANSACTION_LINES), "line_id", store, STATEMENT_ROWS, STATEMENT_QUARANTINE)
+    lines = unseen(
+        lines_for(ledger.load_rows, TRANSACTION_LINES), "line_id", store, STATEMENT_ROWS, STATEMENT_QUARANTINE
+    )
     checked = checked_lines(ledger, lines, TRANSACTION_LINES)
 
     is_bad = ~F.expr(IS_LOADED)
@@ -110,7 +114,11 @@ def load_statements_atomically(spark: SparkSession, source: Source, output: Outp
     with store.change() as change:
         decisions = change.append(STATEMENTS, statements).result().select("statement_id", "committed")
         decided = lookup(checked, decisions, "statement_id", "left", reread=True)
-        decided = _refuse(_refuse(decided, "committed IS NULL", "statement_closed"), "NOT committed", "statement_failed")
+        decided = _refuse(
+            _refuse(decided, "committed IS NULL", "statement_closed"), "NOT committed", "statement_failed"
+        )
         change.append(STATEMENT_QUARANTINE, refused_lines(decided))
-        change.append(STATEMENT_ROWS, decided.where(IS_LOADED).select("line_id", "statement_id", *TRANSACTION_LINES.columns))
+        change.append(
+            STATEMENT_ROWS, decided.where(IS_LOADED).select("line_id", "statement_id", *TRANSACTION_LINES.columns)
+        )
     return store.read(STATEMENTS)

@@ -34,7 +34,9 @@ def write_query_layout(spark: SparkSession, source: Source, output: Output = Non
     folder = ["month", "type_id"]
     with store.change() as change:
         dated = ledger.transactions.withColumn("month", month_of())
-        change.replace(TRANSACTIONS_BY_MONTH, _clustered(dated, *folder, "account_id", "transaction_date", "id"), folder)
+        change.replace(
+            TRANSACTIONS_BY_MONTH, _clustered(dated, *folder, "account_id", "transaction_date", "id"), folder
+        )
         change.replace(ACCOUNTS_BY_OWNER, _clustered(ledger.accounts, "owner", "id"))
 
     measures = {**volume(), "first_at": smallest("transaction_date"), "last_at": largest("transaction_date")}

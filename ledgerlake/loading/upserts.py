@@ -58,7 +58,9 @@ def _updated(stored: DataFrame, updates: DataFrame) -> DataFrame:
     is_updated = F.isnotnull("update")
     return (
         stored.join(updates.select("id", F.struct(*columns).alias("update")), "id", "left")
-        .withColumns({column: F.when(is_updated, F.col("update")[column]).otherwise(F.col(column)) for column in columns})
+        .withColumns(
+            {column: F.when(is_updated, F.col("update")[column]).otherwise(F.col(column)) for column in columns}
+        )
         .withColumn("action", F.when(is_updated, "updated").otherwise("kept"))
         .drop("update")
     )
@@ -75,7 +77,9 @@ def upsert_users(spark: SparkSession, source: Source, output: Output = None) ->
     email = fold(F.col("email"))
     with store.change() as change:
         holders = summarise(ledger.users, [email.alias("key")], {"id": smallest("id")})
-        lines = materialize(_winning_lines(change, ledger, _CONTACT_LINES, email).join(holders, "key", "left").drop("key"))
+        lines = materialize(
+            _winning_lines(change, ledger, _CONTACT_LINES, email).join(holders, "key", "left").drop("key")
+        )
         known = _updated(ledger.users, lines.where("id IS NOT NULL").drop("line_id", "email"))
         new = with_new_ids(change, ledger, USERS.name, lines.where("id IS NULL").drop("id")).withColumns(
             {"start_date": default_value(USERS["start_date"]), "action": F.lit("inserted")}

@@ -70,14 +70,20 @@ def behaviour_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     measures = _traits()
     traits = list(measures)
     months = summarise_through(
-        with_month(ledger.transactions), owned_accounts(ledger), "account_id", ["user_id", "month"], {**volume(), **measures}
+        with_month(ledger.transactions), owned_accounts(ledger), "account_id", ["user_id", "month"], {
+            **volume(),
+            **measures,
+        }
     )
     months = materialize(months.withColumns({trait: F.log1p(trait) for trait in traits}))
     departures = materialize(_departures(months, traits))
 
     covariance = _covariance(departures, traits)
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    axes = (" + ".join(f"{weight:.12e} * {trait}" for weight, trait in zip(row[: i + 1], traits)) for i, row in enumerate(whitening))
+    axes = (
+        " + ".join(f"{weight:.12e} * {trait}" for weight, trait in zip(row[: i + 1], traits))
+        for i, row in enumerate(whitening)
+    )
     furthest = F.greatest(
         *(
             F.struct((F.abs(trait) / float(spread)).alias("distance"), F.lit(trait).alias("trait"))

@@ -11,7 +11,8 @@ from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.views import account_keys, latest_time
 
-# ``pace`` is the share of days on which the account was used. The 30 days added to its span keep a new account's pace modest.
+# ``pace`` is the share of days on which the account was used.
+# The 30 days added to its span keep a new account's pace modest.
 FEATURES = {
     "idle_share": "idle_days / horizon",
     "idle_log": "ln(idle_days)",

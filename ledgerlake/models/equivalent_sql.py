@@ -7,7 +7,9 @@ WITH totals AS (
     SELECT bank_id, date_diff('month', DATE '2000-01-01', transaction_date) AS x, sum(amount) AS y
     FROM {BOOKED} WHERE type_id = 2 GROUP BY ALL
 ),
-calendar AS (SELECT bank_id, unnest(generate_series(min(x), (SELECT max(x) FROM totals))) AS x FROM totals GROUP BY bank_id),
+calendar AS (
+    SELECT bank_id, unnest(generate_series(min(x), (SELECT max(x) FROM totals))) AS x FROM totals GROUP BY bank_id
+),
 trends AS (
     SELECT bank_id, count(*)::INT AS history_months, avg(x) AS mean_x, avg(coalesce(y, 0)) AS mean_y,
            if(count(*) > 1, regr_slope(coalesce(y, 0), x), 0) AS slope, unnest(range(max(x) + 1, max(x) + 4)) AS future

@@ -23,7 +23,9 @@ def deposit_forecast(spark: SparkSession, source: Source, *, months_ahead: int =
     ledger = Ledger.of(spark, source)
     deposits = with_month(ledger.transactions.where(has_type(DEPOSIT)))
     monthly = materialize(
-        summarise_through(deposits, account_keys(ledger, "bank_id"), "account_id", ["bank_id", "month"], {"amount": total("amount")})
+        summarise_through(
+            deposits, account_keys(ledger, "bank_id"), "account_id", ["bank_id", "month"], {"amount": total("amount")}
+        )
     )
     series = monthly.withColumns(
         {"first": F.min("month").over(Window.partitionBy("bank_id")), "last": monthly.agg(F.max("month")).scalar()}

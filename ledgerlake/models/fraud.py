@@ -57,7 +57,9 @@ def _with_features(ledger: Ledger, wanted: Column) -> DataFrame:
     return (
         lookup(transactions.where(wanted), habits, ["account_id", "day"])
         .withColumn("type_limit", F.expr(type_limit))
-        .selectExpr(*_SHOWN, "transaction_date", *(f"CAST({sql} AS DOUBLE) AS {name}" for name, sql in FEATURES.items()))
+        .selectExpr(
+            *_SHOWN, "transaction_date", *(f"CAST({sql} AS DOUBLE) AS {name}" for name, sql in FEATURES.items())
+        )
     )
 
 
@@ -65,7 +67,9 @@ def _is_recent(ledger: Ledger, recent: timedelta) -> Column:
     return F.col("transaction_date") >= latest_time(ledger) - interval(recent)
 
 
-def fraud_risk_scores(spark: SparkSession, source: Source, output: Output = None, *, recent: timedelta = RECENT) -> DataFrame:
+def fraud_risk_scores(
+    spark: SparkSession, source: Source, output: Output = None, *, recent: timedelta = RECENT
+) -> DataFrame:
     """Learn from the labels of older transactions, save the model, and give each recent one a fraud probability.
 
     Unlabelled transactions teach nothing, and labels of the recent period are shown but never used.
@@ -80,7 +84,9 @@ def fraud_risk_scores(spark: SparkSession, source: Source, output: Output = None
     return rows.where(is_recent).select(*_SHOWN, model.probability().alias("risk_score"))
 
 
-def score_with_saved_model(spark: SparkSession, source: Source, output: Output, *, recent: timedelta = RECENT) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, source: Source, output: Output, *, recent: timedelta = RECENT
+) -> DataFrame:
     """Score recent transactions with the model that ``fraud_risk_scores`` saved at ``output``."""
     store = TableStore(spark, output)
     ledger = store.ledger(source)

@@ -32,7 +32,9 @@ class LogisticModel:
         positives, negatives = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         if not positives or not negatives:
             return cls(math.log((positives + 1) / (negatives + 1)), {})
-        fitted = LogisticRegression(regParam=penalty, tol=1e-4).fit(training.withColumn("features", array_to_vector("features")))
+        fitted = LogisticRegression(regParam=penalty, tol=1e-4).fit(
+            training.withColumn("features", array_to_vector("features"))
+        )
         weights = {name: round(float(weight), _DIGITS) for name, weight in zip(features, fitted.coefficients.toArray())}
         return cls(round(fitted.intercept, _DIGITS), weights)
 

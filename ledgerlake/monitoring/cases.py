@@ -26,7 +26,9 @@ def fraud_case_list(spark: SparkSession, source: Source) -> DataFrame:
     """
     ledger = Ledger.of(spark, source)
     movements = lookup(
-        with_month(ledger.transactions.where(has_known_type())).select("id", "account_id", "type_id", "month", "amount"),
+        with_month(ledger.transactions.where(has_known_type())).select(
+            "id", "account_id", "type_id", "month", "amount"
+        ),
         account_owners(ledger, "withdrawal_limit", "transfer_limit"),
         "account_id",
     )

@@ -142,7 +142,8 @@ ASOF JOIN (
     SELECT DISTINCT ON (account_id, transaction_date) * FROM bank_transactions
     WHERE type_id = 2 AND amount > 0 ORDER BY id DESC
 ) d ON d.account_id = o.account_id AND d.transaction_date <= o.transaction_date
-WHERE o.transaction_date <= d.transaction_date + INTERVAL 24 HOUR AND 5 * o.amount > 4 * d.amount AND o.amount <= d.amount
+WHERE o.transaction_date <= d.transaction_date + INTERVAL 24 HOUR
+  AND 5 * o.amount > 4 * d.amount AND o.amount <= d.amount
 """
 
 SPLIT_DEPOSIT_ALERTS = f"""

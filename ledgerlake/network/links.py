@@ -72,7 +72,9 @@ def circular_transfers(spark: SparkSession, source: Source, *, large: Decimal =
     )
 
 
-def transfer_centrality(spark: SparkSession, source: Source, *, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def transfer_centrality(
+    spark: SparkSession, source: Source, *, damping: float = 0.85, tolerance: float = 0.005
+) -> DataFrame:
     """Score customers by how much transferred money tends to end up with them: PageRank weighted by amount."""
     ledger = Ledger.of(spark, source)
     amount = F.col("amount")

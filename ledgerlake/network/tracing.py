@@ -32,7 +32,9 @@ def _with_follows(transfers: DataFrame, earlier: DataFrame, within: timedelta) -
     however many its sender received.
     """
     time, slot = F.col("transaction_date"), slot_number("transaction_date", within)
-    receipts = earlier.select(F.col("dst").alias("src"), time, F.posexplode(F.array(slot, slot + 1)).alias("lag", "slot"))
+    receipts = earlier.select(
+        F.col("dst").alias("src"), time, F.posexplode(F.array(slot, slot + 1)).alias("lag", "slot")
+    )
     per_slot = summarise(
         receipts,
         ["src", "slot"],
@@ -54,7 +56,9 @@ def _sweep(transfers: DataFrame, within: timedelta) -> DataFrame:
         receipts, simultaneous, now = defaultdict(deque), [], None
         for batch in batches:
             hops = []
-            for sender, recipient, time, hop in zip(*batch.select(["src", "dst", "transaction_date", "hop"]).to_pydict().values()):
+            for sender, recipient, time, hop in zip(
+                *batch.select(["src", "dst", "transaction_date", "hop"]).to_pydict().values()
+            ):
                 if time != now:
                     for customer, received_hop in simultaneous:
                         while receipts[customer] and receipts[customer][-1][1] >= received_hop:
@@ -89,7 +93,9 @@ def trace_fraud_proceeds(
     )
     traced = [transfers.where("hop = 0")]
     # A transfer that follows no receipt at all can never be reached, so it is left out of every pass.
-    waiting = materialize(_with_follows(transfers.where("hop IS NULL"), transfers, within).where("follows").drop("follows"))
+    waiting = materialize(
+        _with_follows(transfers.where("hop IS NULL"), transfers, within).where("follows").drop("follows")
+    )
     for hop in itertools.count(1):
         step = _with_follows(waiting, traced[-1], within).withColumn("hop", F.when(F.col("follows"), hop))
         step = materialize(step.drop("follows"))

@@ -91,7 +91,9 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     labels = renamings.pop()
     for earlier in reversed(renamings):
         later = labels.selectExpr("node AS component", "component AS renamed")
-        labels = lookup(earlier, later, "component", "left").selectExpr("node", "coalesce(renamed, component) AS component")
+        labels = lookup(earlier, later, "component", "left").selectExpr(
+            "node", "coalesce(renamed, component) AS component"
+        )
     return labels
 
 
@@ -129,8 +131,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     edges = materialize(edges)
     sent = summarise(edges, [F.col("src").alias("node")], {"sent": total("weight")})
     nodes = materialize(nodes.join(sent, "node", "left"))
-    shares = lookup(edges, nodes.withColumnRenamed("node", "src"), "src").selectExpr("src", "dst", "weight / sent AS share")
-    from_senders = prepare_lookup(materialize(shares), ["src"], like=nodes)
+    shares = lookup(edges, nodes.withColumnRenamed("node", "src"), "src")
+    shares = materialize(shares.selectExpr("src", "dst", "weight / sent AS share"))
+    from_senders = prepare_lookup(shares, ["src"], like=nodes)
     node_count, idle_score = nodes.selectExpr("count(*)", "count_if(sent IS NULL)").first()
     scores = nodes.withColumn("score", F.lit(1.0))
     if idle_score == node_count:
@@ -189,12 +192,18 @@ def _move_nodes(links: DataFrame, resolution: float, settled_share: float, max_p
         choices = summarise(
             lookup(offers, labels, "node", skew_from=links.withColumnRenamed("src", "node")),
             ["node", "strength", "community"],
-            {"best": largest(F.struct(gain, is_own, "volume", "offer")), "volume": largest(F.when(is_own, F.col("volume")))},
+            {
+                "best": largest(F.struct(gain, is_own, "volume", "offer")),
+                "volume": largest(F.when(is_own, F.col("volume"))),
+            },
         )
         moves = f"best.volume > volume OR pmod(xxhash64(node, {number}), 2) = 0"
         labels = materialize(
             choices.selectExpr(
-                "node", "strength", f"IF({moves}, best.offer, community) AS community", "best.offer != community AS restless"
+                "node",
+                "strength",
+                f"IF({moves}, best.offer, community) AS community",
+                "best.offer != community AS restless",
             )
         )
         if labels.where("restless").count() <= (1 - settled_share) * node_count:
@@ -202,7 +211,9 @@ def _move_nodes(links: DataFrame, resolution: float, settled_share: float, max_p
     return labels.select("node", "community")
 
 
-def modular_communities(edges: DataFrame, resolution: float, settled_share: float = 0.9, max_passes: int = 20) -> DataFrame:
+def modular_communities(
+    edges: DataFrame, resolution: float, settled_share: float = 0.9, max_passes: int = 20
+) -> DataFrame:
     """Label each ``node`` that has an edge with a ``community``, ignoring the direction of the weighted edges.
 
     This is the Louvain method (Blondel et al., 2008): nodes gather into small groups, and then the
@@ -219,4 +230,4 @@ def modular_communities(edges: DataFrame, resolution: float, settled_share: floa
         "src_community AS src", "dst_community AS dst", "weight"
     )
     communities = _move_nodes(merged(between_groups), resolution, settled_share, max_passes)
-    return lookup(groups.toDF("node", "group"), communities.toDF("group", "community"), "group").select("node", "community")
+    return lookup(groups.toDF("node", "group"), communities.toDF("group", "community"), "group").drop("group")

@@ -95,7 +95,9 @@ def with_ranks(rows: DataFrame, **ranked: str) -> DataFrame:
     no larger a group than any other. The columns hold amounts or counts and no nulls.
     """
     values = F.array(*(-F.col(column).cast("decimal(38,2)") for column in ranked.values()))
-    histogram = materialize(rows.select(F.posexplode(values).alias("column", "value")).groupBy("column", "value").count())
+    histogram = materialize(
+        rows.select(F.posexplode(values).alias("column", "value")).groupBy("column", "value").count()
+    )
     ranks = materialize(accumulate(histogram, ["column"], ["value"], {"ahead": total("count")}, inclusive=False))
     result = rows
     for index, (name, column) in enumerate(ranked.items()):

@@ -47,7 +47,9 @@ def create_ledger_database(
     ledger = Ledger.of(spark, source)
     location = Folder(spark, output_folder(spark, output)).path
     database = database or f"ledger_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": database, "location": location})
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": database, "location": location}
+    )
     for tables in parents_first(DATABASE_TABLES):
         with side_by_side() as start:
             for table in tables:

@@ -75,7 +75,8 @@ RUN_REPORT_SUITE = _ALL.join(
 
 RUN_LEDGER_END_TO_END = _ALL.join(
     f"""SELECT '{stage}' AS stage, (SELECT count(*) FROM bank_users) AS user_count, count(*) AS account_count,
-       (SELECT count(*) FROM bank_transactions) + (SELECT count(*) FROM {REQUESTS} WHERE valid AND {posted}) AS txn_count,
+       (SELECT count(*) FROM bank_transactions)
+           + (SELECT count(*) FROM {REQUESTS} WHERE valid AND {posted}) AS txn_count,
        (SELECT count(*) FROM audit_logs) + (SELECT count(*) FROM {REQUESTS} WHERE valid AND {posted}) AS audit_count,
        (SELECT coalesce(sum(amount), 0) FROM bank_transactions)
            + (SELECT coalesce(sum(amount), 0) FROM {REQUESTS} WHERE valid AND {posted}) AS total_amount,

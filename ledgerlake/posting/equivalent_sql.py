@@ -69,8 +69,9 @@ WITH refreshed AS (
     UNION ALL BY NAME
     SELECT * FROM holdings WHERE stock_market_id NOT IN (SELECT id FROM stock_market)
 )
-SELECT r.*, (r.stock_name, r.unit_value, r.total_stock_value) != (h.stock_name, h.unit_value, h.total_stock_value) AS changed,
-       if(r.account_id IN (SELECT id FROM bank_accounts), sum(r.total_stock_value) OVER (PARTITION BY r.account_id), NULL)
-           AS account_stock_value
+SELECT r.*, (r.stock_name, r.unit_value, r.total_stock_value)
+           != (h.stock_name, h.unit_value, h.total_stock_value) AS changed,
+       if(r.account_id IN (SELECT id FROM bank_accounts),
+          sum(r.total_stock_value) OVER (PARTITION BY r.account_id), NULL) AS account_stock_value
 FROM refreshed r JOIN holdings h ON h.id = r.id
 """

@@ -79,7 +79,9 @@ def _replay_block(block: DataFrame) -> DataFrame:
                 if verdicts[-1]:
                     moved[source] -= amount
                     moved[dest] += amount
-            yield batch.set_column(batch.schema.get_field_index("committed"), "committed", pa.array(verdicts, pa.bool_()))
+            yield batch.set_column(
+                batch.schema.get_field_index("committed"), "committed", pa.array(verdicts, pa.bool_())
+            )
 
     return materialize(block.repartition(1).sortWithinPartitions(*QUEUE_ORDER).mapInArrow(replay, block.schema))
 

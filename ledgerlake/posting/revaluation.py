@@ -39,7 +39,9 @@ def revalue_holdings(spark: SparkSession, source: Source, output: Output = None)
     with store.change() as change:
         stored = change.replace(HOLDINGS.name, holdings).result()
         values = summarise(stored, [F.col("account_id").alias("id")], {"value": total("total_stock_value")})
-        accounts = ledger.accounts.join(values, "id", "left").withColumn("stock_value", or_zero("value").cast(VALUATION))
+        accounts = ledger.accounts.join(values, "id", "left").withColumn(
+            "stock_value", or_zero("value").cast(VALUATION)
+        )
         change.replace(ACCOUNTS.name, accounts.select(ACCOUNTS.columns))
 
     account_values = store.read(ACCOUNTS.name).selectExpr("id AS account_id", "stock_value AS account_stock_value")

@@ -148,16 +148,23 @@ def screen_transfer_batches(spark: SparkSession, source: Source, output: Output
             "valid_amount": total("amount", F.expr(IS_VALID)),
         },
     )
+    flows = account_flows(checked.where(IS_VALID), ["batch_id"])
     payers = lookup(
-        account_flows(checked.where(IS_VALID), ["batch_id"]).where("delta < 0").select("batch_id", "account_id", "delta"),
+        flows.where("delta < 0").select("batch_id", "account_id", "delta"),
         account_keys(ledger, "balance", "overdrawn_limit"),
         "account_id",
         skew_from=checked.selectExpr("source_account_id AS account_id"),
     )
-    breaches = summarise(payers.where(beyond_overdraft(F.expr("balance + delta"))), ["batch_id"], {"breach_count": count()})
-    decision = F.expr("CASE WHEN invalid_count > 0 THEN 'invalid' WHEN breach_count > 0 THEN 'overdraft' ELSE 'accepted' END")
+    breaches = summarise(
+        payers.where(beyond_overdraft(F.expr("balance + delta"))), ["batch_id"], {"breach_count": count()}
+    )
+    decision = F.expr(
+        "CASE WHEN invalid_count > 0 THEN 'invalid' WHEN breach_count > 0 THEN 'overdraft' ELSE 'accepted' END"
+    )
     decisions = shaped(
-        batches.join(breaches, "batch_id", "left").withColumns({"breach_count": or_zero("breach_count"), "decision": decision}),
+        batches.join(breaches, "batch_id", "left").withColumns(
+            {"breach_count": or_zero("breach_count"), "decision": decision}
+        ),
         f"batch_id bigint, request_count bigint, invalid_count bigint, valid_amount {TOTAL}, breach_count bigint, "
         "decision string",
     )

@@ -85,11 +85,9 @@ def dormant_accounts(spark: SparkSession, source: Source, *, idle_days: int = 18
 
 def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
     """List each account's history in time order with a signed amount and a running net total."""
-    movements = Ledger.of(spark, source).transactions.where(has_known_type())
+    movements = Ledger.of(spark, source).transactions.where(has_known_type()).withColumnRenamed("id", "transaction_id")
     entries = accumulate(
-        movements.select(
-            F.col("id").alias("transaction_id"), "account_id", "transaction_date", signed_amount().alias("signed_amount")
-        ),
+        movements.select("transaction_id", "account_id", "transaction_date", signed_amount().alias("signed_amount")),
         ["account_id"],
         ["transaction_date", "transaction_id"],
         {"entry_number": count(), "running_total": total("signed_amount")},

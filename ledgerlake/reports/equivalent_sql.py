@@ -3,7 +3,9 @@
 from ledgerlake.functions.equivalent_sql import MEAN, MONTH, TOTALS_BY_TYPE, VOLUME, ratio
 from ledgerlake.sources.equivalent_sql import BOOKED, OWNED
 
-TRANSACTIONS_WITH_OWNER = f"SELECT id, account_id, type_id, amount, transaction_date, name FROM {OWNED} WHERE type_id = 1"
+TRANSACTIONS_WITH_OWNER = f"""
+SELECT id, account_id, type_id, amount, transaction_date, name FROM {OWNED} WHERE type_id = 1
+"""
 
 TOP_CUSTOMERS_BY_VOLUME = f"""
 SELECT owner AS user_id, name, email, {VOLUME}, {MEAN} AS avg_amount,
@@ -148,7 +150,8 @@ FROM {BOOKED} t
 JOIN banks b ON b.id = t.bank_id
 LEFT JOIN countries c ON c.id = b.country_id
 LEFT JOIN (
-    SELECT DISTINCT ON (transaction_id) transaction_id, rate FROM transaction_details WHERE kind = 'withdrawal' ORDER BY id
+    SELECT DISTINCT ON (transaction_id) transaction_id, rate FROM transaction_details
+    WHERE kind = 'withdrawal' ORDER BY id
 ) d ON d.transaction_id = t.id
 WHERE type_id = 1 GROUP BY ALL
 """

@@ -32,7 +32,9 @@ def monthly_deposit_trend(spark: SparkSession, source: Source, *, type_id: int =
     """
     ledger = Ledger.of(spark, source)
     deposits = with_month(ledger.transactions.where(has_type(type_id)))
-    per_user = summarise_through(deposits, account_owners(ledger), "account_id", ["month", "user_id"], volume_and_range())
+    per_user = summarise_through(
+        deposits, account_owners(ledger), "account_id", ["month", "user_id"], volume_and_range()
+    )
     trend = (
         across_customers(per_user, "month")
         .withColumn("prev_total", F.lag("total_amount").over(Window.orderBy("month")))

@@ -74,7 +74,9 @@ class TableStore:
 
     def ledger(self, source: Source | None = None) -> Ledger:
         """The current ledger: tables stored here, and those of ``source`` for the rest."""
-        stored = {table.name: self.read(table.name).select(table.columns) for table in model.EXTRACTS if table.name in self}
+        stored = {
+            table.name: self.read(table.name).select(table.columns) for table in model.EXTRACTS if table.name in self
+        }
         return Ledger.of(self.spark, source).with_tables(stored)
 
     def compact(self, table: str) -> None:

@@ -36,7 +36,9 @@ def customers(ledger: Ledger, *columns: Column | str) -> DataFrame:
     return ledger.users.select(F.col("id").alias("user_id"), *columns)
 
 
-def owned_accounts(ledger: Ledger, account: Sequence[Column | str] = (), owner: Sequence[Column | str] = ()) -> DataFrame:
+def owned_accounts(
+    ledger: Ledger, account: Sequence[Column | str] = (), owner: Sequence[Column | str] = ()
+) -> DataFrame:
     """The accounts whose owner is stored, with the given columns of the account and of the owner."""
     return lookup(account_owners(ledger, *account), customers(ledger, *owner), "user_id")
 

@@ -4,7 +4,9 @@ from ledgerlake.functions.equivalent_sql import AUDITED_TYPE, MEAN, MONTH, TOTAL
 from ledgerlake.monitoring.equivalent_sql import RULE_ALERTS
 from ledgerlake.sources.equivalent_sql import BOOKED, GOOD_TRANSACTION_LINES, ID, LEGS, checked_lines, decimal
 
-STREAM_LOAD_TRANSACTIONS = f"SELECT line_id, account_id, type_id, amount, transaction_date FROM {GOOD_TRANSACTION_LINES}"
+STREAM_LOAD_TRANSACTIONS = f"""
+SELECT line_id, account_id, type_id, amount, transaction_date FROM {GOOD_TRANSACTION_LINES}
+"""
 
 STREAM_POST_TRANSFERS = f"""
 SELECT a.id AS account_id, count(debit) AS sent_count, count(credit) AS received_count,
@@ -29,7 +31,8 @@ FROM {BOOKED} WHERE type_id = 2 GROUP BY ALL
 """
 
 STREAM_AUDIT_GAPS = f"""
-SELECT type_id, amount, transaction_date, count(*) FILTER (booked) AS txn_count, count(*) FILTER (NOT booked) AS audit_count,
+SELECT type_id, amount, transaction_date,
+       count(*) FILTER (booked) AS txn_count, count(*) FILTER (NOT booked) AS audit_count,
        if(txn_count > audit_count, 'unaudited', 'no_transaction') AS status
 FROM (
     SELECT type_id, amount, transaction_date, true AS booked FROM bank_transactions

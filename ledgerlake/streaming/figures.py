@@ -73,7 +73,9 @@ def stream_monthly_deposits(
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    depositors = StoredSummary("monthly_depositors", ["bank_id", "month", "user_id"], volume_and_range(), F.col("month"))
+    depositors = StoredSummary(
+        "monthly_depositors", ["bank_id", "month", "user_id"], volume_and_range(), F.col("month")
+    )
 
     def per_bank(per_user: DataFrame) -> DataFrame:
         return shaped(
@@ -147,7 +149,9 @@ def stream_portfolio_values(
         prices = ledger.stocks.join(latest, "id", "left").selectExpr(
             "id AS stock_market_id", "unit_value AS opening", "coalesce(quote.unit_value, unit_value) AS price"
         )
-        lines = lookup(ledger.holdings.select("id", "account_id", "stock_market_id", "nb_shares"), prices, "stock_market_id")
+        lines = lookup(
+            ledger.holdings.select("id", "account_id", "stock_market_id", "nb_shares"), prices, "stock_market_id"
+        )
         measures = {
             "holding_count": count(),
             "opening_value": total(F.expr("nb_shares * opening")),

@@ -29,7 +29,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(store: TableStore, job: str, stream: DataFrame, apply: Callable[[Change, DataFrame], None], pace: Pace) -> None:
+def run_stream(
+    store: TableStore, job: str, stream: DataFrame, apply: Callable[[Change, DataFrame], None], pace: Pace
+) -> None:
     """Call ``apply`` for each micro-batch, and publish its writes together with the batch's number.
 
     Spark repeats a batch if it stopped before noting it as done. The stored number shows whether

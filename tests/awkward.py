@@ -29,8 +29,36 @@ MOMENTS = [
 ]
 OFFSETS = [0, 0, 0, 0.000001, 1, 60, 60.000001, 600, 601, 900, 1200, 3600, 86_400, 86_401, 259_200, 259_201]
 
-BROKEN_PAYLOADS = [None, "", "[]", "null", "7", '"text"', "{}", '{"amount": "1"', '{"amount": "1"} x', "{'a': 'b'}", '[{"a": 1}]']
-ODD_NUMBERS = ["1.005", "-1.005", "0.00495", "007", "1e3", " 5", "5\n", "5.", ".5", "+5", "", "NaN", "٣", "9999999999999.995", HUGE]
+BROKEN_PAYLOADS = [
+    None,
+    "",
+    "[]",
+    "null",
+    "7",
+    '"text"',
+    "{}",
+    '{"amount": "1"',
+    '{"amount": "1"} x',
+    "{'a': 'b'}",
+    '[{"a": 1}]',
+]
+ODD_NUMBERS = [
+    "1.005",
+    "-1.005",
+    "0.00495",
+    "007",
+    "1e3",
+    " 5",
+    "5\n",
+    "5.",
+    ".5",
+    "+5",
+    "",
+    "NaN",
+    "٣",
+    "9999999999999.995",
+    HUGE,
+]
 ODD_DAYS = ["2024-02-30", "2024-2-3", "2024-02-29 ", "2024-02-29T00:00:00", "today", "0001-01-01", "9999-12-31"]
 ODD_TIMES = ["2024-03-10 02:30:00", "2024-01-01 24:00:00", "2024-01-01", "2024-01-01 10:00:00.5", "2023-02-29 10:00:00"]
 
@@ -59,7 +87,9 @@ def _payload(dice, fields):
     for name, (usual, odd) in fields.items():
         value = dice.mostly(usual, [None, *odd], 0.08)
         is_bare = isinstance(value, int | Decimal) and dice.random() < 0.3
-        text = str(value) if is_bare else json.dumps(value if value is None else str(value), ensure_ascii=dice.random() < 0.5)
+        text = str(value) if is_bare else json.dumps(
+            value if value is None else str(value), ensure_ascii=dice.random() < 0.5
+        )
         if dice.random() > 0.04:
             members.append((name, text))
     dice.shuffle(members)
@@ -99,7 +129,10 @@ def _line_fields(dice, target):
             "status": text("frozen", 20),
             "start_date": day,
             "iban": text(dice.respelled(f"ee{dice.key(150)}"), 34),
-            **{name: number() for name in ("transfer_limit", "withdrawal_limit", "overdrawn_limit", "balance", "stock_value")},
+            **{
+                name: number()
+                for name in ("transfer_limit", "withdrawal_limit", "overdrawn_limit", "balance", "stock_value")
+            },
         },
         "bank_cards": {
             "number": text(dice.respelled(f"e{dice.key(150)}"), 20),
@@ -107,7 +140,10 @@ def _line_fields(dice, target):
             "type": text("BASIC", 30),
             "transaction_date": day,
             "country_id": parent(3),
-            **{name: number() for name in ("deposit_limit", "withdrawal_limit", "payment_limit", "transaction_country_rate")},
+            **{
+                name: number()
+                for name in ("deposit_limit", "withdrawal_limit", "payment_limit", "transaction_country_rate")
+            },
         },
         "stock_market": {
             "id": parent(12),
@@ -132,7 +168,9 @@ def _parties(dice):
         ],
         "banks": [
             {"id": id, "name": "Bank", "country_id": country, "currency": currency, "withdrawal_limit": 1000}
-            for id, (country, currency) in enumerate([(1, "QQ"), (1, "QQ"), (2, "QQ"), (2, "qq"), (9, "ZZ"), (3, "Z" * 11)], 1)
+            for id, (country, currency) in enumerate(
+                [(1, "QQ"), (1, "QQ"), (2, "QQ"), (2, "qq"), (9, "ZZ"), (3, "Z" * 11)], 1
+            )
         ],
         "bank_users": [
             user(

@@ -13,7 +13,11 @@ def spark():
     # A zone with daylight saving exposes any step that passes a zone-less time through the session's zone.
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "6g"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "6g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -31,7 +31,13 @@ _ARROW_TYPES = {
 
 
 def user(id, **columns):
-    return {"id": id, "name": f"Customer {id}", "email": f"c{id}@example.com", "start_date": date(2024, 1, 1), **columns}
+    return {
+        "id": id,
+        "name": f"Customer {id}",
+        "email": f"c{id}@example.com",
+        "start_date": date(2024, 1, 1),
+        **columns,
+    }
 
 
 def account(id, owner=None, **columns):
@@ -63,7 +69,14 @@ def transfer_tables(customers, transfers):
             transaction(id, sender, 3, amount, at, fraud_label=label) for id, (sender, _, amount, at, label) in numbered
         ],
         "transaction_details": [
-            {"id": id, "transaction_id": id, "kind": "transfer", "amount": amount, "user_destination_id": to, "transaction_date": at}
+            {
+                "id": id,
+                "transaction_id": id,
+                "kind": "transfer",
+                "amount": amount,
+                "user_destination_id": to,
+                "transaction_date": at,
+            }
             for id, (_, to, amount, at, _) in numbered
         ],
     }

@@ -6,7 +6,12 @@ import pytest
 
 from ledgerlake import Ledger
 from ledgerlake.functions.equivalent_sql import MONTH
-from ledgerlake.reports.estimates import QUANTILES, approx_active_customers, approx_amount_percentiles, approx_frequent_payees
+from ledgerlake.reports.estimates import (
+    QUANTILES,
+    approx_active_customers,
+    approx_amount_percentiles,
+    approx_frequent_payees,
+)
 from ledgerlake.sources.equivalent_sql import BOOKED
 from tests.support import run_sql, tuples
 
@@ -25,7 +30,8 @@ def test_active_customers(spark, folder):
         SELECT m.bank_id, strftime(m.start, '%Y-%m') AS month, sum(n) FILTER (a.start = m.start) AS txn_count,
                count(*) FILTER (a.start = m.start) AS monthly, count(DISTINCT owner) AS yearly
         FROM (SELECT DISTINCT bank_id, start FROM activity) m
-        JOIN activity a ON a.bank_id = m.bank_id AND a.start BETWEEN m.start - INTERVAL 11 MONTH AND m.start GROUP BY ALL"""
+        JOIN activity a ON a.bank_id = m.bank_id AND a.start BETWEEN m.start - INTERVAL 11 MONTH AND m.start
+        GROUP BY ALL"""
     expected, found = by_first_two(run_sql(folder, exact)), by_first_two(approx_active_customers(spark, folder))
     assert found.keys() == expected.keys()
     for key, (txn_count, *customers) in found.items():
@@ -35,7 +41,8 @@ def test_active_customers(spark, folder):
 
 @on_every_ledger
 def test_amount_percentiles(spark, folder):
-    exact = f"SELECT type_id, {MONTH}, list(amount ORDER BY amount) FROM bank_transactions WHERE type_id IN (1, 2, 3) GROUP BY ALL"
+    exact = f"""SELECT type_id, {MONTH}, list(amount ORDER BY amount) FROM bank_transactions
+                WHERE type_id IN (1, 2, 3) GROUP BY ALL"""
     expected, found = by_first_two(run_sql(folder, exact)), by_first_two(approx_amount_percentiles(spark, folder))
     assert found.keys() == expected.keys()
     for key, (n, large, *estimates) in found.items():
@@ -60,6 +67,8 @@ def test_frequent_payees(spark, folder):
 
 def test_frequent_payees_among_more_recipients_than_the_sketch_has_counters(spark):
     recipient = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1100 = 1 THEN -2 ELSE id END AS user_destination_id"
-    details = spark.range(400_000).selectExpr("'transfer' AS kind", recipient, "TIMESTAMP_NTZ '2024-01-01' AS transaction_date")
+    details = spark.range(400_000).selectExpr(
+        "'transfer' AS kind", recipient, "TIMESTAMP_NTZ '2024-01-01' AS transaction_date"
+    )
     (payee,) = approx_frequent_payees(spark, Ledger(spark, tables={"transaction_details": details})).collect()
     assert payee.recipient_id == -1 and payee.transfer_count == pytest.approx(800, abs=400)

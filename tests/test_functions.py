@@ -72,13 +72,34 @@ def test_z_scores_on_a_threshold_are_decided_exactly(spark, threshold):
 
 
 def test_folding_ignores_case_and_accents_but_not_white_space(spark):
-    folded = {"ÉLODIE": "elodie", "élodie": "elodie", "Việt ": "viet ", "ЁЖ": "еж", "İ": "i", "銀行😀": "銀行😀", "": "", None: None}
+    folded = {
+        "ÉLODIE": "elodie",
+        "élodie": "elodie",
+        "Việt ": "viet ",
+        "ЁЖ": "еж",
+        "İ": "i",
+        "銀行😀": "銀行😀",
+        "": "",
+        None: None,
+    }
     assert evaluate(spark, fold(F.col("text")), text=list(folded)) == list(folded.values())
 
 
 def test_only_a_single_json_object_is_a_payload(spark):
     # Deliberately corrupted payloads, made up for the test.
-    broken = [None, "", "null", "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}]', "{},{}", "{'a': 1}", '{"a": NaN}']
+    broken = [
+        None,
+        "",
+        "null",
+        "[]",
+        '[{"a": 1}]',
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1}]',
+        "{},{}",
+        "{'a': 1}",
+        '{"a": NaN}',
+    ]
     broken += ['{"a": 01}', '{"a": 1, 2: 3}', '{"a": 1.}', '{"a": 1,}']
     assert evaluate(spark, json_object(F.col("text")), text=broken) == [None] * len(broken)
 
@@ -117,7 +138,11 @@ def test_text_must_match_its_column_exactly(spark, field, accepted, refused):
 
 def test_months_and_slots_ignore_the_session_zone(spark):
     quarter = timedelta(minutes=15)
-    times = [datetime(2024, 3, 10, 2, 44, 59, 999_999), datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(999, 1, 1)]
+    times = [
+        datetime(2024, 3, 10, 2, 44, 59, 999_999),
+        datetime(1969, 12, 31, 23, 59, 59, 500_000),
+        datetime(999, 1, 1),
+    ]
     rows = spark.createDataFrame(pa.table({"time": times}), "time timestamp_ntz")
     assert tuples(rows.select(month_of("time").alias("month"))) == [("2024-03",), ("1969-12",), ("0999-01",)]
     starts = tuples(rows.select(slot_start(slot_number("time", quarter), quarter).alias("start")))

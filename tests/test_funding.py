@@ -4,7 +4,6 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from decimal import Decimal
 
 import pytest
 
@@ -69,7 +68,9 @@ def write_queue(folder, balances, transfers):
         folder,
         bank_users=[user(1)],
         bank_accounts=[account(id, balance=balance) for id, balance in balances.items()],
-        transfer_requests=[transfer_request(id, *row, NOON + timedelta(seconds=id // 3)) for id, row in enumerate(transfers)],
+        transfer_requests=[
+            transfer_request(id, *row, NOON + timedelta(seconds=id // 3)) for id, row in enumerate(transfers)
+        ],
     )
 
 
@@ -83,7 +84,9 @@ def chains(tmp_path_factory):
     return write_queue(tmp_path_factory.mktemp("chains"), balances, relay + hovering)
 
 
-@pytest.mark.parametrize(("folder", "block_rows"), [("sample", 10**6), ("awkward", 60), ("chains", 150), ("empty", 10)], indirect=["folder"])
+@pytest.mark.parametrize(
+    ("folder", "block_rows"), [("sample", 10**6), ("awkward", 60), ("chains", 150), ("empty", 10)], indirect=["folder"]
+)
 def test_posting_in_order_equals_a_serial_run(spark, tmp_path, folder, block_rows):
     outcomes, balances = post_one_at_a_time(folder)
     for _ in ("first run", "second run"):
@@ -92,7 +95,9 @@ def test_posting_in_order_equals_a_serial_run(spark, tmp_path, folder, block_row
         assert dict(tuples(TableStore(spark, tmp_path).read("bank_accounts"), "id", "balance")) == balances
 
 
-@pytest.mark.parametrize(("folder", "block_rows"), [("sample", 10**6), ("awkward", 0), ("chains", 10**6), ("empty", 10)], indirect=["folder"])
+@pytest.mark.parametrize(
+    ("folder", "block_rows"), [("sample", 10**6), ("awkward", 0), ("chains", 10**6), ("empty", 10)], indirect=["folder"]
+)
 def test_settlement_equals_striking_off_one_by_one(spark, folder, block_rows):
     result = tuples(settle_funded_transfers(spark, folder, block_rows=block_rows), "request_id", "settled")
     assert sorted(result) == sorted(settle_by_striking_off(folder))
@@ -114,4 +119,4 @@ def test_settlement_is_the_largest_of_all_feasible_sets(spark, tmp_path, seed):
 def test_a_circle_without_funds_settles_together_but_not_in_order(spark, tmp_path):
     folder = write_queue(tmp_path, {1: 0, 2: 0, 3: 0}, [(1, 2, 50), (2, 3, 50), (3, 1, 50)])
     assert tuples(settle_funded_transfers(spark, folder), "settled") == [(True,)] * 3
-    assert tuples(post_transfers_in_order(spark, folder), "outcome", "source_balance") == [("rolled_back", Decimal(0))] * 3
+    assert tuples(post_transfers_in_order(spark, folder), "outcome", "source_balance") == [("rolled_back", 0)] * 3

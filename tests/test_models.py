@@ -51,7 +51,9 @@ def test_fraud_scores_ignore_recent_labels_and_the_saved_model_repeats_them(spar
         return dict(tuples(result, "transaction_id", "risk_score"))
 
     ledger = Ledger(spark, sample)
-    relabelled = ledger.transactions.withColumn("fraud_label", F.when(before(sample, 180), F.col("fraud_label")).otherwise(1))
+    relabelled = ledger.transactions.withColumn(
+        "fraud_label", F.when(before(sample, 180), F.col("fraud_label")).otherwise(1)
+    )
     original = scores(fraud_risk_scores(spark, ledger, tmp_path))
     assert scores(fraud_risk_scores(spark, ledger.with_tables({"bank_transactions": relabelled}))) == original
     assert scores(score_with_saved_model(spark, ledger, tmp_path)) == original
@@ -68,7 +70,8 @@ def test_every_recently_used_account_gets_a_dormancy_probability(spark, folder):
     scored = dormancy_risk(spark, folder).toArrow()
     facts = f"""
         SELECT account_id, count(*) FILTER (is_recent) AS recent_count,
-               max(transaction_date) FILTER (is_recent) AS last_txn_at, bool_and(transaction_date < cutoff) AS went_silent
+               max(transaction_date) FILTER (is_recent) AS last_txn_at,
+               bool_and(transaction_date < cutoff) AS went_silent
         FROM (SELECT *, transaction_date >= cutoff - INTERVAL 90 DAY AND transaction_date < cutoff AS is_recent
               FROM (SELECT *, {LATEST} - INTERVAL 90 DAY AS cutoff FROM bank_transactions))
         WHERE account_id IN (SELECT id FROM bank_accounts) GROUP BY account_id HAVING recent_count > 0"""
@@ -85,7 +88,9 @@ def test_dormancy_scores_beat_ranking_by_last_use(spark, data_dir):
 def test_dormancy_scores_ignore_what_happened_after_the_cutoff(spark, sample):
     ledger = Ledger(spark, sample)
     moved = ledger.transactions.withColumn("account_id", F.when(before(sample, 90), F.col("account_id")).otherwise(-1))
-    original, altered = (dormancy_risk(spark, source) for source in (ledger, ledger.with_tables({"bank_transactions": moved})))
+    original, altered = (
+        dormancy_risk(spark, source) for source in (ledger, ledger.with_tables({"bank_transactions": moved}))
+    )
     assert dict(tuples(altered, "account_id", "risk_score")) == dict(tuples(original, "account_id", "risk_score"))
 
 
@@ -102,10 +107,13 @@ def test_dormancy_periods_include_their_start_and_short_histories_score_equally(
 def test_segments_are_tight_and_hold_their_nearest_customers(spark, folder):
     result = customer_segments(spark, folder).toArrow()
     usage = ", ".join(
-        f"count(*) FILTER (type_id = {id}) AS {name}_count, coalesce(sum(abs(amount)) FILTER (type_id = {id}), 0) AS {name}_volume"
+        f"count(*) FILTER (type_id = {id}) AS {name}_count, "
+        f"coalesce(sum(abs(amount)) FILTER (type_id = {id}), 0) AS {name}_volume"
         for id, name in enumerate(("withdrawal", "deposit", "transfer"), start=1)
     )
-    expected = run_sql(folder, f"SELECT owner AS user_id, {usage} FROM {OWNED} WHERE type_id IN (1, 2, 3) GROUP BY owner")
+    expected = run_sql(
+        folder, f"SELECT owner AS user_id, {usage} FROM {OWNED} WHERE type_id IN (1, 2, 3) GROUP BY owner"
+    )
     assert_same_rows(result.drop_columns("segment"), expected)
 
     segment = result["segment"].to_numpy()
@@ -133,7 +141,12 @@ def test_few_different_customers_each_get_a_segment(spark, tmp_path, amounts):
 def test_the_planted_month_is_the_most_anomalous(spark, tmp_path):
     dice, ids = random.Random(3), range(1, 31)
     habits = [
-        (id, dice.randint(1, 3), id**2 * dice.randint(5, 15), datetime(2024, month, dice.randint(1, 28), dice.randint(9, 18)))
+        (
+            id,
+            dice.randint(1, 3),
+            id**2 * dice.randint(5, 15),
+            datetime(2024, month, dice.randint(1, 28), dice.randint(9, 18)),
+        )
         for id in ids
         for month in range(1, 13)
         for _ in range(200 if id == 1 else 12)

@@ -72,7 +72,9 @@ def test_linked_customers_equal_a_flood_fill(spark, folder, no_broadcast):
         value = folded(f"trim({column}, ' ')")
         sharing = f"SELECT list(id) FROM bank_users WHERE {value} != '' GROUP BY {value} HAVING count(*) <= 20"
         pairs += [pair for (ids,) in tuples(run_sql(folder, sharing)) for pair in itertools.combinations(ids, 2)]
-    wealth = Counter(dict(tuples(run_sql(folder, "SELECT owner, sum(balance + stock_value) FROM bank_accounts GROUP BY 1"))))
+    wealth = Counter(
+        dict(tuples(run_sql(folder, "SELECT owner, sum(balance + stock_value) FROM bank_accounts GROUP BY 1")))
+    )
     assert sorted(tuples(linked_customers(spark, folder))) == flood_groups(user_ids(folder), pairs, wealth)
 
 
@@ -113,7 +115,9 @@ def test_rings_through_a_hub_are_each_found_once(spark, tmp_path):
 def test_long_trails_are_followed_to_their_end(spark, tmp_path, length, block_rows):
     dice = random.Random(2)
     day = timedelta(days=1)
-    trail = [(100 + hop % 7, 100 + (hop + 1) % 7, 5, NOON + 3 * hop * day, 1 if hop == 0 else None) for hop in range(length)]
+    trail = [
+        (100 + hop % 7, 100 + (hop + 1) % 7, 5, NOON + 3 * hop * day, 1 if hop == 0 else None) for hop in range(length)
+    ]
     bystanders = [
         (dice.randint(100, 112), dice.randint(107, 112), 5, NOON + dice.randint(0, 3 * length) * day, None)
         for _ in range(5 * length)

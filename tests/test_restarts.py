@@ -67,7 +67,9 @@ def test_a_run_that_keeps_being_stopped_still_finishes(spark, awkward, tmp_path,
         assert_same_rows(JOBS[name](spark, awkward, tmp_path), result)
 
 
-def test_the_suite_resumes_with_the_missing_report_and_starts_afresh_on_new_input(spark, awkward, empty, tmp_path, monkeypatch):
+def test_the_suite_resumes_with_the_missing_report_and_starts_afresh_on_new_input(
+    spark, awkward, empty, tmp_path, monkeypatch
+):
     def kpi_dashboard(spark, source):
         raise Stop
 
@@ -88,15 +90,22 @@ def test_the_suite_resumes_with_the_missing_report_and_starts_afresh_on_new_inpu
 
 def test_creating_the_database_again_adds_only_what_is_missing(spark, awkward, tmp_path):
     ledger = Ledger(spark, awkward)
-    create_ledger_database(spark, ledger.with_tables({"bank_users": ledger.users.where("id < 9")}), tmp_path, database="bank")
+    create_ledger_database(
+        spark, ledger.with_tables({"bank_users": ledger.users.where("id < 9")}), tmp_path, database="bank"
+    )
     try:
         for _ in range(2):
             counts = create_ledger_database(spark, ledger, tmp_path, database="bank")
             assert_same_rows(counts, run_sql(awkward, equivalent_sql(create_ledger_database)))
         assert len(spark.catalog.listTables("bank")) == 13
-        assert sorted(tuples(spark.table("bank.transaction_type"))) == [(1, "Withdrawal"), (2, "Deposit"), (3, "Transfer")]
+        assert sorted(tuples(spark.table("bank.transaction_type"))) == [
+            (1, "Withdrawal"),
+            (2, "Deposit"),
+            (3, "Transfer"),
+        ]
         assert_same_rows(spark.table("bank.bank_users"), ledger.users)
-        withdrawals = "SELECT id, transaction_id, amount, rate, transaction_date FROM transaction_details WHERE kind = 'withdrawal'"
+        columns = "id, transaction_id, amount, rate, transaction_date"
+        withdrawals = f"SELECT {columns} FROM transaction_details WHERE kind = 'withdrawal'"
         assert_same_rows(spark.table("bank.withdrawal"), run_sql(awkward, withdrawals))
     finally:
         spark.sql("DROP DATABASE bank CASCADE")

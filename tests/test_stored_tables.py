@@ -51,17 +51,25 @@ def output(tmp_path):
 def test_posting_appends_both_entries_and_keeps_everything_else(spark, awkward, output):
     transfers.post_transfers(spark, awkward, output)
     store = TableStore(spark, output)
-    new_transactions = f"SELECT transaction_id, account_id, type_id, amount, transaction_date, NULL FROM ({JOURNAL_TRANSFERS})"
+    new_transactions = (
+        f"SELECT transaction_id, account_id, type_id, amount, transaction_date, NULL FROM ({JOURNAL_TRANSFERS})"
+    )
     new_audit_rows = f"SELECT audit_id, user_id, audit_type, amount, transaction_date FROM ({JOURNAL_TRANSFERS})"
-    assert_same_rows(store.read("bank_transactions"), run_sql(awkward, f"FROM bank_transactions UNION ALL {new_transactions}"))
+    assert_same_rows(
+        store.read("bank_transactions"), run_sql(awkward, f"FROM bank_transactions UNION ALL {new_transactions}")
+    )
     assert_same_rows(store.read("audit_logs"), run_sql(awkward, f"FROM audit_logs UNION ALL {new_audit_rows}"))
 
     accounts = store.read("bank_accounts")
     assert_same_rows(accounts.drop("balance"), run_sql(awkward, "SELECT * EXCLUDE balance FROM bank_accounts"))
-    assert tuples(accounts.selectExpr("sum(balance)")) == tuples(run_sql(awkward, "SELECT sum(balance) FROM bank_accounts"))
+    assert tuples(accounts.selectExpr("sum(balance)")) == tuples(
+        run_sql(awkward, "SELECT sum(balance) FROM bank_accounts")
+    )
 
     quarantine = store.read(transfers.QUARANTINE)
-    assert_same_rows(quarantine.drop("reason"), run_sql(awkward, f"SELECT * EXCLUDE valid FROM {REQUESTS} WHERE NOT valid"))
+    assert_same_rows(
+        quarantine.drop("reason"), run_sql(awkward, f"SELECT * EXCLUDE valid FROM {REQUESTS} WHERE NOT valid")
+    )
     reasons = {"missing_field", "amount_not_positive", "unknown_source", "unknown_destination", "unknown_initiator"}
     assert {reason for (reason,) in tuples(quarantine, "reason")} == reasons
 
@@ -76,13 +84,15 @@ def test_a_request_is_posted_once_even_by_different_jobs(spark, source, output):
     transfers.post_transfers(spark, source, output)
     deliver(source, "transfer_requests", [transfer_request(5, 1, 2, 250), transfer_request(4, 2, 1, 100)])
     assert tuples(post_transfers_in_order(spark, source, output)) == [(4, "committed", 150)]
-    assert sorted(tuples(transfers.post_transfers(spark, source, output), "account_id", "balance_after")) == [(1, 850), (2, 150)]
+    balances = tuples(transfers.post_transfers(spark, source, output), "account_id", "balance_after")
+    assert sorted(balances) == [(1, 850), (2, 150)]
 
 
 def test_a_single_transfer_is_posted_and_an_impossible_one_only_previewed(spark, source, output):
     write_ledger(source, bank_users=[user(1)], bank_accounts=[account(1, balance=1000), account(3)])
     payment = transfers.single_request(spark, 1, 1, 3, 1, Decimal(250))
-    (entry,) = transfers.journal_transfers(spark, Ledger(spark, source, tables={"transfer_requests": payment}), output).collect()
+    ledger = Ledger(spark, source, tables={"transfer_requests": payment})
+    (entry,) = transfers.journal_transfers(spark, ledger, output).collect()
     (now,) = spark.sql("SELECT localtimestamp()").first()
     assert entry.transaction_date.microsecond == 0 and abs(now - entry.transaction_date) < timedelta(hours=2)
 
@@ -125,7 +135,10 @@ def test_loads_on_one_store_build_on_each_other(spark, source, output):
     write_ledger(source, bank_users=[user(7)], banks=[{"id": 1}], load_rows=lines)
     for job in (inserts.load_users, inserts.load_accounts, inserts.load_transactions):
         job(spark, source, output)
-    later = [json_line(4, "bank_users", name="Clash", email="MADE.UP@example.com"), json_line(5, "bank_users", name="", email="")]
+    later = [
+        json_line(4, "bank_users", name="Clash", email="MADE.UP@example.com"),
+        json_line(5, "bank_users", name="", email=""),
+    ]
     deliver(source, "load_rows", later)
     outcomes = tuples(inserts.load_users(spark, source, output), "line_id", "outcome", "id")
     assert sorted(outcomes) == [(1, "loaded", 8), (4, "duplicate", None), (5, "loaded", 9)]
@@ -195,7 +208,9 @@ def test_the_layout_prunes_folders_and_keeps_accounts_and_owners_together(spark,
     (filters,) = (text for text in capsys.readouterr().out.splitlines() if text.startswith("PartitionFilters"))
     assert "2024-03" in filters and "type_id" in filters
     for table, column in [(layout.TRANSACTIONS_BY_MONTH, "account_id"), (layout.ACCOUNTS_BY_OWNER, "owner")]:
-        files = [pq.ParquetFile(path).read()[column].to_pylist() for path in output.glob(f"data/{table}-*/**/*.parquet")]
+        files = [
+            pq.ParquetFile(path).read()[column].to_pylist() for path in output.glob(f"data/{table}-*/**/*.parquet")
+        ]
         assert files and all(values == sorted(values) for values in files)
 
 

@@ -59,7 +59,9 @@ def test_a_late_row_joins_two_bursts_across_the_end_of_a_month(spark, tmp_path):
 
 def test_a_late_audit_row_closes_its_gap_and_rewrites_only_its_month(spark, tmp_path):
     output, june = tmp_path / "output", datetime(2024, 6, 1)
-    source = write_ledger(tmp_path / "source", bank_transactions=[transaction(1, 1, 2, 5), transaction(2, 1, 2, 5, june)])
+    source = write_ledger(
+        tmp_path / "source", bank_transactions=[transaction(1, 1, 2, 5), transaction(2, 1, 2, 5, june)]
+    )
     assert stream_audit_gaps(spark, source, output).count() == 2
     june_files = TableStore(spark, output).read(AUDIT_GAPS, ["2024-06"]).inputFiles()
 
@@ -84,7 +86,9 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
-    job = threading.Thread(target=lambda: stream_daily_kpis(spark, source, output, pace=Pace(poll_interval="0.2 seconds")))
+    job = threading.Thread(
+        target=lambda: stream_daily_kpis(spark, source, output, pace=Pace(poll_interval="0.2 seconds"))
+    )
     job.start()
     try:
         wait_for_batch(0)

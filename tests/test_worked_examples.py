@@ -14,7 +14,7 @@ from tests.support import NOON, account, transaction, tuples, user, write_ledger
 
 
 def ledger_of(folder, movements, accounts=None, **tables):
-    """A ledger with transactions given as (account, type, amount[, time]). By default each account has its own owner."""
+    """A ledger with transactions given as (account, type, amount[, time]). Each account has an owner."""
     accounts = accounts or [account(id) for id in {row[0] for row in movements}]
     return write_ledger(
         folder,
@@ -33,11 +33,14 @@ def test_tied_customers_share_a_rank_and_the_lower_id_makes_the_cut(spark, tmp_p
 
 def test_a_customers_accounts_are_pooled(spark, tmp_path):
     folder = ledger_of(tmp_path, [(1, 1, "0.01"), (2, 2, "0.02")], [account(1), account(2, owner=1)])
-    assert tuples(top_customers_by_volume(spark, folder), "total_amount", "avg_amount") == [(Decimal("0.03"), Decimal("0.02"))]
+    top = tuples(top_customers_by_volume(spark, folder), "total_amount", "avg_amount")
+    assert top == [(Decimal("0.03"), Decimal("0.02"))]
 
 
 def test_the_trend_skips_empty_months_and_has_no_change_from_zero(spark, tmp_path):
-    folder = ledger_of(tmp_path, [(1, 2, amount, datetime(2024, month, 1)) for month, amount in [(1, 0), (2, 100), (4, 150)]])
+    folder = ledger_of(
+        tmp_path, [(1, 2, amount, datetime(2024, month, 1)) for month, amount in [(1, 0), (2, 100), (4, 150)]]
+    )
     trend = tuples(monthly_deposit_trend(spark, folder), "month", "prev_total", "change_pct")
     assert trend == [("2024-04", 100, 50), ("2024-02", 0, None), ("2024-01", None, None)]
 
@@ -48,14 +51,34 @@ def test_activity_is_ranked_among_all_accounts_before_the_cut(spark, tmp_path):
 
 
 def test_rules_are_strict_and_the_first_one_wins(spark, tmp_path):
-    movements = [(1, 2, 5000), (1, 2, "5000.01"), (1, 1, 800), (1, 1, "800.01"), (1, 1, 6000), (1, 3, "0.01"), (1, 3, 0)]
+    movements = [
+        (1, 2, 5000),
+        (1, 2, "5000.01"),
+        (1, 1, 800),
+        (1, 1, "800.01"),
+        (1, 1, 6000),
+        (1, 3, "0.01"),
+        (1, 3, 0),
+    ]
     folder = ledger_of(tmp_path, movements, [account(1, transfer_limit=0)])
     alerts = tuples(suspicious_transactions(spark, folder), "transaction_id", "reason")
-    assert alerts == [(5, "large_amount"), (2, "large_amount"), (4, "near_withdrawal_limit"), (6, "near_transfer_limit")]
+    assert alerts == [
+        (5, "large_amount"),
+        (2, "large_amount"),
+        (4, "near_withdrawal_limit"),
+        (6, "near_transfer_limit"),
+    ]
 
 
 def test_outlier_thresholds(spark, tmp_path):
-    histories = {1: [10], 2: [10] * 4 + [110], 3: [10] * 5 + [110], 4: [10] * 9 + [110], 5: [10] * 10 + [110], 6: [110] * 10 + [10]}
+    histories = {
+        1: [10],
+        2: [10] * 4 + [110],
+        3: [10] * 5 + [110],
+        4: [10] * 9 + [110],
+        5: [10] * 10 + [110],
+        6: [110] * 10 + [10],
+    }
     folder = ledger_of(tmp_path, [(id, 1, amount) for id, amounts in histories.items() for amount in amounts])
     alerts = tuples(withdrawal_outliers(spark, folder), "user_id", "z_score", "alert")
     assert alerts == [(5, 3.16, "critical"), (4, 3.0, "abnormal"), (3, 2.24, "abnormal"), (1, None, "undetermined")]
@@ -76,7 +99,9 @@ def test_shift_thresholds_across_a_year_end(spark, tmp_path):
         ([-100], [900], None),
     ]
     months = (datetime(2024, 12, 31), datetime(2025, 1, 1))
-    movements = [(id, 2, amount, at) for id, case in enumerate(cases) for at, amounts in zip(months, case) for amount in amounts]
+    movements = [
+        (id, 2, amount, at) for id, case in enumerate(cases) for at, amounts in zip(months, case) for amount in amounts
+    ]
     alerts = dict(tuples(monthly_behaviour_shifts(spark, ledger_of(tmp_path, movements)), "user_id", "alert"))
     assert [alerts.get(id) for id in range(len(cases))] == [alert for *_, alert in cases]
 
@@ -103,7 +128,10 @@ def test_a_balance_on_its_floor_is_allowed(spark, tmp_path):
 
 
 def test_identical_operations_are_matched_one_to_one_and_owners_first(spark, tmp_path):
-    logged = [{"id": id, "user_id": by, "type": "DEPOSIT", "amount": 5, "transaction_date": NOON} for id, by in [(1, 9), (2, 2)]]
+    logged = [
+        {"id": id, "user_id": by, "type": "DEPOSIT", "amount": 5, "transaction_date": NOON}
+        for id, by in [(1, 9), (2, 2)]
+    ]
     folder = ledger_of(tmp_path, [(2, 2, 5), (1, 2, 5), (2, 2, 5)], audit_logs=logged)
     matches = tuples(reconcile_audit(spark, folder), "transaction_id", "audit_id", "status")
     assert sorted(matches) == [(1, 2, "by_owner"), (2, 1, "by_other"), (3, None, "unaudited")]
