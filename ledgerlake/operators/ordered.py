@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from ledgerlake.operators.aggregates import Measures, count, summarise, total
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.skew import SAMPLES_PER_SLICE, bounded_sample, hash_is_in, key_hash
+from ledgerlake.operators.skew import SAMPLES_PER_SLICE, bounded_sample, hash_is_in, key_hash, sample_size
 from ledgerlake.sources.scratch import materialize
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
@@ -25,7 +25,8 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "F
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
     """For the hash of each hot key, the rows at which to cut it, in order and as JSON."""
     columns = [*keys, *order]
-    sample = bounded_sample(rows.select(columns)).coalesce(1).sortWithinPartitions(columns)
+    # The limit cuts nothing. It lets Spark sort the sample without another shuffle.
+    sample = bounded_sample(rows.select(columns)).orderBy(columns).limit(sample_size(rows.sparkSession))
     points = sample.select(key_hash(keys).alias("hash"), F.to_json(F.struct(*columns), _EXACT_TIMES).alias("json"))
     cuts = {
         value: [point.json for point in group][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]

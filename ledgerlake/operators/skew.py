@@ -20,9 +20,10 @@ _MAX_SLICES = 20_000
 BLOCK_ROWS = 1_000_000
 
 
-def _slice_count(spark: SparkSession) -> int:
+def sample_size(spark: SparkSession) -> int:
+    """The most rows that a sample holds, which follows from the number of shuffle partitions."""
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    return SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, _MAX_SLICES)
 
 
 def bounded_sample(rows: DataFrame) -> DataFrame:
@@ -30,8 +31,7 @@ def bounded_sample(rows: DataFrame) -> DataFrame:
 
     Rows are dealt at random into a fixed number of piles, and each pile keeps one of its rows.
     """
-    piles = SAMPLES_PER_SLICE * _slice_count(rows.sparkSession)
-    drawn = rows.withColumn("_draw", F.rand(seed=0) * piles)
+    drawn = rows.withColumn("_draw", F.rand(seed=0) * sample_size(rows.sparkSession))
     kept = [F.min_by(column, "_draw").alias(column) for column in rows.columns]
     return drawn.groupBy(F.floor("_draw")).agg(*kept).select(rows.columns)
 

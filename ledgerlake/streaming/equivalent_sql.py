@@ -61,7 +61,7 @@ FROM (SELECT *, {cents("amount")} AS x FROM {BOOKED} WHERE type_id = 1) GROUP BY
 STREAM_ACTIVITY_BURSTS = f"""
 SELECT account_id, min(transaction_date) AS first_at, max(transaction_date) AS last_at, {VOLUME}
 FROM (
-    SELECT *, count(*) FILTER (transaction_date > previous + INTERVAL 10 MINUTE)
+    SELECT *, sum(if(transaction_date > previous + INTERVAL 10 MINUTE, 1, 0))
               OVER (PARTITION BY account_id ORDER BY transaction_date) AS burst
     FROM (
         SELECT *, lag(transaction_date) OVER (PARTITION BY account_id ORDER BY transaction_date) AS previous
