@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import interval, slot_number
@@ -20,32 +20,37 @@ from ledgerlake.operators.skew import BLOCK_ROWS
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
 
-# Nearly all trails end within this many hops. Those that go on are thin, and not worth a Spark job per hop.
-_PARALLEL_HOPS = 3
+# After this many hops the trails are thin. If what is left fits one task, a Spark job per hop is not worth it.
+_PARALLEL_HOPS = 2
 
 
-def _with_follows(transfers: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
-    """Add ``follows``: whether the sender received one of the earlier transfers shortly before.
+def _advance(transfers: DataFrame, hop: int, within: timedelta) -> DataFrame:
+    """Take one hop from the transfers that have a ``hop`` to those that don't, and keep what can still be reached.
 
-    Time is cut into slots as long as the window. The first receipt in the transfer's own slot and
-    the last one in the slot before then settle the question, so each transfer meets a single row
-    however many its sender received.
+    Time is cut into slots as long as the window. The first receipt in a transfer's own slot and the
+    last one in the slot before then tell whether its sender received anything shortly before, so each
+    transfer meets a single row however busy its sender is. A transfer that follows none of the others
+    can never be reached, so the table shrinks with every hop.
     """
     time, slot = F.col("transaction_date"), slot_number("transaction_date", within)
-    receipts = earlier.select(
-        F.col("dst").alias("src"), time, F.posexplode(F.array(slot, slot + 1)).alias("lag", "slot")
-    )
-    per_slot = summarise(
-        receipts,
-        ["src", "slot"],
-        {
-            "first_in_slot": smallest(F.when(F.col("lag") == 0, time)),
-            "last_before_slot": largest(F.when(F.col("lag") == 1, time)),
-        },
+    receipts = transfers.select(F.col("dst").alias("src"), time, "hop", slot.alias("own_slot"))
+    receipts = receipts.withColumn("slot", F.explode(F.expr("array(own_slot, own_slot + 1)")))
+    is_own = F.col("slot") == F.col("own_slot")
+    edges = {}
+    for kind, condition in (("any", F.lit(True)), ("traced", F.isnotnull("hop"))):
+        edges[f"first_{kind}"] = smallest(F.when(condition & is_own, time))
+        edges[f"last_{kind}"] = largest(F.when(condition & ~is_own, time))
+
+    def follows(kind: str) -> Column:
+        return (F.col(f"first_{kind}") < time) | (F.col(f"last_{kind}") + interval(within) >= time)
+
+    waiting = transfers.where("hop IS NULL").withColumn("slot", slot)
+    return (
+        lookup(waiting, summarise(receipts, ["src", "slot"], edges), ["src", "slot"])
+        .where(follows("any"))
+        .withColumn("hop", F.when(follows("traced"), hop))
+        .select(transfers.columns)
     )
-    follows = (F.col("first_in_slot") < time) | (F.col("last_before_slot") + interval(within) >= time)
-    joined = lookup(transfers.withColumn("slot", slot), per_slot, ["src", "slot"], "left")
-    return joined.select(*transfers.columns, follows.alias("follows"))
 
 
 def _sweep(transfers: DataFrame, within: timedelta) -> DataFrame:
@@ -92,19 +97,13 @@ def trace_fraud_proceeds(
         .selectExpr("id", "src", "dst", "amount", "transaction_date", "IF(fraud_label = 1, 0, NULL) AS hop")
     )
     traced = [transfers.where("hop = 0")]
-    # A transfer that follows no receipt at all can never be reached, so it is left out of every pass.
-    waiting = materialize(
-        _with_follows(transfers.where("hop IS NULL"), transfers, within).where("follows").drop("follows")
-    )
     for hop in itertools.count(1):
-        step = _with_follows(waiting, traced[-1], within).withColumn("hop", F.when(F.col("follows"), hop))
-        step = materialize(step.drop("follows"))
-        rows, reached = step.selectExpr("count(*)", "count(hop)").first()
+        transfers = materialize(_advance(transfers, hop, within))
+        rows, reached = transfers.selectExpr("count(*)", "count(hop)").first()
         if not reached:
             break
         if hop >= _PARALLEL_HOPS and rows <= block_rows:
-            traced.append(_sweep(step, within).where("hop IS NOT NULL"))
+            traced.append(_sweep(transfers, within).where("hop IS NOT NULL"))
             break
-        traced.append(step.where("hop IS NOT NULL"))
-        waiting = step.where("hop IS NULL")
+        traced.append(transfers.where("hop IS NOT NULL"))
     return stack(traced).withColumnsRenamed({"id": "transaction_id", "src": "sender_id", "dst": "recipient_id"})

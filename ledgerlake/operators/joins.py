@@ -41,8 +41,10 @@ def prepare_lookup(
     if not hot:
         return lambda dimension, how: facts.join(dimension, keys, how)
 
+    # Equal keys hash alike only in the same type, and both sides must agree on which keys are hot.
+    typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+    salts = F.when(hash_is_in(typed_keys, hot), max(hot.values())).otherwise(1)
     # The salt is a hash of the row, so a task that is run again sends each row where it went before.
-    salts = F.when(hash_is_in(keys, hot), max(hot.values())).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
 
     def join(dimension: DataFrame, how: str) -> DataFrame:

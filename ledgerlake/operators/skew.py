@@ -36,11 +36,11 @@ def bounded_sample(rows: DataFrame) -> DataFrame:
     return drawn.groupBy(F.floor("_draw")).agg(*kept).select(rows.columns)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def hash_is_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+def hash_is_in(keys: Sequence[Column | str], hashes: Iterable[int]) -> Column:
     """Whether the row's key has one of these hashes."""
     return key_hash(keys).isin(list(hashes))
 

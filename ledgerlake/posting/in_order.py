@@ -24,7 +24,7 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import accumulate, numbered
 from ledgerlake.operators.skew import BLOCK_ROWS
 from ledgerlake.posting.balances import account_flows, legs, with_deltas
-from ledgerlake.posting.transfers import ORDERED_OUTCOMES, QUARANTINE, new_requests
+from ledgerlake.posting.transfers import ORDERED_OUTCOMES, new_requests
 from ledgerlake.sources.feeds import IS_VALID
 from ledgerlake.sources.ledger import Source
 from ledgerlake.sources.scratch import Output, materialize
@@ -116,37 +116,40 @@ def decide_in_order(transfers: DataFrame, block_rows: int = BLOCK_ROWS) -> DataF
     return stack(decided)
 
 
+def _outcomes(decided: DataFrame) -> DataFrame:
+    """Each decided transfer with its outcome and its source's balance just after it."""
+    history = accumulate(
+        _effects(decided).where("committed OR is_debit"),
+        ["account_id"],
+        QUEUE_ORDER,
+        {"moved": total("effect", F.col("committed"))},
+    )
+    return history.where("is_debit").selectExpr(
+        *TRANSFER_REQUESTS.columns,
+        "IF(committed, 'committed', 'rolled_back') AS outcome",
+        f"CAST(balance + moved AS {TOTAL}) AS source_balance",
+    )
+
+
 def post_transfers_in_order(
     spark: SparkSession, source: Source, output: Output = None, *, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Post transfers in order of request, rolling back each that would take its source beyond its overdraft.
 
     Money received can be spent by later requests. A request that is rolled back is not tried again.
-    The final balances are published together with the outcome of every request.
+    The final balances are published together with every request and its outcome, which is this job's
+    record: it adds no transactions or audit rows.
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    checked = new_requests(store, ledger, ledger.transfer_requests)
     sources = ledger.accounts.selectExpr(
         "id AS source_account_id", "balance", f"CAST(balance + overdrawn_limit AS {TOTAL}) AS funds"
     )
-    valid = lookup(checked.where(IS_VALID).drop("reason"), sources, "source_account_id", reread=True)
-    decided = decide_in_order(valid, block_rows).drop("funds")
-
     with store.change() as change:
-        change.append(QUARANTINE, checked.where(f"NOT {IS_VALID}"))
+        checked = new_requests(store, ledger, ledger.transfer_requests)
+        valid = lookup(checked.where(IS_VALID).drop("reason"), sources, "source_account_id", reread=True)
+        invalid = checked.where(f"NOT {IS_VALID}").withColumn("outcome", F.lit("invalid"))
+        decided = decide_in_order(valid, block_rows).drop("funds")
         change.replace(ACCOUNTS.name, with_deltas(ledger.accounts, account_flows(decided.where("committed"))))
-        history = accumulate(
-            _effects(decided).where("committed OR is_debit"),
-            ["account_id"],
-            QUEUE_ORDER,
-            {"moved": total("effect", F.col("committed"))},
-        )
-        outcomes = history.where("is_debit").selectExpr(
-            *TRANSFER_REQUESTS.columns,
-            "IF(committed, 'committed', 'rolled_back') AS outcome",
-            f"CAST(balance + moved AS {TOTAL}) AS source_balance",
-        )
-        change.append(ORDERED_OUTCOMES, outcomes)
-    invalid = store.read(QUARANTINE).withColumn("outcome", F.lit("invalid"))
-    return stack([store.read(ORDERED_OUTCOMES), invalid]).select("request_id", "outcome", "source_balance")
+        change.append(ORDERED_OUTCOMES, stack([_outcomes(decided), invalid]))
+    return store.read(ORDERED_OUTCOMES).select("request_id", "outcome", "source_balance")

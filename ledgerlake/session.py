@@ -6,19 +6,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These affect speed only: every job gives the same result in a session without them.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These affect speed only, and apply unless the cluster or the caller sets them.
+_TUNING = {
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("ledgerlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    The jobs give the same results in any other session, whatever its time zone or ANSI mode.
+    """
+    builder = SparkSession.builder.appName("ledgerlake").config(map={**_STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

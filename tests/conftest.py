@@ -5,7 +5,7 @@ import pytest
 
 from ledgerlake import build_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_ledger
+from tests.support import NO_BROADCAST, settings, write_ledger
 
 
 @pytest.fixture(scope="session")
@@ -57,5 +57,5 @@ def folder(request):
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as too large to broadcast, as on a large ledger."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield

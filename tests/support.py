@@ -17,6 +17,7 @@ from ledgerlake.model import EXTRACTS, FEEDS, TABLES
 from ledgerlake.sources.files import Folder
 
 NOON = datetime(2024, 1, 15, 12)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

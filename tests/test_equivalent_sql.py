@@ -1,9 +1,11 @@
 """Every job whose result can be stated in SQL returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerlake.jobs import all_jobs
-from tests.support import assert_same_rows, equivalent_sql, run_sql
+from tests.support import NO_BROADCAST, assert_same_rows, equivalent_sql, run_sql, settings
 
 ORDERED = {
     "top_customers_by_volume",
@@ -15,22 +17,23 @@ ORDERED = {
     "monthly_behaviour_shifts",
 }
 
-pytestmark = pytest.mark.parametrize("job", [job for job in all_jobs().values() if equivalent_sql(job)])
-
-
-def check(spark, job, folder):
-    expected = run_sql(folder, equivalent_sql(job))
-    assert_same_rows(job(spark, folder), expected, ordered=job.__name__ in ORDERED)
-    return len(expected)
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark):
+    """A ledger, and the result of each selected job on it. The jobs share the session and run side by side.
 
-def test_on_the_sample_ledger(spark, job, sample):
-    assert check(spark, job, sample) > 0
+    On the awkward ledger every table counts as too large to broadcast.
+    """
+    folder = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    jobs = [case["job"] for case in cases if case["runs"] == request.param]
+    with settings(spark, NO_BROADCAST if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        return folder, {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in jobs}
 
 
-def test_on_awkward_rows_too_large_to_broadcast(spark, job, awkward, no_broadcast):
-    assert check(spark, job, awkward) > 0
-
-
-def test_on_an_empty_ledger(spark, job, empty):
-    check(spark, job, empty)
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if equivalent_sql(job)])
+def test_result(runs, job, empty):
+    folder, results = runs
+    expected = run_sql(folder, equivalent_sql(job))
+    assert len(expected) > 0 or folder == empty
+    assert_same_rows(results[job].result(), expected, ordered=job.__name__ in ORDERED)

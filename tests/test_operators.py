@@ -48,6 +48,11 @@ def test_a_salted_lookup_equals_a_join(facts, dimension, no_broadcast, how):
     assert_same_rows(lookup(facts, dimension, "key", how), facts.join(dimension, "key", how))
 
 
+def test_a_salted_lookup_matches_keys_of_different_widths(facts, dimension, no_broadcast):
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert_same_rows(lookup(facts, narrow, "key"), facts.join(narrow, "key"))
+
+
 def test_a_salted_lookup_spreads_the_hot_key(facts, dimension, no_broadcast, fixed_partitions):
     assert largest_task(facts.join(dimension, "key", "left")) >= ROWS / 2
     assert largest_task(lookup(facts, dimension, "key", "left")) < ROWS / 10
