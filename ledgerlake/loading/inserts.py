@@ -79,6 +79,22 @@ def load_transactions(spark: SparkSession, source: Source, output: Output = None
     return insert_lines(TableStore(spark, output), source, TRANSACTION_LINES)
 
 
+def _statement_decisions(checked: DataFrame) -> DataFrame:
+    is_bad = ~F.expr(IS_LOADED)
+    measures = {
+        "line_count": count(),
+        "bad_lines": count(is_bad),
+        "first_bad_line_id": smallest(F.when(is_bad, F.col("line_id"))),
+        "amount": total("amount"),
+    }
+    statements = summarise(checked, ["statement_id"], measures)
+    return shaped(
+        statements.selectExpr("*", "bad_lines = 0 AS committed", "IF(bad_lines = 0, amount, 0) AS stored_amount"),
+        "statement_id bigint, line_count bigint, bad_lines bigint, first_bad_line_id bigint, committed boolean, "
+        f"stored_amount {TOTAL}",
+    )
+
+
 def load_statements_atomically(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Load multi-row transaction inserts all or nothing: one bad line fails its whole statement.
 
@@ -87,38 +103,19 @@ def load_statements_atomically(spark: SparkSession, source: Source, output: Outp
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    lines = unseen(
-        lines_for(ledger.load_rows, TRANSACTION_LINES), "line_id", store, STATEMENT_ROWS, STATEMENT_QUARANTINE
-    )
-    checked = checked_lines(ledger, lines, TRANSACTION_LINES)
-
-    is_bad = ~F.expr(IS_LOADED)
-    statements = summarise(
-        checked,
-        ["statement_id"],
-        {
-            "line_count": count(),
-            "bad_lines": count(is_bad),
-            "first_bad_line_id": smallest(F.when(is_bad, F.col("line_id"))),
-            "amount": total("amount"),
-        },
-    ).selectExpr("*", "bad_lines = 0 AS committed", "IF(bad_lines = 0, amount, 0) AS stored_amount")
-    if STATEMENTS in store:
-        statements = statements.join(store.read(STATEMENTS), "statement_id", "left_anti")
-    statements = shaped(
-        statements,
-        "statement_id bigint, line_count bigint, bad_lines bigint, first_bad_line_id bigint, committed boolean, "
-        f"stored_amount {TOTAL}",
-    )
-
     with store.change() as change:
+        feed = lines_for(ledger.load_rows, TRANSACTION_LINES)
+        lines = unseen(feed, "line_id", store, STATEMENT_ROWS, STATEMENT_QUARANTINE)
+        checked = checked_lines(ledger, lines, TRANSACTION_LINES)
+        statements = _statement_decisions(checked)
+        if STATEMENTS in store:
+            statements = statements.join(store.read(STATEMENTS), "statement_id", "left_anti")
         decisions = change.append(STATEMENTS, statements).result().select("statement_id", "committed")
+
         decided = lookup(checked, decisions, "statement_id", "left", reread=True)
-        decided = _refuse(
-            _refuse(decided, "committed IS NULL", "statement_closed"), "NOT committed", "statement_failed"
-        )
+        decided = _refuse(decided, "committed IS NULL", "statement_closed")
+        decided = _refuse(decided, "NOT committed", "statement_failed")
+        rows = decided.where(IS_LOADED).select("line_id", "statement_id", *TRANSACTION_LINES.columns)
+        change.append(STATEMENT_ROWS, rows)
         change.append(STATEMENT_QUARANTINE, refused_lines(decided))
-        change.append(
-            STATEMENT_ROWS, decided.where(IS_LOADED).select("line_id", "statement_id", *TRANSACTION_LINES.columns)
-        )
     return store.read(STATEMENTS)

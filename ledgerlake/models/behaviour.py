@@ -70,10 +70,11 @@ def behaviour_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     measures = _traits()
     traits = list(measures)
     months = summarise_through(
-        with_month(ledger.transactions), owned_accounts(ledger), "account_id", ["user_id", "month"], {
-            **volume(),
-            **measures,
-        }
+        with_month(ledger.transactions),
+        owned_accounts(ledger),
+        "account_id",
+        ["user_id", "month"],
+        {**volume(), **measures},
     )
     months = materialize(months.withColumns({trait: F.log1p(trait) for trait in traits}))
     departures = materialize(_departures(months, traits))

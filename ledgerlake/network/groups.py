@@ -11,7 +11,9 @@ from ledgerlake.model import TOTAL
 from ledgerlake.network.links import transfer_links
 from ledgerlake.operators.aggregates import count, smallest, summarise, total
 from ledgerlake.operators.frames import shaped
-from ledgerlake.operators.graphs import connected_components, modular_communities, with_both_ends
+from ledgerlake.operators.graphs.communities import modular_communities
+from ledgerlake.operators.graphs.components import connected_components
+from ledgerlake.operators.graphs.edges import with_both_ends
 from ledgerlake.operators.joins import lookup
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize

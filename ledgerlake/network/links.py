@@ -11,7 +11,8 @@ from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import LARGE_AMOUNT, TIME, TOTAL, TRANSFER
 from ledgerlake.operators.aggregates import Measures, count, largest, smallest, summarise, total
 from ledgerlake.operators.frames import shaped
-from ledgerlake.operators.graphs import directed_triangles, page_rank
+from ledgerlake.operators.graphs.page_rank import page_rank
+from ledgerlake.operators.graphs.triangles import directed_triangles
 from ledgerlake.operators.joins import lookup, orphan_flag, with_orphan_flags
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.views import first_details, owned_accounts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.skew import hash_is_in, hot_keys
 from ledgerlake.sources.scratch import materialize
 
+# Joins a dimension to facts that are already chosen, in the given way.
+Lookup = Callable[[DataFrame, str], DataFrame]
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of a frame that has at most one row per row of its input tables.
@@ -25,14 +29,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(dimension: DataFrame) -> bool:
     """Whether the dimension is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(dimension) <= limit
+    setting = dimension.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return estimated_bytes(dimension) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def prepare_lookup(
     facts: DataFrame, keys: Sequence[str], like: DataFrame, skew_from: DataFrame | None = None
-) -> Callable[[DataFrame, str], DataFrame]:
-    """Choose once how to join the facts to dimensions of the size of ``like``; return ``join(dimension, how)``."""
+) -> Lookup:
+    """Choose once how to join the facts, for a loop that joins them to many dimensions with the rows of ``like``."""
     keys = list(keys)
     if fits_broadcast(like):
         return lambda dimension, how: facts.join(F.broadcast(dimension), keys, how)

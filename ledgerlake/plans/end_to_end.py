@@ -57,4 +57,4 @@ def run_ledger_end_to_end(spark: SparkSession, source: Source, output: Output =
         with store.change() as change:
             stages[done](change)
             change.record(STAGES_DONE, done + 1)
-    return store.read(CONTROL_TOTALS)
+    return store.read(CONTROL_TOTALS).orderBy("stage")

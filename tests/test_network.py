@@ -14,7 +14,7 @@ from ledgerlake.network.equivalent_sql import CIRCULAR_TRANSFERS, TRACE_FRAUD_PR
 from ledgerlake.network.groups import linked_customers, transfer_communities, transfer_networks
 from ledgerlake.network.links import circular_transfers, transfer_centrality
 from ledgerlake.network.tracing import trace_fraud_proceeds
-from ledgerlake.operators.graphs import connected_components
+from ledgerlake.operators.graphs.components import connected_components
 from tests.support import NOON, account, assert_same_rows, run_sql, transfer_tables, tuples, user, write_ledger
 
 
