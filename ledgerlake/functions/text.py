@@ -1,21 +1,28 @@
-"""Comparing text regardless of case and accents."""
+"""Comparing text regardless of case and accents.
+
+Spark's ``lower`` is avoided: its first use stalls every task of an executor for seconds while case tables load.
+"""
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No script beyond this code point has case or accents.
+_LAST_LETTER = 0x1EFFF
+
 
 @cache
-def _base_letters() -> dict[str, str]:
-    """The base letter of every precomposed accented letter that can occur in lower-case text."""
-    letters = {}
-    for letter in map(chr, range(0x80, 0x10000)):
-        base, *marks = unicodedata.normalize("NFD", letter)
-        if marks and letter.isalpha() and letter == letter.lower() and all(map(unicodedata.combining, marks)):
+def _plain_letters() -> dict[str, str]:
+    """The unaccented lower-case form of every letter that has another form."""
+    letters = {"ς": "σ"}
+    for letter in map(chr, range(_LAST_LETTER + 1)):
+        base, *marks = unicodedata.normalize("NFD", letter.lower())
+        if base != letter and (letter.isalpha() or letter.isupper()) and all(map(unicodedata.combining, marks)):
             letters[letter] = base
     return letters
 
@@ -25,8 +32,11 @@ def fold(text: Column) -> Column:
 
     The result is a plain string, so joins and aggregates on it hash bytes instead of collating.
     """
-    letters = _base_letters()
-    lower = F.lower(text)
-    unaccented = F.regexp_replace(F.translate(lower, "".join(letters), "".join(letters.values())), r"\p{Mn}", "")
+    letters = _plain_letters()
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lower).otherwise(unaccented)
+    unmarked = F.when(is_ascii, text).otherwise(F.regexp_replace(text, r"\p{Mn}", ""))
+    return F.translate(unmarked, "".join(letters), "".join(letters.values()))
+
+
+def equals_ignoring_case(text: Column, word: str) -> Column:
+    return text.rlike(rf"(?iu)\A{re.escape(word)}\z")

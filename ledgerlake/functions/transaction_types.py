@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import equals_ignoring_case
 from ledgerlake.model import TYPE_NAMES
 
 
-def _translate(column: Column, values: Mapping) -> Column:
-    return F.coalesce(*(F.when(column == old, new) for old, new in values.items()))
-
-
 def has_type(*type_ids: int) -> Column:
     """Whether ``type_id`` is one of those given."""
     return F.col("type_id").isin(*type_ids)
@@ -26,9 +23,12 @@ def has_known_type() -> Column:
 
 def type_name(spelling: Callable[[str], str] = str) -> Column:
     """The name of ``type_id``, or null. Audit rows spell it in upper case and details in lower case."""
-    return _translate(F.col("type_id"), {type_id: spelling(name) for type_id, name in TYPE_NAMES.items()})
+    return F.coalesce(*(F.when(has_type(type_id), spelling(name)) for type_id, name in TYPE_NAMES.items()))
 
 
 def audited_type_id() -> Column:
     """The type id that an audit row's ``type`` names in any case; null for events that move no money."""
-    return _translate(F.lower("type"), {name.lower(): type_id for type_id, name in TYPE_NAMES.items()})
+    logged = F.col("type")
+    as_usual = (F.when(logged == name.upper(), type_id) for type_id, name in TYPE_NAMES.items())
+    in_other_case = (F.when(equals_ignoring_case(logged, name), type_id) for type_id, name in TYPE_NAMES.items())
+    return F.coalesce(*as_usual, *in_other_case)

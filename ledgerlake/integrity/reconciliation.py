@@ -21,6 +21,9 @@ from ledgerlake.sources.views import account_keys, volume
 # Audit rows carry no transaction id, so an operation is recognised by these columns.
 OPERATION = ("type_id", "amount", "transaction_date")
 
+# The same columns as a key to sort or join by. Spark sorts fastest when the first column tells most rows apart.
+OPERATION_KEY = ("transaction_date", "amount", "type_id")
+
 _BOTH_SIDES = ("transaction_id", "owner_id", "audit_id", "initiator_id")
 
 
@@ -97,8 +100,8 @@ def reconcile_audit(spark: SparkSession, source: Source) -> DataFrame:
     rows = stack([transactions, audits]).withColumn("user_id", F.coalesce("owner_id", "initiator_id"))
 
     is_pair = F.isnotnull("transaction_id") & F.isnotnull("audit_id")
-    by_owner = materialize(_paired_in_id_order(rows, [*OPERATION, "user_id"]))
-    leftovers = _paired_in_id_order(by_owner.where(~is_pair), OPERATION)
+    by_owner = materialize(_paired_in_id_order(rows, [*OPERATION_KEY, "user_id"]))
+    leftovers = _paired_in_id_order(by_owner.where(~is_pair), OPERATION_KEY)
     status = F.when(is_pair, "by_other").when(F.isnull("audit_id"), "unaudited").otherwise("no_transaction")
     return stack(
         [by_owner.where(is_pair).withColumn("status", F.lit("by_owner")), leftovers.withColumn("status", status)]
@@ -129,7 +132,7 @@ def bank_integrity_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         "undetailed_txns": count(F.isnull("detailed")),
         "unaudited_txns": count(F.isnull("audited")),
     }
-    checked = lookup(transactions, audited, OPERATION, "left").join(detailed, "id", "left")
+    checked = lookup(transactions, audited, OPERATION_KEY, "left").join(detailed, "id", "left")
     per_bank = summarise_through(checked, account_keys(ledger, "bank_id"), "account_id", ["bank_id"], measures)
     return account_faults.join(per_bank, "bank_id", "left").withColumns({name: or_zero(name) for name in measures})
 

@@ -48,9 +48,10 @@ class StoredSummary:
         """
         merged, touched = increment, None
         if self.table in change.store:
-            if self.part is not None:
-                increment = materialize(increment)
-                touched = parts_of(increment, self.part)
+            increment = materialize(increment)
+            if increment.isEmpty():
+                return
+            touched = None if self.part is None else parts_of(increment, self.part)
             merged = recombine(change.store.read(self.table, touched).unionByName(increment), self.keys, self.measures)
         written = change.rewrite(self.table, merged, self.part, touched)
         for table, derive in (views or {}).items():

@@ -59,9 +59,11 @@ def post_requests(change: Change, ledger: Ledger, requests: DataFrame) -> None:
     checked = new_requests(change.store, ledger, requests)
     valid = checked.where(IS_VALID).drop("reason")
     change.append(QUARANTINE, checked.where(f"NOT {IS_VALID}"))
-    change.replace(ACCOUNTS.name, with_deltas(ledger.accounts, account_flows(valid)))
-
     posted = valid.count()
+    if not posted and JOURNAL in change.store:
+        return
+
+    change.replace(ACCOUNTS.name, with_deltas(ledger.accounts, account_flows(valid)))
     ids = {
         column: F.col("position") + change.reserve_ids(ledger, table.name, posted)
         for column, table in (("transaction_id", TRANSACTIONS), ("audit_id", AUDIT_LOGS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_number
 from ledgerlake.functions.moments import in_cents
+from ledgerlake.functions.text import equals_ignoring_case
 from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import TIME, TYPE_NAMES
 from ledgerlake.operators.aggregates import Measures, count, largest, smallest, total
@@ -28,7 +29,7 @@ def account_owners(ledger: Ledger, *columns: Column | str) -> DataFrame:
 
 def is_active() -> Column:
     """Whether an account's ``status`` is 'active', regardless of case and surrounding spaces."""
-    return F.lower(F.trim("status")) == "active"
+    return equals_ignoring_case(F.trim("status"), "active")
 
 
 def customers(ledger: Ledger, *columns: Column | str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import interval, month_of, slot_number, slot_start
 from ledgerlake.functions.transaction_types import has_known_type, has_type
-from ledgerlake.integrity.reconciliation import OPERATION, audited_operations
+from ledgerlake.integrity.reconciliation import OPERATION, OPERATION_KEY, audited_operations
 from ledgerlake.loading.summaries import StoredSummary, parts_of
 from ledgerlake.model import AUDIT_LOGS, LARGE_AMOUNT, MONEY, NEAR_LIMIT, TIME, TOTAL, TRANSACTIONS, WITHDRAWAL
 from ledgerlake.monitoring.rules import alert_reason, rule_alerts
@@ -73,7 +73,7 @@ def stream_audit_gaps(
             touched = parts_of(counts, month)
             watched = stack([counts.where(is_gap), store.read(AUDIT_GAPS, touched)]).select(*OPERATION).distinct()
             history = stack([counts, store.read(OPERATION_COUNTS, touched)])
-            counts = recombine(history.join(materialize(watched), list(OPERATION)), OPERATION, measures)
+            counts = recombine(history.join(materialize(watched), list(OPERATION_KEY)), OPERATION, measures)
         change.rewrite(AUDIT_GAPS, counts.where(is_gap).withColumn("status", status), month, touched)
 
     transactions = ledger.stream(TRANSACTIONS.name, pace.files_per_batch).where(has_known_type())

@@ -1,4 +1,4 @@
-"""Building small ledgers and comparing results."""
+"""Building small ledgers and comparing results. All names, contacts and account numbers are made up for the tests."""
 
 import itertools
 import math

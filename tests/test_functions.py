@@ -78,6 +78,8 @@ def test_folding_ignores_case_and_accents_but_not_white_space(spark):
         "Việt ": "viet ",
         "ЁЖ": "еж",
         "İ": "i",
+        "ΟΔΌΣ οδός": "οδοσ οδοσ",
+        "𐐀한≠": "𐐨한≠",
         "銀行😀": "銀行😀",
         "": "",
         None: None,
