@@ -66,7 +66,11 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
-    """Find incoming values that can't be stored: unreadable or out-of-range decimals and over-long text."""
+    """Find incoming values that can't be stored: unreadable or out-of-range decimals and over-long text.
+
+    One row per line and key, whatever the line's target, so that a sender can fix a feed before it is
+    loaded. A decimal is rounded to its column's scale before its size is judged.
+    """
     fields = [field for table in LINE_TARGETS for field in table.fields]
     rule, text = F.col("rule"), F.col("text")
     lengths = {field.name: field.max_length for field in fields if field.max_length}
@@ -91,7 +95,11 @@ def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_domain(spark: SparkSession, source: Source) -> DataFrame:
-    """Find stored values outside their declared domain: unknown codes and text longer than its column allows."""
+    """Find stored values outside their declared domain: unknown codes and text longer than its column allows.
+
+    One row per stored row and broken rule, which is named after its column. Lengths count characters,
+    white space included, and null always passes.
+    """
     ledger = Ledger.of(spark, source)
 
     def rules(table: Table) -> dict[str, Column]:
@@ -134,7 +142,11 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find every stored row that refers to a parent that does not exist. Null passes, and nothing cascades."""
+    """Find every stored row that refers to a parent that does not exist. Null passes, and nothing cascades.
+
+    One row per referring row and column, with the id that it points to. A parent that is an orphan
+    itself still counts as existing.
+    """
     ledger = Ledger.of(spark, source)
 
     def orphans(table: Table) -> DataFrame:

@@ -33,7 +33,11 @@ def audited_operations(audit_logs: DataFrame) -> DataFrame:
 
 
 def reconcile_transaction_details(spark: SparkSession, source: Source) -> DataFrame:
-    """Join each transaction to its detail row and flag missing, surplus or disagreeing details."""
+    """Join each transaction to its detail row and flag missing, surplus or disagreeing details.
+
+    One row per transaction. ``status`` names the first fault found, or is 'ok'. The rate, reference and
+    recipient shown are those of the detail with the lowest id.
+    """
     ledger = Ledger.of(spark, source)
     compared, shown = ("kind", "amount", "transaction_date"), ("rate", "reference", "user_destination_id")
     details = ledger.details.groupBy("transaction_id").agg(
@@ -58,7 +62,10 @@ def reconcile_transaction_details(spark: SparkSession, source: Source) -> DataFr
 
 
 def card_current_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the rate at each card's last use beside its country's current withdrawal rate."""
+    """Show the rate at each card's last use beside its country's current withdrawal rate.
+
+    Every card is listed. Without a known country there is no current rate and no change.
+    """
     ledger = Ledger.of(spark, source)
     cards = ledger.cards.selectExpr(
         "id AS card_id", "account_id", "country_id", "transaction_date", "transaction_country_rate AS historical_rate"
@@ -109,7 +116,11 @@ def reconcile_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def bank_integrity_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Count per bank the accounts and transactions that break an ownership, balance, detail or audit rule."""
+    """Count per bank the accounts and transactions that break an ownership, balance, detail or audit rule.
+
+    It shows where to start cleaning up. Unlike in ``reconcile_audit``, one audit row of any user covers
+    all transactions of its type, amount and time.
+    """
     ledger = Ledger.of(spark, source)
     accounts = account_keys(ledger, "bank_id", "owner", "balance", "overdrawn_limit", "stock_value")
     book_values = summarise(ledger.holdings, ["account_id"], {"book_value": total("total_stock_value")})
@@ -138,7 +149,11 @@ def bank_integrity_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def third_party_initiators(spark: SparkSession, source: Source) -> DataFrame:
-    """Show who starts operations on other people's accounts, such as advisers, and for how many owners."""
+    """Show who starts operations on other people's accounts, such as advisers, and for how many owners.
+
+    These are the operations that ``reconcile_audit`` pairs with an audit row of someone other than the
+    owner.
+    """
     on_behalf = reconcile_audit(spark, source).where("status = 'by_other' AND owner_id IS NOT NULL")
     measures = {**volume(), "first_at": smallest("transaction_date"), "last_at": largest("transaction_date")}
     per_owner = summarise(on_behalf, ["initiator_id", "owner_id"], measures).withColumn("owner_count", F.lit(1))

@@ -60,22 +60,39 @@ def insert_lines(store: TableStore, source: Source, table: Table) -> DataFrame:
 
 
 def load_users(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Insert new customers with defaults, constraint checks, unique emails and generated ids."""
+    """Insert new customers with defaults, constraint checks, unique emails and generated ids.
+
+    Returns every line's outcome, with the id and typed fields of those that loaded. Emails clash
+    regardless of case and accents.
+    """
     return insert_lines(TableStore(spark, output), source, USER_LINES)
 
 
 def load_accounts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Open accounts with default status, date and limits, checked owners and banks, and unique IBANs."""
+    """Open accounts with default status, date and limits, checked owners and banks, and unique IBANs.
+
+    Returns every line's outcome, with the id and typed fields of those that loaded. IBANs clash
+    regardless of case and accents.
+    """
     return insert_lines(TableStore(spark, output), source, ACCOUNT_LINES)
 
 
 def load_cards(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Issue cards with default limits and rate, an optional country, and unique numbers."""
+    """Issue cards with default limits and rate, an optional country, and unique numbers.
+
+    Returns every line's outcome, with the id and typed fields of those that loaded. The account must be
+    stored, and so must the country if one is named.
+    """
     return insert_lines(TableStore(spark, output), source, CARD_LINES)
 
 
 def load_transactions(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Append incoming money movements with typed values, checked references and generated ids."""
+    """Append incoming money movements with typed values, checked references and generated ids.
+
+    Returns every line's outcome, with the id and typed fields of those that loaded. A line without a
+    time takes that of its arrival. Balances and the audit trail follow with ``apply_balance_deltas``
+    and ``append_audit``.
+    """
     return insert_lines(TableStore(spark, output), source, TRANSACTION_LINES)
 
 

@@ -89,7 +89,11 @@ def upsert_users(spark: SparkSession, source: Source, output: Output = None) ->
 
 
 def upsert_stock_quotes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Merge the latest quote of each stock into the market table, listing stocks that are new."""
+    """Merge the latest quote of each stock into the market table, listing stocks that are new.
+
+    The latest quote is the usable line with the highest line id. It replaces the stock's name, price
+    and daily change. Returns the merged table.
+    """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
     with store.change() as change:

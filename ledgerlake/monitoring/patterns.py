@@ -26,7 +26,11 @@ def _movements(ledger: Ledger) -> DataFrame:
 
 
 def duplicate_postings(spark: SparkSession, source: Source, *, within: timedelta = timedelta(minutes=1)) -> DataFrame:
-    """Find transactions that look posted twice: same account, type and amount within a minute."""
+    """Find transactions that look posted twice: same account, type and amount within a minute.
+
+    Each is listed with the one just before it, so a run of n alike gives n - 1 rows and leaves out the
+    original.
+    """
     order = ["transaction_date", "transaction_id"]
     sequences = accumulate(
         _movements(Ledger.of(spark, source)),

@@ -87,7 +87,11 @@ def _limits(ledger: Ledger) -> DataFrame:
 
 
 def daily_limit_breaches(spark: SparkSession, source: Source) -> DataFrame:
-    """Find days on which an account's withdrawals or transfers together pass its own or its bank's limit."""
+    """Find days on which an account's withdrawals or transfers together pass its own or its bank's limit.
+
+    This catches a limit that is dodged in several small steps, which the screen of single transactions
+    misses. One row per account, day and broken rule; a limit of 0 is a real limit.
+    """
     ledger = Ledger.of(spark, source)
     outflows = ledger.transactions.where(has_type(WITHDRAWAL, TRANSFER))
     days = summarise(outflows, ["account_id", "type_id", F.expr("CAST(transaction_date AS DATE) AS txn_day")], volume())
@@ -114,7 +118,10 @@ def _warnings(rows: DataFrame, **conditions: Column) -> DataFrame:
 
 
 def card_limit_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Find cards that allow larger withdrawals than their account or bank, or whose account is not active."""
+    """Find cards that allow larger withdrawals than their account or bank, or whose account is not active.
+
+    One row per card and warning. Cards of unknown accounts are left to ``check_foreign_keys``.
+    """
     ledger = Ledger.of(spark, source)
     cards = ledger.cards.selectExpr("id AS card_id", "account_id", "withdrawal_limit AS card_limit")
     conflicts = _warnings(
@@ -127,7 +134,10 @@ def card_limit_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def pending_transfer_warnings(spark: SparkSession, source: Source) -> DataFrame:
-    """List the valid pending transfers that deserve a look first, since posting checks no limit, status or owner."""
+    """List the valid pending transfers that deserve a look first, since posting checks no limit, status or owner.
+
+    One row per request and warning.
+    """
     ledger = Ledger.of(spark, source)
     transfers = valid_requests(ledger)
     for side, columns in (("source", ["owner", "transfer_limit"]), ("dest", [])):

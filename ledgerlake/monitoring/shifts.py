@@ -50,7 +50,12 @@ def monthly_behaviour_shifts(
     count_pct: tuple[int, int] = COUNT_PCT,
     volume_pct: tuple[int, int] = VOLUME_PCT,
 ) -> DataFrame:
-    """Flag months in which a customer's count or volume of one transaction type jumps, largest change first."""
+    """Flag months in which a customer's count or volume of one transaction type jumps, largest change first.
+
+    A month is compared with the latest earlier one in which the customer used that type. The changes
+    are rounded to 2 places before they meet the thresholds, which are pairs of warning and critical
+    percentages.
+    """
     ledger = Ledger.of(spark, source)
     movements = with_month(ledger.transactions.where(has_known_type()))
     monthly = summarise_through(

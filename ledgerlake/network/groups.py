@@ -39,7 +39,11 @@ def _grouped(ledger: Ledger, labels: DataFrame, figures: DataFrame, group: str)
 
 
 def transfer_networks(spark: SparkSession, source: Source) -> DataFrame:
-    """Group customers into networks joined by transfers, directly or through others."""
+    """Group customers into networks joined by transfers, directly or through others.
+
+    Direction, amount and date play no part. Every customer is listed with the network's lowest user id,
+    its size and the sum of its transfers.
+    """
     ledger = Ledger.of(spark, source)
     links = materialize(transfer_links(ledger, {"amount": total("amount")}))
     sent = summarise(links, [F.col("src").alias("node")], {"network_amount": total("amount")})

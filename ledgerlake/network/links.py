@@ -34,7 +34,10 @@ def transfer_links(ledger: Ledger, measures: Measures) -> DataFrame:
 
 
 def transfer_counterparties(spark: SparkSession, source: Source) -> DataFrame:
-    """Summarise who sends money to whom, and how much comes back."""
+    """Summarise who sends money to whom, and how much comes back.
+
+    One row per sender and recipient. Transfers between a customer's own accounts are left out.
+    """
     links = transfer_links(
         Ledger.of(spark, source),
         {
@@ -55,7 +58,11 @@ def transfer_counterparties(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def circular_transfers(spark: SparkSession, source: Source, *, large: Decimal = LARGE_AMOUNT) -> DataFrame:
-    """Find rings of three customers who each send the next more than the large-amount threshold in total."""
+    """Find rings of three customers who each send the next more than the large-amount threshold in total.
+
+    Money that comes back to where it started is a mark of laundering. A ring starts at its lowest user
+    id, and ``circulated_amount`` is what went all the way.
+    """
     links = transfer_links(Ledger.of(spark, source), {"amount": total("amount")}).where(F.col("amount") > large)
     rings = (
         directed_triangles(shaped(links, f"src bigint, dst bigint, amount {TOTAL}"))
@@ -76,7 +83,11 @@ def circular_transfers(spark: SparkSession, source: Source, *, large: Decimal =
 def transfer_centrality(
     spark: SparkSession, source: Source, *, damping: float = 0.85, tolerance: float = 0.005
 ) -> DataFrame:
-    """Score customers by how much transferred money tends to end up with them: PageRank weighted by amount."""
+    """Score customers by how much transferred money tends to end up with them: PageRank weighted by amount.
+
+    Hubs and collectors score high. Every customer is listed, scores average 1, and only positive
+    amounts count.
+    """
     ledger = Ledger.of(spark, source)
     amount = F.col("amount")
     links = transfer_links(ledger, {"weight": total(amount.cast("double"), amount > 0)}).where("weight > 0")

@@ -37,7 +37,11 @@ def _net_postings(movements: DataFrame) -> DataFrame:
 
 
 def apply_balance_deltas(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Credit accounts with incoming deposits and debit them with withdrawals and transfers, whatever their funds."""
+    """Credit accounts with incoming deposits and debit them with withdrawals and transfers, whatever their funds.
+
+    Returns every account with its balance before and after all lines applied so far. Bad lines are
+    quarantined and change nothing.
+    """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
     with store.change() as change:

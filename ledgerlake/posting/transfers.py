@@ -97,7 +97,12 @@ def post_pending(store: TableStore, source: Source) -> None:
 
 
 def post_transfers(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Post the pending transfers and read every account back. The sum of all balances doesn't change."""
+    """Post the pending transfers and read every account back. The sum of all balances doesn't change.
+
+    No funds, limit or status is checked; see ``screen_transfer_batches`` and
+    ``post_transfers_in_order`` for that. ``debited`` and ``credited`` cover the store's whole journal,
+    and ``balance_before`` is the balance without them.
+    """
     store = TableStore(spark, output)
     post_pending(store, source)
     txn_counts = summarise(store.read(TRANSACTIONS.name), ["account_id"], {"txn_count": count()})
@@ -110,14 +115,22 @@ def post_transfers(spark: SparkSession, source: Source, output: Output = None) -
 
 
 def journal_transfers(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Post the pending transfers and list the numbered transaction and audit entries that they added."""
+    """Post the pending transfers and list the numbered transaction and audit entries that they added.
+
+    One row per posted request. Both kinds of id run on from the largest stored one, without gaps, in
+    order of request id.
+    """
     store = TableStore(spark, output)
     post_pending(store, source)
     return _entries(store.read(JOURNAL))
 
 
 def preview_postings(spark: SparkSession, source: Source) -> DataFrame:
-    """Dry-run the pending transfers: show projected balances beside the stored ones, and change nothing."""
+    """Dry-run the pending transfers: show projected balances beside the stored ones, and change nothing.
+
+    One row per account that a valid request touches. ``would_breach`` tells whether it would end beyond
+    its overdraft.
+    """
     ledger = Ledger.of(spark, source)
     projected = (
         account_flows(valid_requests(ledger))
@@ -182,7 +195,11 @@ def screen_transfer_batches(spark: SparkSession, source: Source, output: Output
 
 
 def interbank_settlement(spark: SparkSession, source: Source) -> DataFrame:
-    """Net the pending transfers into what each pair of banks owes one another per day."""
+    """Net the pending transfers into what each pair of banks owes one another per day.
+
+    ``bank_a`` is the lower id, so a positive ``net_amount`` is owed by it. Funds are not checked and
+    currencies are not converted.
+    """
     ledger = Ledger.of(spark, source)
     transfers = valid_requests(ledger).drop("batch_id", "initiator_user_id")
     for side in ("source", "dest"):

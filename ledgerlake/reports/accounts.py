@@ -20,14 +20,21 @@ from ledgerlake.sources.views import account_keys, is_active, latest_time, owned
 
 
 def transactions_with_owner(spark: SparkSession, source: Source, *, type_id: int = WITHDRAWAL) -> DataFrame:
-    """List every withdrawal, or every transaction of another type, with the name of the account's owner."""
+    """List every withdrawal, or every transaction of another type, with the name of the account's owner.
+
+    Transactions whose account or owner is not stored are left out.
+    """
     ledger = Ledger.of(spark, source)
     named = lookup(ledger.transactions.where(has_type(type_id)), owned_accounts(ledger, owner=["name"]), "account_id")
     return named.select("id", "account_id", "type_id", "amount", "transaction_date", "name")
 
 
 def account_ranking(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
-    """List the wealthiest accounts with their ranks by wealth and by activity among all owned accounts."""
+    """List the wealthiest accounts with their ranks by wealth and by activity among all owned accounts.
+
+    Wealth is the stored balance plus the stored stock value, and activity the number of transactions.
+    Ties share a rank; at the cut they go to the lower id.
+    """
     ledger = Ledger.of(spark, source)
     accounts = (
         owned_accounts(ledger, ["iban", "balance", "stock_value"], [F.col("name").alias("owner_name")])
@@ -84,7 +91,11 @@ def dormant_accounts(spark: SparkSession, source: Source, *, idle_days: int = 18
 
 
 def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """List each account's history in time order with a signed amount and a running net total."""
+    """List each account's history in time order with a signed amount and a running net total.
+
+    Deposits add, and withdrawals and transfers take away. The total starts from 0, not from the stored
+    balance, and a late row takes its place by its own date.
+    """
     movements = Ledger.of(spark, source).transactions.where(has_known_type()).withColumnRenamed("id", "transaction_id")
     entries = accumulate(
         movements.select("transaction_id", "account_id", "transaction_date", signed_amount().alias("signed_amount")),
@@ -100,7 +111,11 @@ def account_running_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_account_statements(spark: SparkSession, source: Source) -> DataFrame:
-    """Build monthly statements per account, carrying the net flow forward through quiet months."""
+    """Build monthly statements per account, carrying the net flow forward through quiet months.
+
+    An account has a statement for every month from its first transaction to its last. Transfers count
+    on their source only, and the stored balance plays no part.
+    """
     ledger = Ledger.of(spark, source)
     measures = {"txn_count": count(), **totals_by_type()}
     months = summarise(with_month(ledger.transactions.where(has_known_type())), ["account_id", "month"], measures)

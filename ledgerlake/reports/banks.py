@@ -20,7 +20,11 @@ def _banks(ledger: Ledger) -> DataFrame:
 
 
 def volume_by_currency_country_bank(spark: SparkSession, source: Source) -> DataFrame:
-    """Total monthly activity per bank, with subtotals per country and per currency."""
+    """Total monthly activity per bank, with subtotals per country and per currency.
+
+    ``level`` tells the three kinds of row apart. There is no grand total, since it would add different
+    currencies.
+    """
     ledger = Ledger.of(spark, source)
     measures = {"txn_count": count(), **totals_by_type()}
     groups = ["month", "currency", "country_id", "bank_id"]

@@ -45,7 +45,10 @@ def top_customers_by_volume(spark: SparkSession, source: Source, *, n: int = 10)
 
 
 def top_depositors(spark: SparkSession, source: Source, *, n: int = 10, type_id: int = DEPOSIT) -> DataFrame:
-    """List the customers who deposited the most, with their largest single deposit."""
+    """List the customers who deposited the most, with their largest single deposit.
+
+    Deposits are pooled over a customer's accounts and added as stored. Ties go to the lower id.
+    """
     ledger = Ledger.of(spark, source)
     deposits = ledger.transactions.where(has_type(type_id))
     return shaped(
@@ -55,7 +58,11 @@ def top_depositors(spark: SparkSession, source: Source, *, n: int = 10, type_id:
 
 
 def top_customers_per_bank(spark: SparkSession, source: Source, *, n: int = 10) -> DataFrame:
-    """List the largest customers of each bank in each month."""
+    """List the largest customers of each bank in each month.
+
+    A customer counts separately at each of their banks. Ties share a rank; at the cut they go to the
+    lower id.
+    """
     ledger = Ledger.of(spark, source)
     monthly = summarise_through(
         with_month(ledger.transactions),
@@ -95,7 +102,10 @@ def _per_customer(ledger: Ledger, *children: tuple[DataFrame, Measures]) -> Data
 
 
 def customer_overview(spark: SparkSession, source: Source) -> DataFrame:
-    """Give one line per customer with accounts, cards, holdings, wealth and activity by type."""
+    """Give one line per customer with accounts, cards, holdings, wealth and activity by type.
+
+    Every stored customer is listed, with zeros where they have nothing.
+    """
     ledger = Ledger.of(spark, source)
     overview = _per_customer(
         ledger,
@@ -112,7 +122,10 @@ def customer_overview(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rank_all_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank every customer by volume, activity and wealth. Ties share a rank and leave a gap."""
+    """Rank every customer by volume, activity and wealth. Ties share a rank and leave a gap.
+
+    Customers without accounts or transactions are ranked too, with zeros.
+    """
     ledger = Ledger.of(spark, source)
     figures = f"user_id bigint, total_amount {TOTAL}, txn_count bigint, wealth {TOTAL}"
     per_user = materialize(shaped(_per_customer(ledger, (ledger.transactions, volume())), figures))
@@ -121,7 +134,11 @@ def rank_all_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cohort_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Track how many customers of each joining month are active in that month and each later one."""
+    """Track how many customers of each joining month are active in that month and each later one.
+
+    A customer is active in a month if any of their accounts has a transaction in it. The cohort's size
+    includes customers without accounts.
+    """
     ledger = Ledger.of(spark, source)
     cohort = month_number("start_date").alias("cohort")
     per_user = summarise_through(

@@ -40,7 +40,11 @@ def stream_suspicious_transactions(
     near_limit: Decimal = NEAR_LIMIT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Raise the rule-based fraud alerts continuously as transactions arrive, each once."""
+    """Raise the rule-based fraud alerts continuously as transactions arrive, each once.
+
+    The rules are those of ``suspicious_transactions``. Accounts and customers are read as they were
+    when the job started.
+    """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
 

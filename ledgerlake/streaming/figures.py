@@ -44,7 +44,10 @@ PORTFOLIO_VALUES = "portfolio_values"
 def stream_daily_kpis(
     spark: SparkSession, source: Source, output: Output = None, *, large: Decimal = LARGE_AMOUNT, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the dashboard's transaction indicators current per day, correcting past days when late rows arrive."""
+    """Keep the dashboard's transaction indicators current per day, correcting past days when late rows arrive.
+
+    Every transaction counts, whatever its account or type. The state is one row per day.
+    """
     store = TableStore(spark, output)
     sums = StoredSummary("daily_sums", ["txn_day"], kpi_measures(large))
 

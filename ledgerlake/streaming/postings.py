@@ -20,7 +20,11 @@ STREAMED_TRANSACTIONS = "streamed_transactions"
 def stream_load_transactions(
     spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Validate incoming transaction lines, appending each good one once and quarantining the bad ones."""
+    """Validate incoming transaction lines, appending each good one once and quarantining the bad ones.
+
+    A line is recognised by its id however much later it is delivered again. Returns the typed lines
+    appended so far.
+    """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
 
@@ -35,7 +39,11 @@ def stream_load_transactions(
 def stream_post_transfers(
     spark: SparkSession, source: Source, output: Output = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep account balances current as transfer requests arrive, posting each request exactly once."""
+    """Keep account balances current as transfer requests arrive, posting each request exactly once.
+
+    Each batch is posted as by ``post_transfers``, with its transactions and audit rows. Returns every
+    account with its balance and the numbers of transfers sent and received.
+    """
     store, extracts = TableStore(spark, output), Ledger.of(spark, source)
 
     def apply(change: Change, requests: DataFrame) -> None:
