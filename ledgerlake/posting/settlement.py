@@ -7,6 +7,7 @@ need can't be met are struck off until none is left; what remains is the largest
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -29,8 +30,25 @@ from ledgerlake.sources.scratch import materialize
 _TRANSFER = ("request_id", "source_account_id", "dest_account_id", "amount")
 
 
+def _queued(ledger: Ledger) -> DataFrame:
+    """The valid transfers with their ``needs``. Those that need nothing are ``settled`` already."""
+    requests = materialize(
+        valid_requests(ledger).selectExpr(
+            *_TRANSFER, "requested_at", "IF(source_account_id = dest_account_id, 0, amount) AS moved"
+        )
+    )
+    queued = accumulate(requests, ["source_account_id"], QUEUE_ORDER, {"sent": total("moved")})
+    funds = ledger.accounts.selectExpr("id AS source_account_id", "balance + overdrawn_limit AS funds")
+    return lookup(queued, funds, "source_account_id", skew_from=requests).selectExpr(
+        *_TRANSFER, "moved", f"CAST(sent - funds AS {TOTAL}) AS needs", "IF(sent <= funds, true, NULL) AS settled"
+    )
+
+
 def _narrow(transfers: DataFrame) -> DataFrame:
-    """Fold the settled transfers into the ``needs`` of the doubtful ones, and decide those that can be."""
+    """Fold the settled transfers into the ``needs`` of the doubtful ones, and decide those that can be.
+
+    ``slack`` is how much of the doubtful money coming to its source a transfer can do without.
+    """
     inflows = summarise(
         transfers,
         [F.col("dest_account_id").alias("source_account_id")],
@@ -39,64 +57,56 @@ def _narrow(transfers: DataFrame) -> DataFrame:
     return (
         lookup(transfers.where("settled IS NULL"), inflows, "source_account_id", "left")
         .withColumn("needs", (F.col("needs") - or_zero("certain")).cast(TOTAL))
-        .withColumn("settled", F.when(F.col("needs") <= 0, True).when(F.col("needs") > or_zero("possible"), False))
-        .select(transfers.columns)
+        .withColumn("slack", (or_zero("possible") - F.col("needs")).cast(TOTAL))
+        .withColumn("settled", F.expr("CASE WHEN needs <= 0 THEN true WHEN slack < 0 THEN false END"))
+        .drop("certain", "possible")
     )
 
 
-def _unwind(transfers: DataFrame) -> DataFrame:
-    """Follow the remaining chains of failures to their ends among a bounded number of transfers."""
+def _unwind(transfers: DataFrame, blocks: int) -> DataFrame:
+    """Follow each chain of failures as far as it runs within a block of consecutive requests."""
 
     def unwind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        columns = table.select(["source_account_id", "dest_account_id", "moved", "needs"]).to_pydict()
-        sources, dests, amounts, needs = columns.values()
-        queues, inflow = defaultdict(list), defaultdict(int)
-        for row, (source, dest, amount) in enumerate(zip(sources, dests, amounts)):
+        if not (batches := list(batches)):
+            return
+        block = pa.Table.from_batches(batches)
+        columns = block.select(["source_account_id", "dest_account_id", "moved", "slack", "settled"]).to_pydict()
+        sources, dests, amounts, slacks, settled = columns.values()
+        queues, lost = defaultdict(list), defaultdict(int)
+        for row, source in enumerate(sources):
             queues[source].append(row)
-            inflow[dest] += amount
-        settled, to_check = [True] * len(table), set(queues)
+        to_check = list(queues)
         while to_check:
             account = to_check.pop()
-            while queues[account] and needs[queues[account][-1]] > inflow[account]:
+            while queues[account] and lost[account] > slacks[queues[account][-1]]:
                 row = queues[account].pop()
                 settled[row] = False
-                inflow[dests[row]] -= amounts[row]
-                to_check.add(dests[row])
-        yield from table.set_column(table.schema.get_field_index("settled"), "settled", pa.array(settled)).to_batches()
+                lost[dests[row]] += amounts[row]
+                to_check.append(dests[row])
+        verdicts = pa.array(settled, pa.bool_())
+        yield from block.set_column(block.schema.get_field_index("settled"), "settled", verdicts).to_batches()
 
-    return transfers.repartition(1).sortWithinPartitions("needs").mapInArrow(unwind, transfers.schema)
+    ranges = transfers.repartitionByRange(blocks, "request_id")
+    return ranges.sortWithinPartitions(F.desc("slack")).mapInArrow(unwind, transfers.schema)
 
 
 def settle_funded_transfers(spark: SparkSession, source: Source, *, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Find the largest set of pending transfers that can settle together within overdraft limits.
 
-    Parallel passes decide the bulk. Once at most ``block_rows`` transfers are still in doubt, one
-    task finishes them, which spares a pass for every link of a long chain.
+    Passes of joins and sums decide the bulk, but advance only one link along a chain. Once they stop
+    halving the doubtful transfers, or few are left, chains are followed in blocks of ``block_rows``.
     """
-    ledger = Ledger.of(spark, source)
-    requests = materialize(
-        valid_requests(ledger).selectExpr(
-            *_TRANSFER, "requested_at", "IF(source_account_id = dest_account_id, 0, amount) AS moved"
-        )
-    )
-    queued = accumulate(requests, ["source_account_id"], QUEUE_ORDER, {"sent": total("moved")})
-    funds = ledger.accounts.selectExpr("id AS source_account_id", "balance + overdrawn_limit AS funds")
-    judged = materialize(
-        lookup(queued, funds, "source_account_id", skew_from=requests).selectExpr(
-            *_TRANSFER, "moved", f"CAST(sent - funds AS {TOTAL}) AS needs", "IF(sent <= funds, true, NULL) AS settled"
-        )
-    )
-
-    decided = []
+    judged, decided = materialize(_queued(Ledger.of(spark, source))), []
     while True:
         decided.append(judged.where("settled IS NOT NULL"))
         judged = materialize(_narrow(judged))
-        rows, struck = judged.selectExpr("count(*)", "count_if(NOT settled)").first()
+        rows, known, struck = judged.selectExpr("count(*)", "count(settled)", "count_if(NOT settled)").first()
         if not struck:
-            rest = judged.withColumn("settled", F.lit(True))
-        elif rows <= block_rows:
-            rest = _unwind(judged)
-        else:
-            continue
-        return stack([*decided, rest]).select(*_TRANSFER, "settled")
+            break
+        if known < rows / 2 or rows <= block_rows / 10:
+            blocks = math.ceil(rows / block_rows)
+            judged = materialize(_unwind(judged, blocks))
+            if blocks == 1:
+                break
+    # Nothing more can be struck off, so the transfers still in doubt fund each other.
+    return stack([*decided, judged]).select(*_TRANSFER, F.coalesce("settled", F.lit(True)).alias("settled"))

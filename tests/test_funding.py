@@ -96,7 +96,9 @@ def test_posting_in_order_equals_a_serial_run(spark, tmp_path, folder, block_row
 
 
 @pytest.mark.parametrize(
-    ("folder", "block_rows"), [("sample", 10**6), ("awkward", 0), ("chains", 10**6), ("empty", 10)], indirect=["folder"]
+    ("folder", "block_rows"),
+    [("sample", 10**6), ("sample", 5), ("awkward", 10), ("chains", 10**6), ("chains", 100), ("empty", 10)],
+    indirect=["folder"],
 )
 def test_settlement_equals_striking_off_one_by_one(spark, folder, block_rows):
     result = tuples(settle_funded_transfers(spark, folder, block_rows=block_rows), "request_id", "settled")
