@@ -108,6 +108,7 @@ def stream_withdrawal_velocity(
     window_slots = F.sequence(F.col("slot") - (steps_per_window - 1), F.col("slot"))
 
     def alerts(totals: DataFrame) -> DataFrame:
+        # Only a slot with enough withdrawals around it can be in an alert, so only those are copied into windows.
         nearby = Window.partitionBy("account_id", "month").orderBy("slot")
         reach = F.sum("txn_count").over(nearby.rangeBetween(1 - steps_per_window, steps_per_window - 1))
         shares = (
@@ -140,7 +141,8 @@ def stream_withdrawal_velocity(
         .withColumn("earliest_start", slot_start(F.col("slot") - (steps_per_window - 1), step))
         .withColumn("month", F.explode(F.array_distinct(F.array(month_of("earliest_start"), month_of()))))
     )
-    run_stream(store, VELOCITY_ALERTS, withdrawals.select(*slots.keys, "amount"), apply, pace)
+    fixed = {"step": step, "steps_per_window": steps_per_window, "min_count": min_count}
+    run_stream(store, VELOCITY_ALERTS, withdrawals.select(*slots.keys, "amount"), apply, pace, **fixed)
     return store.read(VELOCITY_ALERTS).drop("month")
 
 
@@ -183,5 +185,5 @@ def stream_activity_bursts(
         change.rewrite(BURSTS, bursts, part, touched)
 
     transactions = store.ledger(source).stream(TRANSACTIONS.name, pace.files_per_batch)
-    run_stream(store, BURSTS, transactions.select("account_id", "amount", "transaction_date"), apply, pace)
+    run_stream(store, BURSTS, transactions.select("account_id", "amount", "transaction_date"), apply, pace, gap=gap)
     return store.read(BURSTS).where(F.col("txn_count") >= min_count)

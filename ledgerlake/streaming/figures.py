@@ -63,7 +63,7 @@ def stream_daily_kpis(
 
     transactions = store.ledger(source).stream(TRANSACTIONS.name, pace.files_per_batch)
     stream = transactions.selectExpr("CAST(transaction_date AS DATE) AS txn_day", "type_id", "amount")
-    run_stream(store, DAILY_KPIS, stream, apply, pace)
+    run_stream(store, DAILY_KPIS, stream, apply, pace, large=large)
     return store.read(DAILY_KPIS)
 
 

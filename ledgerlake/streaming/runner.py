@@ -29,23 +29,35 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _check_resumable(store: TableStore, job: str, parameters: dict[str, str]) -> None:
+    """Refuse to go on where the stored tables and the stream would no longer agree."""
+    published = store.progress(job)
+    if published is None:
+        return
+    if published >= 0 and not store.folder.is_file(f"checkpoints/{job}/offsets/{published}"):
+        raise RuntimeError(f"the checkpoint of {job} is missing or older than its tables in {store.folder.path}")
+    if (built_with := store.progress(f"{job}.parameters")) != parameters:
+        raise ValueError(f"{job} in {store.folder.path} was built with {built_with}; use a new location to change them")
+
+
 def run_stream(
-    store: TableStore, job: str, stream: DataFrame, apply: Callable[[Change, DataFrame], None], pace: Pace
+    store: TableStore, job: str, stream: DataFrame, apply: Callable[[Change, DataFrame], None], pace: Pace, **fixed
 ) -> None:
     """Call ``apply`` for each micro-batch, and publish its writes together with the batch's number.
 
     Spark repeats a batch if it stopped before noting it as done. The stored number shows whether
-    that batch was published, so it takes effect once and never by half.
+    that batch was published, so it takes effect once and never by half. ``fixed`` holds the
+    parameters that the stored state depends on, which must be the same in every run.
     """
+    parameters = {name: str(value) for name, value in fixed.items()}
+    _check_resumable(store, job, parameters)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        published = store.progress(job)
-        if published is not None and batch_id < published:
-            raise RuntimeError(f"the checkpoint of {job} is older than its tables in {store.folder.path}")
-        if batch_id != published:
+        if batch_id != store.progress(job):
             with store.change() as change:
                 apply(change, batch)
                 change.record(job, batch_id)
+                change.record(f"{job}.parameters", parameters)
 
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

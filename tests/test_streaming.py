@@ -1,6 +1,7 @@
 """Arrival order, batching and restarts don't change what a stream stores."""
 
 import random
+import shutil
 import threading
 import time
 from datetime import datetime, timedelta
@@ -77,6 +78,17 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     assert tuples(stream_daily_kpis(spark, tmp_path / "source", tmp_path / "output"), "deposit_total") == [(5,)]
 
 
+def test_a_stream_refuses_to_resume_with_other_parameters_or_without_its_checkpoint(spark, tmp_path):
+    source = write_ledger(tmp_path / "source", bank_transactions=[transaction(1, 1, 2, 5)])
+    stream_daily_kpis(spark, source, tmp_path / "output")
+    with pytest.raises(ValueError, match="was built with"):
+        stream_daily_kpis(spark, source, tmp_path / "output", large=1)
+
+    shutil.copytree(tmp_path / "output", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        stream_daily_kpis(spark, source, tmp_path / "restored")
+
+
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
     source, output = write_ledger(tmp_path / "source"), tmp_path / "output"
 
