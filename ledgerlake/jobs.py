@@ -9,19 +9,20 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import ledgerlake
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("integrity", "loading", "models", "monitoring", "network", "plans", "posting", "reports", "streaming")
+
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the package that takes ``(spark, source, ...)``.
+    """Every public function of the ledger's packages that takes ``(spark, source, ...)``.
 
     The source is a folder of tables or a ``Ledger``. Jobs that store something also take an ``output`` location.
     """
     jobs = {}
-    for module in pkgutil.walk_packages(ledgerlake.__path__, "ledgerlake."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                jobs[name] = function
+    for package in (import_module(f"ledgerlake.{name}") for name in _JOB_PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                    jobs[name] = function
     return dict(sorted(jobs.items(), key=lambda item: (item[1].__module__, item[0])))

@@ -2,79 +2,74 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.graphs.edges import both_ways, with_both_ends
+from ledgerlake.operators.arrays import in_blocks, scrambled
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.skew import BLOCK_ROWS
-from ledgerlake.sources.scratch import materialize
-
-
-def _contraction(edges: DataFrame, number: int) -> DataFrame:
-    """Rename each ``node`` after its first neighbour, in an order that is drawn anew for each pass.
-
-    Passes alternate between letting a node keep its own name, which closes a last edge, and not,
-    which folds all leaves of a hub at once.
-    """
-
-    def order(column: str) -> Column:
-        return F.xxhash64(column, F.lit(number)) if number else F.col(column)
-
-    keeps_name = F.lit(False) if number % 2 else order("src") < order("dst")
-    choices = both_ways(edges).withColumn("choice", F.when(keeps_name, F.col("src")).otherwise(F.col("dst")))
-    return choices.groupBy(F.col("src").alias("node")).agg(F.min_by("choice", order("choice")).alias("component"))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """The components of a bounded number of edges, found in one task."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: int) -> int:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for src, dst in zip(*batch.to_pydict().values()):
-                parents[root(src)] = root(dst)
-        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return edges.repartition(1).mapInArrow(label, "node bigint, component bigint")
+from ledgerlake.sources.scratch import keeping_result, materialize
+
+
+def spanning_stars(src: np.ndarray, dst: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, and for each the first node that it is connected to, in an order drawn by the seed."""
+    ends = np.concatenate([src, dst])
+    _, first, numbers = np.unique(scrambled(ends, seed), return_index=True, return_inverse=True)
+    nodes, parent = ends[first], np.arange(len(first))
+    left, right = numbers[: len(src)], numbers[len(src) :]
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[left] != parent[right]
+        left, right = parent[left[apart]], parent[right[apart]]
+    return nodes, nodes[parent]
+
+
+def _contract(edges: DataFrame, seed: int, block_rows: int) -> DataFrame:
+    """Each ``node`` with its ``root`` in every block of edges that it is in, and the first of them as ``component``."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, block_rows):
+            nodes, roots = spanning_stars(block["src"].to_numpy(), block["dst"].to_numpy(), seed)
+            place = (scrambled(roots, seed) >> np.uint64(1)).astype(np.int64)
+            yield pa.record_batch({"node": nodes, "root": roots, "place": place})
+
+    # The rebalance splits a hub's edges. The sort makes a task that is run again cut the same blocks.
+    blocks = edges.hint("rebalance", "dst").sortWithinPartitions("dst", "src")
+    roots_of_node = Window.partitionBy("node").orderBy("place", "root")
+    return blocks.mapInArrow(stars, "node bigint, root bigint, place bigint").select(
+        "node",
+        "root",
+        F.first("root").over(roots_of_node).alias("component"),
+        (F.row_number().over(roots_of_node) == 1).alias("is_first"),
+    )
 
 
 def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Label each ``node`` that has an edge with a ``component``; the label is one of its nodes.
 
-    Each pass merges the nodes that take the same name, which shrinks the graph by a constant factor,
-    so even a chain of n nodes needs O(log n) passes (randomised contraction; Bögeholz, Brand and
-    Todor, 2020). Once it has shrunk to ``block_rows`` edges, one task finishes it.
+    In each pass every task contracts its own edges, ``block_rows`` at a time, to a root per connected
+    piece. Pieces that share a node give the edges of the next pass, until no edge is left. Roots are
+    drawn at random, so even a scattered chain of n nodes needs O(log n) passes.
     """
-    renamings = []
-    edges = edges.select("src", "dst")
-    for number in itertools.count():
-        renamings.append(materialize(_contraction(edges, number)))
-        renamed = with_both_ends(edges, renamings[-1], "component").selectExpr(
-            "least(src_component, dst_component) AS src", "greatest(src_component, dst_component) AS dst"
-        )
-        edges = materialize(renamed.where("src != dst").distinct())
-        if (edge_count := edges.count()) <= block_rows:
-            break
-    if edge_count:
-        renamings.append(materialize(_union_find(edges)))
-
-    # Composed from the last and smallest renaming backwards, so the full set of nodes is joined only once.
-    labels = renamings.pop()
-    for earlier in reversed(renamings):
-        later = labels.selectExpr("node AS component", "component AS renamed")
-        labels = lookup(earlier, later, "component", "left").selectExpr(
-            "node", "coalesce(renamed, component) AS component"
-        )
-    return labels
+    with keeping_result(edges.sparkSession) as keep:
+        renamings = []
+        edges = edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+        while not renamings or not edges.isEmpty():
+            contracted = materialize(_contract(edges, len(renamings), block_rows))
+            renamings.append(contracted.where("is_first").select("node", "component"))
+            edges = contracted.where("root != component").selectExpr("root AS src", "component AS dst")
+
+        # Composed from the last and smallest renaming backwards, so the full set of nodes is joined only once.
+        labels = renamings.pop()
+        for earlier in reversed(renamings):
+            later = labels.selectExpr("node AS component", "component AS renamed")
+            labels = lookup(earlier, later, "component", "left").selectExpr(
+                "node", "coalesce(renamed, component) AS component"
+            )
+        return keep(labels)

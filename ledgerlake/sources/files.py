@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -55,14 +55,19 @@ class Folder:
         self._files.deleteOnExit(created)
         return created.toString()
 
+    def removable(self) -> tuple[str, Callable[[], None]]:
+        """Create a subfolder with a new name, and return it with the function that removes it."""
+        created = self._create_temporary()
+        return created.toString(), lambda: self._files.delete(created, True)
+
     @contextmanager
     def temporary(self) -> Iterator[str]:
         """Create a subfolder with a new name, which is removed when the block ends."""
-        created = self._create_temporary()
+        created, remove = self.removable()
         try:
-            yield created.toString()
+            yield created
         finally:
-            self._files.delete(created, True)
+            remove()
 
     def _create_temporary(self):
         created = self._child(f"scratch-{uuid4().hex}")

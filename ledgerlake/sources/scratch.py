@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -34,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output: Output) -> str:
-    """Where a job writes: the given location, or a new one in the shared folder."""
-    return f"{shared_folder(spark)}/ledger-{uuid4().hex}" if output is None else os.fspath(output)
+    """Where a job writes: the given location, or a new one that lasts until the application exits."""
+    return f"{_application_folder(spark)}/ledger-{uuid4().hex}" if output is None else os.fspath(output)
 
 
 @contextmanager
@@ -55,13 +55,46 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[spark.sparkContext]
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path that lasts as long as the current ``scratch_scope``, or else until the application exits."""
+    return f"{_scratch_folder(spark)}/{uuid4().hex}"
+
+
+def _stored(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 
     This cuts the lineage, and gives later steps a true size, column pruning and filter pushdown.
     Outside a ``scratch_scope`` the table lasts until the application exits.
     """
-    spark = rows.sparkSession
-    path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path, partitionBy=partition_by or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession), *partition_by)
+
+
+@contextmanager
+def keeping_result(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``scratch_scope`` that yields ``keep(rows)``, which materializes a table that outlives the block."""
+    outer = _scratch_folder(spark)
+    with scratch_scope(spark):
+        yield lambda rows: _stored(rows, f"{outer}/{uuid4().hex}")
+
+
+class LoopState:
+    """The table that a loop carries from pass to pass. Each version is removed once the next is stored."""
+
+    def __init__(self) -> None:
+        self._remove_previous: Callable[[], None] = lambda: None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        folder, remove = Folder(rows.sparkSession, _scratch_folder(rows.sparkSession)).removable()
+        stored = _stored(rows, f"{folder}/rows")
+        self._remove_previous()
+        self._remove_previous = remove
+        return stored
