@@ -32,13 +32,18 @@ def json_object(payload: Column) -> Column:
     """The keys and values of a JSON object as a map of text; null unless the payload is exactly one object.
 
     Bare numbers are quoted first, because the parser would pass them through a double and lose
-    cents. The payload is parsed as the first of two array items, because the parser otherwise
-    ignores whatever follows the closing brace.
+    cents. The parser also ignores whatever follows a complete value. So the payload is parsed as the
+    first of two array items, and the second must be its digest, which no payload can supply itself.
     """
     has_bare_number = payload.rlike(r'"\s*:\s*[-0-9]')
     quoted = F.when(has_bare_number, F.regexp_replace(payload, _NEXT_BARE_NUMBER, '$1"$2"')).otherwise(payload)
-    items = F.from_json(F.concat(F.lit("["), quoted, F.lit(",null]")), "array<map<string,string>>", _STRICT_JSON)
-    return F.get(F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0))), 0)
+    digest = F.md5(payload)
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"end":"'), digest, F.lit('"}]'))
+
+    def first_of_two(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["end"] == digest), F.get(items, 0))
+
+    return F.get(F.transform(F.array(F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)), first_of_two), 0)
 
 
 def has_format(text: Column, field: Field) -> Column:

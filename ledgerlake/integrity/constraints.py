@@ -69,7 +69,8 @@ def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Find incoming values that can't be stored: unreadable or out-of-range decimals and over-long text.
 
     One row per line and key, whatever the line's target, so that a sender can fix a feed before it is
-    loaded. A decimal is rounded to its column's scale before its size is judged.
+    loaded. A decimal is rounded to its column's scale before its size is judged. Of a key that is sent
+    twice, the value that the loaders use is checked.
     """
     fields = [field for table in LINE_TARGETS for field in table.fields]
     rule, text = F.col("rule"), F.col("text")
@@ -84,10 +85,11 @@ def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
                 text.try_cast(decimal.type).isNull(), "out_of_range"
             ),
         )
+    as_loaded = F.transform_values("sent", lambda key, _: F.col("sent")[key])
     # The outer explode keeps Spark from parsing each payload again to test for an empty map.
     return (
         _parsed_lines(Ledger.of(spark, source))
-        .select("table_name", "row_id", F.explode_outer("sent").alias("rule", "text"))
+        .select("table_name", "row_id", F.explode_outer(as_loaded).alias("rule", "text"))
         .where(text.isNotNull() & problem.isNotNull())
         .select("table_name", "rule", "row_id", problem.alias("problem"))
         .distinct()

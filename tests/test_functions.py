@@ -103,6 +103,7 @@ def test_only_a_single_json_object_is_a_payload(spark):
         '{"a": NaN}',
     ]
     broken += ['{"a": 01}', '{"a": 1, 2: 3}', '{"a": 1.}', '{"a": 1,}']
+    broken += ['{"a": 1},{"a": 2}]', '{"a": 1},null] junk', '{"a": 1},{"end": ""}]', '{"a": 1},{"b":']
     assert evaluate(spark, json_object(F.col("text")), text=broken) == [None] * len(broken)
 
 
