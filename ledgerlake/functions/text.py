@@ -1,7 +1,4 @@
-"""Comparing text regardless of case and accents.
-
-Spark's ``lower`` is avoided: its first use stalls every task of an executor for seconds while case tables load.
-"""
+"""Comparing text regardless of case and accents."""
 
 from __future__ import annotations
 
@@ -34,8 +31,8 @@ def fold(text: Column) -> Column:
     """
     letters = _plain_letters()
     is_ascii = F.octet_length(text) == F.length(text)
-    unmarked = F.when(is_ascii, text).otherwise(F.regexp_replace(text, r"\p{Mn}", ""))
-    return F.translate(unmarked, "".join(letters), "".join(letters.values()))
+    plain = F.translate(F.regexp_replace(text, r"\p{Mn}", ""), "".join(letters), "".join(letters.values()))
+    return F.when(is_ascii, F.lower(text)).otherwise(plain)
 
 
 def equals_ignoring_case(text: Column, word: str) -> Column:
