@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.aggregates import largest, summarise, total
 from ledgerlake.operators.graphs.edges import both_ways, with_both_ends
 from ledgerlake.operators.joins import Lookup, lookup, prepare_lookup
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import LoopState, keeping_result, materialize
 
 
 def _best_offers(labels: DataFrame, to_neighbours: Lookup, charge: float) -> DataFrame:
@@ -31,56 +34,68 @@ def _best_offers(labels: DataFrame, to_neighbours: Lookup, charge: float) -> Dat
         offers,
         ["node", "strength"],
         {
-            "best": largest(F.struct(gain, "is_own", "volume", "community")),
-            "own": largest(F.when(F.col("is_own"), F.struct("volume", "community"))),
+            "best": largest(F.struct(gain.alias("gain"), "volume", "community")),
+            "own": largest(F.when(F.col("is_own"), F.struct(gain.alias("gain"), "volume", "community", "weight"))),
         },
     )
 
 
-def _move_nodes(links: DataFrame, resolution: float, settled_share: float, max_passes: int) -> DataFrame:
-    """Let every node join the neighbouring community that raises modularity most, until few still want to move.
+def _move_nodes(links: DataFrame, resolution: float) -> DataFrame:
+    """Let every node join the neighbouring community that raises modularity most, until none can raise it.
 
-    All nodes choose at once. A move to a smaller community is made only half the time, which stops
-    two neighbours from swapping places for ever.
+    Many nodes move at once, though to a smaller community only in every other pass, so that neighbours
+    don't keep swapping places. Moves that together fail to raise modularity are taken back and tried with
+    fewer nodes. The node with most to gain always moves and succeeds alone, so the search ends.
     """
     nodes = materialize(summarise(links, [F.col("src").alias("node")], {"strength": total("weight")}))
-    node_count, all_weight = nodes.selectExpr("count(*)", "sum(strength)").first()
+    all_weight = nodes.agg(F.sum("strength")).first()[0] or 1
     ties = lookup(links.where("src != dst"), nodes.toDF("src", "strength"), "src", reread=True)
     labels = nodes.withColumn("community", F.col("node"))
     to_neighbours = prepare_lookup(ties, ["dst"], like=labels)
 
-    for number in range(max_passes if node_count else 0):
-        moves = f"best.volume > own.volume OR pmod(xxhash64(node, {number}), 2) = 0"
-        labels = materialize(
-            _best_offers(labels, to_neighbours, charge=resolution / all_weight).selectExpr(
-                "node",
-                "strength",
-                f"IF({moves}, best.community, own.community) AS community",
-                "NOT best.is_own AS is_restless",
-            )
-        )
-        if labels.where("is_restless").count() <= (1 - settled_share) * node_count:
-            break
-    return labels.select("node", "community")
+    is_restless = "best.gain - own.gain > 1e-9 * strength"
+    accepted, spare, modularity, share = LoopState(), LoopState(), None, 1.0
+    for number in itertools.count():
+        trial = spare.advance(_best_offers(labels, to_neighbours, charge=resolution / all_weight))
+        inside, squares, keenest = trial.selectExpr(
+            "zeroifnull(sum(own.weight))",
+            "zeroifnull(sum(strength::decimal(19) * own.volume::decimal(18)))",
+            f"max_by(node, (best.gain - own.gain, node)) FILTER (WHERE {is_restless})",
+        ).first()
+        reached = inside - Fraction(resolution) * int(squares) / all_weight
+        if modularity is None or reached > modularity:
+            offers, leader, modularity, share = trial, keenest, reached, min(1.0, share * 2)
+            accepted, spare = spare, accepted
+        else:
+            share /= 2
+        if leader is None:
+            return offers.select("node", "own.community")
+        is_drawn = f"pmod(xxhash64(node, {number}), {2**40}) < {int(share * 2**40)}"
+        is_allowed = "true" if number % 2 else "(best.volume, best.community) > (own.volume, own.community)"
+        moves = f"node = {leader}L OR {is_restless} AND {is_allowed} AND {is_drawn}"
+        labels = offers.selectExpr("node", "strength", f"IF({moves}, best.community, own.community) AS community")
 
 
-def modular_communities(
-    edges: DataFrame, resolution: float, settled_share: float = 0.9, max_passes: int = 20
-) -> DataFrame:
+def modular_communities(edges: DataFrame, resolution: float) -> DataFrame:
     """Label each ``node`` that has an edge with a ``community``, ignoring the direction of the weighted edges.
 
-    This is the Louvain method (Blondel et al., 2008): nodes gather into small groups, and then the
-    groups gather in the same way. Modularity charges a community for its total weight, so a hub
-    that everyone is tied to can't absorb them. Further levels would only glue unrelated circles together.
+    This is the Louvain method (Blondel et al., 2008): nodes gather into small groups, and the groups
+    gather in the same way, level after level, until no move raises modularity. Modularity charges a
+    community for its total weight, so a hub that everyone is tied to can't absorb them.
     """
-
-    def merged(links: DataFrame) -> DataFrame:
-        return materialize(summarise(links, ["src", "dst"], {"weight": total("weight")}))
-
-    links = merged(both_ways(edges))
-    groups = _move_nodes(links, resolution, settled_share, max_passes)
-    between_groups = with_both_ends(links, groups, "community").selectExpr(
-        "src_community AS src", "dst_community AS dst", "weight"
-    )
-    communities = _move_nodes(merged(between_groups), resolution, settled_share, max_passes)
-    return lookup(groups.toDF("node", "group"), communities.toDF("group", "community"), "group").drop("group")
+    spark, level, labelled = edges.sparkSession, LoopState(), LoopState()
+    links, labels = both_ways(edges), None
+    while True:
+        links = level.advance(summarise(links, ["src", "dst"], {"weight": total("weight")}))
+        with keeping_result(spark) as keep:
+            groups = keep(_move_nodes(links, resolution))
+        if labels is None:
+            labels = groups
+        elif groups.where("node != community").isEmpty():
+            return labels
+        else:
+            regrouped = lookup(labels.toDF("node", "group"), groups.toDF("group", "community"), "group")
+            labels = labelled.advance(regrouped.drop("group"))
+        links = with_both_ends(links, groups, "community").selectExpr(
+            "src_community AS src", "dst_community AS dst", "weight"
+        )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.aggregates import summarise, total
 from ledgerlake.operators.joins import Lookup, lookup, prepare_lookup
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import LoopState, materialize
 
 _STEPS_PER_BLOCK = 6
 
@@ -29,7 +29,7 @@ def _run_block(scores: DataFrame, along_edges: Lookup, damping: float, base: flo
     for _ in range(_STEPS_PER_BLOCK):
         senders = along_edges(current.toDF("src", "received"), "left")
         current = senders.groupBy("dst").agg(F.sum(score * F.col("share")))
-    return materialize(scores.join(current.toDF("node", "received"), "node", "left").withColumn("next", score))
+    return scores.join(current.toDF("node", "received"), "node", "left").withColumn("next", score)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -51,9 +51,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     if idle_score == node_count:
         return scores.drop("is_idle")
 
-    decay = damping**_STEPS_PER_BLOCK
+    decay, latest = damping**_STEPS_PER_BLOCK, LoopState()
     for block in itertools.count():
-        state = _run_block(scores, along_edges, damping, base=1 - damping + damping * idle_score / node_count)
+        base = 1 - damping + damping * idle_score / node_count
+        state = latest.advance(_run_block(scores, along_edges, damping, base))
         mean, idle_before, idle_after, lowest_gain, highest_gain = state.selectExpr(
             "avg(next)",
             "sum(IF(is_idle, score, 0))",
