@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import month_of
-from ledgerlake.model import TIME, TOTAL
+from ledgerlake.model import ACCOUNTS, TIME, TOTAL, TRANSACTIONS
 from ledgerlake.operators.aggregates import count, largest, recombine, smallest, summarise
 from ledgerlake.operators.frames import shaped
-from ledgerlake.sources.ledger import Source
+from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import Output
-from ledgerlake.sources.store import TableStore
+from ledgerlake.sources.store import Change, Layout, TableStore
 from ledgerlake.sources.views import volume
 
-TRANSACTIONS_BY_MONTH, ACCOUNTS_BY_OWNER = "transactions_by_month", "accounts_by_owner"
+_BY_MONTH_AND_TYPE = Layout(
+    {"month": "left(string(date(transaction_date)), 7)", "type_id": "type_id"}, ["account_id", "transaction_date", "id"]
+)
+_BY_OWNER = Layout(order=["owner", "id"])
 
 
-def _clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in sorted ranges of even size. A very large key fills several neighbouring files."""
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+def arrange(change: Change, ledger: Ledger) -> None:
+    """Store the transactions and accounts in the layout, which every later load and posting keeps."""
+    for table, layout in ((TRANSACTIONS, _BY_MONTH_AND_TYPE), (ACCOUNTS, _BY_OWNER)):
+        change.arrange(table.name, layout)
+        change.replace(table.name, ledger.table(table.name))
 
 
 def write_query_layout(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -27,21 +31,17 @@ def write_query_layout(spark: SparkSession, source: Source, output: Output = Non
 
     Transactions get a folder per month and type, so a filter on either skips the rest. Within a
     folder they are sorted by account, and accounts are sorted by owner, so Parquet's minimum and
-    maximum statistics skip most of a file when one is looked up.
+    maximum statistics skip most of a file when one is looked up. Every job that reads this store's
+    ledger gains from that, and those that write to it keep it up.
     """
     store = TableStore(spark, output)
-    ledger = store.ledger(source)
-    folder = ["month", "type_id"]
     with store.change() as change:
-        dated = ledger.transactions.withColumn("month", month_of())
-        change.replace(
-            TRANSACTIONS_BY_MONTH, _clustered(dated, *folder, "account_id", "transaction_date", "id"), folder
-        )
-        change.replace(ACCOUNTS_BY_OWNER, _clustered(ledger.accounts, "owner", "id"))
+        arrange(change, store.ledger(source))
 
+    folder = list(_BY_MONTH_AND_TYPE.folders)
     measures = {**volume(), "first_at": smallest("transaction_date"), "last_at": largest("transaction_date")}
-    per_account = summarise(store.read(TRANSACTIONS_BY_MONTH), [*folder, "account_id"], measures).join(
-        store.read(ACCOUNTS_BY_OWNER).selectExpr("id AS account_id", "owner"), "account_id", "left"
+    per_account = summarise(store.read(TRANSACTIONS.name), [*folder, "account_id"], measures).join(
+        store.read(ACCOUNTS.name).selectExpr("id AS account_id", "owner"), "account_id", "left"
     )
     measures["account_count"] = count()
     per_owner = recombine(per_account.withColumn("account_count", F.lit(1)), [*folder, "owner"], measures)

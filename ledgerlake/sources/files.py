@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(child))
 
+    def size(self, subfolder: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import os
 from collections.abc import Mapping
 
@@ -66,15 +67,27 @@ class Ledger:
         self.file_format = file_format
         self._options = FILE_OPTIONS[file_format]
         self._tables = dict(tables or {})
+        # The tables that don't come from the folder, each with a name for its content if one is known.
+        self._versions: dict[str, str | None] = dict.fromkeys(self._tables)
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Ledger:
         """The source itself if it is a ledger, or else the ledger in that folder."""
         return source if isinstance(source, Ledger) else cls(spark, source)
 
-    def with_tables(self, tables: Mapping[str, DataFrame]) -> Ledger:
-        """This ledger with some of its tables swapped for others."""
-        return Ledger(self.spark, self.folder, tables={**self._tables, **tables}, file_format=self.file_format)
+    def with_tables(self, tables: Mapping[str, DataFrame], versions: Mapping[str, str] | None = None) -> Ledger:
+        """This ledger with some of its tables swapped for others, whose contents ``versions`` may name."""
+        swapped = copy.copy(self)
+        swapped._tables = {**self._tables, **tables}
+        swapped._versions = {**self._versions, **dict.fromkeys(tables), **(versions or {})}
+        return swapped
+
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever the table does; None for a supplied DataFrame, of which that can't be told."""
+        if name in self._versions:
+            return self._versions[name]
+        files = self.spark.read.load(self._path_of(name), "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -87,6 +100,8 @@ class Ledger:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, in the order of their arrival."""
+        if name in self._versions:
+            raise ValueError(f"{name} is a stored or supplied table here, and a stream can only follow a source folder")
         reader = self.spark.readStream.schema(model.TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch)
         folder, entry = self._folder_of(name), f"{name}.{self.file_format}"
         if Folder(self.spark, folder).is_file(entry):
@@ -98,8 +113,10 @@ class Ledger:
         if name == model.TRANSACTION_TYPES.name:
             rows = ", ".join(f"({type_id}L, '{label}')" for type_id, label in model.TYPE_NAMES.items())
             return self.spark.sql(f"VALUES {rows} AS types(id, name)")
-        path = f"{self._folder_of(name)}/{name}.{self.file_format}"
-        return self.spark.read.load(path, self.file_format, model.TABLES[name].ddl, **self._options)
+        return self.spark.read.load(self._path_of(name), self.file_format, model.TABLES[name].ddl, **self._options)
+
+    def _path_of(self, name: str) -> str:
+        return f"{self._folder_of(name)}/{name}.{self.file_format}"
 
     def _folder_of(self, name: str) -> str:
         if self.folder is None:

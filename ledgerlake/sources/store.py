@@ -9,12 +9,14 @@ Nothing is overwritten or removed. One application writes to a store at a time.
 from __future__ import annotations
 
 import copy
+import hashlib
+import itertools
 import json
 import threading
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,32 @@ from ledgerlake.sources.scratch import Output, output_folder, scratch_scope
 _MANIFESTS = "manifests"
 _PART = "part"
 _WHOLE = ""
+# Starts the name of a folder with partitions, so that Spark reads many such folders as one partitioned table.
+_PARTITIONED = "data/write="
+# The least number of small folders that are worth gathering into one.
+_FOLD_AT = 8
+
+
+class Layout(NamedTuple):
+    """How every write to a table is arranged: in folders by columns that SQL computes, and sorted within them."""
+
+    folders: Mapping[str, str] = {}
+    order: Sequence[str] = ()
+
+
+class Merge(NamedTuple):
+    """How a table's increments combine: by key, with an SQL aggregate per column, keeping the rows ``where`` holds."""
+
+    keys: Sequence[str]
+    columns: Mapping[str, str]
+    where: str = "true"
+
+    def combine(self, increments: DataFrame) -> DataFrame:
+        merged = (F.expr(value).alias(name) for name, value in self.columns.items())
+        return conform(increments.groupBy(*self.keys).agg(*merged), increments.schema)
+
+    def current(self, increments: DataFrame) -> DataFrame:
+        return self.combine(increments).where(self.where)
 
 
 class TableStore:
@@ -63,28 +91,65 @@ class TableStore:
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._manifest["tables"][table]["schema"])
 
+    def layout(self, table: str) -> Layout:
+        return Layout(*self._manifest["tables"].get(table, {}).get("layout", ()))
+
+    def _merge(self, table: str) -> Merge | None:
+        stored = self._manifest["tables"][table].get("merge")
+        return stored and Merge(*stored)
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as published now. Later changes don't affect the result."""
+        rows, merge = self.increments(table, parts), self._merge(table)
+        return merge.current(rows) if merge else rows
+
+    def increments(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows as they were written, so that a few keys can be picked out before they are combined."""
         listed = self._manifest["tables"][table]["folders"]
         wanted = [folder for folder, part in listed.items() if parts is None or part == _WHOLE or part in parts]
         return self.read_folders(wanted, self.schema(table))
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
+        paths, reader = [f"{self.folder.path}/{folder}" for folder in folders], self.spark.read.schema(schema)
+        if folders and folders[0].startswith(_PARTITIONED):
+            return reader.option("basePath", f"{self.folder.path}/data").parquet(*paths).select(schema.names)
+        return reader.parquet(*paths)
 
     def ledger(self, source: Source | None = None) -> Ledger:
         """The current ledger: tables stored here, and those of ``source`` for the rest."""
         stored = {
             table.name: self.read(table.name).select(table.columns) for table in model.EXTRACTS if table.name in self
         }
-        return Ledger.of(self.spark, source).with_tables(stored)
-
-    def compact(self, table: str) -> None:
-        """Gather the small files that many appends have left. A table that is kept in parts stays so."""
-        parts = set(self._manifest["tables"][table]["folders"].values())
-        part = F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1) if parts - {_WHOLE} else None
+        entries = {name: json.dumps(self._manifest["tables"][name]["folders"]) for name in stored}
+        versions = {name: hashlib.sha256(entry.encode()).hexdigest() for name, entry in entries.items()}
+        return Ledger.of(self.spark, source).with_tables(stored, versions)
+
+    def compact(self, table: str, folders: Sequence[str] | None = None) -> None:
+        """Gather some or all of a table's folders into one, or one per part, and combine the increments in them."""
+        listed, merge = self._manifest["tables"][table]["folders"], self._merge(table)
+        folders = list(listed if folders is None else folders)
+        rows, part = self.read_folders(folders, self.schema(table)), None
+        if any(listed[folder] != _WHOLE for folder in folders):
+            rows = rows.withColumn(_PART, F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1))
+            part, merge = F.col(_PART), merge and merge._replace(keys=[*merge.keys, _PART])
+        rows = merge.combine(rows) if merge else rows
         with self.change() as change:
-            change.rewrite(table, self.read(table).hint("rebalance") if part is None else self.read(table), part)
+            change.swap(table, folders, rows.hint("rebalance") if part is None else rows, part)
+
+    def fold_small_folders(self) -> None:
+        """Compact, wherever there are enough of them, the smallest folders of which none outweighs all the others.
+
+        A row is rewritten only when its folder doubles, and the number of folders grows as a logarithm.
+        """
+        for table, entry in self._manifest["tables"].items():
+            chosen, part_of = [], entry["folders"].get
+            for _, group in itertools.groupby(sorted(entry["folders"], key=part_of), part_of):
+                if len(folders := list(group)) >= _FOLD_AT:
+                    sizes, folders = zip(*sorted((self.folder.size(folder), folder) for folder in folders))
+                    balanced = (n for n in range(_FOLD_AT, len(sizes) + 1) if 2 * sizes[n - 1] <= sum(sizes[:n]))
+                    chosen += folders[: max(balanced, default=0)]
+            if chosen:
+                self.compact(table, chosen)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no table uses any more, which can be expired while no job is running."""
@@ -119,6 +184,9 @@ class Change:
         self._start = start
         self._schemas: dict[str, StructType] = {}
         self._replaced: dict[str, Collection[str] | None] = {}
+        self._swapped: set[str] = set()
+        self._layouts: dict[str, Layout] = {}
+        self._merges: dict[str, Merge] = {}
         self._written: list[tuple[str, dict[str, str]]] = []
         self._progress: dict[str, Any] = {}
 
@@ -141,19 +209,39 @@ class Change:
     def seed(self, ledger: Ledger, *tables: model.Table) -> None:
         """Copy in those of the ledger's tables that are not stored yet."""
         for table in tables:
-            if table.name not in self.store:
+            if table.name not in self.store and table.name not in self._schemas:
                 self.append(table.name, ledger.table(table.name))
 
+    def arrange(self, table: str, layout: Layout) -> None:
+        """Give this layout to all later writes to a table that is new or about to be replaced."""
+        self._layouts[table] = layout
+
+    def _layout(self, table: str) -> Layout:
+        return self._layouts.get(table, self.store.layout(table))
+
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> Future[DataFrame]:
         """Add rows by column name; columns of the table that they lack are null."""
+        if folders := self._layout(table).folders:
+            rows = rows.withColumns({name: F.expr(value) for name, value in folders.items()})
         if table not in self._schemas:
             self._schemas[table] = self.store.schema(table) if table in self.store else rows.schema
-        return self._start(self._write, table, conform(rows, self._schemas[table]), part)
+        return self._start(self._write, table, rows, part)
+
+    def increment(self, table: str, rows: DataFrame, merge: Merge, part: Column | None = None) -> Future[DataFrame]:
+        """Add rows that readers combine with the stored ones of the same key, so that nothing is rewritten."""
+        self._merges[table] = merge
+        return self.append(table, rows, part)
+
+    def swap(self, table: str, folders: Collection[str], rows: DataFrame, part: Column | None) -> Future[DataFrame]:
+        """Put rows in place of some of a table's folders."""
+        self._swapped.update(folders)
+        return self.append(table, rows, part)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Future[DataFrame]:
-        """Swap the whole table. A table with partition columns can only be replaced, not appended to."""
-        self._schemas[table], self._replaced[table] = rows.schema, None
-        return self._start(self._write, table, rows, None, partition_by)
+    def replace(self, table: str, rows: DataFrame) -> Future[DataFrame]:
+        """Swap the whole table, and its schema with it."""
+        folders = {name: F.expr(value) for name, value in self._layout(table).folders.items()}
+        self._schemas[table] = (rows.withColumns(folders) if folders else rows).schema
+        return self.rewrite(table, rows)
 
     def rewrite(
         self, table: str, rows: DataFrame, part: Column | None = None, parts: Collection[str] | None = None
@@ -171,6 +259,7 @@ class Change:
 
         for table, names in columns.items():
             self._schemas[table], self._replaced[table] = StructType([rows.schema[name] for name in names]), None
+            self.arrange(table, Layout())
         self._start(write)
 
     def apply_to(self, manifest: dict) -> None:
@@ -178,28 +267,40 @@ class Change:
         tables = manifest["tables"]
         for table, schema in self._schemas.items():
             replaced = self._replaced.get(table, ())
-            before = tables[table]["folders"] if table in tables and replaced is not None else {}
-            kept = {folder: part for folder, part in before.items() if part not in replaced}
-            tables[table] = {"schema": schema.jsonValue(), "folders": kept}
+            before = tables[table] if table in tables and replaced is not None else {"folders": {}}
+            kept = (folder for folder, part in before["folders"].items() if part not in (replaced or ()))
+            tables[table] = {
+                "schema": schema.jsonValue(),
+                "layout": self._layout(table),
+                "merge": self._merges.get(table, before.get("merge")),
+                "folders": {folder: before["folders"][folder] for folder in kept if folder not in self._swapped},
+            }
         for table, folders in self._written:
             tables[table]["folders"].update(folders)
         manifest["progress"].update(self._progress)
 
-    def _write(self, table: str, rows: DataFrame, part: Column | None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, part: Column | None) -> DataFrame:
+        schema, (columns, order) = self._schemas[table].toNullable(), self._layout(table)
         if part is None:
-            folders = {self._write_folder(table, rows, partition_by): _WHOLE}
+            rows = conform(rows, schema)
+            if order:
+                # Sorted ranges of even size: a very large key fills several neighbouring files.
+                rows = rows.repartitionByRange(*columns, *order).sortWithinPartitions(*columns, *order)
+            folders = {self._write_folder(f"{_PARTITIONED if columns else 'data/'}{table}", rows, [*columns]): _WHOLE}
         else:
             # Rebalancing gives each part few files, and still spreads a large part over many tasks.
-            folders = self._write_parts(table, rows.withColumn(_PART, part).hint("rebalance", _PART))
+            rows = rows.withColumn(_PART, part)
+            rows = conform(rows, StructType([*schema, rows.schema[_PART]])).hint("rebalance", _PART)
+            folders = self._write_parts(table, rows.sortWithinPartitions(_PART, *order))
         self._written.append((table, folders))
-        return self.store.read_folders(list(folders), rows.schema)
+        return self.store.read_folders(list(folders), schema)
 
     def _write_parts(self, label: str, rows: DataFrame) -> dict[str, str]:
-        folder, prefix = self._write_folder(label, rows, [_PART]), f"{_PART}="
+        folder, prefix = self._write_folder(f"data/{label}", rows, [_PART]), f"{_PART}="
         names = self.store.folder.names(folder)
         return {f"{folder}/{name}": name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def _write_folder(self, label: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"data/{label}-{uuid4().hex}"
+    def _write_folder(self, start: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = f"{start}-{uuid4().hex}"
         rows.write.parquet(f"{self.store.folder.path}/{folder}", partitionBy=partition_by or None)
         return folder
