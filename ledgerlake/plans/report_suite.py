@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.model import ACCOUNTS, TRANSACTIONS, USERS
 from ledgerlake.monitoring.outliers import withdrawal_outliers
 from ledgerlake.monitoring.rules import suspicious_transactions
 from ledgerlake.monitoring.shifts import monthly_behaviour_shifts
 from ledgerlake.operators.frames import stack
-from ledgerlake.operators.joins import estimated_bytes
 from ledgerlake.operators.threads import side_by_side
 from ledgerlake.reports.accounts import account_ranking, transactions_with_owner
 from ledgerlake.reports.customers import top_customers_by_volume, top_depositors
@@ -34,10 +34,8 @@ SUITE = "report_suite"
 
 
 def _fingerprint(ledger: Ledger) -> str:
-    """Identifies the state of the tables that the reports read, by their files and sizes."""
-    tables = (ledger.users, ledger.accounts, ledger.transactions)
-    state = [(sorted(table.inputFiles()), estimated_bytes(table)) for table in tables]
-    return hashlib.sha256(repr(state).encode()).hexdigest()
+    """Identifies the state of the tables that the reports read. A table of unknown version always counts as new."""
+    return " ".join(ledger.version(table.name) or uuid4().hex for table in (USERS, ACCOUNTS, TRANSACTIONS))
 
 
 def publish_reports(store: TableStore, ledger: Ledger) -> None:
