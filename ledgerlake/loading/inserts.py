@@ -14,7 +14,7 @@ from ledgerlake.model import ACCOUNT_LINES, CARD_LINES, TABLES, TOTAL, TRANSACTI
 from ledgerlake.operators.aggregates import count, smallest, summarise, total
 from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.operators.joins import lookup
-from ledgerlake.sources.feeds import IS_LOADED, LOADED, checked_lines, lines_for, refused_lines, unseen, with_new_ids
+from ledgerlake.sources.feeds import IS_LOADED, LOADED, checked_lines, new_lines, refused_lines, with_new_ids
 from ledgerlake.sources.ledger import Source
 from ledgerlake.sources.scratch import Output, materialize
 from ledgerlake.sources.store import TableStore
@@ -47,7 +47,7 @@ def insert_lines(store: TableStore, source: Source, table: Table) -> DataFrame:
     receipts, quarantine = f"{table.name}_loaded", f"{table.name}_quarantine"
     with store.change() as change:
         change.seed(ledger, TABLES[table.name])
-        lines = unseen(lines_for(ledger.load_rows, table), "line_id", store, receipts, quarantine)
+        lines = new_lines(store, ledger.load_rows, table, receipts, quarantine)
         checked = checked_lines(ledger, lines, table)
         for field in table.fields:
             if field.unique:
@@ -121,8 +121,7 @@ def load_statements_atomically(spark: SparkSession, source: Source, output: Outp
     store = TableStore(spark, output)
     ledger = store.ledger(source)
     with store.change() as change:
-        feed = lines_for(ledger.load_rows, TRANSACTION_LINES)
-        lines = unseen(feed, "line_id", store, STATEMENT_ROWS, STATEMENT_QUARANTINE)
+        lines = new_lines(store, ledger.load_rows, TRANSACTION_LINES, STATEMENT_ROWS, STATEMENT_QUARANTINE)
         checked = checked_lines(ledger, lines, TRANSACTION_LINES)
         statements = _statement_decisions(checked)
         if STATEMENTS in store:

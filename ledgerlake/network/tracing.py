@@ -6,8 +6,9 @@ import itertools
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
+from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +16,11 @@ from ledgerlake.functions.dates import interval, slot_number
 from ledgerlake.network.links import customer_transfers
 from ledgerlake.operators.aggregates import largest, smallest, summarise
 from ledgerlake.operators.frames import stack
+from ledgerlake.operators.graphs.independent import independent_blocks, map_blocks, waves
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.skew import BLOCK_ROWS
 from ledgerlake.sources.ledger import Ledger, Source
-from ledgerlake.sources.scratch import materialize
-
-# After this many hops the trails are thin. If what is left fits one task, a Spark job per hop is not worth it.
-_PARALLEL_HOPS = 2
+from ledgerlake.sources.scratch import keeping_result, materialize
 
 
 def _advance(transfers: DataFrame, hop: int, within: timedelta) -> DataFrame:
@@ -53,34 +52,45 @@ def _advance(transfers: DataFrame, hop: int, within: timedelta) -> DataFrame:
     )
 
 
-def _sweep(transfers: DataFrame, within: timedelta) -> DataFrame:
-    """Fill in ``hop`` for a bounded number of transfers by going through them once in time order."""
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Per customer, the receipts that may still give the smallest hop: times and hops both ascending.
-        receipts, simultaneous, now = defaultdict(deque), [], None
-        for batch in batches:
-            hops = []
-            for sender, recipient, time, hop in zip(
-                *batch.select(["src", "dst", "transaction_date", "hop"]).to_pydict().values()
-            ):
-                if time != now:
-                    for customer, received_hop in simultaneous:
-                        while receipts[customer] and receipts[customer][-1][1] >= received_hop:
-                            receipts[customer].pop()
-                        receipts[customer].append((now, received_hop))
-                    simultaneous, now = [], time
-                recent = receipts.get(sender)
-                while recent and time - recent[0][0] > within:
-                    recent.popleft()
-                if hop is None and recent:
-                    hop = recent[0][1] + 1
-                if hop is not None:
-                    simultaneous.append((recipient, hop))
-                hops.append(hop)
-            yield batch.set_column(batch.schema.get_field_index("hop"), "hop", pa.array(hops, pa.int32()))
-
-    return transfers.repartition(1).sortWithinPartitions("transaction_date").mapInArrow(sweep, transfers.schema)
+def _sweep(transfers: Iterator[dict], within: timedelta) -> Iterator[dict]:
+    """The traced ones among transfers that come in time order, with their ``hop``."""
+    # Per customer, the receipts that may still give the smallest hop: times and hops both ascending.
+    receipts = defaultdict(deque)
+    for now, simultaneous in itertools.groupby(transfers, itemgetter("transaction_date")):
+        traced = []
+        for transfer in simultaneous:
+            recent = receipts.get(transfer["src"])
+            while recent and now - recent[0][0] > within:
+                recent.popleft()
+            if transfer["hop"] is None and recent:
+                transfer["hop"] = recent[0][1] + 1
+            if transfer["hop"] is not None:
+                traced.append(transfer)
+        for transfer in traced:
+            received = receipts[transfer["dst"]]
+            while received and received[-1][1] >= transfer["hop"]:
+                received.pop()
+            received.append((now, transfer["hop"]))
+        yield from traced
+
+
+def _follow_trails(transfers: DataFrame, within: timedelta, block_rows: int) -> Iterator[DataFrame]:
+    """Sweep all groups of transfers that can pass money to each other, side by side.
+
+    Each later block of an oversized group is shown the traced transfers of the window before it.
+    """
+    order, slot = ["transaction_date", "id"], slot_number("transaction_date", within)
+    receipt_slots = [F.xxhash64("dst", slot), F.xxhash64("dst", slot + 1)]
+    blocks = independent_blocks(transfers, F.xxhash64("src", slot), receipt_slots, order, block_rows)
+    swept = None
+    for wave in waves(blocks.withColumn("is_new", F.lit(True))):
+        if swept is not None:
+            starts = materialize(summarise(wave, ["group", "block"], {"start": smallest("transaction_date")}))
+            earlier = lookup(swept.drop("block"), starts, "group").withColumn("is_new", F.lit(False))
+            recent = earlier.where(F.col("transaction_date") + interval(within) >= F.col("start"))
+            wave = stack([wave, recent.drop("start")])
+        swept = materialize(map_blocks(wave, order, partial(_sweep, within=within)))
+        yield swept.where("is_new").select(transfers.columns)
 
 
 def trace_fraud_proceeds(
@@ -90,20 +100,24 @@ def trace_fraud_proceeds(
 
     Labelled transfers are hop 0. Another transfer is traced if its sender received a traced one
     strictly earlier and within the window; its hop is one more than the smallest among those.
+    Hops are taken by joins while they halve the transfers that can be reached, and a sweep does the rest.
     """
-    transfers = materialize(
-        customer_transfers(Ledger.of(spark, source))
-        .where("amount > 0")
-        .selectExpr("id", "src", "dst", "amount", "transaction_date", "IF(fraud_label = 1, 0, NULL) AS hop")
-    )
-    traced = [transfers.where("hop = 0")]
-    for hop in itertools.count(1):
-        transfers = materialize(_advance(transfers, hop, within))
-        rows, reached = transfers.selectExpr("count(*)", "count(hop)").first()
-        if not reached:
-            break
-        if hop >= _PARALLEL_HOPS and rows <= block_rows:
-            traced.append(_sweep(transfers, within).where("hop IS NOT NULL"))
-            break
-        traced.append(transfers.where("hop IS NOT NULL"))
-    return stack(traced).withColumnsRenamed({"id": "transaction_id", "src": "sender_id", "dst": "recipient_id"})
+    with keeping_result(spark) as keep:
+        transfers = materialize(
+            customer_transfers(Ledger.of(spark, source))
+            .where("amount > 0")
+            .selectExpr("id", "src", "dst", "amount", "transaction_date", "IF(fraud_label = 1, 0, NULL) AS hop")
+        )
+        traced, before = [], transfers.count()
+        for hop in itertools.count(1):
+            traced.append(transfers.where("hop IS NOT NULL"))
+            transfers = materialize(_advance(transfers, hop, within))
+            rows, reached = transfers.selectExpr("count(*)", "count(hop)").first()
+            if not reached:
+                break
+            if rows > before / 2:
+                traced += _follow_trails(transfers, within, block_rows)
+                break
+            before = rows
+        names = {"id": "transaction_id", "src": "sender_id", "dst": "recipient_id"}
+        return keep(stack(traced).withColumnsRenamed(names))

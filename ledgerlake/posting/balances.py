@@ -8,18 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import or_zero
-from ledgerlake.model import TOTAL
+from ledgerlake.model import ACCOUNTS, TOTAL
 from ledgerlake.operators.aggregates import count, summarise, total
+from ledgerlake.sources.ledger import Ledger
+from ledgerlake.sources.store import Change, Merge
 
+# An increment has only an id and a change of balance, so every other column has one value per account.
+_BY_ACCOUNT = Merge(["id"], {name: f"{'sum' if name == 'balance' else 'max'}({name})" for name in ACCOUNTS.columns[1:]})
 
-def with_deltas(accounts: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The accounts with each ``delta`` added to the balance of its ``account_id``.
+
+def rewrite_balances(change: Change, ledger: Ledger, deltas: DataFrame) -> None:
+    """Store all accounts, with the one ``delta`` of each ``account_id`` added to its balance.
 
     The balance is widened, so that no run of postings can overflow the column.
     """
-    net = summarise(deltas, ["account_id"], {"delta": total("delta")}).withColumnRenamed("account_id", "id")
+    moved = ledger.accounts.join(deltas.selectExpr("account_id AS id", "delta"), "id", "left")
     balance = (F.col("balance") + or_zero("delta")).cast(TOTAL)
-    return accounts.join(net, "id", "left").withColumn("balance", balance).select(accounts.columns)
+    change.replace(ACCOUNTS.name, moved.withColumn("balance", balance).select(ACCOUNTS.columns))
+
+
+def increment_balances(change: Change, ledger: Ledger, deltas: DataFrame) -> None:
+    """The same effect, writing only the changes once the accounts are stored with a widened balance."""
+    store = change.store
+    if ACCOUNTS.name in store and store.schema(ACCOUNTS.name)["balance"].dataType.simpleString() == TOTAL:
+        change.increment(ACCOUNTS.name, deltas.selectExpr("account_id AS id", "delta AS balance"), _BY_ACCOUNT)
+    else:
+        rewrite_balances(change, ledger, deltas)
 
 
 def legs(transfers: DataFrame) -> DataFrame:

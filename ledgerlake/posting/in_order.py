@@ -1,155 +1,47 @@
-"""Posting transfers as if one at a time, with a funds check before each.
-
-Whether a transfer is funded can depend on every transfer before it, but for most it doesn't: they
-are funded even if all doubtful payments out succeed and all doubtful payments in fail, or unfunded
-even in the opposite case. Running sums decide those in parallel, and each decision narrows the
-doubt for the next pass. Only what truly hangs in a chain is replayed in sequence, in blocks of
-bounded size. The result is exactly that of a serial run.
-"""
+"""Posting transfers as if one at a time, with a funds check before each."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import or_zero
-from ledgerlake.model import ACCOUNTS, TOTAL, TRANSFER_REQUESTS
-from ledgerlake.operators.aggregates import summarise, total
+from ledgerlake.model import TRANSFER_REQUESTS
 from ledgerlake.operators.frames import stack
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import accumulate, numbered
 from ledgerlake.operators.skew import BLOCK_ROWS
-from ledgerlake.posting.balances import account_flows, legs, with_deltas
-from ledgerlake.posting.transfers import ORDERED_OUTCOMES, new_requests
+from ledgerlake.posting.funding import FUNDS, decide_in_order, with_balances_after
+from ledgerlake.posting.transfers import JOURNAL, ORDERED_OUTCOMES, book_transfers, new_requests
 from ledgerlake.sources.feeds import IS_VALID
 from ledgerlake.sources.ledger import Source
-from ledgerlake.sources.scratch import Output, materialize
+from ledgerlake.sources.scratch import Output
 from ledgerlake.sources.store import TableStore
 
 QUEUE_ORDER = ("requested_at", "request_id")
 
-# A parallel pass that leaves more than this share of its transfers in doubt is not worth repeating.
-_STALLED = 0.9
-
-
-def _effects(transfers: DataFrame) -> DataFrame:
-    """Each transfer's signed ``effect`` on its accounts. A self-transfer is a single debit without effect."""
-    is_self = "source_account_id = dest_account_id"
-    moving = legs(transfers).where(f"is_debit OR NOT {is_self}")
-    return moving.withColumn("effect", F.expr(f"CASE WHEN {is_self} THEN 0 WHEN is_debit THEN -amount ELSE amount END"))
-
-
-def _narrow(transfers: DataFrame) -> DataFrame:
-    """Fold the decided transfers into the ``funds`` of the doubtful ones, and decide those that can be."""
-    doubtful, is_debit = F.isnull("committed"), F.col("is_debit")
-    earlier = accumulate(
-        _effects(transfers.where("committed IS NOT FALSE")),
-        ["account_id"],
-        QUEUE_ORDER,
-        {
-            "certain": total("effect", F.col("committed")),
-            "at_worst": total("effect", doubtful & is_debit),
-            "at_best": total("effect", doubtful & ~is_debit),
-        },
-        inclusive=False,
-    )
-    verdict = F.expr("CASE WHEN funds + at_worst >= amount THEN true WHEN funds + at_best < amount THEN false END")
-    return (
-        earlier.where(doubtful & is_debit)
-        .withColumn("funds", F.expr("funds + certain").cast(TOTAL))
-        .withColumn("committed", verdict)
-        .select(transfers.columns)
-    )
-
-
-def _replay_block(block: DataFrame) -> DataFrame:
-    """Decide a bounded block of transfers one by one, given ``funds`` that reflect everything outside it."""
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moved = defaultdict(int)
-        for batch in batches:
-            verdicts = []
-            columns = batch.select(["source_account_id", "dest_account_id", "amount", "funds"]).to_pydict()
-            for source, dest, amount, funds in zip(*columns.values()):
-                verdicts.append(funds + moved[source] >= amount)
-                if verdicts[-1]:
-                    moved[source] -= amount
-                    moved[dest] += amount
-            yield batch.set_column(
-                batch.schema.get_field_index("committed"), "committed", pa.array(verdicts, pa.bool_())
-            )
-
-    return materialize(block.repartition(1).sortWithinPartitions(*QUEUE_ORDER).mapInArrow(replay, block.schema))
-
-
-def _replay(transfers: DataFrame, row_count: int, block_rows: int) -> list[DataFrame]:
-    """Decide transfers block after block, handing each block the net effect of those before it."""
-    if row_count <= block_rows:
-        return [_replay_block(transfers)]
-    queue = numbered(transfers, QUEUE_ORDER, "position")
-    blocks = materialize(queue.selectExpr(*transfers.columns, f"(position - 1) div {block_rows} AS block"), "block")
-    decided, moved = [_replay_block(blocks.where("block = 0").drop("block"))], []
-    for number in range(1, -(-row_count // block_rows)):
-        flows = account_flows(decided[-1].where("committed")).selectExpr("account_id AS source_account_id", "delta")
-        moved = [materialize(summarise(stack([flows, *moved]), ["source_account_id"], {"delta": total("delta")}))]
-        block = blocks.where(F.col("block") == number).join(moved[0], "source_account_id", "left")
-        funds = (F.col("funds") + or_zero("delta").cast(TOTAL)).cast(TOTAL)
-        decided.append(_replay_block(block.withColumn("funds", funds).select(transfers.columns)))
-    return decided
-
-
-def decide_in_order(transfers: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``committed`` to transfers whose ``funds`` are what their source may spend before any of them."""
-    judged = materialize(_narrow(transfers.withColumn("committed", F.lit(None).cast("boolean"))))
-    decided = [judged.where("committed IS NOT NULL")]
-    doubtful = judged.where("committed IS NULL").count()
-    while doubtful:
-        judged = materialize(_narrow(judged))
-        if doubtful <= block_rows or (left := judged.where("committed IS NULL").count()) > _STALLED * doubtful:
-            return stack([*decided, *_replay(judged, doubtful, block_rows)])
-        decided.append(judged.where("committed IS NOT NULL"))
-        doubtful = left
-    return stack(decided)
-
-
-def _outcomes(decided: DataFrame) -> DataFrame:
-    """Each decided transfer with its outcome and its source's balance just after it."""
-    history = accumulate(
-        _effects(decided).where("committed OR is_debit"),
-        ["account_id"],
-        QUEUE_ORDER,
-        {"moved": total("effect", F.col("committed"))},
-    )
-    return history.where("is_debit").selectExpr(
-        *TRANSFER_REQUESTS.columns,
-        "IF(committed, 'committed', 'rolled_back') AS outcome",
-        f"CAST(balance + moved AS {TOTAL}) AS source_balance",
-    )
-
 
 def post_transfers_in_order(
     spark: SparkSession, source: Source, output: Output = None, *, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Post transfers in order of request, rolling back each that would take its source beyond its overdraft.
 
-    Money received can be spent by later requests. A request that is rolled back is not tried again.
-    The final balances are published together with every request and its outcome, which is this job's
-    record: it adds no transactions or audit rows.
+    Money received can be spent by later requests, and a request that is rolled back is not tried again.
+    Each committed one adds a transaction and an audit row, numbered in that order and published together
+    with the balances. Returns every request's outcome, its source's balance just after it, and both ids.
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    sources = ledger.accounts.selectExpr(
-        "id AS source_account_id", "balance", f"CAST(balance + overdrawn_limit AS {TOTAL}) AS funds"
-    )
+    sources = ledger.accounts.selectExpr("id AS source_account_id", "balance", FUNDS)
     with store.change() as change:
         checked = new_requests(store, ledger, ledger.transfer_requests)
         valid = lookup(checked.where(IS_VALID).drop("reason"), sources, "source_account_id", reread=True)
+        decided = decide_in_order(valid.withColumn("committed", F.lit(None).cast("boolean")), QUEUE_ORDER, block_rows)
+        outcomes = with_balances_after(decided, QUEUE_ORDER).selectExpr(
+            *TRANSFER_REQUESTS.columns,
+            "IF(committed, 'committed', 'rolled_back') AS outcome",
+            "balance_after AS source_balance",
+        )
         invalid = checked.where(f"NOT {IS_VALID}").withColumn("outcome", F.lit("invalid"))
-        decided = decide_in_order(valid, block_rows).drop("funds")
-        change.replace(ACCOUNTS.name, with_deltas(ledger.accounts, account_flows(decided.where("committed"))))
-        change.append(ORDERED_OUTCOMES, stack([_outcomes(decided), invalid]))
-    return store.read(ORDERED_OUTCOMES).select("request_id", "outcome", "source_balance")
+        change.append(ORDERED_OUTCOMES, stack([outcomes, invalid]))
+        book_transfers(change, ledger, decided.where("committed").select(TRANSFER_REQUESTS.columns), QUEUE_ORDER)
+    journalled = store.read(ORDERED_OUTCOMES).join(store.read(JOURNAL), "request_id", "left")
+    return journalled.select("request_id", "outcome", "source_balance", "transaction_id", "audit_id")

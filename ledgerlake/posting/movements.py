@@ -10,8 +10,8 @@ from ledgerlake.model import ACCOUNTS, AUDIT_LOGS, MONEY, TOTAL, TRANSACTION_LIN
 from ledgerlake.operators.aggregates import count, summarise, total
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import lookup
-from ledgerlake.posting.balances import with_deltas, with_flows
-from ledgerlake.sources.feeds import IS_LOADED, checked_lines, lines_for, refused_lines, unseen, with_new_ids
+from ledgerlake.posting.balances import rewrite_balances, with_flows
+from ledgerlake.sources.feeds import IS_LOADED, checked_lines, new_lines, refused_lines, with_new_ids
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import Output
 from ledgerlake.sources.store import Change, TableStore
@@ -26,7 +26,7 @@ def new_movements(change: Change, ledger: Ledger, load_rows: DataFrame, receipts
     Bad lines go to ``<receipts>_quarantine``. The caller adds the good ones to ``receipts`` in the same change.
     """
     quarantine = f"{receipts}_quarantine"
-    lines = unseen(lines_for(load_rows, TRANSACTION_LINES), "line_id", change.store, receipts, quarantine)
+    lines = new_lines(change.store, load_rows, TRANSACTION_LINES, receipts, quarantine)
     checked = checked_lines(ledger, lines, TRANSACTION_LINES)
     change.append(quarantine, refused_lines(checked))
     return checked.where(IS_LOADED).select("line_id", *TRANSACTION_LINES.columns)
@@ -47,7 +47,7 @@ def apply_balance_deltas(spark: SparkSession, source: Source, output: Output = N
     with store.change() as change:
         movements = new_movements(change, ledger, ledger.load_rows, APPLIED_LINES)
         change.append(APPLIED_LINES, movements)
-        change.replace(ACCOUNTS.name, with_deltas(ledger.accounts, _net_postings(movements)))
+        rewrite_balances(change, ledger, _net_postings(movements))
     return shaped(
         with_flows(store.read(ACCOUNTS.name), _net_postings(store.read(APPLIED_LINES))),
         f"account_id bigint, balance_before {MONEY}, posting_count bigint, delta {TOTAL}, balance_after {TOTAL}",

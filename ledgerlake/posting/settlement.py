@@ -7,11 +7,9 @@ need can't be met are struck off until none is left; what remains is the largest
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +17,14 @@ from ledgerlake.functions.money import or_zero
 from ledgerlake.model import TOTAL
 from ledgerlake.operators.aggregates import summarise, total
 from ledgerlake.operators.frames import stack
+from ledgerlake.operators.graphs.independent import independent_blocks, map_blocks
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import accumulate
 from ledgerlake.operators.skew import BLOCK_ROWS
 from ledgerlake.posting.in_order import QUEUE_ORDER
 from ledgerlake.sources.feeds import valid_requests
 from ledgerlake.sources.ledger import Ledger, Source
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import keeping_result, materialize
 
 _TRANSFER = ("request_id", "source_account_id", "dest_account_id", "amount")
 
@@ -63,50 +62,44 @@ def _narrow(transfers: DataFrame) -> DataFrame:
     )
 
 
-def _unwind(transfers: DataFrame, blocks: int) -> DataFrame:
-    """Follow each chain of failures as far as it runs within a block of consecutive requests."""
-
-    def unwind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        block = pa.Table.from_batches(batches)
-        columns = block.select(["source_account_id", "dest_account_id", "moved", "slack", "settled"]).to_pydict()
-        sources, dests, amounts, slacks, settled = columns.values()
-        queues, lost = defaultdict(list), defaultdict(int)
-        for row, source in enumerate(sources):
-            queues[source].append(row)
-        to_check = list(queues)
-        while to_check:
-            account = to_check.pop()
-            while queues[account] and lost[account] > slacks[queues[account][-1]]:
-                row = queues[account].pop()
-                settled[row] = False
-                lost[dests[row]] += amounts[row]
-                to_check.append(dests[row])
-        verdicts = pa.array(settled, pa.bool_())
-        yield from block.set_column(block.schema.get_field_index("settled"), "settled", verdicts).to_batches()
-
-    ranges = transfers.repartitionByRange(blocks, "request_id")
-    return ranges.sortWithinPartitions(F.desc("slack")).mapInArrow(unwind, transfers.schema)
+def _unwind(block: Iterator[dict]) -> Iterator[dict]:
+    """Follow every chain of failures through a block of transfers that come in order of falling ``slack``."""
+    queues, lost = defaultdict(list), defaultdict(int)
+    for transfer in block:
+        queues[transfer["source_account_id"]].append(transfer)
+    to_check = list(queues)
+    while to_check:
+        queue = queues[account := to_check.pop()]
+        while queue and lost[account] > queue[-1]["slack"]:
+            failed = queue.pop()
+            lost[failed["dest_account_id"]] += failed["moved"]
+            to_check.append(failed["dest_account_id"])
+            yield {**failed, "settled": False}
+    for queue in queues.values():
+        yield from queue
 
 
 def settle_funded_transfers(spark: SparkSession, source: Source, *, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Find the largest set of pending transfers that can settle together within overdraft limits.
 
     Passes of joins and sums decide the bulk, but advance only one link along a chain. Once they stop
-    halving the doubtful transfers, or few are left, chains are followed in blocks of ``block_rows``.
+    halving the doubtful transfers, these are split into groups of accounts that fund each other, and all
+    groups follow their chains to the end side by side. A group beyond ``block_rows`` does so in blocks.
     """
-    judged, decided = materialize(_queued(Ledger.of(spark, source))), []
-    while True:
-        decided.append(judged.where("settled IS NOT NULL"))
-        judged = materialize(_narrow(judged))
-        rows, known, struck = judged.selectExpr("count(*)", "count(settled)", "count_if(NOT settled)").first()
-        if not struck:
-            break
-        if known < rows / 2 or rows <= block_rows / 10:
-            blocks = math.ceil(rows / block_rows)
-            judged = materialize(_unwind(judged, blocks))
-            if blocks == 1:
-                break
-    # Nothing more can be struck off, so the transfers still in doubt fund each other.
-    return stack([*decided, judged]).select(*_TRANSFER, F.coalesce("settled", F.lit(True)).alias("settled"))
+    payer, payee = F.col("source_account_id"), F.col("dest_account_id")
+    with keeping_result(spark) as keep_result:
+        judged, decided = materialize(_queued(Ledger.of(spark, source))), []
+        while True:
+            decided.append(judged.where("settled IS NOT NULL"))
+            with keeping_result(spark) as keep:
+                narrowed = materialize(_narrow(judged))
+                rows, known, struck = narrowed.selectExpr("count(*)", "count(settled)", "count_if(NOT settled)").first()
+                if not struck:
+                    # Nothing more can be struck off, so the transfers still in doubt fund each other.
+                    settled = F.coalesce("settled", F.lit(True)).alias("settled")
+                    return keep_result(stack([*decided, narrowed]).select(*_TRANSFER, settled))
+                if known < rows / 2:
+                    by_queue = ["source_account_id", "request_id"]
+                    blocks = independent_blocks(narrowed, payer, [payee], by_queue, block_rows)
+                    narrowed = map_blocks(blocks, [F.desc("slack")], _unwind).select(narrowed.columns)
+                judged = keep(narrowed)

@@ -6,6 +6,7 @@ audit row for the initiator. All of that is published together with the journal
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,10 @@ from ledgerlake.model import (
     TYPE_NAMES,
 )
 from ledgerlake.operators.aggregates import count, summarise, total
-from ledgerlake.operators.frames import shaped
+from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import numbered
-from ledgerlake.posting.balances import account_flows, with_deltas, with_flows
+from ledgerlake.posting.balances import account_flows, rewrite_balances, with_flows
 from ledgerlake.sources.feeds import IS_VALID, checked_requests, unseen, valid_requests
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import Output, materialize
@@ -36,6 +37,8 @@ from ledgerlake.sources.views import account_keys
 JOURNAL, QUARANTINE, ORDERED_OUTCOMES = "transfer_journal", "transfer_quarantine", "transfer_outcomes"
 BATCH_DECISIONS, ACCEPTED_REQUESTS, REFUSED_REQUESTS = "batch_decisions", "accepted_requests", "refused_requests"
 
+MoveBalances = Callable[[Change, Ledger, DataFrame], None]
+
 
 def single_request(
     spark: SparkSession, request_id: int, source_account_id: int, dest_account_id: int, initiator: int, amount: Decimal
@@ -47,28 +50,39 @@ def single_request(
     return shaped(row, TRANSFER_REQUESTS.ddl)
 
 
+def unhandled_requests(store: TableStore, requests: DataFrame) -> DataFrame:
+    """One copy of each request that no posting job has handled in this store yet."""
+    return unseen(requests, "request_id", store, JOURNAL, QUARANTINE, ORDERED_OUTCOMES)
+
+
 def new_requests(store: TableStore, ledger: Ledger, requests: DataFrame) -> DataFrame:
-    """The requests that no posting job has handled in this store yet, checked and each once."""
-    fresh = unseen(requests, "request_id", store, JOURNAL, QUARANTINE, ORDERED_OUTCOMES)
-    return materialize(checked_requests(ledger, fresh))
+    """The unhandled requests, checked."""
+    return materialize(checked_requests(ledger, unhandled_requests(store, requests)))
 
 
-def post_requests(change: Change, ledger: Ledger, requests: DataFrame) -> None:
+def post_requests(change: Change, ledger: Ledger, requests: DataFrame, move: MoveBalances = rewrite_balances) -> None:
     """Post the valid requests that are new, without a funds check, and quarantine the invalid ones."""
     change.seed(ledger, TRANSACTIONS, AUDIT_LOGS)
     checked = new_requests(change.store, ledger, requests)
-    valid = checked.where(IS_VALID).drop("reason")
     change.append(QUARANTINE, checked.where(f"NOT {IS_VALID}"))
-    posted = valid.count()
+    book_transfers(change, ledger, checked.where(IS_VALID).drop("reason"), ["request_id"], move)
+
+
+def book_transfers(
+    change: Change, ledger: Ledger, transfers: DataFrame, order: Sequence[str], move: MoveBalances = rewrite_balances
+) -> None:
+    """Move the money, and add each transfer's transaction, audit row and journal entry, numbered in that order."""
+    change.seed(ledger, TRANSACTIONS, AUDIT_LOGS)
+    posted = transfers.count()
     if not posted and JOURNAL in change.store:
         return
 
-    change.replace(ACCOUNTS.name, with_deltas(ledger.accounts, account_flows(valid)))
+    move(change, ledger, account_flows(transfers))
     ids = {
         column: F.col("position") + change.reserve_ids(ledger, table.name, posted)
         for column, table in (("transaction_id", TRANSACTIONS), ("audit_id", AUDIT_LOGS))
     }
-    journal = numbered(valid, ["request_id"], "position").withColumns(ids).drop("position")
+    journal = numbered(transfers, order, "position").withColumns(ids).drop("position")
     entries = _entries(change.append(JOURNAL, journal).result())
     change.append(TRANSACTIONS.name, entries.withColumnRenamed("transaction_id", "id"))
     change.append(AUDIT_LOGS.name, entries.withColumnsRenamed({"audit_id": "id", "audit_type": "type"}))
@@ -149,13 +163,20 @@ def screen_transfer_batches(spark: SparkSession, source: Source, output: Output
 
     A batch is 'invalid' if any request is, and an 'overdraft' if on balance it takes money from an
     account and leaves it beyond its limit. Accepted requests are stored for posting; the rest are
-    quarantined with their batch's decision.
+    quarantined with their batch's decision. A later run judges again whatever has not been posted, and
+    keeps the decisions on the rest.
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
     checked = new_requests(store, ledger, ledger.transfer_requests)
+    screened, posted = checked, []
+    if BATCH_DECISIONS in store:
+        accepted = store.read(ACCEPTED_REQUESTS).withColumn("decision", F.lit("accepted"))
+        posted = [materialize(stack([store.read(REFUSED_REQUESTS), accepted]).join(checked, "request_id", "left_anti"))]
+        open_batches = materialize(checked.select("batch_id").distinct())
+        screened = stack([checked, lookup(posted[0], open_batches, "batch_id", "left_semi")])
     batches = summarise(
-        checked,
+        screened,
         ["batch_id"],
         {
             "request_count": count(),
@@ -183,11 +204,12 @@ def screen_transfer_batches(spark: SparkSession, source: Source, output: Output
         f"batch_id bigint, request_count bigint, invalid_count bigint, valid_amount {TOTAL}, breach_count bigint, "
         "decision string",
     )
+    if posted:
+        decisions = decisions.unionByName(store.read(BATCH_DECISIONS).join(open_batches, "batch_id", "left_anti"))
     with store.change() as change:
         decided = change.replace(BATCH_DECISIONS, decisions).result().select("batch_id", "decision")
-        requests = lookup(checked, decided, "batch_id")
         change.replace_split(
-            requests,
+            stack([lookup(checked, decided, "batch_id"), *posted]),
             F.when(F.col("decision") == "accepted", ACCEPTED_REQUESTS).otherwise(REFUSED_REQUESTS),
             {ACCEPTED_REQUESTS: TRANSFER_REQUESTS.columns, REFUSED_REQUESTS: [*checked.columns, "decision"]},
         )

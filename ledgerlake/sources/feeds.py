@@ -26,6 +26,9 @@ LOADED = "loaded"
 IS_LOADED = f"outcome = '{LOADED}'"
 IS_VALID = "reason IS NULL"
 
+# The deposits and withdrawals that were posted whole, and those refused. No other job may act on these lines.
+CASH_JOURNAL, CASH_QUARANTINE = "cash_journal", "cash_quarantine"
+
 
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
@@ -46,6 +49,11 @@ def lines_for(load_rows: DataFrame, table: Table) -> DataFrame:
     return load_rows.where(F.col("target") == table.name)
 
 
+def new_lines(store: TableStore, load_rows: DataFrame, table: Table, *handled: str) -> DataFrame:
+    """One copy of each line for the table that is in none of the ``handled`` tables and was not posted as cash."""
+    return unseen(lines_for(load_rows, table), "line_id", store, *handled, CASH_JOURNAL, CASH_QUARANTINE)
+
+
 def default_value(field: Field) -> Column:
     return F.col("received_at") if field.default == ARRIVAL_TIME else F.lit(field.default).cast(field.type)
 

@@ -81,7 +81,7 @@ def test_linked_customers_equal_a_flood_fill(spark, folder, no_broadcast):
 def test_contraction_alone_finishes_a_long_chain_and_a_large_star(spark):
     chain = spark.range(3000).selectExpr("id AS src", "id + 1 AS dst")
     star = spark.range(5000, 8000).selectExpr("id AS src", "9000L AS dst")
-    labels = connected_components(chain.union(star), block_rows=0)
+    labels = connected_components(chain.union(star), block_rows=20)
     groups = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert sorted(tuples(groups)) == [(0, 3000, 3001), (5000, 9000, 3001)]
 
@@ -111,7 +111,7 @@ def test_rings_through_a_hub_are_each_found_once(spark, tmp_path):
     assert_same_rows(circular_transfers(spark, folder), expected)
 
 
-@pytest.mark.parametrize(("length", "block_rows"), [(8, 0), (200, 10**6)])
+@pytest.mark.parametrize(("length", "block_rows"), [(8, 3), (200, 10**6)])
 def test_long_trails_are_followed_to_their_end(spark, tmp_path, length, block_rows):
     dice = random.Random(2)
     day = timedelta(days=1)
@@ -152,3 +152,15 @@ def test_communities_of_the_sample_are_modular_and_add_up(spark, sample):
 
 def test_an_empty_ledger_has_no_communities(spark, empty):
     assert transfer_communities(spark, empty).isEmpty()
+
+
+def test_no_two_communities_would_be_more_modular_together(spark, tmp_path):
+    """A ring of triangles needs several levels before merging neighbours stops paying."""
+    pairs = [(start + a, start + b) for start in range(0, 450, 3) for a, b in ((0, 1), (1, 2), (0, 2))]
+    pairs += [(start + 2, (start + 3) % 450) for start in range(0, 450, 3)]
+    result = transfer_communities(spark, write_network(tmp_path, range(450), pairs), resolution=0.5)
+    community = dict(tuples(result, "user_id", "community_id"))
+    ends = [sorted((community[a], community[b])) for a, b in pairs]
+    strength, between = Counter(itertools.chain(*ends)), Counter((a, b) for a, b in ends if a != b)
+    charge = 0.5 / (2 * len(pairs))
+    assert between and all(ties <= charge * strength[a] * strength[b] for (a, b), ties in between.items())
