@@ -9,10 +9,10 @@ from ledgerlake.functions.money import beyond_overdraft
 from ledgerlake.model import ACCOUNTS, AUDIT_LOGS, TOTAL, TRANSACTIONS, USERS
 from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.plans.report_suite import publish_reports
-from ledgerlake.posting.transfers import post_pending
+from ledgerlake.posting.transfers import post_pending, unhandled_requests
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import Output
-from ledgerlake.sources.store import TableStore
+from ledgerlake.sources.store import Change, TableStore
 
 CONTROL_TOTALS, STAGES_DONE = "control_totals", "end_to_end"
 
@@ -43,16 +43,24 @@ def run_ledger_end_to_end(spark: SparkSession, source: Source, output: Output =
     """Store the ledger, write the reports, post the pending transfers, and return control totals before and after.
 
     Posting leaves the total balance unchanged and adds as many audit rows as transactions. Each
-    finished stage is recorded, and a restarted run goes on with the first unfinished one.
+    finished stage is recorded, and a restarted run goes on with the first unfinished one. After a finished
+    run, another posts the requests that have arrived since and renews the totals after posting.
     """
     store, extracts = TableStore(spark, output), Ledger.of(spark, source)
-    stages = (
+
+    def write_totals(change: Change, stage: str) -> None:
+        change.rewrite(CONTROL_TOTALS, control_totals(store.ledger(), stage), F.col("stage"), [stage])
+
+    preparing = (
         lambda change: change.seed(extracts, USERS, ACCOUNTS, TRANSACTIONS, AUDIT_LOGS),
-        lambda change: change.append(CONTROL_TOTALS, control_totals(store.ledger(), "loaded")),
+        lambda change: write_totals(change, "loaded"),
         lambda change: publish_reports(store, store.ledger()),
-        lambda change: post_pending(store, extracts),
-        lambda change: change.append(CONTROL_TOTALS, control_totals(store.ledger(), "posted")),
     )
+    stages = (*preparing, lambda change: post_pending(store, extracts), lambda change: write_totals(change, "posted"))
+    is_finished = store.progress(STAGES_DONE) == len(stages)
+    if is_finished and not unhandled_requests(store, extracts.transfer_requests).isEmpty():
+        with store.change() as change:
+            change.record(STAGES_DONE, len(preparing))
     for done in range(store.progress(STAGES_DONE) or 0, len(stages)):
         with store.change() as change:
             stages[done](change)
