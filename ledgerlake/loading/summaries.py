@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from ledgerlake.functions.dates import month_label
 from ledgerlake.model import MONEY, TOTAL
 from ledgerlake.operators.aggregates import Measures, recombine, summarise_through
 from ledgerlake.operators.frames import shaped
+from ledgerlake.operators.joins import lookup
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import Output, materialize
 from ledgerlake.sources.store import Change, TableStore
@@ -27,6 +28,11 @@ def parts_of(rows: DataFrame, part: Column) -> set[str]:
     return {name for (name,) in rows.select(part).distinct().collect()}
 
 
+def stored_for(store: TableStore, table: str, keys: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
+    """The table's increments for some distinct keys. Keys within the broadcast limit leave the table unshuffled."""
+    return lookup(store.increments(table, parts), keys, keys.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class StoredSummary:
     """A table of measures per key. ``part`` names the calendar period of a key.

@@ -5,32 +5,44 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import interval, month_of, slot_number, slot_start
 from ledgerlake.functions.transaction_types import has_known_type, has_type
 from ledgerlake.integrity.reconciliation import OPERATION, OPERATION_KEY, audited_operations
-from ledgerlake.loading.summaries import StoredSummary, parts_of
+from ledgerlake.loading.summaries import parts_of, stored_for
 from ledgerlake.model import AUDIT_LOGS, LARGE_AMOUNT, MONEY, NEAR_LIMIT, TIME, TOTAL, TRANSACTIONS, WITHDRAWAL
 from ledgerlake.monitoring.rules import alert_reason, rule_alerts
 from ledgerlake.operators.aggregates import count, largest, recombine, smallest, summarise
 from ledgerlake.operators.frames import shaped, stack
+from ledgerlake.operators.joins import lookup
 from ledgerlake.sources.ledger import Source
 from ledgerlake.sources.scratch import Output, materialize
-from ledgerlake.sources.store import Change, TableStore
+from ledgerlake.sources.store import Change, Layout, Merge, TableStore
 from ledgerlake.sources.views import account_keys, volume
 from ledgerlake.streaming.runner import CATCH_UP, Pace, run_stream
 
 FRAUD_ALERTS = "fraud_alerts"
 AUDIT_GAPS = "audit_gaps"
 OPERATION_COUNTS = "operation_counts"
-VELOCITY_ALERTS = "velocity_alerts"
+VELOCITY_ALERTS, WITHDRAWAL_SLOTS = "velocity_alerts", "withdrawal_slots"
 BURSTS = "activity_bursts"
 
 _ACROSS_MONTHS = "across-months"
 
 
+def _span(rows: DataFrame, low: Column, high: Column) -> list[Column]:
+    """The least of one value and the greatest of another, as constants by which a scan can skip sorted files."""
+    ends = rows.agg(F.min(low).alias("low"), F.max(high).alias("high"))
+    as_text = ends.selectExpr("string(low)", "string(high)").first()
+    return [F.lit(text).cast(field.dataType) for text, field in zip(as_text, ends.schema)]
+
+
+def _in_span(rows: DataFrame, column: str) -> Column:
+    return F.col(column).between(*_span(rows, F.col(column), F.col(column)))
+
+
 def stream_suspicious_transactions(
     spark: SparkSession,
     source: Source,
@@ -53,7 +65,8 @@ def stream_suspicious_transactions(
         columns = ("transaction_id", "user_id", "email", "iban", "amount", "transaction_date", "reason")
         change.append(FRAUD_ALERTS, alerts.select(*columns))
 
-    run_stream(store, FRAUD_ALERTS, ledger.stream(TRANSACTIONS.name, pace.files_per_batch), apply, pace)
+    transactions = ledger.stream(TRANSACTIONS.name, pace.files_per_batch)
+    run_stream(store, FRAUD_ALERTS, transactions, apply, pace, large=large, near_limit=near_limit)
     return store.read(FRAUD_ALERTS)
 
 
@@ -62,23 +75,29 @@ def stream_audit_gaps(
 ) -> DataFrame:
     """Watch the transaction and audit streams together and list the operations whose counts disagree.
 
-    The counts are about as many as the transactions, so they are only ever appended. Earlier ones are
-    looked up just for the operations that had a gap, or that the batch leaves unbalanced.
+    Earlier counts are looked up just for those of a batch's operations that had a gap, or that it leaves
+    unbalanced. Counts only rise, so an operation's largest are its current ones, and equal ones close its gap.
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
     measures, month = {"txn_count": count(~F.col("is_audit")), "audit_count": count(F.col("is_audit"))}, month_of()
-    is_gap = F.col("txn_count") != F.col("audit_count")
+    sums = Merge(OPERATION, {name: f"sum({name})" for name in measures})
+    newest = {name: f"max_by({name}, txn_count + audit_count)" for name in (*measures, "status")}
+    gaps = Merge(OPERATION, newest, where="txn_count != audit_count")
     status = F.expr("IF(txn_count > audit_count, 'unaudited', 'no_transaction')")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        counts, touched = change.append(OPERATION_COUNTS, summarise(batch, OPERATION, measures), month).result(), None
+        change.arrange(OPERATION_COUNTS, Layout(order=OPERATION_KEY))
+        counts = change.increment(OPERATION_COUNTS, summarise(batch, OPERATION, measures), sums, month).result()
+        changed = counts.where(gaps.where)
         if AUDIT_GAPS in store:
-            touched = parts_of(counts, month)
-            watched = stack([counts.where(is_gap), store.read(AUDIT_GAPS, touched)]).select(*OPERATION).distinct()
-            history = stack([counts, store.read(OPERATION_COUNTS, touched)])
-            counts = recombine(history.join(materialize(watched), list(OPERATION_KEY)), OPERATION, measures)
-        change.rewrite(AUDIT_GAPS, counts.where(is_gap).withColumn("status", status), month, touched)
+            months = parts_of(counts, month)
+            earlier_gaps = stored_for(store, AUDIT_GAPS, counts.select(*OPERATION_KEY), months)
+            watched = materialize(stack([changed, earlier_gaps]).select(*OPERATION_KEY).distinct())
+            history = stack([counts, store.increments(OPERATION_COUNTS, months)])
+            history = history.where(_in_span(watched, "transaction_date"))
+            changed = sums.combine(lookup(history, watched, OPERATION_KEY, "left_semi"))
+        change.increment(AUDIT_GAPS, changed.withColumn("status", status), gaps, month)
 
     transactions = ledger.stream(TRANSACTIONS.name, pace.files_per_batch).where(has_known_type())
     audits = audited_operations(ledger.stream(AUDIT_LOGS.name, pace.files_per_batch)).where("amount IS NOT NULL")
@@ -99,28 +118,31 @@ def stream_withdrawal_velocity(
 ) -> DataFrame:
     """Alert when several withdrawals within an hour together pass an account's withdrawal limit.
 
-    Windows start every quarter of an hour. The state holds totals per quarter rather than per
-    window; a quarter is filed under each month in which one of its windows starts.
+    Windows start every quarter of an hour. The state holds totals per account and quarter, and a batch
+    works out again only the windows around its own. Totals only rise, so no alert is ever withdrawn.
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    slots = StoredSummary("withdrawal_slots", ["account_id", "month", "slot"], volume(), F.col("month"))
-    window_slots = F.sequence(F.col("slot") - (steps_per_window - 1), F.col("slot"))
+    key, reach, month = ["account_id", "slot"], steps_per_window - 1, month_of("slot_start")
+    slots = Merge([*key, "slot_start"], {name: f"sum({name})" for name in volume()})
+    figures = ("window_end", *volume(), "withdrawal_limit")
+    newest = Merge(["account_id", "window_start"], {name: f"max({name})" for name in figures})
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot_start", slot_start(F.col("slot"), step))
 
     def alerts(totals: DataFrame) -> DataFrame:
         # Only a slot with enough withdrawals around it can be in an alert, so only those are copied into windows.
-        nearby = Window.partitionBy("account_id", "month").orderBy("slot")
-        reach = F.sum("txn_count").over(nearby.rangeBetween(1 - steps_per_window, steps_per_window - 1))
+        nearby = Window.partitionBy("account_id").orderBy("slot").rangeBetween(-reach, reach)
         shares = (
-            totals.withColumn("reach", reach)
-            .where(F.col("reach") >= min_count)
-            .withColumn("first_slot", F.explode(window_slots))
+            totals.withColumn("nearby_count", F.sum("txn_count").over(nearby))
+            .where(F.col("nearby_count") >= min_count)
+            .withColumn("first_slot", F.explode(F.sequence(F.col("slot") - reach, "slot")))
             .withColumn("window_start", slot_start(F.col("first_slot"), step))
-            .where(month_of("window_start") == F.col("month"))
         )
         windows = (
-            recombine(shares, ["account_id", "month", "window_start"], slots.measures)
-            .where(F.col("txn_count") >= min_count)
+            recombine(shares, newest.keys, {**volume(), "is_new": largest("is_new")})
+            .where(F.col("is_new") & (F.col("txn_count") >= min_count))
             .join(account_keys(ledger, "withdrawal_limit"), "account_id")
             .where("total_amount > withdrawal_limit")
             .withColumn("window_end", F.col("window_start") + interval(step * steps_per_window))
@@ -128,22 +150,28 @@ def stream_withdrawal_velocity(
         return shaped(
             windows,
             f"account_id bigint, window_start {TIME}, window_end {TIME}, txn_count bigint, total_amount {TOTAL}, "
-            f"withdrawal_limit {MONEY}, month string",
+            f"withdrawal_limit {MONEY}",
         )
 
     def apply(change: Change, batch: DataFrame) -> None:
-        slots.merge(change, summarise(batch, slots.keys, slots.measures), {VELOCITY_ALERTS: alerts})
+        change.arrange(WITHDRAWAL_SLOTS, Layout(order=["slot"]))
+        new = change.increment(WITHDRAWAL_SLOTS, dated(summarise(batch, key, volume())), slots, month).result()
+        totals = new.withColumn("is_new", F.lit(True))
+        if WITHDRAWAL_SLOTS in store:
+            around = F.explode(F.sequence(F.col("slot") - reach, F.col("slot") + reach)).alias("slot")
+            near = materialize(new.select("account_id", around).distinct())
+            earlier = stored_for(store, WITHDRAWAL_SLOTS, near, parts_of(dated(near), month))
+            totals = stack([totals, earlier.where(_in_span(near, "slot"))])
+        change.increment(VELOCITY_ALERTS, alerts(totals), newest)
 
     withdrawals = (
         ledger.stream(TRANSACTIONS.name, pace.files_per_batch)
         .where(has_type(WITHDRAWAL) & (F.col("amount") > 0))
-        .withColumn("slot", slot_number("transaction_date", step))
-        .withColumn("earliest_start", slot_start(F.col("slot") - (steps_per_window - 1), step))
-        .withColumn("month", F.explode(F.array_distinct(F.array(month_of("earliest_start"), month_of()))))
+        .select("account_id", slot_number("transaction_date", step).alias("slot"), "amount")
     )
     fixed = {"step": step, "steps_per_window": steps_per_window, "min_count": min_count}
-    run_stream(store, VELOCITY_ALERTS, withdrawals.select(*slots.keys, "amount"), apply, pace, **fixed)
-    return store.read(VELOCITY_ALERTS).drop("month")
+    run_stream(store, VELOCITY_ALERTS, withdrawals, apply, pace, **fixed)
+    return store.read(VELOCITY_ALERTS)
 
 
 def stream_activity_bursts(
@@ -158,31 +186,42 @@ def stream_activity_bursts(
     """Detect unbroken bursts of transactions on an account. A late row may join two bursts into one.
 
     Rows within one slot of the gap's length always share a burst, so a batch is first reduced to
-    slots. That bounds an account's rows by the calendar, however busy it is. Bursts are stored by
-    month, except those near a month's edge, which every batch reconsiders.
+    slots. That bounds an account's rows by the calendar, however busy it is. A batch adds the bursts that
+    it makes, and cancels those that they replace with negative counts. Bursts are stored by month, except
+    those near a month's edge, which every batch looks into.
     """
     store = TableStore(spark, output)
     measures = {"first_at": smallest("transaction_date"), "last_at": largest("transaction_date"), **volume()}
+    merge = Merge(["account_id", "first_at", "last_at"], {name: f"sum({name})" for name in volume()}, "txn_count != 0")
     reach = f"INTERVAL {int(gap.total_seconds())} SECONDS"
     first_month, last_month = month_of(f"first_at - {reach}"), month_of(f"last_at + {reach}")
     part = F.when(first_month == last_month, first_month).otherwise(_ACROSS_MONTHS)
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        slot = slot_number("transaction_date", gap).alias("slot")
-        pieces, touched = summarise(batch, ["account_id", slot], measures).drop("slot"), None
-        if BURSTS in store:
-            touched = parts_of(batch, month_of()) | {_ACROSS_MONTHS}
-            pieces = pieces.unionByName(store.read(BURSTS, touched))
+    def joined(pieces: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("account_id").orderBy("first_at")
         busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         numbered = pieces.withColumn("starts", F.col("first_at") > busy_until + interval(gap)).withColumn(
             "burst", F.count_if("starts").over(timeline)
         )
-        bursts = shaped(
+        return shaped(
             recombine(numbered, ["account_id", "burst"], measures),
             f"account_id bigint, first_at {TIME}, last_at {TIME}, txn_count bigint, total_amount {TOTAL}",
         )
-        change.rewrite(BURSTS, bursts, part, touched)
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        change.arrange(BURSTS, Layout(order=["first_at"]))
+        slot = slot_number("transaction_date", gap).alias("slot")
+        pieces = summarise(batch, ["account_id", slot], measures).drop("slot")
+        if BURSTS not in store:
+            change.append(BURSTS, joined(pieces), part)
+            return
+        pieces = materialize(pieces)
+        earliest, latest = _span(pieces, F.col("first_at") - interval(gap), F.col("last_at") + interval(gap))
+        accounts, months = materialize(pieces.select("account_id").distinct()), parts_of(pieces, month_of("first_at"))
+        near = stored_for(store, BURSTS, accounts, months | parts_of(pieces, month_of("last_at")) | {_ACROSS_MONTHS})
+        before = materialize(merge.current(near.where((F.col("last_at") >= earliest) & (F.col("first_at") <= latest))))
+        cancelled = before.withColumns({name: -F.col(name) for name in volume()})
+        change.increment(BURSTS, merge.current(stack([joined(stack([pieces, before])), cancelled])), merge, part)
 
     transactions = store.ledger(source).stream(TRANSACTIONS.name, pace.files_per_batch)
     run_stream(store, BURSTS, transactions.select("account_id", "amount", "transaction_date"), apply, pace, gap=gap)

@@ -23,22 +23,22 @@ from ledgerlake.model import (
     VALUATION,
     WITHDRAWAL,
 )
-from ledgerlake.loading.summaries import StoredSummary
-from ledgerlake.operators.aggregates import count, largest, summarise, summarise_through, total
-from ledgerlake.operators.frames import shaped
+from ledgerlake.loading.summaries import StoredSummary, parts_of, stored_for
+from ledgerlake.operators.aggregates import count, largest, recombine, summarise, summarise_through, total
+from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.operators.joins import lookup
-from ledgerlake.reports.trends import across_customers, kpi_measures
+from ledgerlake.reports.trends import kpi_measures
 from ledgerlake.sources.feeds import IS_LOADED, checked_lines, lines_for
 from ledgerlake.sources.ledger import Source
-from ledgerlake.sources.scratch import Output
-from ledgerlake.sources.store import Change, TableStore
+from ledgerlake.sources.scratch import Output, materialize
+from ledgerlake.sources.store import Change, Merge, TableStore
 from ledgerlake.sources.views import account_owners, amount_moments, volume_and_range, with_month
 from ledgerlake.streaming.runner import CATCH_UP, Pace, run_stream
 
 DAILY_KPIS = "daily_kpis"
-MONTHLY_DEPOSITS = "monthly_deposits"
-WITHDRAWAL_PROFILES = "withdrawal_profiles"
-PORTFOLIO_VALUES = "portfolio_values"
+MONTHLY_DEPOSITS, DEPOSITORS = "monthly_deposits", "monthly_depositors"
+WITHDRAWAL_PROFILES, WITHDRAWAL_SUMS = "withdrawal_profiles", "withdrawal_sums"
+PORTFOLIO_VALUES, QUOTES = "portfolio_values", "latest_quotes"
 
 
 def stream_daily_kpis(
@@ -72,25 +72,30 @@ def stream_monthly_deposits(
 ) -> DataFrame:
     """Keep monthly deposit statistics and exact active-customer counts per bank current.
 
-    The state has a row per customer, bank and month, which is what makes the distinct count exact.
+    Each customer is noted once per bank and month, and a batch adds those who are new to the count.
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    depositors = StoredSummary(
-        "monthly_depositors", ["bank_id", "month", "user_id"], volume_and_range(), F.col("month")
-    )
+    depositor = ["bank_id", "month", "user_id"]
+    sums = {name: f"sum({name})" for name in ("txn_count", "total_amount", "active_customers")}
+    merge = Merge(["bank_id", "month"], {**sums, "min_amount": "min(min_amount)", "max_amount": "max(max_amount)"})
 
-    def per_bank(per_user: DataFrame) -> DataFrame:
-        return shaped(
-            across_customers(per_user, "bank_id", "month"),
+    def apply(change: Change, batch: DataFrame) -> None:
+        owners = account_owners(ledger, "bank_id")
+        per_user = summarise_through(batch, owners, "account_id", depositor, volume_and_range())
+        per_user = materialize(per_user.withColumn("month", month_label("month")))
+        newcomers = per_user.select(depositor)
+        if DEPOSITORS in store:
+            known = stored_for(store, DEPOSITORS, newcomers, parts_of(per_user, F.col("month")))
+            newcomers = newcomers.join(known, depositor, "left_anti")
+        newcomers = change.append(DEPOSITORS, newcomers, F.col("month")).result()
+        contributions = stack([per_user, newcomers.withColumn("active_customers", F.lit(1))])
+        per_bank = shaped(
+            recombine(contributions, merge.keys, {**volume_and_range(), "active_customers": count()}),
             f"bank_id bigint, month string, txn_count bigint, total_amount {TOTAL}, min_amount {MONEY}, "
             f"max_amount {MONEY}, active_customers bigint",
         )
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        owners = account_owners(ledger, "bank_id")
-        increment = summarise_through(batch, owners, "account_id", depositors.keys, depositors.measures)
-        depositors.merge(change, increment.withColumn("month", month_label("month")), {MONTHLY_DEPOSITS: per_bank})
+        change.increment(MONTHLY_DEPOSITS, per_bank, merge)
 
     deposits = with_month(ledger.stream(TRANSACTIONS.name, pace.files_per_batch).where(has_type(DEPOSIT)))
     run_stream(store, MONTHLY_DEPOSITS, deposits.select("account_id", "month", "amount"), apply, pace)
@@ -107,9 +112,8 @@ def stream_withdrawal_profiles(
     store = TableStore(spark, output)
     ledger = store.ledger(source)
     latest = largest(F.struct("transaction_date", "id", "amount"))
-    sums = StoredSummary(
-        "withdrawal_sums", ["user_id"], {**amount_moments(), "max_amount": largest("amount"), "latest": latest}
-    )
+    measures = {**amount_moments(), "max_amount": largest("amount"), "latest": latest}
+    sums = Merge(["user_id"], {name: f"{measure.combine.__name__}({name})" for name, measure in measures.items()})
 
     def profiles(moments: DataFrame) -> DataFrame:
         figures = with_spread(moments).withColumns(
@@ -128,8 +132,13 @@ def stream_withdrawal_profiles(
         )
 
     def apply(change: Change, batch: DataFrame) -> None:
-        increment = summarise_through(batch, account_owners(ledger), "account_id", sums.keys, sums.measures)
-        sums.merge(change, increment, {WITHDRAWAL_PROFILES: profiles})
+        increment = summarise_through(batch, account_owners(ledger), "account_id", sums.keys, measures)
+        moments = change.increment(WITHDRAWAL_SUMS, increment, sums).result()
+        if WITHDRAWAL_SUMS in store:
+            moments = sums.combine(stack([moments, stored_for(store, WITHDRAWAL_SUMS, moments.select("user_id"))]))
+        renewed = profiles(moments)
+        newest = Merge(["user_id"], {name: f"max_by({name}, txn_count)" for name in renewed.columns[1:]})
+        change.increment(WITHDRAWAL_PROFILES, renewed, newest)
 
     withdrawals = ledger.stream(TRANSACTIONS.name, pace.files_per_batch).where(has_type(WITHDRAWAL))
     run_stream(store, WITHDRAWAL_PROFILES, withdrawals.drop("type_id", "fraud_label"), apply, pace)
@@ -142,32 +151,45 @@ def stream_portfolio_values(
     """Keep each account's portfolio value current as stock quotes arrive.
 
     A stock's price is that of its quote with the highest line id, so an old line never brings back an old price.
+    A batch revalues only the accounts that hold a stock whose price it moves.
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
     quote_lines = STOCKS.without("stock_name", "evolution_daily")
-    quotes = StoredSummary("latest_quotes", ["id"], {"quote": largest(F.struct("line_id", "unit_value"))})
+    quote = {"quote": largest(F.struct("line_id", "unit_value"))}
+    latest = Merge(["id"], {"quote": "max(quote)"})
+    figures = ("holding_count", "opening_value", "current_value")
+    merge = Merge(["account_id"], {name: f"sum({name})" for name in figures})
+    holdings = ledger.holdings.select("id", "account_id", "stock_market_id", "nb_shares")
 
-    def values(latest: DataFrame) -> DataFrame:
-        prices = ledger.stocks.join(latest, "id", "left").selectExpr(
-            "id AS stock_market_id", "unit_value AS opening", "coalesce(quote.unit_value, unit_value) AS price"
-        )
-        lines = lookup(
-            ledger.holdings.select("id", "account_id", "stock_market_id", "nb_shares"), prices, "stock_market_id"
-        )
+    def prices(quotes: DataFrame, name: str) -> DataFrame:
+        quoted = ledger.stocks.join(latest.combine(quotes), "id", "left")
+        return quoted.selectExpr("id AS stock_market_id", f"coalesce(quote.unit_value, unit_value) AS {name}")
+
+    def values(lines: DataFrame, both_prices: DataFrame) -> DataFrame:
         measures = {
             "holding_count": count(),
-            "opening_value": total(F.expr("nb_shares * opening")),
-            "current_value": total(F.expr("nb_shares * price")),
+            "opening_value": total(F.expr("nb_shares * before")),
+            "current_value": total(F.expr("nb_shares * after")),
         }
         return shaped(
-            summarise(lines, ["account_id"], measures),
+            summarise(lookup(lines, both_prices, "stock_market_id", skew_from=holdings), ["account_id"], measures),
             f"account_id bigint, holding_count bigint, opening_value {VALUATION}, current_value {VALUATION}",
         )
 
     def apply(change: Change, lines: DataFrame) -> None:
         usable = checked_lines(ledger, lines, quote_lines).where(IS_LOADED)
-        quotes.merge(change, summarise(usable, quotes.keys, quotes.measures), {PORTFOLIO_VALUES: values})
+        new = change.increment(QUOTES, summarise(usable, latest.keys, quote), latest).result()
+        old = store.increments(QUOTES) if QUOTES in store else new.limit(0)
+        both_prices = materialize(prices(old, "before").join(prices(old.union(new), "after"), "stock_market_id"))
+        moved = both_prices.where("before != after")
+        if PORTFOLIO_VALUES not in store:
+            change.append(PORTFOLIO_VALUES, values(holdings, both_prices))
+        elif not moved.isEmpty():
+            holders = lookup(holdings, moved, "stock_market_id", "left_semi").select("account_id").distinct()
+            revalued = values(lookup(holdings, materialize(holders), "account_id", "left_semi"), both_prices)
+            gains = revalued.selectExpr("account_id", "current_value - opening_value AS current_value")
+            change.increment(PORTFOLIO_VALUES, gains, merge)
 
     lines = lines_for(ledger.stream(LOAD_ROWS.name, pace.files_per_batch), STOCKS)
     run_stream(store, PORTFOLIO_VALUES, lines.select("line_id", "payload"), apply, pace)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.model import ACCOUNTS, LOAD_ROWS, TRANSACTION_LINES, TRANSFER_REQUESTS
-from ledgerlake.posting.balances import account_flows, with_flows
+from ledgerlake.posting.balances import account_flows, increment_balances, with_flows
 from ledgerlake.posting.movements import new_movements
 from ledgerlake.posting.transfers import JOURNAL, post_requests
 from ledgerlake.sources.feeds import lines_for
-from ledgerlake.sources.ledger import Ledger, Source
+from ledgerlake.sources.ledger import Source
 from ledgerlake.sources.scratch import Output
 from ledgerlake.sources.store import Change, TableStore
 from ledgerlake.streaming.runner import CATCH_UP, Pace, run_stream
@@ -44,11 +44,12 @@ def stream_post_transfers(
     Each batch is posted as by ``post_transfers``, with its transactions and audit rows. Returns every
     account with its balance and the numbers of transfers sent and received.
     """
-    store, extracts = TableStore(spark, output), Ledger.of(spark, source)
+    store = TableStore(spark, output)
+    ledger = store.ledger(source)
 
     def apply(change: Change, requests: DataFrame) -> None:
-        post_requests(change, store.ledger(extracts), requests)
+        post_requests(change, ledger, requests, increment_balances)
 
-    run_stream(store, JOURNAL, extracts.stream(TRANSFER_REQUESTS.name, pace.files_per_batch), apply, pace)
+    run_stream(store, JOURNAL, ledger.stream(TRANSFER_REQUESTS.name, pace.files_per_batch), apply, pace)
     accounts = with_flows(store.read(ACCOUNTS.name), account_flows(store.read(JOURNAL)))
     return accounts.selectExpr("account_id", "sent_count", "received_count", "balance_after AS balance")

@@ -1,7 +1,8 @@
 """Applying each micro-batch of a stream to a store exactly once.
 
 Rows may be weeks late and none may be dropped, so no watermark could bound Spark's state store.
-The jobs keep their state in stored tables instead, where old periods cost nothing until touched.
+The jobs keep their state in stored tables instead, where old periods cost nothing until touched. A batch
+only appends increments for the keys that it touches, and small folders are folded together now and then.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ def run_stream(
                 apply(change, batch)
                 change.record(job, batch_id)
                 change.record(f"{job}.parameters", parameters)
+        store.fold_small_folders()
 
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

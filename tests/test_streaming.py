@@ -1,29 +1,42 @@
 """Arrival order, batching and restarts don't change what a stream stores."""
 
+import json
 import random
 import shutil
 import threading
 import time
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerlake import TableStore
+from ledgerlake import Ledger, TableStore
 from ledgerlake.jobs import all_jobs
-from ledgerlake.streaming.alerts import AUDIT_GAPS, stream_activity_bursts, stream_audit_gaps
+from ledgerlake.loading.inserts import load_transactions
+from ledgerlake.sources.store import Merge
+from ledgerlake.streaming.alerts import (
+    AUDIT_GAPS,
+    stream_activity_bursts,
+    stream_audit_gaps,
+    stream_suspicious_transactions,
+)
 from ledgerlake.streaming.figures import DAILY_KPIS, stream_daily_kpis
-from ledgerlake.streaming.runner import Pace
+from ledgerlake.streaming.runner import Pace, run_stream
 from tests.awkward import awkward_tables
 from tests.support import (
     NOON,
+    account,
     assert_same_rows,
     deliver,
     equivalent_sql,
+    line,
     run_sql,
     stopping_at,
     transaction,
+    transfer_request,
     tuples,
+    user,
     write_ledger,
 )
 
@@ -111,3 +124,79 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
             query.stop()
         job.join()
     assert tuples(TableStore(spark, output).read(DAILY_KPIS), "txn_count") == [(1,)]
+
+
+def test_the_fraud_stream_keeps_its_thresholds(spark, tmp_path):
+    source = write_ledger(tmp_path / "source")
+    stream_suspicious_transactions(spark, source, tmp_path / "output")
+    with pytest.raises(ValueError, match="was built with"):
+        stream_suspicious_transactions(spark, source, tmp_path / "output", large=1)
+
+
+def test_a_stream_refuses_a_table_that_is_stored_or_supplied(spark, empty, tmp_path):
+    load_transactions(spark, empty, tmp_path)
+    supplied = Ledger(spark, empty, tables={"bank_transactions": Ledger(spark, empty).transactions})
+    for arguments in ((empty, tmp_path), (supplied,)):
+        with pytest.raises(ValueError, match="stored or supplied"):
+            stream_suspicious_transactions(spark, *arguments)
+
+
+def activity(accounts, start):
+    """A few rows of each streamed table for each of the accounts."""
+    moves = [(holder, kind, NOON + timedelta(minutes=n)) for holder in accounts for n, kind in enumerate([1, 1, 2])]
+    quotes = [json.dumps({"id": holder, "unit_value": start}) for holder in accounts]
+    return {
+        "bank_transactions": [transaction(id, *move[:2], 600, move[2]) for id, move in enumerate(moves, start)],
+        "transfer_requests": [transfer_request(start + holder, holder, 1, 5) for holder in accounts],
+        "load_rows": [line(id, "stock_market", quote) for id, quote in enumerate(quotes, start)],
+    }
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_activity_bursts",
+        "stream_withdrawal_velocity",
+        "stream_monthly_deposits",
+        "stream_audit_gaps",
+        "stream_post_transfers",
+        "stream_withdrawal_profiles",
+        "stream_portfolio_values",
+    ],
+)
+def test_the_rows_that_a_batch_writes_do_not_grow_with_the_state(spark, tmp_path, name):
+    job, written = all_jobs()[name], []
+    for accounts in (range(1, 11), range(1, 101)):
+        source, output = tmp_path / f"source-{len(accounts)}", tmp_path / f"output-{len(accounts)}"
+        history = activity(accounts, 1)
+        history["bank_transactions"] += [transaction(900 + id, id, 3, id, NOON + timedelta(days=1)) for id in accounts]
+        write_ledger(
+            source,
+            bank_users=[user(1)],
+            bank_accounts=[account(id) for id in accounts],
+            stock_market=[{"id": id, "unit_value": 3} for id in accounts],
+            holdings=[{"id": id, "account_id": id, "stock_market_id": id, "nb_shares": 2} for id in accounts],
+            **history,
+        )
+        job(spark, source, output)
+        before = set(output.glob("data/**/*.parquet"))
+        for table, rows in activity([2, 3], 5000).items():
+            deliver(source, table, rows)
+        assert_same_rows(job(spark, source, output), run_sql(source, equivalent_sql(job)))
+        written.append(sum(pq.read_metadata(path).num_rows for path in set(output.glob("data/**/*.parquet")) - before))
+    assert 0 < written[0] == written[1] < 12
+
+
+def test_folders_stay_few_over_a_hundred_batches(spark, tmp_path):
+    for id in range(100):
+        deliver(tmp_path / "source", "bank_transactions", [transaction(id, id % 3, 1 + id % 2, 1)])
+    store, folder_counts = TableStore(spark, tmp_path / "output"), []
+    merge = Merge(["account_id", "type_id"], {"amount": "sum(amount)"})
+
+    def apply(change, batch):
+        change.increment("sums", batch.select(*merge.keys, "amount"), merge, batch.type_id)
+        folder_counts.append(len(store.increments("sums").inputFiles()) if "sums" in store else 0)
+
+    run_stream(store, "sums", Ledger(spark, tmp_path / "source").stream("bank_transactions", 1), apply, FILE_BY_FILE)
+    assert len(folder_counts) == 100 and max(folder_counts) < 16
+    assert sorted(tuples(store.read("sums", ["1"]))) == [(0, 1, 17), (1, 1, 16), (2, 1, 17)]
