@@ -1,6 +1,7 @@
 """Order-dependent posting and joint settlement, against plain sequential versions."""
 
 import itertools
+import json
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -8,10 +9,14 @@ from datetime import timedelta
 import pytest
 
 from ledgerlake import TableStore
+from ledgerlake.integrity.reconciliation import reconcile_audit, reconcile_transaction_details
+from ledgerlake.posting import funding, settlement
+from ledgerlake.posting.cash import post_cash_operations
 from ledgerlake.posting.in_order import post_transfers_in_order
+from ledgerlake.posting.movements import apply_balance_deltas
 from ledgerlake.posting.settlement import settle_funded_transfers
-from ledgerlake.sources.equivalent_sql import REQUESTS
-from tests.support import NOON, account, run_sql, transfer_request, tuples, user, write_ledger
+from ledgerlake.sources.equivalent_sql import REQUESTS, TRANSACTION_LINES
+from tests.support import NOON, Stop, account, line, run_sql, stopping_at, transfer_request, tuples, user, write_ledger
 
 
 def read_queue(folder):
@@ -21,18 +26,24 @@ def read_queue(folder):
     return requests, dict(tuples(accounts, "id", "balance")), dict(tuples(accounts, "id", "overdrawn_limit"))
 
 
+def largest_ids(folder, *tables):
+    return [tuples(run_sql(folder, f"SELECT coalesce(max(id), 0) FROM {table}"))[0][0] for table in tables]
+
+
 def post_one_at_a_time(folder):
     requests, balances, limits = read_queue(folder)
-    outcomes = set()
+    outcomes, numbers = set(), itertools.count(1)
+    last_ids = largest_ids(folder, "bank_transactions", "audit_logs")
     for id, source, dest, amount, valid in requests:
         if not valid:
-            outcomes.add((id, "invalid", None))
+            outcomes.add((id, "invalid", None, None, None))
         elif balances[source] - amount < -limits[source]:
-            outcomes.add((id, "rolled_back", balances[source]))
+            outcomes.add((id, "rolled_back", balances[source], None, None))
         else:
             balances[source] -= amount
             balances[dest] += amount
-            outcomes.add((id, "committed", balances[source]))
+            number = next(numbers)
+            outcomes.add((id, "committed", balances[source], *(last + number for last in last_ids)))
     return outcomes, balances
 
 
@@ -122,3 +133,101 @@ def test_a_circle_without_funds_settles_together_but_not_in_order(spark, tmp_pat
     folder = write_queue(tmp_path, {1: 0, 2: 0, 3: 0}, [(1, 2, 50), (2, 3, 50), (3, 1, 50)])
     assert tuples(settle_funded_transfers(spark, folder), "settled") == [(True,)] * 3
     assert tuples(post_transfers_in_order(spark, folder), "outcome", "source_balance") == [("rolled_back", 0)] * 3
+
+
+def record_blocks(monkeypatch, module):
+    """The list that will get the rows per group and block each time that the module splits its doubtful transfers."""
+    splits, split = [], module.independent_blocks
+
+    def recording(*arguments):
+        blocks = split(*arguments)
+        splits.append(Counter(tuples(blocks, "group", "block")))
+        return blocks
+
+    monkeypatch.setattr(module, "independent_blocks", recording)
+    return splits
+
+
+def test_independent_chains_with_a_common_payee_replay_in_one_parallel_step(spark, tmp_path, monkeypatch):
+    splits, heads = record_blocks(monkeypatch, funding), range(100, 2100, 100)
+    relays = [(head + hop, head + hop + 1 if hop < 11 else 1, 100) for hop in range(12) for head in heads]
+    folder = write_queue(tmp_path, {1: 0} | {source: 100 * (source in heads) for source, _, _ in relays}, relays)
+    assert set(tuples(post_transfers_in_order(spark, folder, block_rows=30))) == post_one_at_a_time(folder)[0]
+    assert [[block for _, block in split] for split in splits] == [[0] * 20]
+
+
+@pytest.mark.parametrize("length", [24, 240])
+def test_chains_with_shuffled_ids_settle_in_one_round_whatever_their_length(spark, tmp_path, monkeypatch, length):
+    splits = record_blocks(monkeypatch, settlement)
+    relays = [(head + hop, head + hop + 1, 100) for head in range(0, 4000, 1000) for hop in range(length)]
+    random.Random(0).shuffle(relays)
+    folder = write_queue(tmp_path, dict.fromkeys(range(4000), 0) | {0: 100}, relays)
+    result = tuples(settle_funded_transfers(spark, folder, block_rows=length), "request_id", "settled")
+    assert set(result) == settle_by_striking_off(folder)
+    assert [len(split) for split in splits] == [4]
+
+
+def post_cash_one_at_a_time(folder):
+    columns = "line_id, outcome = 'loaded' AND amount > 0, account_id, type_id, amount, transaction_date"
+    _, balances, limits = read_queue(folder)
+    owners, numbers = dict(tuples(run_sql(folder, "SELECT id, owner FROM bank_accounts"))), itertools.count(1)
+    last_ids, rows = largest_ids(folder, "bank_transactions", "transaction_details", "audit_logs"), []
+    lines = tuples(run_sql(folder, f"SELECT {columns} FROM {TRANSACTION_LINES} ORDER BY line_id"))
+    for id, valid, holder, type_id, amount, at in lines:
+        if not valid or type_id == 3:
+            rows.append((id, "skipped" if valid else "invalid", *[None] * 11))
+        elif type_id == 1 and balances[holder] - amount < -limits[holder]:
+            rows.append((id, "rolled_back", holder, amount, at, balances[holder], *[None] * 7))
+        else:
+            kind, rate, sign = ("withdrawal", 1, -1) if type_id == 1 else ("deposit", None, 1)
+            balances[holder] += sign * amount
+            number = next(numbers)
+            entries = (*(last + number for last in last_ids), kind, rate, owners[holder], kind.upper())
+            rows.append((id, "committed", holder, amount, at, balances[holder], *entries))
+    return rows, balances
+
+
+def movement(id, type_id, amount):
+    payload = json.dumps({"account_id": 1, "type_id": type_id, "amount": amount})
+    return line(id, "bank_transactions", payload, received_at=NOON + timedelta(seconds=id))
+
+
+@pytest.fixture(scope="module")
+def hovering(tmp_path_factory):
+    dice = random.Random(3)
+    lines = [movement(id, dice.choice([1, 1, 2]), dice.randint(1, 9)) for id in range(200)]
+    accounts = [account(1, overdrawn_limit=5)]
+    return write_ledger(tmp_path_factory.mktemp("hovering"), bank_accounts=accounts, load_rows=lines)
+
+
+@pytest.mark.parametrize(
+    ("folder", "block_rows"), [("sample", 10**6), ("awkward", 60), ("hovering", 50), ("empty", 10)], indirect=["folder"]
+)
+def test_cash_posting_equals_a_serial_run(spark, tmp_path, folder, block_rows):
+    rows, balances = post_cash_one_at_a_time(folder)
+    assert sorted(tuples(post_cash_operations(spark, folder, tmp_path, block_rows=block_rows))) == rows
+    assert dict(tuples(TableStore(spark, tmp_path).read("bank_accounts"), "id", "balance")) == balances
+
+
+def test_checked_postings_survive_a_crash_and_leave_the_ledger_whole(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    write_ledger(
+        source,
+        bank_users=[user(1)],
+        bank_accounts=[account(1), account(2)],
+        load_rows=[movement(1, 1, 5), movement(2, 2, 50), movement(3, 1, 20), movement(4, 3, 7), movement(5, 2, 0)],
+        transfer_requests=[transfer_request(1, 1, 2, 31), transfer_request(2, 1, 2, 30)],
+    )
+
+    def crash_twice_and_finish(job):
+        for after in (False, True):
+            with stopping_at(1, after), pytest.raises(Stop):
+                job(spark, source, output)
+        return [row[1] for row in sorted(tuples(job(spark, source, output)))]
+
+    outcomes = crash_twice_and_finish(post_cash_operations)
+    assert outcomes == ["rolled_back", "committed", "committed", "skipped", "invalid"]
+    assert tuples(reconcile_transaction_details(spark, TableStore(spark, output).ledger()), "status") == [("ok",)] * 2
+    assert crash_twice_and_finish(post_transfers_in_order) == ["rolled_back", "committed"]
+    assert tuples(reconcile_audit(spark, TableStore(spark, output).ledger()), "status") == [("by_owner",)] * 3
+    assert sorted(tuples(apply_balance_deltas(spark, source, output))) == [(1, 0, 1, -7, -7), (2, 30, 0, 0, 30)]
