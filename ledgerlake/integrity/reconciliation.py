@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from ledgerlake.model import TIME, TOTAL
 from ledgerlake.operators.aggregates import count, largest, recombine, smallest, summarise, summarise_through, total
 from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.operators.joins import lookup, orphan_flag, with_orphan_flags
-from ledgerlake.operators.ordered import accumulate
+from ledgerlake.operators.ordered import accumulate, windowed
+from ledgerlake.operators.skew import hash_is_in, hot_keys
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.views import account_keys, volume
@@ -76,16 +77,13 @@ def card_current_rates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _paired_in_id_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Within each key, merge the nth transaction with the nth audit row. Rows without a partner stay single."""
-    numbered = accumulate(
-        rows,
-        keys,
-        ["transaction_id", "audit_id"],
-        {"transactions": count(F.isnull("audit_id")), "audits": count(F.isnull("transaction_id"))},
-    )
-    position = F.expr("IF(audit_id IS NULL, transactions, audits)")
-    pairs = summarise(numbered, [*keys, position], {name: largest(name) for name in _BOTH_SIDES})
+def _paired_in_id_order(rows: DataFrame, keys: Sequence[str], running: Callable[..., DataFrame]) -> DataFrame:
+    """Within each key, merge the nth single transaction with the nth single audit row. Other rows stay as they are."""
+    singles = {"transactions": count(F.isnull("audit_id")), "audits": count(F.isnull("transaction_id"))}
+    numbered = running(rows, keys, ["transaction_id", "audit_id"], singles)
+    position = F.expr("CASE WHEN audit_id IS NULL THEN transactions WHEN transaction_id IS NULL THEN audits END")
+    earlier_pair = F.expr("IF(audit_id IS NULL, NULL, transaction_id)")
+    pairs = summarise(numbered, [*keys, position, earlier_pair], {name: largest(name) for name in _BOTH_SIDES})
     return pairs.select(*_BOTH_SIDES, *OPERATION)
 
 
@@ -94,25 +92,31 @@ def reconcile_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     Rows logged by the account's owner are paired first ('by_owner'), then the leftovers whoever
     logged them ('by_other'). What remains is 'unaudited' or has 'no_transaction'.
+
+    Both steps run behind one shuffle by operation. Only operations too frequent for one task are set
+    aside and numbered in slices.
     """
     ledger = Ledger.of(spark, source)
-    transactions = lookup(
-        ledger.transactions.where(has_known_type()).selectExpr("id AS transaction_id", "account_id", *OPERATION),
-        account_keys(ledger, F.col("owner").alias("owner_id")),
-        "account_id",
-        "left",
-        reread=True,
-    ).drop("account_id")
+    booked = ledger.transactions.where(has_known_type()).selectExpr("id AS transaction_id", "account_id", *OPERATION)
+    transactions = lookup(booked, account_keys(ledger, F.col("owner").alias("owner_id")), "account_id", "left")
     audits = audited_operations(ledger.audit_logs).selectExpr("id AS audit_id", "user_id AS initiator_id", *OPERATION)
-    rows = stack([transactions, audits]).withColumn("user_id", F.coalesce("owner_id", "initiator_id"))
-
-    is_pair = F.isnotnull("transaction_id") & F.isnotnull("audit_id")
-    by_owner = materialize(_paired_in_id_order(rows, [*OPERATION_KEY, "user_id"]))
-    leftovers = _paired_in_id_order(by_owner.where(~is_pair), OPERATION_KEY)
-    status = F.when(is_pair, "by_other").when(F.isnull("audit_id"), "unaudited").otherwise("no_transaction")
-    return stack(
-        [by_owner.where(is_pair).withColumn("status", F.lit("by_owner")), leftovers.withColumn("status", status)]
+    rows = stack([transactions.drop("account_id"), audits])
+    rows, by_user = rows.withColumn("user_id", F.coalesce("owner_id", "initiator_id")), [*OPERATION_KEY, "user_id"]
+
+    hot = hot_keys(stack([booked, audits]), OPERATION_KEY)
+    usual = rows.where(~hash_is_in(OPERATION_KEY, hot)).repartition(*OPERATION_KEY)
+    matched = [_paired_in_id_order(_paired_in_id_order(usual, by_user, windowed), OPERATION_KEY, windowed)]
+    if hot:
+        frequent = materialize(rows.where(hash_is_in(OPERATION_KEY, hot)))
+        by_owner = materialize(_paired_in_id_order(frequent, by_user, accumulate))
+        matched.append(_paired_in_id_order(by_owner, OPERATION_KEY, accumulate))
+    status = (
+        F.when(F.isnull("audit_id"), "unaudited")
+        .when(F.isnull("transaction_id"), "no_transaction")
+        .when(F.col("owner_id") == F.col("initiator_id"), "by_owner")
+        .otherwise("by_other")
     )
+    return stack(matched).withColumn("status", status)
 
 
 def bank_integrity_scorecard(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,7 +19,7 @@ FROM {RULE_ALERTS} ORDER BY amount DESC, transaction_id
 
 FRAUD_RULE_BACKTEST = f"""
 SELECT * EXCLUDE all_fraud, {ratio("100 * fraud_count", "labelled_count")} AS hit_pct,
-       {ratio("100 * fraud_count", "all_fraud")} AS caught_pct
+       {ratio("100 * fraud_count", "all_fraud")} AS fraud_share_pct
 FROM (
     SELECT {TYPE_NAME} AS txn_type, coalesce(reason, 'none') AS reason, count(*) AS txn_count,
            count(*) FILTER (fraud_label IN (0, 1)) AS labelled_count, count(*) FILTER (fraud_label = 1) AS fraud_count,

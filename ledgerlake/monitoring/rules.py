@@ -33,9 +33,8 @@ def rule_alerts(ledger: Ledger, transactions: DataFrame, reason: Column) -> Data
     movements = transactions.where(has_known_type()).selectExpr(
         "id AS transaction_id", "account_id", "type_id", "amount", "transaction_date"
     )
-    limited = lookup(movements, account_keys(ledger, "withdrawal_limit", "transfer_limit"), "account_id")
-    alerts = limited.select(*movements.columns, reason.alias("reason")).where("reason IS NOT NULL")
-    return lookup(alerts, owned_accounts(ledger, ["iban"], ["name", "email"]), "account_id", skew_from=movements)
+    accounts = owned_accounts(ledger, ["iban", "withdrawal_limit", "transfer_limit"], ["name", "email"])
+    return lookup(movements, accounts, "account_id").withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def suspicious_transactions(
@@ -60,7 +59,8 @@ def fraud_rule_backtest(
     """Measure the screening rules against the fraud labels, to see what a change of thresholds would do.
 
     One row per transaction type and reason, with 'none' for what the rules let through. ``hit_pct`` is
-    the share of its labelled transactions that are fraud, ``caught_pct`` its share of the type's fraud.
+    the share of its labelled transactions that are fraud, and ``fraud_share_pct`` its share of the type's
+    fraud: what a rule catches or, for 'none', what all rules miss.
     """
     ledger = Ledger.of(spark, source)
     movements = ledger.transactions.where(has_known_type()).drop("transaction_date")
@@ -74,7 +74,7 @@ def fraud_rule_backtest(
     return outcomes.withColumns(
         {
             "hit_pct": rounded_ratio(frauds * 100, F.col("labelled_count")),
-            "caught_pct": rounded_ratio(frauds * 100, F.sum(frauds).over(Window.partitionBy("txn_type"))),
+            "fraud_share_pct": rounded_ratio(frauds * 100, F.sum(frauds).over(Window.partitionBy("txn_type"))),
         }
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ def prepare_lookup(
     # Equal keys hash alike only in the same type, and both sides must agree on which keys are hot.
     typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
     salts = F.when(hash_is_in(typed_keys, hot), max(hot.values())).otherwise(1)
-    # The salt is a hash of the row, so a task that is run again sends each row where it went before.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    # The salt is a hash of the row or its id, so a task that is run again sends each row where it went before.
+    identity = ["id"] if "id" in facts.columns and "id" not in keys else facts.columns
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*identity), salts))
 
     def join(dimension: DataFrame, how: str) -> DataFrame:
         copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -87,20 +89,26 @@ def orphan_flag(column: str) -> str:
 def with_orphan_flags(rows: DataFrame, parents: Mapping[str, DataFrame], *, costly: bool = False) -> DataFrame:
     """Flag, for each referring column, the rows whose value is neither null nor an ``id`` of its parent.
 
-    Against a large parent only the distinct values are shuffled. The missing ones are usually few
-    enough to broadcast, so the rows themselves stay where they are however many keys are checked.
+    Against a large parent only the distinct values are shuffled, once for all columns that refer to it.
+    The missing ones are usually few enough to broadcast, so the rows themselves stay where they are.
     That takes extra passes over the rows, so ``costly`` ones are stored first.
     """
     known_ids = {column: parent.select(F.col("id").alias(column)) for column, parent in parents.items()}
     is_small = {column: fits_broadcast(known) for column, known in known_ids.items()}
     flagged = rows = materialize(rows) if costly and not all(is_small.values()) else rows
+
+    @cache
+    def missing_from(parent: DataFrame) -> DataFrame:
+        referring = F.array(*(column for column in parents if parents[column] is parent))
+        values = rows.select(F.explode(referring).alias("id")).distinct()
+        return materialize(values.join(parent.select("id"), "id", "left_anti").withColumn("is_missing", F.lit(True)))
+
     for column, known in known_ids.items():
         flag = orphan_flag(column)
         if is_small[column]:
             flagged = flagged.join(F.broadcast(known.withColumn(flag, F.lit(False))), column, "left")
             flagged = flagged.withColumn(flag, F.coalesce(flag, F.col(column).isNotNull()))
         else:
-            missing = materialize(rows.select(column).distinct().join(known, column, "left_anti"))
-            flagged = lookup(flagged, missing.withColumn(flag, F.lit(True)), column, "left", skew_from=rows)
+            flagged = lookup(flagged, missing_from(parents[column]).toDF(column, flag), column, "left", skew_from=rows)
             flagged = flagged.withColumn(flag, F.col(flag).isNotNull())
     return flagged

@@ -50,6 +50,14 @@ def _with_slice(rows: DataFrame, position: Column, cuts: Sequence[str]) -> DataF
     return sliced.drop("_position")
 
 
+def windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures, *, inclusive: bool = True
+) -> DataFrame:
+    """The same as ``accumulate``, by a plain window, for rows that are known to have no hot key."""
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    return rows.withColumns({name: m.of_pieces(m.combine(m.value).over(window)) for name, m in measures.items()})
+
+
 def accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures, *, inclusive: bool = True
 ) -> DataFrame:
@@ -62,8 +70,7 @@ def accumulate(
     frame = (Window.unboundedPreceding, 0 if inclusive else -1)
     cuts = _cut_points(rows, keys, order)
     if not cuts:
-        window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
-        return rows.withColumns({name: m.of_pieces(m.combine(m.value).over(window)) for name, m in measures.items()})
+        return windowed(rows, keys, order, measures, inclusive=inclusive)
 
     is_hot = hash_is_in(keys, cuts)
     position = F.when(is_hot, F.struct(*keys, *order))

@@ -13,9 +13,10 @@ from ledgerlake.functions.transaction_types import has_known_type, has_type
 from ledgerlake.model import MONEY, TIME, TOTAL, WITHDRAWAL
 from ledgerlake.operators.aggregates import count, largest, summarise, total
 from ledgerlake.operators.frames import shaped
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import fits_broadcast, lookup
 from ledgerlake.operators.ordered import accumulate
 from ledgerlake.sources.ledger import Ledger, Source
+from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.views import account_keys, is_active, latest_time, owned_accounts, totals_by_type, with_month
 
 
@@ -41,6 +42,8 @@ def account_ranking(spark: SparkSession, source: Source, *, n: int = 10) -> Data
         .join(summarise(ledger.transactions, ["account_id"], {"txn_count": count()}), "account_id", "left")
         .withColumns({"wealth": wealth(), "txn_count": or_zero("txn_count")})
     )
+    if not fits_broadcast(ledger.accounts):
+        accounts = materialize(accounts)
     # N transactions allow at most sqrt(2N) different counts, so this window stays small at any scale.
     busier = Window.orderBy(F.desc("txn_count")).rowsBetween(Window.unboundedPreceding, -1)
     activity_ranks = summarise(accounts, ["txn_count"], {"accounts": count()}).select(

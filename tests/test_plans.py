@@ -1,10 +1,13 @@
 """The shapes of the physical plans, which decide whether a job holds up on a large ledger."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from ledgerlake.jobs import all_jobs
+from ledgerlake.operators import ordered, skew
+from ledgerlake.sources import scratch
 
 JOBS = all_jobs()
 READ_ONLY = [
@@ -12,18 +15,69 @@ READ_ONLY = [
 ]
 
 # Their one broadcast is the opening totals of a hot key's slices, whose number depends on the cluster only.
-SLICED = {"account_running_totals", "duplicate_postings", "pass_through_alerts", "split_deposit_alerts"}
+SLICED = {
+    "account_running_totals",
+    "duplicate_postings",
+    "pass_through_alerts",
+    "rank_all_customers",
+    "split_deposit_alerts",
+    "withdrawal_outliers_to_date",
+}
 
 
 @pytest.fixture
-def plan_of(spark, sample, capsys):
+def stored(monkeypatch):
+    """Records every scratch table that is written."""
+    monkeypatch.setattr(scratch, "_stored", recorder := Mock(wraps=scratch._stored))
+    return recorder
+
+
+@pytest.fixture
+def sampled(monkeypatch):
+    """Records every pass that looks for hot keys or cut points."""
+    recorder = Mock(wraps=skew.bounded_sample)
+    for module in (skew, ordered):
+        monkeypatch.setattr(module, "bounded_sample", recorder)
+    return recorder
+
+
+@pytest.fixture
+def plan_of(spark, sample, capsys, stored):
+    """The plans of a job's result and of every scratch table on the way to it."""
+
     def plan(name):
-        JOBS[name](spark, sample).explain("formatted")
+        result = JOBS[name](spark, sample)
+        for rows in [*(call.args[0] for call in stored.call_args_list), result]:
+            rows.explain("formatted")
         return capsys.readouterr().out
 
     return plan
 
 
+@pytest.mark.parametrize(
+    ("name", "sample_passes", "scratch_tables"),
+    [
+        ("reconcile_audit", 2, 0),
+        ("suspicious_transactions", 2, 0),
+        ("transactions_with_owner", 2, 0),
+        ("account_ranking", 1, 1),
+        ("monthly_behaviour_shifts", 0, 1),
+        ("withdrawal_outliers", 3, 2),
+        ("post_transfers", 4, 4),
+        ("load_transactions", 3, 4),
+    ],
+)
+def test_extra_passes_over_a_large_ledger_stay_few(
+    spark, sample, no_broadcast, sampled, stored, name, sample_passes, scratch_tables
+):
+    JOBS[name](spark, sample)
+    assert sampled.call_count <= sample_passes and stored.call_count <= scratch_tables
+
+
+def test_salting_reads_no_extra_column(plan_of, no_broadcast):
+    assert "fraud_label" not in plan_of("transactions_with_owner")
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_product_no_python_and_no_unchecked_broadcast(plan_of, name, no_broadcast):
     plan = plan_of(name)
