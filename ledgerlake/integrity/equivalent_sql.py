@@ -165,3 +165,44 @@ SELECT initiator_id, count(DISTINCT owner_id) AS owner_count, count(*) AS txn_co
        min(transaction_date) AS first_at, max(transaction_date) AS last_at
 FROM ({RECONCILE_AUDIT}) WHERE initiator_id != owner_id GROUP BY initiator_id
 """
+
+REPAIR_TRANSACTION_DETAILS = f"""
+WITH due AS (
+    SELECT *, lower({TYPE_NAME}) AS kind,
+           (SELECT min(d.id) FROM transaction_details d
+            WHERE transaction_id = t.id AND d.kind = lower({TYPE_NAME})) AS kept
+    FROM bank_transactions t WHERE type_id IN (1, 2, 3)
+)
+SELECT d.transaction_id, d.id AS detail_id,
+       CASE WHEN kept IS NULL THEN 'removed'
+            WHEN d.amount = t.amount AND d.transaction_date = t.transaction_date THEN 'kept'
+            ELSE 'corrected' END AS action,
+       d.kind, coalesce(t.amount, d.amount) AS amount, rate,
+       coalesce(t.transaction_date, d.transaction_date) AS transaction_date
+FROM transaction_details d LEFT JOIN due t ON kept = d.id
+UNION ALL
+SELECT id, (SELECT coalesce(max(id), 0) FROM transaction_details) + row_number() OVER (ORDER BY id), 'created', kind,
+       amount, if(type_id = 1, 1, NULL)::DECIMAL(10,4), transaction_date
+FROM due WHERE kept IS NULL AND type_id != 3
+UNION ALL
+SELECT id, NULL, 'unrepairable', kind, amount, NULL, transaction_date FROM due WHERE kept IS NULL AND type_id = 3
+"""
+
+_FIRST_GIVEN = ", ".join(
+    f"first({name} ORDER BY id) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in ("sex", "age", "phone_number", "address")
+)
+
+MERGE_DUPLICATE_CUSTOMERS = f"""
+SELECT min(id) AS user_id, first(name ORDER BY id) AS name, first(email ORDER BY id) AS email,
+       min(start_date) AS start_date, {_FIRST_GIVEN}, count(*) AS group_size, sum(accounts)::BIGINT AS account_count,
+       coalesce(sum(owned), 0) AS wealth, sum(details)::BIGINT AS received_count, sum(audits)::BIGINT AS audit_count
+FROM (
+    SELECT *, {folded("email")} AS key,
+           (SELECT count(*) FROM bank_accounts WHERE owner = u.id) AS accounts,
+           (SELECT sum(balance + stock_value) FROM bank_accounts WHERE owner = u.id) AS owned,
+           (SELECT count(*) FROM transaction_details WHERE user_destination_id = u.id) AS details,
+           (SELECT count(*) FROM audit_logs WHERE user_id = u.id) AS audits
+    FROM bank_users u
+) GROUP BY key
+"""

@@ -2,7 +2,7 @@
 
 from ledgerlake.monitoring import equivalent_sql as monitoring
 from ledgerlake.reports import equivalent_sql as reports
-from ledgerlake.sources.equivalent_sql import LEGS, REQUESTS
+from ledgerlake.sources.equivalent_sql import GOOD_TRANSACTION_LINES, LEGS, REQUESTS
 
 _ALL = "\nUNION ALL\n"
 _KEPT_WHOLE = (
@@ -88,3 +88,22 @@ FROM (
 )"""
     for stage, posted in (("loaded", "false"), ("posted", "true"))
 )
+
+_LIVE_TRANSACTIONS = f"""
+    SELECT account_id, type_id, amount, transaction_date FROM bank_transactions
+    UNION ALL SELECT account_id, type_id, amount, transaction_date FROM {GOOD_TRANSACTION_LINES}
+    UNION ALL SELECT source_account_id, 3, amount, requested_at FROM {REQUESTS} WHERE valid
+"""
+
+SERVE_REPORTS_FROM_LIVE_LEDGER = f"WITH live_transactions AS ({_LIVE_TRANSACTIONS})" + _ALL.join(
+    f"""
+SELECT '{stage}' AS stage, '{report}' AS report, {subject}::VARCHAR AS subject, txn_count, total_amount
+FROM ({sql.replace("bank_transactions", table)})
+"""
+    for stage, table in (("stored", "bank_transactions"), ("current", "live_transactions"))
+    for report, subject, sql in (
+        ("top_depositors", "user_id", reports.TOP_DEPOSITORS),
+        ("top_customers_by_volume", "user_id", reports.TOP_CUSTOMERS_BY_VOLUME),
+        ("monthly_deposit_trend", "month", reports.MONTHLY_DEPOSIT_TREND),
+    )
+)

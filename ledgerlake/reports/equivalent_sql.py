@@ -1,6 +1,7 @@
 """What each report returns, in DuckDB SQL over views named after the tables."""
 
 from ledgerlake.functions.equivalent_sql import MEAN, MONTH, TOTALS_BY_TYPE, VOLUME, ratio
+from ledgerlake.model import ACCOUNTS, TRANSACTIONS, USERS
 from ledgerlake.sources.equivalent_sql import BOOKED, OWNED
 
 TRANSACTIONS_WITH_OWNER = f"""
@@ -177,3 +178,65 @@ FROM stock_market s LEFT JOIN (
 ) ON stock_market_id = s.id
 GROUP BY s.id, stock_name, evolution_daily, unit_value
 """
+
+CUSTOMER_BALANCE_HISTORY = f"""
+WITH stored AS (
+    SELECT owner AS user_id, sum(balance) AS balance, sum(overdrawn_limit) AS allowed FROM bank_accounts GROUP BY 1
+),
+moves AS (
+    SELECT owner AS user_id, transaction_date::DATE AS day, if(type_id = 2, amount, -amount) AS net, 0 AS received
+    FROM {BOOKED} WHERE type_id IN (1, 2, 3)
+    UNION ALL
+    SELECT user_destination_id, t.transaction_date::DATE, t.amount, t.amount
+    FROM {BOOKED} t JOIN transaction_details d ON d.transaction_id = t.id AND kind = 'transfer' AND type_id = 3
+    QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY d.id) = 1
+),
+calendar AS (
+    SELECT user_id,
+           unnest(generate_series(date_trunc('month', min(day)), last_day(max(day)), INTERVAL 1 DAY))::DATE AS day
+    FROM moves GROUP BY user_id
+),
+days AS (
+    SELECT *, balance + net - sum(net) OVER (PARTITION BY user_id ORDER BY day DESC) AS cash
+    FROM (
+        SELECT user_id, day, coalesce(sum(net), 0) AS net, coalesce(sum(received), 0) AS received
+        FROM calendar LEFT JOIN moves USING (user_id, day) GROUP BY user_id, day
+    ) JOIN stored USING (user_id)
+)
+SELECT user_id, strftime(day, '%Y-%m') AS month, sum(received) AS received_total,
+       first(cash - net ORDER BY day) AS opening_balance, last(cash ORDER BY day) AS closing_balance,
+       min(cash) AS min_balance, {ratio("sum(cash)", "count(*)")} AS avg_balance,
+       count(*) FILTER (cash < -allowed)::INT AS breach_days
+FROM days GROUP BY user_id, month
+"""
+
+RECURRING_PAYMENTS = """
+WITH months AS (
+    SELECT account_id, type_id, amount, least(day(transaction_date), 28)::INT AS due_day,
+           date_trunc('month', transaction_date) AS start, count(*) AS n
+    FROM bank_transactions WHERE type_id IN (1, 2, 3) AND amount > 0 GROUP BY ALL
+),
+marked AS (
+    SELECT *, start - INTERVAL 1 MONTH IS DISTINCT FROM lag(start) OVER series AS opens
+    FROM months WINDOW series AS (PARTITION BY account_id, type_id, amount, due_day ORDER BY start)
+)
+SELECT account_id, type_id, amount, due_day, strftime(min(start), '%Y-%m') AS first_month,
+       strftime(max(start), '%Y-%m') AS last_month, count(*)::INT AS month_count, sum(n)::BIGINT AS txn_count,
+       max(start) + INTERVAL 2 MONTH <= (SELECT max(transaction_date) FROM bank_transactions) AS lapsed
+FROM (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY account_id, type_id, amount, due_day ORDER BY start) AS run FROM marked
+)
+GROUP BY account_id, type_id, amount, due_day, run HAVING count(*) >= 3
+"""
+
+PROFILE_COLUMN_SELECTIVITY = "\nUNION ALL\n".join(
+    f"""
+SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
+       coalesce(max(matches), 0) AS top_count, count(DISTINCT value) / nullif(count(value), 0) AS selectivity,
+       avg(nullif(matches, 0)) AS expected_matches
+FROM (SELECT "{column}" AS value, count("{column}") OVER (PARTITION BY "{column}") AS matches FROM {table.name})
+"""
+    for table in (USERS, ACCOUNTS, TRANSACTIONS)
+    for column in table.columns
+)

@@ -277,6 +277,8 @@ def _history(dice):
     for id, (sender, recipient) in enumerate(permutations(range(1, 6), 2), start=100):
         transactions.append(transaction(id, sender, 3, dice.choice([5000, "5000.01", 9000]), dice.time()))
         details.append({**transactions[-1], "transaction_id": id, "kind": "transfer", "user_destination_id": recipient})
+    for id, month in enumerate([1, 2, 3, 3, 5, 6, 7, 8], start=200):
+        transactions.append(transaction(id, 6, 2, 250, datetime(2024, month, 1) - timedelta(hours=1)))
     for rows in (details, audits):
         for row, id in zip(rows, dice.sample(range(1, 10_000), len(rows))):
             row["id"] = id

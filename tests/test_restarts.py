@@ -10,7 +10,17 @@ from ledgerlake.jobs import all_jobs
 from ledgerlake.plans import report_suite
 from ledgerlake.plans.database import create_ledger_database
 from ledgerlake.plans.report_suite import SUITE, run_report_suite
-from tests.support import Stop, assert_same_rows, equivalent_sql, run_sql, stopping_at, tuples
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    equivalent_sql,
+    run_sql,
+    stopping_at,
+    transaction,
+    tuples,
+    write_ledger,
+    write_rows,
+)
 
 JOBS = all_jobs()
 ONE_STEP = [
@@ -25,7 +35,10 @@ ONE_STEP = [
     "screen_transfer_batches",
     "apply_balance_deltas",
     "append_audit",
+    "merge_duplicate_customers",
 ]
+# A second run of these reports that it found nothing left to do.
+SELF_CANCELLING = ["upsert_users", "upsert_stock_quotes", "revalue_holdings", "repair_transaction_details"]
 SEVERAL_STEPS = {"refresh_monthly_summary": 2, "load_ledger_with_integrity": 4, "run_ledger_end_to_end": 7}
 
 
@@ -36,7 +49,7 @@ def stored_values(spark, output):
     return {name: rows.select(F.count("*"), F.sum(F.hash("*"))).first() for name, rows in tables.items()}
 
 
-@pytest.mark.parametrize("name", [*ONE_STEP, "upsert_users", "upsert_stock_quotes", "revalue_holdings"])
+@pytest.mark.parametrize("name", ONE_STEP + SELF_CANCELLING)
 def test_a_stop_publishes_nothing_and_a_second_run_changes_nothing(spark, awkward, tmp_path, name):
     job, expected = JOBS[name], run_sql(awkward, equivalent_sql(JOBS[name]))
     with stopping_at(1), pytest.raises(Stop):
@@ -109,3 +122,19 @@ def test_creating_the_database_again_adds_only_what_is_missing(spark, awkward, t
         assert_same_rows(spark.table("bank.withdrawal"), run_sql(awkward, withdrawals))
     finally:
         spark.sql("DROP DATABASE bank CASCADE")
+
+
+def test_the_suite_notices_a_rewritten_file_and_a_filtered_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_suite, "REPORTS", (report_suite.kpi_dashboard,))
+    source = write_ledger(tmp_path / "source", bank_transactions=[transaction(1, 1, 2, 5), transaction(2, 1, 2, 6)])
+
+    def total_amount(ledger):
+        run_report_suite(spark, ledger, tmp_path / "output")
+        return dict(tuples(TableStore(spark, tmp_path / "output").read("kpi_dashboard")))["total_amount"]
+
+    assert total_amount(source) == "11.00"
+    (file,) = (source / "bank_transactions.parquet").iterdir()
+    write_rows(file, "bank_transactions", [transaction(1, 1, 2, 5), transaction(2, 1, 2, 7)])
+    assert total_amount(source) == "12.00"
+    filtered = Ledger(spark, source).transactions.where("id = 1")
+    assert total_amount(Ledger(spark, source, tables={"bank_transactions": filtered})) == "5.00"

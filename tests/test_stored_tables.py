@@ -9,15 +9,24 @@ import pytest
 
 from ledgerlake import Ledger, TableStore
 from ledgerlake.integrity.constraints import check_foreign_keys
+from ledgerlake.integrity.repairs import (
+    ABSORBED_CUSTOMERS,
+    DETAIL_QUARANTINE,
+    merge_duplicate_customers,
+    repair_transaction_details,
+)
 from ledgerlake.loading import inserts, layout
 from ledgerlake.loading.summaries import MONTHLY_SUMMARY, merge_monthly_increment, refresh_monthly_summary
 from ledgerlake.loading.upserts import upsert_stock_quotes, upsert_users
 from ledgerlake.plans.database import load_ledger_with_integrity
+from ledgerlake.plans.end_to_end import run_ledger_end_to_end
+from ledgerlake.plans.live_reports import serve_reports_from_live_ledger
 from ledgerlake.posting import transfers
 from ledgerlake.posting.equivalent_sql import APPEND_AUDIT, JOURNAL_TRANSFERS, SCREEN_TRANSFER_BATCHES
 from ledgerlake.posting.in_order import post_transfers_in_order
 from ledgerlake.posting.movements import append_audit
 from ledgerlake.posting.revaluation import revalue_holdings
+from ledgerlake.reports.customers import top_depositors
 from ledgerlake.sources.equivalent_sql import REQUESTS, TRANSACTION_LINES
 from tests.support import (
     NOON,
@@ -83,7 +92,7 @@ def test_a_request_is_posted_once_even_by_different_jobs(spark, source, output):
     )
     transfers.post_transfers(spark, source, output)
     deliver(source, "transfer_requests", [transfer_request(5, 1, 2, 250), transfer_request(4, 2, 1, 100)])
-    assert tuples(post_transfers_in_order(spark, source, output)) == [(4, "committed", 150)]
+    assert tuples(post_transfers_in_order(spark, source, output)) == [(4, "committed", 150, 2, 2)]
     balances = tuples(transfers.post_transfers(spark, source, output), "account_id", "balance_after")
     assert sorted(balances) == [(1, 850), (2, 150)]
 
@@ -200,16 +209,16 @@ def test_the_checked_load_leaves_no_orphan_and_names_each_failing_column(spark,
 
 def test_the_layout_prunes_folders_and_keeps_accounts_and_owners_together(spark, awkward, output, capsys):
     layout.write_query_layout(spark, awkward, output)
-    stored = TableStore(spark, output).read(layout.TRANSACTIONS_BY_MONTH)
+    stored = TableStore(spark, output).read("bank_transactions")
     original = Ledger(spark, awkward).transactions
     assert_same_rows(stored.select(original.columns), original)
 
     stored.where("month = '2024-03' AND type_id = 2").explain("formatted")
     (filters,) = (text for text in capsys.readouterr().out.splitlines() if text.startswith("PartitionFilters"))
     assert "2024-03" in filters and "type_id" in filters
-    for table, column in [(layout.TRANSACTIONS_BY_MONTH, "account_id"), (layout.ACCOUNTS_BY_OWNER, "owner")]:
+    for table, column in [("bank_transactions", "account_id"), ("bank_accounts", "owner")]:
         files = [
-            pq.ParquetFile(path).read()[column].to_pylist() for path in output.glob(f"data/{table}-*/**/*.parquet")
+            pq.ParquetFile(path).read()[column].to_pylist() for path in output.glob(f"data/*{table}-*/**/*.parquet")
         ]
         assert files and all(values == sorted(values) for values in files)
 
@@ -222,3 +231,81 @@ def test_a_replayed_increment_changes_nothing_and_a_late_row_updates_its_month(s
     for up_to_id in (1, 2, 2, 1):
         merge_monthly_increment(store, Ledger(spark, source), up_to_id)
     assert tuples(store.read(MONTHLY_SUMMARY)) == [(1, "2024-01", 2, 2, 14, 4, 10)]
+
+
+def test_reports_prune_a_layout_that_later_loads_and_postings_keep(spark, source, output, capsys):
+    write_ledger(
+        source,
+        bank_users=[user(1)],
+        bank_accounts=[account(1)],
+        bank_transactions=[transaction(1, 1, 2, 10), transaction(2, 1, 1, 99)],
+        transfer_requests=[transfer_request(1, 1, 1, 7)],
+    )
+    serve_reports_from_live_ledger(spark, source, output)
+    files = set(TableStore(spark, output).ledger().transactions.inputFiles())
+    late = json_line(1, "bank_transactions", account_id=1, type_id=2, amount=5, transaction_date="2023-11-30 23:59:59")
+    deliver(source, "load_rows", [late])
+    volumes = serve_reports_from_live_ledger(spark, source, output).where("report = 'top_customers_by_volume'")
+    assert sorted(tuples(volumes, "stage", "total_amount")) == [("current", 121), ("stored", 109)]
+
+    ledger = TableStore(spark, output).ledger()
+    (added,) = set(ledger.transactions.inputFiles()) ^ files
+    assert "/month=2023-11/type_id=2/" in added
+    report = top_depositors(spark, ledger)
+    report.explain("formatted")
+    plan = capsys.readouterr().out.splitlines()
+    assert any(text.startswith("PartitionFilters") and "type_id" in text for text in plan)
+    assert tuples(report, "txn_count", "total_amount") == [(2, 15)]
+
+
+def test_screening_again_keeps_the_decisions_of_posted_batches(spark, source, output):
+    requests = [transfer_request(1, 1, 2, 60), transfer_request(2, 2, 1, 50), transfer_request(3, 1, 2, 999)]
+    accounts = [account(1, balance=100), account(2)]
+    write_ledger(source, bank_users=[user(1)], bank_accounts=accounts, transfer_requests=requests)
+
+    def screen():
+        decisions = transfers.screen_transfer_batches(spark, source, output)
+        return sorted(tuples(decisions, "batch_id", "request_count", "decision"))
+
+    assert screen() == [(1, 1, "accepted"), (2, 1, "overdraft"), (3, 1, "overdraft")]
+    accepted = TableStore(spark, output).read(transfers.ACCEPTED_REQUESTS)
+    transfers.post_transfers(spark, Ledger(spark, source, tables={"transfer_requests": accepted}), output)
+    assert screen() == [(1, 1, "accepted"), (2, 1, "accepted"), (3, 1, "overdraft")]
+    assert sorted(tuples(TableStore(spark, output).read(transfers.ACCEPTED_REQUESTS), "request_id")) == [(1,), (2,)]
+
+
+def test_a_finished_run_posts_the_requests_that_arrive_later(spark, source, output):
+    write_ledger(source, bank_users=[user(1)], bank_accounts=[account(1), account(2)])
+    run_ledger_end_to_end(spark, source, output)
+    deliver(source, "transfer_requests", [transfer_request(1, 1, 2, 5)])
+    totals = tuples(run_ledger_end_to_end(spark, source, output), "stage", "txn_count", "overdrawn_accounts")
+    assert totals == [("loaded", 0, 0), ("posted", 1, 1)]
+
+
+def test_repairs_keep_what_they_remove_and_move_every_reference(spark, source, output):
+    def detail(id, kind, amount):
+        return {**transaction(id, 1, 3, amount), "transaction_id": 1, "kind": kind, "user_destination_id": 2}
+
+    write_ledger(
+        source,
+        bank_users=[user(1), user(2, email="C1@éxample.com", age=40, start_date=date(2020, 1, 1))],
+        bank_accounts=[account(1, owner=2, balance=3, stock_value=4), account(2, owner=9)],
+        bank_transactions=[transaction(1, 1, 3, 10), transaction(2, 1, 1, 20), transaction(3, 1, 3, 30)],
+        transaction_details=[detail(5, "Transfer", 10), detail(6, "transfer", 11), detail(7, "transfer", 10)],
+        audit_logs=[{"id": 1, "user_id": 2, "type": "SIGN_IN", "transaction_date": NOON}],
+    )
+    assert set(tuples(repair_transaction_details(spark, source, output), "detail_id", "action", "amount", "rate")) == {
+        (5, "removed", 10, None),
+        (6, "corrected", 10, None),
+        (7, "removed", 10, None),
+        (8, "created", 20, 1),
+        (None, "unrepairable", 30, None),
+    }
+    survivor = (1, "Customer 1", "c1@example.com", date(2020, 1, 1), None, 40, None, None, 2, 1, 7, 1, 1)
+    assert tuples(merge_duplicate_customers(spark, source, output)) == [survivor]
+
+    store = TableStore(spark, output)
+    assert sorted(tuples(store.read(DETAIL_QUARANTINE), "id", "amount")) == [(5, 10), (6, 11), (7, 10)]
+    assert sorted(tuples(store.ledger().details, "id", "amount", "user_destination_id")) == [(6, 10, 1), (8, 20, None)]
+    assert sorted(tuples(store.ledger().accounts, "id", "owner")) == [(1, 1), (2, 9)]
+    assert tuples(store.read(ABSORBED_CUSTOMERS), "id", "survivor_id") == [(2, 1)] and "audit_logs" not in store
