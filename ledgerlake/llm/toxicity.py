@@ -144,7 +144,8 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
                 cells = np.sort(hashes << 32 | owner)
                 cells = cells[np.diff(cells, prepend=-1) != 0]
                 terms, starts, texts = np.unique(cells >> 32, return_index=True, return_counts=True)
-                toxic = np.add.reduceat(batch["toxic"][piece].to_numpy()[cells.astype(np.int32)], starts, dtype=np.int64)
+                labels = batch["toxic"][piece].to_numpy()[cells.astype(np.int32)]
+                toxic = np.add.reduceat(labels, starts, dtype=np.int64)
                 yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
 
     count, share = examples.selectExpr("count(*)", "avg(toxic)").first()

@@ -34,7 +34,8 @@ def codec():
 def test_the_walk_visits_each_prefix_once(words):
     walk = list(WordTrie(words).walk())
     assert sorted(word for word, _ in walk) == sorted(words)
-    assert all(shared == len(commonprefix([before, word])) for (before, _), (word, shared) in zip([(b"", 0), *walk], walk))
+    for (before, _), (word, shared) in zip([(b"", 0), *walk], walk):
+        assert shared == len(commonprefix([before, word]))
     prefixes = {word[:end] for word in words for end in range(1, len(word) + 1)}
     assert sum(len(word) - shared for word, shared in walk) == len(prefixes)
 
@@ -72,7 +73,8 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, li
 
 def test_any_ids_decode_as_in_the_library(spark, library, codec):
     dice = random.Random(2)
-    lists = [[dice.choice([dice.randrange(256), dice.randrange(51_000), 50_256]) for _ in range(20)] for _ in range(200)]
+    ranges = [range(256), range(51_000), [50_256]]
+    lists = [[dice.choice(dice.choice(ranges)) for _ in range(20)] for _ in range(200)]
     rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [], [None, -1, 64]]], "ids array<int>")
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "", "a"]
     assert [text for (text,) in tuples(rows.select(codec.decode("ids")))] == expected

@@ -36,7 +36,8 @@ def test_held_out_labels_and_metadata_change_no_score(spark, tmp_path_factory, j
         bad = {id: (id % 4 == 0) ^ (flip and crc32(str(id).encode()) % folds == fold) for id in texts}
         labels = [(id, int(not is_bad), int(is_bad)) for id, is_bad in bad.items()]
         documents = [(id, text, source, source) for id, text in texts.items()]
-        return sorted(tuples(job(spark, write_corpus(tmp_path_factory.mktemp(label), documents=documents, labels=labels))))
+        folder = write_corpus(tmp_path_factory.mktemp(label), documents=documents, labels=labels)
+        return sorted(tuples(job(spark, folder)))
 
     assert scores(False, "a") == scores(True, None)
 

@@ -80,7 +80,8 @@ def assert_good_search(found, rows):
 
 @pytest.mark.parametrize("folder", ["sample", "large_sample"], indirect=True)
 def test_recall_on_the_samples(spark, folder):
-    assert_good_search(tuples(embedding_neighbours(spark, folder)), read_rows(folder, "embeddings", "vec_id", "embedding"))
+    rows = read_rows(folder, "embeddings", "vec_id", "embedding")
+    assert_good_search(tuples(embedding_neighbours(spark, folder)), rows)
 
 
 def test_recall_with_unequal_norms_copies_and_many_tiles(spark, no_broadcast):

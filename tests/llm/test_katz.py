@@ -27,7 +27,9 @@ def plain_katz(texts, order):
     for size in range(1, order + 1):
         for context, word in (ngram for text in texts for ngram in ngrams(text, size)):
             after[context][word] += 1
-    counts = [Counter(n for key, seen in after.items() if len(key) == size for n in seen.values()) for size in range(order)]
+    counts = [Counter() for _ in range(order)]
+    for context, seen in after.items():
+        counts[len(context)].update(seen.values())
     discounts = [dict(enumerate(good_turing_discounts(each, 5), 1)) for each in counts]
 
     @cache

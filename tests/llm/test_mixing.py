@@ -18,7 +18,8 @@ def reshared_targets(sizes):
     weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1])))
     full = {}
     while True:
-        left, weight = 1.5 * sum(sizes.values()) - sum(full.values()), sum(weights[name] for name in sizes.keys() - full)
+        left = 1.5 * sum(sizes.values()) - sum(full.values())
+        weight = sum(weights[name] for name in sizes.keys() - full)
         targets = {name: left * weights[name] / weight for name in sizes.keys() - full}
         if not (over := {name: 2 * sizes[name] for name in targets if targets[name] > 2 * sizes[name]}):
             return targets | full
@@ -35,7 +36,8 @@ def odd_sources(tmp_path_factory):
 
 @pytest.mark.parametrize("folder", ["sample", "odd_sources"], indirect=True)
 def test_each_source_comes_within_half_a_document_of_its_target(spark, folder):
-    documents = {id: (len(words_of(text)), name) for id, text, name in read_rows(folder, "documents", "doc_id", "text", "source")}
+    given = read_rows(folder, "documents", "doc_id", "text", "source")
+    documents = {id: (len(words_of(text)), name) for id, text, name in given}
     sizes, largest, taken = Counter(), Counter(), Counter()
     for size, name in documents.values():
         sizes[name] += size
@@ -49,7 +51,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, folder):
     assert all(abs(taken[name] - targets[name]) <= largest[name] / 2 + 1e-6 for name in sizes)
 
 
-@pytest.mark.parametrize(("population", "marked", "draws"), [(20, 7, 9), (10, 9, 8), (5, 5, 2), (0, 0, 0), (4000, 900, 2000)])
+@pytest.mark.parametrize(
+    ("population", "marked", "draws"), [(20, 7, 9), (10, 9, 8), (5, 5, 2), (0, 0, 0), (4000, 900, 2000)]
+)
 def test_draws_follow_the_hypergeometric_distribution(spark, population, marked, draws):
     arguments = (F.lit(value).cast("bigint") for value in (population, marked, draws))
     outcomes = spark.range(20_000).groupBy(hypergeometric(*arguments, F.col("id"))).count()

@@ -16,13 +16,14 @@ from tests.support import tuples
 
 WORDS = ["summer", "horse", "stored", "correct"]
 MODEL, SCANNER = GuessModel(WORDS), SecretScanner(WORDS)
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 HEX = "0123456789abcdef01234567"
 ACCESS = "AKIA" + "MADEUP00" * 2
 
 
 def fixed_findings(text):
     patterns = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("assign", ASSIGNMENT, 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
@@ -52,7 +53,7 @@ def test_each_pattern_is_recognised(value, expected):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["horse", "pass", "word", "1999", "12", "qwe", "rty", "ab", "X", "!", "é"]), max_size=6))
+@given(st.lists(st.sampled_from("horse pass word 1999 12 qwe rty ab X ! é".split()), max_size=6))
 def test_no_segmentation_is_cheaper(parts):
     value = "".join(parts)
     patterns = list(MODEL.patterns(value))

@@ -41,13 +41,16 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark):
         site, ending, topic = re.findall("[a-z]+", url)[1:]
         return sorted([f"host:{site}", f"host:{ending}", f"path:{topic}"])
 
-    counts = Counter((part, verdict) for url, verdict in rows for n in (1, 2, 3) for part in combinations(tokens(url), n))
+    counts = Counter(
+        (part, verdict) for url, verdict in rows for size in (1, 2, 3) for part in combinations(tokens(url), size)
+    )
     rules = [Rule(*key, n, n / (counts[key[0], "allow"] + counts[key[0], "block"])) for key, n in counts.items()]
     strong = [rule for rule in rules if rule.support >= 30 and rule.confidence >= 0.9]
     needless = {
         rule
         for rule, other in product(strong, strong)
-        if set(other.tokens) < set(rule.tokens) and other.verdict == rule.verdict and other.confidence >= rule.confidence
+        if set(other.tokens) < set(rule.tokens) and other.verdict == rule.verdict
+        if other.confidence >= rule.confidence
     }
     ignored = [(None, "block"), (rows[0][0], None), (rows[0][0], "maybe")]
     labelled = spark.createDataFrame(rows + ignored, "url string, verdict string").selectExpr("*", "1 AS tokens")
@@ -63,7 +66,8 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark):
 def test_a_very_long_repeated_url_is_mined_and_matched_to_its_end(spark):
     words = ["".join(letters) for letters in product("abcdefghij", repeat=2)]
     long_url = "http://long.biz/" + "/".join(words)
-    labelled = spark.createDataFrame([(long_url, "block")] * 9 + [("http://long.biz/", "allow")] * 9, ["url", "verdict"])
+    rows = [(long_url, "block"), ("http://long.biz/", "allow")] * 9
+    labelled = spark.createDataFrame(rows, ["url", "verdict"])
     rules = mine_url_rules(labelled)
     assert sorted(rule.tokens for rule in rules) == [(f"path:{word}",) for word in words]
     unseen = spark.createDataFrame([("http://other.biz/" + "filler/" * 50_000 + "jj",)], ["url"])
