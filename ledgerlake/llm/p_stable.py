@@ -3,7 +3,8 @@
 One more component lifts all vectors onto a sphere, where the largest inner product is the smallest
 distance (Neyshabur and Srebro, 2015). A hash function cuts a random line into slots. A query visits its
 own bucket and those one slot away on some lines, in order of how close it lies to the slots' edges.
-What the tables find is merged and ranked by its exact inner product.
+What the tables find is merged and ranked by its exact inner product. The first table is searched ahead of
+the others, which then pass on only what can still enter the result.
 """
 
 from __future__ import annotations
@@ -60,16 +61,19 @@ class PStableHash:
 
 
 def _nearest(
-    query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, floor: float = -np.inf
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best k of the vectors but the query's own. Finalists are summed in a fixed order, so that copies tie."""
+    """The best k vectors that reach the floor, but for the query's own.
+
+    Finalists are summed again in a fixed order, so that copies tie and every task gives a pair the same score.
+    """
     if len(ids) > k + 1:
         rough = vectors @ query
-        finalists = rough >= np.partition(rough, -k - 1)[-k - 1] - 1e-9 * np.abs(rough).max()
+        finalists = rough >= max(floor, np.partition(rough, -k - 1)[-k - 1]) - 1e-9 * np.abs(rough).max()
         ids, vectors = ids[finalists], vectors[finalists]
     scores = np.cumsum(vectors * query, axis=1)[:, -1]
     order = np.lexsort((ids, -scores))
-    order = order[ids[order] != query_id][:k]
+    order = order[(ids[order] != query_id) & (scores[order] >= floor)][:k]
     return np.full(len(order), query_id), ids[order], scores[order]
 
 
@@ -133,7 +137,7 @@ def _entries(vectors: DataFrame, family: PStableHash, shards: int, probes: int,
 def _search_tiles(tiles: Tiles, dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
     """Each visitor's best k among the members that have one of its keys, or among all if its keys are null."""
     ids, vectors = tiles.rows["id"].to_numpy(), as_rows(tiles.rows["vector"], dimensions)
-    keys = tiles.rows["keys"].combine_chunks()
+    keys, floors = tiles.rows["keys"].combine_chunks(), tiles.rows["floor"].fill_null(-np.inf).to_numpy()
     for visitors, members in tiles.each():
         homes = keys.take(members).flatten().to_numpy()
         members, homes, found = members[np.argsort(homes)], np.sort(homes), []
@@ -142,7 +146,7 @@ def _search_tiles(tiles: Tiles, dimensions: int, k: int) -> Iterator[pa.RecordBa
             if probed is not None:
                 starts = np.searchsorted(homes, probed)
                 met = members[expand_ranges(starts, np.searchsorted(homes, probed, "right") - starts)]
-            found.append(_nearest(ids[visitor], vectors[visitor], ids[met], vectors[met], k))
+            found.append(_nearest(ids[visitor], vectors[visitor], ids[met], vectors[met], k, floors[visitor]))
         yield from _found_rows(found)
 
 
@@ -183,25 +187,30 @@ def nearest_neighbours(
         count, radius, dimensions = vectors.select(
             F.count_if(is_stored), F.max(F.when(is_stored, _norm("vector"))), F.max(F.size("vector"))
         ).first()
+        nothing = spark.range(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score").limit(0)
         if not count:
-            return _ranked(spark.createDataFrame([], _FOUND), k)
+            return nothing
 
         sample = asked.orderBy(F.xxhash64("id"), "id").limit(tuning_queries).toArrow()
         neighbours = _true_neighbours(stored, sample, dimensions, k, tile_rows)
         family = _tuned(PStableHash(dimensions, radius, tables, count.bit_length()), sample, neighbours, probes, recall)
         shards = -(-2 * count // tile_rows)
         index = materialize(_entries(stored, family, shards, 1, are_queries=False))
+        visits = materialize(_entries(asked, family, shards, probes, are_queries=True))
 
-        def search(members: DataFrame, visitors: DataFrame) -> DataFrame:
+        def search(members: DataFrame, visitors: DataFrame, found: DataFrame) -> DataFrame:
+            floors = found.where(f"rank = {k}").selectExpr("query_id AS id", "true AS is_visitor", "score AS floor")
             rows = tiled(_in_roles(members, visitors).withColumn("is_member", is_stored), tile_rows)
-            compare = partial(_search_tiles, dimensions=dimensions, k=k)
-            return keep(_ranked(map_tiles(rows.join(vectors, ["id", "is_visitor"]), compare, _FOUND), k))
-
-        found = search(index, materialize(_entries(asked, family, shards, probes, are_queries=True)))
-        satisfied = found.where(F.col("rank") == k).select("query_id")
-        short = materialize(asked.select("id").join(satisfied.toDF("id"), "id", "left_anti"))
+            rows = rows.join(vectors.join(floors, ["id", "is_visitor"], "left"), ["id", "is_visitor"])
+            more = map_tiles(rows, partial(_search_tiles, dimensions=dimensions, k=k), _FOUND)
+            return _ranked(more.union(found.drop("rank")), k)
+
+        in_first_table = F.col("bucket") < shards
+        found = materialize(search(index.where(in_first_table), visits.where(in_first_table), nothing))
+        found = keep(search(index.where(~in_first_table), visits.where(~in_first_table), found))
+        satisfied = found.where(F.col("rank") == k).selectExpr("query_id AS id")
+        short = materialize(asked.select("id").join(satisfied, "id", "left_anti"))
         if short.isEmpty():
             return found
         everywhere = short.selectExpr("id", f"explode(sequence(0L, {shards - 1}L))", "CAST(NULL AS array<bigint>)")
-        completed = search(index.where(F.col("bucket") < shards), everywhere)
-        return found.join(satisfied, "query_id", "left_semi").union(completed)
+        return keep(search(index.where(in_first_table), everywhere, found))
