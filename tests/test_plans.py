@@ -20,6 +20,7 @@ SLICED = {
     "duplicate_postings",
     "pass_through_alerts",
     "rank_all_customers",
+    "repair_transaction_details",
     "split_deposit_alerts",
     "withdrawal_outliers_to_date",
 }
