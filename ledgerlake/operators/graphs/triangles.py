@@ -26,5 +26,5 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     leaving = ranked.where("climbs").selectExpr("edge.src AS start", "edge AS first")
     returning = ranked.where("NOT climbs").selectExpr("edge.dst AS start", "edge AS last")
     candidates = leaving.join(returning, "start").selectExpr("first", "last", "first.dst AS src", "last.src AS dst")
-    closed = lookup(materialize(candidates.where("src != dst")), edges, ["src", "dst"])
+    closed = lookup(candidates.where("src != dst"), edges, ["src", "dst"])
     return closed.select(F.array("first", F.struct(*edges.columns), "last").alias("ring"))
