@@ -101,9 +101,12 @@ class GuessModel:
             length = period
             for end, (character, earlier) in enumerate(zip(value[period:], value), period + 1):
                 length = length + 1 if character == earlier else period
-                if (copies := length // period) > 1:
-                    if (unit := value[end - period : end]) not in unit_bits:
-                        unit_bits[unit] = self.bits(unit)
+                if (copies := length // period) < 2:
+                    continue
+                if (unit := value[end - period : end]) not in unit_bits:
+                    is_repeat_itself = unit in (unit * 2)[1:-1]
+                    unit_bits[unit] = inf if is_repeat_itself else self.bits(unit)
+                if unit_bits[unit] < inf:
                     yield Segment("repeat", end - copies * period, end, unit_bits[unit] + log2(copies))
 
     def _walks(self, value: str) -> Iterator[Segment]:
