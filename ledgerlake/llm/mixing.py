@@ -92,10 +92,8 @@ def hypergeometric(
     return F.aggregate(F.sequence(lowest, highest), start, visit, lambda state: then(state.choice))
 
 
-def _split(nodes: DataFrame, seed: int) -> DataFrame:
-    """Halve each node's range of shards, and draw the left half's blocks source by source."""
-    blocks = F.aggregate("quotas", F.lit(0).cast("bigint"), lambda so_far, quota: so_far + quota.blocks)
-    nodes = nodes.withColumns({"blocks": blocks, "half": F.expr("shards div 2")})
+def _splitter(seed: int) -> Callable[[DataFrame], DataFrame]:
+    """The step that halves each node's range of shards, and draws the left half's blocks source by source."""
 
     def draw(urn: Column, quota: Column) -> Column:
         def without(taken: Column) -> Column:
@@ -115,8 +113,14 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
     full_urn = F.expr("struct(blocks AS left, blocks * half div shards AS wanted, array()::array<bigint> AS taken)")
     left = child(F.col("shard"), F.col("half"), lambda quota, taken: quota.withField("blocks", taken))
     right = child(F.col("shard") + F.col("half"), F.col("shards") - F.col("half"), remainder)
-    drawn = nodes.withColumn("taken", F.aggregate("quotas", full_urn, draw, lambda urn: urn.taken))
-    return drawn.select(F.inline(F.array(left, right))).where("size(quotas) > 0")
+    blocks = F.aggregate("quotas", F.lit(0).cast("bigint"), lambda so_far, quota: so_far + quota.blocks)
+    drawn = F.aggregate("quotas", full_urn, draw, lambda urn: urn.taken)
+    return lambda nodes: (
+        nodes.withColumns({"blocks": blocks, "half": F.expr("shards div 2")})
+        .withColumn("taken", drawn)
+        .select(F.inline(F.array(left, right)))
+        .where("size(quotas) > 0")
+    )
 
 
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -124,8 +128,9 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     quota = F.expr("struct(source_number, blocks AS of_source, 0L AS first, blocks)")
     nodes = quotas.where("blocks > 0").agg(F.sort_array(F.collect_list(quota)).alias("quotas"))
     nodes = nodes.selectExpr("0L AS shard", f"{shards}L AS shards", "quotas")
+    split = _splitter(seed)
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _split(nodes, seed)
+        nodes = split(nodes)
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "shard")
     places = nodes.select("shard", F.inline("quotas")).withColumn(

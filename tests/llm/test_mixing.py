@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.mixing import deal_blocks, hypergeometric, named_weights, plan_mix
+from ledgerlake.llm.mixing import MAX_SOURCES, deal_blocks, hypergeometric, named_weights, plan_mix
 from ledgerlake.llm.queries import source_mix, standard_mix
 from tests.llm.support import ODD_TEXTS, frame, prose, read_rows, words_of, write_corpus
 from tests.support import tuples
@@ -99,3 +99,9 @@ def test_rows_and_files_hold_each_copy_in_its_place(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, tmp_path, rows):
     assert tuples(source_mix(spark, write_corpus(tmp_path, documents=rows))) == [(1, 0, 0, 0.0, 0)] * len(rows)
+
+
+def test_too_many_sources_are_refused_instead_of_dropped(spark):
+    documents = spark.range(MAX_SOURCES + 1).selectExpr("id AS doc_id", "'word' AS text", "string(id) AS source")
+    with pytest.raises(ValueError, match="sources"):
+        standard_mix(documents)
