@@ -92,6 +92,8 @@ def merge_duplicate_customers(spark: SparkSession, source: Source, output: Outpu
     first_given = {name: F.min_by(name, F.when(F.isnotnull(name), F.col("id"))) for name in USERS.columns}
     merged = (value.alias(name) for name, value in {**first_given, "start_date": F.min("start_date")}.items())
     with store.change() as change:
+        # The audit trail still names absorbed customers, so their ids must never be given out again.
+        change.reserve_ids(ledger, USERS.name, 0)
         survivors = materialize(users.groupBy("key").agg(*merged, F.count("*").alias("members")))
         shared = materialize(survivors.where("members > 1").selectExpr("key", "id AS survivor_id"))
         absorbed = materialize(lookup(users, shared, "key").where("id != survivor_id").drop("key"))

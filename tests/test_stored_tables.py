@@ -309,3 +309,6 @@ def test_repairs_keep_what_they_remove_and_move_every_reference(spark, source, o
     assert sorted(tuples(store.ledger().details, "id", "amount", "user_destination_id")) == [(6, 10, 1), (8, 20, None)]
     assert sorted(tuples(store.ledger().accounts, "id", "owner")) == [(1, 1), (2, 9)]
     assert tuples(store.read(ABSORBED_CUSTOMERS), "id", "survivor_id") == [(2, 1)] and "audit_logs" not in store
+
+    deliver(source, "load_rows", [json_line(1, "bank_users", name="New", email="new@example.com")])
+    assert tuples(inserts.load_users(spark, source, output), "id") == [(3,)]
