@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import interval, month_of, slot_number, slot_start
 from ledgerlake.functions.transaction_types import has_known_type, has_type
 from ledgerlake.integrity.reconciliation import OPERATION, OPERATION_KEY, audited_operations
-from ledgerlake.loading.summaries import parts_of, stored_for
 from ledgerlake.model import AUDIT_LOGS, LARGE_AMOUNT, MONEY, NEAR_LIMIT, TIME, TOTAL, TRANSACTIONS, WITHDRAWAL
 from ledgerlake.monitoring.rules import alert_reason, rule_alerts
 from ledgerlake.operators.aggregates import count, largest, recombine, smallest, summarise
@@ -22,6 +21,7 @@ from ledgerlake.sources.scratch import Output, materialize
 from ledgerlake.sources.store import Change, Layout, Merge, TableStore
 from ledgerlake.sources.views import account_keys, volume
 from ledgerlake.streaming.runner import CATCH_UP, Pace, run_stream
+from ledgerlake.streaming.state import TouchedDays, stored_for
 
 FRAUD_ALERTS = "fraud_alerts"
 AUDIT_GAPS = "audit_gaps"
@@ -32,17 +32,6 @@ BURSTS = "activity_bursts"
 _ACROSS_MONTHS = "across-months"
 
 
-def _span(rows: DataFrame, low: Column, high: Column) -> list[Column]:
-    """The least of one value and the greatest of another, as constants by which a scan can skip sorted files."""
-    ends = rows.agg(F.min(low).alias("low"), F.max(high).alias("high"))
-    as_text = ends.selectExpr("string(low)", "string(high)").first()
-    return [F.lit(text).cast(field.dataType) for text, field in zip(as_text, ends.schema)]
-
-
-def _in_span(rows: DataFrame, column: str) -> Column:
-    return F.col(column).between(*_span(rows, F.col(column), F.col(column)))
-
-
 def stream_suspicious_transactions(
     spark: SparkSession,
     source: Source,
@@ -81,23 +70,23 @@ def stream_audit_gaps(
     store = TableStore(spark, output)
     ledger = store.ledger(source)
     measures, month = {"txn_count": count(~F.col("is_audit")), "audit_count": count(F.col("is_audit"))}, month_of()
-    sums = Merge(OPERATION, {name: f"sum({name})" for name in measures})
+    sums = Merge([*OPERATION, "day"], {name: f"sum({name})" for name in measures})
     newest = {name: f"max_by({name}, txn_count + audit_count)" for name in (*measures, "status")}
     gaps = Merge(OPERATION, newest, where="txn_count != audit_count")
     status = F.expr("IF(txn_count > audit_count, 'unaudited', 'no_transaction')")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.arrange(OPERATION_COUNTS, Layout(order=OPERATION_KEY))
-        counts = change.increment(OPERATION_COUNTS, summarise(batch, OPERATION, measures), sums, month).result()
+        change.arrange(OPERATION_COUNTS, Layout(order=["day"]))
+        counts = summarise(batch, OPERATION, measures).withColumn("day", F.col("transaction_date").cast("date"))
+        counts = change.increment(OPERATION_COUNTS, counts, sums, month).result()
         changed = counts.where(gaps.where)
         if AUDIT_GAPS in store:
-            months = parts_of(counts, month)
-            earlier_gaps = stored_for(store, AUDIT_GAPS, counts.select(*OPERATION_KEY), months)
+            days = TouchedDays(counts, F.col("day"), F.col("day"))
+            earlier_gaps = stored_for(store, AUDIT_GAPS, counts.select(*OPERATION_KEY), days.months)
             watched = materialize(stack([changed, earlier_gaps]).select(*OPERATION_KEY).distinct())
-            history = stack([counts, store.increments(OPERATION_COUNTS, months)])
-            history = history.where(_in_span(watched, "transaction_date"))
+            history = stack([counts, store.increments(OPERATION_COUNTS, days.months).where(days.meet())])
             changed = sums.combine(lookup(history, watched, OPERATION_KEY, "left_semi"))
-        change.increment(AUDIT_GAPS, changed.withColumn("status", status), gaps, month)
+        change.increment(AUDIT_GAPS, changed.drop("day").withColumn("status", status), gaps, month)
 
     transactions = ledger.stream(TRANSACTIONS.name, pace.files_per_batch).where(has_known_type())
     audits = audited_operations(ledger.stream(AUDIT_LOGS.name, pace.files_per_batch)).where("amount IS NOT NULL")
@@ -123,14 +112,11 @@ def stream_withdrawal_velocity(
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    key, reach, month = ["account_id", "slot"], steps_per_window - 1, month_of("slot_start")
-    slots = Merge([*key, "slot_start"], {name: f"sum({name})" for name in volume()})
+    key, reach = ["account_id", "slot"], steps_per_window - 1
+    slots = Merge([*key, "day"], {name: f"sum({name})" for name in volume()})
     figures = ("window_end", *volume(), "withdrawal_limit")
     newest = Merge(["account_id", "window_start"], {name: f"max({name})" for name in figures})
 
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("slot_start", slot_start(F.col("slot"), step))
-
     def alerts(totals: DataFrame) -> DataFrame:
         # Only a slot with enough withdrawals around it can be in an alert, so only those are copied into windows.
         nearby = Window.partitionBy("account_id").orderBy("slot").rangeBetween(-reach, reach)
@@ -154,14 +140,16 @@ def stream_withdrawal_velocity(
         )
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.arrange(WITHDRAWAL_SLOTS, Layout(order=["slot"]))
-        new = change.increment(WITHDRAWAL_SLOTS, dated(summarise(batch, key, volume())), slots, month).result()
+        change.arrange(WITHDRAWAL_SLOTS, Layout(order=["day", "account_id"]))
+        day = slot_start(F.col("slot"), step).cast("date")
+        new = summarise(batch, key, volume()).withColumn("day", day)
+        new = change.increment(WITHDRAWAL_SLOTS, new, slots, month_of("day")).result()
         totals = new.withColumn("is_new", F.lit(True))
         if WITHDRAWAL_SLOTS in store:
             around = F.explode(F.sequence(F.col("slot") - reach, F.col("slot") + reach)).alias("slot")
             near = materialize(new.select("account_id", around).distinct())
-            earlier = stored_for(store, WITHDRAWAL_SLOTS, near, parts_of(dated(near), month))
-            totals = stack([totals, earlier.where(_in_span(near, "slot"))])
+            days = TouchedDays(near, day, day)
+            totals = stack([totals, stored_for(store, WITHDRAWAL_SLOTS, near, days.months, days.meet())])
         change.increment(VELOCITY_ALERTS, alerts(totals), newest)
 
     withdrawals = (
@@ -192,7 +180,9 @@ def stream_activity_bursts(
     """
     store = TableStore(spark, output)
     measures = {"first_at": smallest("transaction_date"), "last_at": largest("transaction_date"), **volume()}
-    merge = Merge(["account_id", "first_at", "last_at"], {name: f"sum({name})" for name in volume()}, "txn_count != 0")
+    dates = {"first_day": F.col("first_at").cast("date"), "last_day": F.col("last_at").cast("date")}
+    sums = {name: f"sum({name})" for name in volume()}
+    merge = Merge(["account_id", "first_at", "last_at", *dates], sums, where="txn_count != 0")
     reach = f"INTERVAL {int(gap.total_seconds())} SECONDS"
     first_month, last_month = month_of(f"first_at - {reach}"), month_of(f"last_at + {reach}")
     part = F.when(first_month == last_month, first_month).otherwise(_ACROSS_MONTHS)
@@ -206,23 +196,23 @@ def stream_activity_bursts(
         return shaped(
             recombine(numbered, ["account_id", "burst"], measures),
             f"account_id bigint, first_at {TIME}, last_at {TIME}, txn_count bigint, total_amount {TOTAL}",
-        )
+        ).withColumns(dates)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.arrange(BURSTS, Layout(order=["first_at"]))
+        change.arrange(BURSTS, Layout(order=["first_day", "account_id"]))
         slot = slot_number("transaction_date", gap).alias("slot")
         pieces = summarise(batch, ["account_id", slot], measures).drop("slot")
         if BURSTS not in store:
             change.append(BURSTS, joined(pieces), part)
             return
         pieces = materialize(pieces)
-        earliest, latest = _span(pieces, F.col("first_at") - interval(gap), F.col("last_at") + interval(gap))
-        accounts, months = materialize(pieces.select("account_id").distinct()), parts_of(pieces, month_of("first_at"))
-        near = stored_for(store, BURSTS, accounts, months | parts_of(pieces, month_of("last_at")) | {_ACROSS_MONTHS})
-        before = materialize(merge.current(near.where((F.col("last_at") >= earliest) & (F.col("first_at") <= latest))))
+        days = TouchedDays(pieces, F.col("first_at") - interval(gap), F.col("last_at") + interval(gap))
+        accounts = materialize(pieces.select("account_id").distinct())
+        near = stored_for(store, BURSTS, accounts, days.months | {_ACROSS_MONTHS}, days.meet(*dates))
+        before = materialize(merge.current(near))
         cancelled = before.withColumns({name: -F.col(name) for name in volume()})
         change.increment(BURSTS, merge.current(stack([joined(stack([pieces, before])), cancelled])), merge, part)
 
     transactions = store.ledger(source).stream(TRANSACTIONS.name, pace.files_per_batch)
     run_stream(store, BURSTS, transactions.select("account_id", "amount", "transaction_date"), apply, pace, gap=gap)
-    return store.read(BURSTS).where(F.col("txn_count") >= min_count)
+    return store.read(BURSTS).where(F.col("txn_count") >= min_count).drop(*dates)

@@ -23,7 +23,7 @@ from ledgerlake.model import (
     VALUATION,
     WITHDRAWAL,
 )
-from ledgerlake.loading.summaries import StoredSummary, parts_of, stored_for
+from ledgerlake.loading.summaries import StoredSummary, parts_of
 from ledgerlake.operators.aggregates import count, largest, recombine, summarise, summarise_through, total
 from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.operators.joins import lookup
@@ -34,6 +34,7 @@ from ledgerlake.sources.scratch import Output, materialize
 from ledgerlake.sources.store import Change, Merge, TableStore
 from ledgerlake.sources.views import account_owners, amount_moments, volume_and_range, with_month
 from ledgerlake.streaming.runner import CATCH_UP, Pace, run_stream
+from ledgerlake.streaming.state import stored_for
 
 DAILY_KPIS = "daily_kpis"
 MONTHLY_DEPOSITS, DEPOSITORS = "monthly_deposits", "monthly_depositors"
