@@ -1,7 +1,7 @@
-"""Counting and looking up the keys of blocks of tokens, in tables too large to broadcast.
+"""Summing and looking up the keys of blocks of tokens, in tables too large to broadcast.
 
 A shuffled row per token would be many times the size of the corpus. So a block sends each of its
-distinct keys once, and all keys for the same shard travel as one compressed value. Shards go by the
+distinct keys once, and all keys for the same shard travel as one compressed parcel. Shards go by the
 hash of the whole key, so a very frequent word weighs no more on its shard than any other.
 """
 
@@ -17,16 +17,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh64_intdigest
+from pyspark.sql.types import StructType
 
 from ledgerlake.operators.arrays import in_blocks, scrambled
 from ledgerlake.operators.frames import stack
-from ledgerlake.operators.skew import BLOCK_ROWS
+from ledgerlake.sources.scratch import materialize
 
 # A row of a table of blocks, by column. Its ``block`` is a unique number.
 Block = dict
 
-_PARCELS = "shard bigint, block bigint, parcel binary"
+PARCELS = "shard bigint, block bigint, parcel binary"
 
 
 def pack(rows: pa.Table) -> bytes:
@@ -48,65 +48,113 @@ def _unpack_all(parcels: pa.Table) -> list[pa.Table]:
     return [unpack(parcel) for parcel in parcels["parcel"].to_pylist()]
 
 
-def _distinct(keys: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The distinct rows, with equal leading columns together, and the place of each given row among them."""
-    places = None
-    for column in keys.columns:
-        codes = column.combine_chunks().dictionary_encode().indices.to_numpy()
-        places = codes if places is None else np.unique(places.astype(np.int64) << 32 | codes, return_inverse=True)[1]
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For columns of small codes, the number of one row of each distinct kind, and the kind of every row."""
+    count = len(columns[0])
+    places, bits = columns[0].astype(np.int64), count.bit_length()
+    for codes in columns[1:]:
+        pairs = places * (int(codes.max(initial=0)) + 1) + codes
+        # Sorting values that carry their row number is several times faster than an indirect sort.
+        has_room = int(pairs.max(initial=0)).bit_length() + bits < 64
+        order = np.sort(pairs << bits | np.arange(count)) & (2**bits - 1) if has_room else np.argsort(pairs)
+        places[order] = np.cumsum(np.diff(pairs[order], prepend=-1) != 0) - 1
     examples = np.empty(places.max(initial=-1) + 1, np.int64)
-    examples[places] = np.arange(len(places))
-    return keys.take(examples), places
+    examples[places] = np.arange(count)
+    return examples, places
+
+
+class Keys(NamedTuple):
+    """A sequence of keys, as its ``distinct`` rows and the place among them of each of its items."""
+
+    distinct: pa.Table
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Keys:
+        rows = rows.combine_chunks()
+        codes = [column.combine_chunks().dictionary_encode().indices.to_numpy() for column in rows.columns]
+        examples, places = distinct_rows(codes)
+        return cls(rows.take(examples), places)
+
+    def summed(self, count: np.ndarray | None = None, **values: np.ndarray) -> pa.Table:
+        """Each key that occurs, with the sum of its items' counts, 1 each if not given, and of their other values."""
+        rows, size = self.distinct, len(self.distinct)
+        rows = rows.append_column("count", pa.array(counts := np.bincount(self.places, count, size).astype(np.int64)))
+        for name, each in values.items():
+            rows = rows.append_column(name, pa.array(np.bincount(self.places, each, size)))
+        return rows if counts.all() else rows.filter(counts > 0)
+
+
+def _as_numbers(column: pa.ChunkedArray) -> np.ndarray:
+    """Integers as they are, and texts as the sum of a hash of each byte with its position among every 16."""
+    if pa.types.is_integer(column.type) or not len(column):
+        return column.to_numpy().astype(np.uint64)
+    texts = pa.concat_arrays(column.cast(pa.large_binary()).chunks)
+    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+    data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
+    positions = np.arange(len(data), dtype=np.uint16) - np.repeat(bounds[:-1].astype(np.uint16), np.diff(bounds))
+    hashes = scrambled(np.arange(2**12)).astype(np.uint32)[(positions & 15) << 8 | data]
+    return np.add.reduceat(hashes, bounds[:-1], dtype=np.uint32).astype(np.uint64)
 
 
 def _shards_of(keys: pa.Table, shards: int) -> np.ndarray:
     hashes = np.zeros(len(keys), np.uint64)
     for column in keys.columns:
-        if pa.types.is_integer(column.type):
-            hashes = scrambled(hashes + column.to_numpy().view(np.uint64))
-        else:
-            hashes = scrambled(hashes + np.fromiter(map(xxh64_intdigest, column.cast(pa.binary()).to_numpy()), "u8"))
-    return (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+        hashes = (hashes + _as_numbers(column)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.min_scalar_type(shards))
 
 
-def _parcels(rows: pa.Table, keys: Sequence[str], shards: int, block: int = 0) -> pa.RecordBatch:
-    """The rows, in their order, packed by the shard of their keys."""
+def parcels_of(rows: pa.Table, keys: Sequence[str], shards: int, block: Block) -> pa.Table:
+    """A block's rows, in their order, packed by the shard of their keys. Keys are integers or non-empty texts."""
     shard = _shards_of(rows.select(keys), shards)
     rows, sizes = rows.take(np.argsort(shard, kind="stable")), np.bincount(shard)
     used, ends = np.flatnonzero(sizes), np.cumsum(sizes)
     parcels = pa.array([pack(rows[ends[each] - sizes[each] : ends[each]]) for each in used], pa.binary())
-    return pa.record_batch({"shard": used, "block": np.full(len(used), block), "parcel": parcels})
+    return pa.table({"shard": used, "block": np.full(len(used), block["block"]), "parcel": parcels})
+
 
+def map_blocks(blocks: DataFrame, function: Callable[[Block], pa.Table], schema: StructType | str) -> DataFrame:
+    """The rows that the function makes of each block."""
 
-def _send(blocks: DataFrame, parcels_of: Callable[[Block], pa.RecordBatch]) -> DataFrame:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in in_blocks(batches, 1):
-            yield parcels_of(row.to_pylist()[0])
+            yield from function(row.to_pylist()[0]).to_batches()
+
+    return blocks.mapInArrow(apply, schema)
+
 
-    return blocks.mapInArrow(send, _PARCELS)
+def summed_shards(parcels: DataFrame, keys: Sequence[str], finish: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+    """A block per shard, holding as ``parcel`` what ``finish`` makes of its number and its sums per key."""
 
+    def merge(sent: pa.Table) -> pa.Table:
+        rows, shard = pa.concat_tables(_unpack_all(sent.sort_by("block"))), sent["shard"][0].as_py()
+        values = {name: rows[name].to_numpy() for name in rows.column_names if name not in keys}
+        sums = Keys.of(rows.select(keys)).summed(**values)
+        return pa.table({"block": [shard], "parcel": [pack(finish(shard, sums))]})
 
-def count_keys(blocks: DataFrame, keys_of: Callable[[Block], pa.Table], schema: pa.Schema, shards: int) -> DataFrame:
-    """Every distinct row that ``keys_of`` gives for any block, with its ``count``."""
+    return parcels.groupBy("shard").applyInArrow(merge, "block bigint, parcel binary")
 
-    def tally(keys: pa.Table, weights: np.ndarray | None = None) -> pa.Table:
-        distinct, places = _distinct(keys)
-        return distinct.append_column("count", pa.array(np.bincount(places, weights).astype(np.int64)))
 
-    def merge(parcels: pa.Table) -> pa.Table:
-        rows = pa.concat_tables(_unpack_all(parcels))
-        return tally(rows.select(schema.names), rows["count"].to_numpy())
+class ShardedTable(NamedTuple):
+    """A stored table with one row per key, as the blocks that ``summed_shards`` made for this many shards."""
 
-    sent = _send(blocks, lambda block: _parcels(tally(keys_of(block)), schema.names, shards))
-    return sent.groupBy("shard").applyInArrow(merge, from_arrow_schema(schema).add("count", "long"))
+    blocks: DataFrame
+    shards: int
+    keys: pa.Schema
+    values: pa.Schema
+
+    def rows(self) -> DataFrame:
+        """The table as an ordinary DataFrame."""
+        schema = from_arrow_schema(pa.unify_schemas([self.keys, self.values]))
+        return map_blocks(self.blocks, lambda block: unpack(block["parcel"]), schema)
 
 
 class Question(NamedTuple):
-    """A table with one row per value of its ``keys``, and the function that lists the keys that a block needs."""
+    """A table, the function that lists the keys that a block needs from it, and how many tasks all those keys fill."""
 
-    table: DataFrame
-    keys: Sequence[str]
-    keys_of: Callable[[Block], pa.Table]
+    table: ShardedTable
+    keys_of: Callable[[Block], Keys]
+    tasks: int
 
 
 def _as_one_column(keys: pa.Table) -> pa.Array:
@@ -116,55 +164,57 @@ def _as_one_column(keys: pa.Table) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(8 * keys.num_columns), len(rows), [None, pa.py_buffer(rows)])
 
 
-def _answers(blocks: DataFrame, question: Question, shards: int) -> DataFrame:
-    """For each block and shard, the table's other columns for the distinct keys asked, in the order of asking."""
-    table, keys, keys_of = question
-    no_rows = table.limit(0).toArrow()
+def _answers(blocks: DataFrame, question: Question) -> DataFrame:
+    """For each block and shard, the table's values for the distinct keys asked, in the order of asking.
+
+    A table with too few shards for so many keys is copied, and each block asks one of the copies.
+    """
+    (table, shards, keys, values), keys_of, tasks = question
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_blocks(batches, BLOCK_ROWS):
-            yield _parcels(rows, keys, shards)
+    def ask(block: Block) -> pa.Table:
+        distinct = keys_of(block).distinct
+        return parcels_of(distinct, distinct.column_names, shards, block)
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not len(asked):
-            return asked
-        wanted, rows = _unpack_all(asked), pa.concat_tables(_unpack_all(held) or [no_rows])
-        places = pc.index_in(_as_one_column(pa.concat_tables(wanted)), _as_one_column(rows.select(keys)))
-        values, ends = rows.drop_columns(keys).take(places), np.cumsum([len(part) for part in wanted])
-        parcels = [pack(values[end - len(part) : end]) for part, end in zip(wanted, ends)]
-        return asked.drop_columns("parcel").append_column("parcel", pa.array(parcels, pa.binary()))
+        parcels = []
+        if wanted := _unpack_all(asked):
+            (rows,) = _unpack_all(held) or [pa.unify_schemas([keys, values]).empty_table()]
+            places = pc.index_in(_as_one_column(pa.concat_tables(wanted)), _as_one_column(rows.select(keys.names)))
+            found, ends = rows.select(values.names).take(places), np.cumsum([len(part) for part in wanted])
+            parcels = [pack(found[end - len(part) : end]) for part, end in zip(wanted, ends)]
+        return asked.select(["shard", "block"]).append_column("parcel", pa.array(parcels, pa.binary()))
 
-    asking = _send(blocks, lambda block: _parcels(_distinct(keys_of(block))[0], keys, shards, block["block"]))
-    holding = table.mapInArrow(deal, _PARCELS)
-    return asking.groupBy("shard").cogroup(holding.groupBy("shard")).applyInArrow(answer, _PARCELS)
+    copies = F.lit(max(1, tasks // shards)).cast("bigint")
+    asking = map_blocks(blocks, ask, PARCELS).withColumn("copy", F.pmod(F.xxhash64("block"), copies))
+    holding = table.select(F.col("block").alias("shard"), "parcel", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return asking.groupBy("shard", "copy").cogroup(holding.groupBy("shard", "col")).applyInArrow(answer, PARCELS)
 
 
 def look_up(
     blocks: DataFrame,
     questions: Sequence[Question],
     finish: Callable[[Block, list[pa.Table]], pa.Table],
-    schema: str,
-    shards: int,
+    schema: StructType | str,
 ) -> DataFrame:
     """What ``finish`` makes of each block and its answers: per question, a row for each key, null if it is absent.
 
-    The blocks are read several times, so they must be a stored table.
+    The blocks are read several times, so they must be a stored table. Questions are answered one after
+    another, so that only one of them has shuffle files at a time.
     """
-    key_functions = [question.keys_of for question in questions]
+    asked = [(keys_of, table.shards, table.values) for table, keys_of, _ in questions]
     answers = stack(
-        _answers(blocks, question, shards).withColumn("question", F.lit(number))
+        materialize(_answers(blocks, question)).withColumn("question", F.lit(number))
         for number, question in enumerate(questions)
     )
-    no_rows = [question.table.drop(*question.keys).limit(0).toArrow() for question in questions]
 
     def receive(row: pa.Table, parcels: pa.Table) -> pa.Table:
         block, aligned = row.to_pylist()[0], []
-        for number, keys_of in enumerate(key_functions):
-            distinct, places = _distinct(keys_of(block))
-            sent_as = np.empty(len(distinct), np.int64)
-            sent_as[np.argsort(_shards_of(distinct, shards), kind="stable")] = np.arange(len(distinct))
+        for number, (keys_of, shards, values) in enumerate(asked):
+            distinct, places = keys_of(block)
+            sent_as = np.empty(len(distinct), np.int32)
+            sent_as[np.argsort(_shards_of(distinct, shards), kind="stable")] = np.arange(len(distinct), dtype=np.int32)
             parts = _unpack_all(parcels.filter(pc.equal(parcels["question"], number)).sort_by("shard"))
-            aligned.append(pa.concat_tables(parts or [no_rows[number]]).take(sent_as[places]))
+            aligned.append(pa.concat_tables(parts or [values.empty_table()]).take(sent_as[places]))
         return finish(block, aligned)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)

@@ -12,21 +12,35 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlake.llm.batches import expand_ranges, split_words, text_or_empty, text_pieces
-from ledgerlake.llm.block_lookup import Block, Question, count_keys, look_up, pack, unpack
-from ledgerlake.operators.joins import lookup
+from ledgerlake.llm.block_lookup import (
+    PARCELS,
+    Block,
+    Keys,
+    Question,
+    ShardedTable,
+    distinct_rows,
+    look_up,
+    map_blocks,
+    pack,
+    parcels_of,
+    summed_shards,
+    unpack,
+)
 from ledgerlake.sources.files import Folder
 from ledgerlake.sources.scratch import keeping_result, materialize, scratch_path, scratch_scope
 
-END, START, UNKNOWN = 0, 1, 2
+END, START, FIRST_WORD = 0, 1, 2
 BLOCK_TOKENS = 1_000_000
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -58,17 +72,34 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _word_blocks(documents: DataFrame, block_tokens: int) -> tuple[DataFrame, int]:
-    """Whole texts in stored blocks, as their distinct ``words`` and the ``places`` among them, and the token count."""
+class CorpusSize(NamedTuple):
+    """The tokens of a corpus, and how many shards the single words and the longer n-grams of its blocks fill."""
+
+    tokens: int
+    word_shards: int
+    ngram_shards: int
+
+    def shards(self, key_tokens: int) -> int:
+        return self.word_shards if key_tokens == 1 else self.ngram_shards
+
+
+def _word_blocks(documents: DataFrame, block_tokens: int) -> tuple[DataFrame, CorpusSize]:
+    """Whole texts in stored blocks.
+
+    A block has its distinct ``words``, and the ``places`` of its tokens among the two markers and those words.
+    """
 
     def block_of(parts: list[tuple[pa.Array, pa.Array, np.ndarray]]) -> pa.RecordBatch:
-        ids, words, sizes = zip(*parts)
-        encoded = pa.concat_arrays(words).dictionary_encode()
+        ids, words, size_runs = zip(*parts)
+        encoded, sizes = pa.concat_arrays(words).dictionary_encode(), np.concatenate(size_runs)
+        places = np.insert(encoded.indices.to_numpy() + FIRST_WORD, np.cumsum(sizes - 1), END)
         row = {
             "doc_ids": pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(pa.int64())),
-            "sizes": [np.concatenate(sizes)],
+            "sizes": [sizes],
             "words": [pack(pa.table({"word": encoded.dictionary}))],
-            "places": [pack(pa.table({"place": encoded.indices.cast(pa.int64())}))],
+            "places": [pack(pa.table({"place": places}))],
+            "n_words": [len(encoded.dictionary)],
+            "n_tokens": [len(places)],
         }
         return pa.record_batch(row)
 
@@ -79,47 +110,50 @@ def _word_blocks(documents: DataFrame, block_tokens: int) -> tuple[DataFrame, in
                 words, owner = split_words(batch["text"][piece])
                 sizes = np.bincount(owner, minlength=piece.stop - piece.start) + 1
                 parts.append((batch["doc_id"][piece], words, sizes))
-                if (held := held + sizes.sum()) >= block_tokens:
+                if (held := held + max(sizes.sum(), words.nbytes // 16)) >= block_tokens:
                     yield block_of(parts)
                     parts, held = [], 0
         if parts:
             yield block_of(parts)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
-    blocks = texts.mapInArrow(cut, "doc_ids array<bigint>, sizes array<bigint>, words binary, places binary")
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    return blocks, blocks.select(F.explode("sizes")).agg(F.sum("col")).first()[0] or 0
+    schema = "doc_ids array<bigint>, sizes array<bigint>, words binary, places binary, n_words bigint, n_tokens bigint"
+    blocks = materialize(texts.mapInArrow(cut, schema).withColumn("block", F.monotonically_increasing_id()))
+    tokens, words = blocks.selectExpr("zeroifnull(sum(n_tokens))", "zeroifnull(sum(n_words))").first()
+    return blocks, CorpusSize(tokens, 2 * words // block_tokens + 1, tokens // block_tokens + 1)
+
 
+def _vocabulary(word_blocks: DataFrame, shards: int) -> DataFrame:
+    """Shards of each ``word`` with an ``id``. Frequent words get small ids, which compress well."""
 
-def _shard_count(spark: SparkSession, tokens: int, block_tokens: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, tokens // block_tokens)
+    def count(block: Block) -> pa.Table:
+        places = unpack(block["places"])["place"].to_numpy()
+        words = Keys(unpack(block["words"]), places[places != END] - FIRST_WORD)
+        return parcels_of(words.summed(), ["word"], shards, block)
 
+    def numbered(shard: int, counts: pa.Table) -> pa.Table:
+        words = counts["word"].take(np.argsort(-counts["count"].to_numpy(), kind="stable"))
+        return pa.table({"word": words, "id": FIRST_WORD + np.arange(len(words)) * shards + shard})
 
-def _vocabulary(word_blocks: DataFrame, shards: int) -> DataFrame:
-    """Each ``word`` with an ``id``. Frequent words get small ids, which compress well."""
+    return summed_shards(map_blocks(word_blocks, count, PARCELS), ["word"], numbered)
 
-    def all_words(block: Block) -> pa.Table:
-        return unpack(block["words"]).take(unpack(block["places"])["place"])
 
-    counts = count_keys(word_blocks, all_words, pa.schema({"word": pa.string()}), shards)
-    shard = F.pmod(F.xxhash64("word"), F.lit(shards))
-    rank = F.row_number().over(Window.partitionBy(shard).orderBy(F.desc("count"), "word")).cast("bigint")
-    return counts.select("word", (UNKNOWN + 1 + (rank - 1) * shards + shard).alias("id"))
+def _token_blocks(word_blocks: DataFrame, size: CorpusSize, vocabulary: ShardedTable) -> DataFrame:
+    """The blocks with the ``ids`` of the markers and words in place of the words.
 
+    Each unknown word gets a negative id of its own, so that they don't all ask the same shard.
+    """
+    schema = word_blocks.withColumnRenamed("words", "ids").schema
+    layout = to_arrow_schema(schema)
 
-def _token_blocks(word_blocks: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
-    """The blocks with ``tokens``: the id of every word, and the end token after every text."""
+    def distinct_words(block: Block) -> Keys:
+        return Keys(words := unpack(block["words"]), np.arange(len(words)))
 
-    def encode(block: Block, answers: list[pa.Table]) -> pa.Table:
-        ids = answers[0]["id"].fill_null(UNKNOWN).to_numpy()[unpack(block["places"])["place"].to_numpy()]
-        tokens = np.insert(ids, np.cumsum(np.array(block["sizes"]) - 1), END)
-        doc_ids = pa.array([block["doc_ids"]], pa.list_(pa.int64()))
-        packed = pack(pa.table({"id": tokens}))
-        return pa.table({"block": [block["block"]], "doc_ids": doc_ids, "sizes": [block["sizes"]], "tokens": [packed]})
+    def with_ids(block: Block, answers: list[pa.Table]) -> pa.Table:
+        ids = pc.coalesce(answers[0]["id"], -1 - np.arange(len(answers[0]))).to_numpy()
+        return pa.Table.from_pylist([{**block, "ids": pack(pa.table({"id": np.append([END, START], ids)}))}], layout)
 
-    question = Question(vocabulary, ["word"], lambda block: unpack(block["words"]))
-    schema = "block bigint, doc_ids array<bigint>, sizes array<bigint>, tokens binary"
-    return look_up(word_blocks, [question], encode, schema, shards)
+    return look_up(word_blocks, [Question(vocabulary, distinct_words, size.word_shards)], with_ids, schema)
 
 
 def _columns(order: int) -> list[str]:
@@ -127,90 +161,138 @@ def _columns(order: int) -> list[str]:
     return [f"w{distance}" for distance in reversed(range(order))]
 
 
-def _ngrams(block: Block, columns: Sequence[str]) -> pa.Table:
+def _ngrams(block: Block, columns: Sequence[str]) -> Keys:
     """These columns of the n-gram that ends at each token, with the start token before a text's beginning."""
-    tokens, sizes = unpack(block["tokens"])["id"].to_numpy(), np.array(block["sizes"])
-    shifted = {}
-    for name in columns:
-        distance = int(name[1:])
-        shifted[name] = np.roll(tokens, distance)
-        shifted[name][expand_ranges(np.cumsum(sizes) - sizes, np.minimum(sizes, distance))] = START
-    return pa.table(shifted)
+    ids, places = unpack(block["ids"])["id"].to_numpy(), unpack(block["places"])["place"].to_numpy()
+    sizes, shifted = np.array(block["sizes"]), []
+    for distance in (int(name[1:]) for name in columns):
+        shifted.append(np.roll(places, distance))
+        shifted[-1][expand_ranges(np.cumsum(sizes) - sizes, np.minimum(sizes, distance))] = START
+    if len(columns) == 1:
+        return Keys(pa.table([ids], columns), shifted[0])
+    examples, kinds = distinct_rows(shifted)
+    return Keys(pa.table([ids[each[examples]] for each in shifted], columns), kinds)
+
 
+def _ngram_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+    keys = _columns(order)
+    parcels = map_blocks(blocks, lambda block: parcels_of(_ngrams(block, keys).summed(), keys, shards, block), PARCELS)
+    return summed_shards(parcels, keys, lambda _, counts: counts)
 
-def _discounted(discounts: Sequence[float]) -> Column:
-    shares = (F.when(F.col("count") == count, share) for count, share in enumerate(discounts, 1))
-    return F.col("count") * F.coalesce(*shares, F.lit(1.0))
 
+def _count_frequencies(ngrams: ShardedTable, highest: int) -> dict[int, int]:
+    """How many n-grams have each count, where the highest stands for all from there on."""
 
-def _context_sums(discounts: Sequence[float]) -> list[Column]:
-    """A context's ``total`` count and how much of it is ``freed``. If nothing is, one unseen event is added to both."""
-    freed = F.zeroifnull(F.sum(F.col("count") - _discounted(discounts)))
-    added = (freed == 0).cast("bigint")
-    return [(F.zeroifnull(F.sum("count")) + added).alias("total"), (freed + added).alias("freed")]
+    def tally(block: Block) -> pa.Table:
+        frequencies = np.bincount(np.minimum(unpack(block["parcel"])["count"].to_numpy(), highest))
+        return pa.table({"count": np.arange(len(frequencies)), "ngrams": frequencies})
 
+    return dict(map_blocks(ngrams.blocks, tally, "count long, ngrams long").groupBy("count").sum("ngrams").collect())
 
-@dataclass(frozen=True)
-class KatzSummary:
-    """What a model holds beside its tables. ``discounts`` has a list for each order, from 1."""
 
-    train_tokens: int
+class Discounting(NamedTuple):
+    """The ``shares`` that small counts keep at each order from 1, and what they come to for single tokens."""
+
+    shares: list[list[float]]
     distinct_tokens: int
     unigram_total: int
     unknown_share: float
-    discounts: list[list[float]]
 
-    def probabilities(self, order: int, rows: np.ndarray, ngrams: list[pa.Table], contexts: list[pa.Table]) -> np.ndarray:
-        """The probability of the tokens at ``rows`` after the ``order - 1`` tokens before each."""
-        if order == 0:
+    def kept(self, order: int, counts: np.ndarray) -> np.ndarray:
+        shares = np.array([0, *self.shares[order - 1], 1])
+        return shares[np.minimum(counts, len(shares) - 1)] * counts
+
+    def probabilities(self, ngrams: list[pa.Table], contexts: list[pa.Table], rows: np.ndarray) -> np.ndarray:
+        """The probability of the tokens at ``rows``, given what the tables up to some order say of every token."""
+        if not ngrams:
             return np.ones(len(rows))
-        counts = ngrams[order - 1]["count"].take(rows).fill_null(0).to_numpy()
-        if order == 1:
-            totals, backoff = self.unigram_total, np.full(len(rows), self.unknown_share)
+        if contexts:
+            totals, backoff = (column.fill_null(1).to_numpy() for column in contexts[-1].take(rows).columns)
         else:
-            totals, backoff = (column.fill_null(1).to_numpy() for column in contexts[order - 2].take(rows).columns)
-        shares = np.array([0, *self.discounts[order - 1], 1])
-        result = shares[np.minimum(counts, len(shares) - 1)] * counts / totals
-        unseen = counts == 0
-        result[unseen] = backoff[unseen] * self.probabilities(order - 1, rows[unseen], ngrams, contexts)
+            totals, backoff = self.unigram_total, np.full(len(rows), self.unknown_share)
+        counts = ngrams[-1]["count"].take(rows).fill_null(0).to_numpy()
+        result, unseen = self.kept(len(ngrams), counts) / totals, np.flatnonzero(counts == 0)
+        result[unseen] = backoff[unseen] * self.probabilities(ngrams[:-1], contexts[:-1], rows[unseen])
         return result
 
-    def score_block(self, block: Block, answers: list[pa.Table]) -> pa.Table:
-        order, sizes = len(self.discounts), np.array(block["sizes"])
-        starts, counts = np.cumsum(sizes) - sizes, answers[0]["count"].fill_null(0).to_numpy()
-        add_one = (counts + 1) / (self.train_tokens + self.distinct_tokens + 1)
-        katz = self.probabilities(order, np.arange(len(counts)), answers[:order], answers[order:])
-        return pa.table(
-            {
-                "doc_id": pa.array(block["doc_ids"], pa.int64()),
-                "n_tokens": sizes,
-                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(add_one), starts),
-                "score": np.add.reduceat(np.log10(katz), starts),
-            }
-        )
-
-
-@dataclass(frozen=True)
-class KatzModel:
-    """A stored model: Parquet tables, partitioned by order and spread by hash, and a small summary."""
+
+class KatzTables(NamedTuple):
+    """The stored tables of a model, partitioned by order and by the hash of their keys."""
 
     spark: SparkSession
     location: str
+    size: CorpusSize
 
-    def summary(self) -> KatzSummary:
-        return KatzSummary(**json.loads(Folder(self.spark, self.location).read_text("summary.json")))
+    def _table(self, name: str, keys: Mapping[str, pa.DataType], **values: pa.DataType) -> ShardedTable:
+        blocks = self.spark.read.schema("block bigint, parcel binary").parquet(f"{self.location}/{name}")
+        return ShardedTable(blocks, self.size.shards(len(keys)), pa.schema(keys), pa.schema(values))
 
-    def vocabulary(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.location}/vocabulary")
+    def vocabulary(self) -> ShardedTable:
+        """The ``id`` of every ``word``."""
+        return self._table("vocabulary", {"word": pa.string()}, id=pa.int64())
 
-    def ngrams(self, order: int) -> DataFrame:
+    def ngrams(self, order: int) -> ShardedTable:
         """The ``count`` of every n-gram of this order."""
-        return self.spark.read.parquet(f"{self.location}/ngrams/order={order}")
+        return self._table(f"ngrams/order={order}", dict.fromkeys(_columns(order), pa.int64()), count=pa.int64())
 
-    def contexts(self, order: int) -> DataFrame:
+    def contexts(self, order: int) -> ShardedTable:
         """The ``total`` count and ``backoff`` weight of every context of the n-grams of this order, from 2."""
-        return self.spark.read.parquet(f"{self.location}/contexts/order={order}")
+        keys = dict.fromkeys(_columns(order)[:-1], pa.int64())
+        return self._table(f"contexts/order={order}", keys, total=pa.int64(), backoff=pa.float64())
+
+
+def _backoff_weights(tables: KatzTables, discounting: Discounting, order: int) -> DataFrame:
+    """Each context's freed share, over the share that the shorter context gives to words not seen after this one.
+
+    Where the discounts free nothing, one unseen event is added to the context, so that no word is impossible.
+    """
+    ngrams, context, shards = tables.ngrams(order), _columns(order)[:-1], tables.size.shards(order - 1)
+
+    def own_keys(block: Block, columns: Sequence[str]) -> Keys:
+        return Keys.of(unpack(block["parcel"]).select(columns))
+
+    def by_context(block: Block, shorter: list[pa.Table]) -> pa.Table:
+        counts = (rows := unpack(block["parcel"]))["count"].to_numpy()
+        totals = shorter[1]["total"].to_numpy() if order > 2 else discounting.unigram_total
+        lower = discounting.kept(order - 1, shorter[0]["count"].to_numpy()) / totals
+        sums = Keys.of(rows.select(context)).summed(counts, freed=counts - discounting.kept(order, counts), lower=lower)
+        return parcels_of(sums, context, shards, block)
+
+    def weights(_: int, sums: pa.Table) -> pa.Table:
+        counts, freed, lower = (sums[name].to_numpy() for name in ("count", "freed", "lower"))
+        totals, freed = counts + (freed == 0), freed + (freed == 0)
+        backoff = freed / totals / (1 - lower)
+        return pa.table([*sums.select(context).columns, totals, backoff], [*context, "total", "backoff"])
+
+    shorter = [tables.ngrams(order - 1)] + ([tables.contexts(order - 1)] if order > 2 else [])
+    questions = [Question(table, partial(own_keys, columns=table.keys.names), ngrams.shards // 2) for table in shorter]
+    return summed_shards(look_up(ngrams.blocks, questions, by_context, PARCELS), context, weights)
+
+
+def _score_block(block: Block, answers: list[pa.Table], discounting: Discounting, train_tokens: int) -> pa.Table:
+    order, sizes = len(discounting.shares), np.array(block["sizes"])
+    starts, counts = np.cumsum(sizes) - sizes, answers[0]["count"].fill_null(0).to_numpy()
+    add_one = (counts + 1) / (train_tokens + discounting.distinct_tokens + 1)
+    katz = discounting.probabilities(answers[:order], answers[order:], np.arange(len(counts)))
+    return pa.table(
+        {
+            "doc_id": pa.array(block["doc_ids"], pa.int64()),
+            "n_tokens": sizes,
+            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(add_one), starts),
+            "score": np.add.reduceat(np.log10(katz), starts),
+        }
+    )
+
+
+class KatzModel:
+    """The model that ``fit_katz`` stored at a location."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        summary = json.loads(Folder(spark, location).read_text("summary.json"))
+        self.tables = KatzTables(spark, location, CorpusSize(**summary["size"]))
+        self.discounting = Discounting(**summary["discounting"])
+        self.train_tokens = self.tables.size.tokens
 
     def score(self, documents: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
         """For each row, its ``doc_id`` and as ``score`` the log10 probability of its whole ``text``.
@@ -219,31 +301,17 @@ class KatzModel:
         under add-one unigrams, for comparison. A null or empty text is just the end token. Null and
         repeated ids are returned as given, and other columns are ignored.
         """
-        summary = self.summary()
-        orders = range(1, len(summary.discounts) + 1)
-        tables = [(self.ngrams(order), _columns(order)) for order in orders]
-        tables += [(self.contexts(order), _columns(order)[:-1]) for order in orders[1:]]
-        questions = [Question(table, keys, partial(_ngrams, columns=keys)) for table, keys in tables]
-        with _dropping_shuffle_files(self.spark), keeping_result(self.spark) as keep_scores:
-            with keeping_result(self.spark) as keep:
-                word_blocks, tokens = _word_blocks(documents, block_tokens)
-                shards = _shard_count(self.spark, max(tokens, summary.train_tokens), block_tokens)
-                blocks = keep(_token_blocks(word_blocks, self.vocabulary(), shards))
-            return keep_scores(look_up(blocks, questions, summary.score_block, _SCORES, shards))
-
-
-def _backoff_weights(model: KatzModel, summary: KatzSummary, order: int) -> DataFrame:
-    """Each context's freed share, over the share that the shorter context gives to words not seen after this one."""
-    context, shorter = _columns(order)[:-1], _columns(order - 1)
-    lower = model.ngrams(order - 1).select(*shorter, _discounted(summary.discounts[order - 2]).alias("lower"))
-    sums = [*_context_sums(summary.discounts[order - 1]), F.sum("lower").alias("lower")]
-    contexts = lookup(model.ngrams(order), lower, shorter).groupBy(context).agg(*sums)
-    if order == 2:
-        contexts = contexts.withColumn("lower_total", F.lit(summary.unigram_total))
-    else:
-        totals = model.contexts(order - 1).select(*context[1:], F.col("total").alias("lower_total"))
-        contexts = lookup(contexts, totals, context[1:], skew_from=model.ngrams(order))
-    return contexts.selectExpr(*context, "total", "freed / total * lower_total / (lower_total - lower) AS backoff")
+        spark, orders = documents.sparkSession, range(1, len(self.discounting.shares) + 1)
+        with _dropping_shuffle_files(spark), keeping_result(spark) as keep_scores:
+            with keeping_result(spark) as keep:
+                word_blocks, size = _word_blocks(documents, block_tokens)
+                blocks = keep(_token_blocks(word_blocks, size, self.tables.vocabulary()))
+            questions = [
+                Question(table, partial(_ngrams, columns=table.keys.names), size.shards(len(table.keys)))
+                for table in (*map(self.tables.ngrams, orders), *map(self.tables.contexts, orders[1:]))
+            ]
+            finish = partial(_score_block, discounting=self.discounting, train_tokens=self.train_tokens)
+            return keep_scores(look_up(blocks, questions, finish, _SCORES))
 
 
 def fit_katz(
@@ -260,30 +328,30 @@ def fit_katz(
     discounted. A repeated row counts each time, and a null text as the empty one. A model of no
     documents knows only the unknown word and scores every text 0.
     """
-    spark = documents.sparkSession
-    model = KatzModel(spark, location or scratch_path(spark))
-    orders = range(1, order + 1)
+    spark, orders = documents.sparkSession, range(1, order + 1)
+    location = location or scratch_path(spark)
 
-    def store(rows: DataFrame, name: str) -> None:
-        rows.write.parquet(f"{model.location}/{name}", compression="zstd")
+    def store(shards: DataFrame, name: str) -> None:
+        shards.write.parquet(f"{location}/{name}", compression="none")
 
     with _dropping_shuffle_files(spark):
         with scratch_scope(spark):
             with keeping_result(spark) as keep:
-                word_blocks, tokens = _word_blocks(documents, block_tokens)
-                shards = _shard_count(spark, tokens, block_tokens)
-                store(_vocabulary(word_blocks, shards), "vocabulary")
-                blocks = keep(_token_blocks(word_blocks, model.vocabulary(), shards))
-            for keys in map(_columns, orders):
-                schema = pa.schema(dict.fromkeys(keys, pa.int64()))
-                store(count_keys(blocks, partial(_ngrams, columns=keys), schema, shards), f"ngrams/order={len(keys)}")
-
-        rare = (model.ngrams(each).where(F.col("count") <= trusted_above + 1) for each in orders)
-        frequencies = (dict(rows.groupBy("count").agg(F.count("*")).collect()) for rows in rare)
-        discounts = [good_turing_discounts(each, trusted_above) for each in frequencies]
-        distinct, total, freed = model.ngrams(1).agg(F.count("*"), *_context_sums(discounts[0])).first()
-        summary = KatzSummary(tokens, distinct, total, freed / total, discounts)
+                word_blocks, size = _word_blocks(documents, block_tokens)
+                tables = KatzTables(spark, location, size)
+                store(_vocabulary(word_blocks, size.word_shards), "vocabulary")
+                blocks = keep(_token_blocks(word_blocks, size, tables.vocabulary()))
+            for each in orders:
+                store(_ngram_counts(blocks, each, size.shards(each)), f"ngrams/order={each}")
+
+        frequencies = [_count_frequencies(tables.ngrams(each), trusted_above + 2) for each in orders]
+        shares = [good_turing_discounts(each, trusted_above) for each in frequencies]
+        freed = sum(count * frequencies[0].get(count, 0) * (1 - share) for count, share in enumerate(shares[0], 1))
+        total = size.tokens + (not freed)
+        discounting = Discounting(shares, sum(frequencies[0].values()), total, (freed or 1) / total)
         for each in orders[1:]:
-            store(_backoff_weights(model, summary, each), f"contexts/order={each}")
-    Folder(spark, model.location).publish_text("summary.json", json.dumps(asdict(summary)))
-    return model
+            with scratch_scope(spark):
+                store(_backoff_weights(tables, discounting, each), f"contexts/order={each}")
+    summary = {"size": size._asdict(), "discounting": discounting._asdict()}
+    Folder(spark, location).publish_text("summary.json", json.dumps(summary))
+    return KatzModel(spark, location)

@@ -59,7 +59,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a Katz model of the corpus, from which a seventh is held out."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
     model = fit_katz(documents.where(~held_out))
-    train_tokens = F.lit(model.summary().train_tokens).cast("bigint").alias("train_tokens")
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
     return model.score(documents).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

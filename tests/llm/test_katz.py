@@ -76,23 +76,23 @@ def test_scores_equal_the_plain_version_across_many_blocks(spark, tmp_path, no_b
     training = zipf_texts(200, 1) + ["always the same"] * 70 + ODD_TEXTS[:-1]
     rows = list(enumerate(training[150:] + zipf_texts(40, 2) + ODD_TEXTS + ["always different"]))
     fit_katz(frame(spark, "documents", enumerate(training)), str(tmp_path), order=order, block_tokens=700)
-    scores = KatzModel(spark, str(tmp_path)).score(frame(spark, "documents", rows + rows[:2]), block_tokens=5000)
+    scores = KatzModel(spark, str(tmp_path)).score(frame(spark, "documents", rows + rows[:2]), block_tokens=2000)
     assert sorted(tuples(scores)) == list(expected_scores(training, sorted(rows + rows[:2]), order))
 
 
 def test_the_stored_probabilities_after_every_context_add_up_to_one(spark):
     texts = zipf_texts(60, 3) + ["always the same"] * 9
     model = fit_katz(frame(spark, "documents", enumerate(texts)), order=3)
-    summary = model.summary()
-    counts = {row[:-1]: row[-1] for order in (1, 2, 3) for row in tuples(model.ngrams(order))}
-    contexts = {row[:-2]: row[-2:] for order in (2, 3) for row in tuples(model.contexts(order))}
+    summary = model.discounting
+    counts = {row[:-1]: row[-1] for order in (1, 2, 3) for row in tuples(model.tables.ngrams(order).rows())}
+    contexts = {row[:-2]: row[-2:] for order in (2, 3) for row in tuples(model.tables.contexts(order).rows())}
     contexts[()] = summary.unigram_total, summary.unknown_share
 
     @cache
     def probability(ngram):
         total, backoff = contexts[ngram[:-1]]
         if count := counts.get(ngram):
-            return dict(enumerate(summary.discounts[len(ngram) - 1], 1)).get(count, 1) * count / total
+            return dict(enumerate(summary.shares[len(ngram) - 1], 1)).get(count, 1) * count / total
         return backoff * (probability(ngram[1:]) if ngram[1:] else 1)
 
     tokens = [ngram for ngram in counts if len(ngram) == 1] + [("unknown",)]
