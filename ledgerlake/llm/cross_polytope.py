@@ -59,12 +59,14 @@ class CrossPolytopeHash:
             for signs in random.choice(np.float32([-1, 1]), (3, self.axes, 1)):
                 turned *= signs
                 hadamard_transform(turned)
-            turned[2 ** (bits_left - 1) :] = 0
-            nearest = np.argsort(-np.abs(turned.T), axis=1)[:, : self.probes]
-            reach = np.take_along_axis(turned.T, nearest, 1)
-            codes.append(2 * nearest + (reach < 0))
-            costs.append((np.abs(reach[:, :1]) - np.abs(reach)) ** 2)
-        return likeliest_buckets(np.stack(codes, axis=1), np.stack(costs, axis=1), self.probes, table)
+            # The last function may need only some of the axes.
+            reach = turned[: 2 ** (bits_left - 1)].T
+            reach = np.hstack([reach, -reach])
+            shortfall = reach.max(axis=1, keepdims=True) - reach
+            codes.append(np.argpartition(shortfall, min(self.probes, len(shortfall.T)) - 1, axis=1)[:, : self.probes])
+            codes[-1].sort(axis=1)
+            costs.append(np.take_along_axis(shortfall, codes[-1], 1) ** 2)
+        return likeliest_buckets(codes, costs, self.probes, table)
 
     def tables_needed(self, cosine: float, recall: float) -> int:
         """How many tables find a pair of this cosine with this chance. Only the angle matters, so any pairs tell."""
@@ -108,9 +110,7 @@ def _verified_links(tiles: Tiles, family: CrossPolytopeHash, threshold: float) -
         yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names=["src", "dst", "links"])
 
 
-def _find_links(
-    distinct: DataFrame, threshold: float, recall: float, probes: int, tile_rows: int
-) -> DataFrame:
+def _find_links(distinct: DataFrame, threshold: float, recall: float, probes: int, tile_rows: int) -> DataFrame:
     count, width = distinct.select(F.count("*"), F.max(F.size("vector"))).first()
     axes = max(_LEAST_AXES, 2 ** (max(width or 1, probes) - 1).bit_length())
     family = CrossPolytopeHash(axes, ((count + 1) * _BUCKETS_PER_VECTOR).bit_length(), probes)
@@ -128,7 +128,7 @@ def _find_links(
     entries = hashed.select("id", F.posexplode("buckets").alias("place", "bucket")).selectExpr(
         "id", "bucket", f"int(place div {probes}) AS table", f"place % {probes} = 0 AS is_member", "true AS is_visitor"
     )
-    rows = tiled(entries, tile_rows).join(hashed, "id")
+    rows = tiled(entries, tile_rows, upwards=True).join(hashed, "id")
     rows = rows.withColumn("earlier_buckets", F.slice("buckets", 1, F.col("table") * probes)).drop("buckets")
     verify = partial(_verified_links, family=family, threshold=threshold)
     return materialize(map_tiles(rows, verify, "src bigint, dst bigint, links bigint"))

@@ -55,7 +55,7 @@ class PStableHash:
         """Each point's own bucket, then its perturbed buckets by the summed squared distance to the edges crossed."""
         random = np.random.default_rng(table)
         positions = points @ random.normal(size=(points.shape[1], self.lines)) / self.slot_width
-        slots, inside = np.divmod(positions + random.random(self.lines), 1)
+        slots, inside = np.divmod((positions + random.random(self.lines)).T, 1)
         codes = slots.astype(np.int64)[:, :, None] + np.array([0, -1, 1])
         return likeliest_buckets(codes, np.stack([0 * inside, inside**2, (1 - inside) ** 2], axis=2), probes, table)
 

@@ -141,7 +141,8 @@ def simhash_groups(
         keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in _key_masks(radius, key_parts)]
         entries = distinct.select(F.col("node").alias("id"), F.explode(F.array(*keys)).alias("bucket"))
         entries = entries.withColumns({"is_member": F.lit(True), "is_visitor": F.lit(True)})
-        links = map_tiles(tiled(entries, tile_rows), partial(_links, radius=radius), "src bigint, dst bigint")
+        rows = tiled(entries, tile_rows, upwards=True)
+        links = map_tiles(rows, partial(_links, radius=radius), "src bigint, dst bigint")
         grouped = lookup(prints, with_component_ids(distinct, links), "node")
         return keep(grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id"))
 

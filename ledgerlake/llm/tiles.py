@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.graphs.components import connected_components
@@ -36,23 +36,24 @@ class Tiles(NamedTuple):
                 yield start + visitors, start + members
 
 
-def tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
+def tiled(entries: DataFrame, tile_rows: int, *, upwards: bool = False) -> DataFrame:
     """Copy each entry to the tiles that need it, which hold about ``tile_rows`` members and visitors at most.
 
     An entry has an ``id`` and a ``bucket``, and ``is_member``, ``is_visitor`` or both. Each copy has a
-    ``tile`` and one role. Entries with nobody to meet go no further. They are read up to three times.
+    ``tile`` and one role. With ``upwards``, a visitor needs to meet only the members of greater id.
+    Entries with nobody to meet go no further. They are read up to three times.
     """
-    grids = (
-        entries.groupBy("bucket")
-        .agg(
-            F.ceil(F.count_if("is_member") / tile_rows).alias("height"),
-            F.ceil(F.count_if("is_visitor") / tile_rows).alias("width"),
-            F.count("*").alias("entries"),
-        )
-        .where("height > 0 AND width > 0 AND entries > 1")
-        .drop("entries")
-    )
-    roles = F.array_compact(F.array(F.when(F.col("is_member"), False), F.when(F.col("is_visitor"), True)))
+    first_visitor = F.min(F.when(F.col("is_visitor"), F.col("id"))).alias("first_visitor")
+    last_member = F.max(F.when(F.col("is_member"), F.col("id"))).alias("last_member")
+
+    def may_meet(visitor: str, member: str) -> Column:
+        return F.col(visitor) < F.col(member) if upwards else F.isnotnull(visitor) & F.isnotnull(member)
+
+    height, width = (F.ceil(F.count_if(role) / tile_rows) for role in ("is_member", "is_visitor"))
+    grids = entries.groupBy("bucket").agg(height.alias("height"), width.alias("width"), first_visitor, last_member)
+    grids = grids.where(may_meet("first_visitor", "last_member"))
+    as_member = F.when(F.col("is_member") & may_meet("first_visitor", "id"), False)
+    roles = F.array_compact(F.array(as_member, F.when(F.col("is_visitor") & may_meet("id", "last_member"), True)))
     row, column = (F.pmod(F.xxhash64("id"), side) for side in ("height", "width"))
     along_row = F.sequence(row * F.col("width"), (row + 1) * F.col("width") - 1)
     down_column = F.sequence(column, F.col("height") * F.col("width") - 1, "width")
@@ -60,7 +61,7 @@ def tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
         lookup(entries, materialize(grids), "bucket")
         .withColumn("is_visitor", F.explode(roles))
         .withColumn("tile", F.explode(F.when(F.col("is_visitor"), down_column).otherwise(along_row)))
-        .drop("is_member", "height", "width")
+        .drop("is_member", *grids.columns[1:])
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +22,19 @@ def clean_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where("id IS NOT NULL").groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def likeliest_buckets(codes: np.ndarray, costs: np.ndarray, count: int, table: int) -> np.ndarray:
+def likeliest_buckets(codes: Sequence[np.ndarray], costs: Sequence[np.ndarray], count: int, table: int) -> np.ndarray:
     """The keys of each row's ``count`` cheapest buckets, cheapest first.
 
-    A bucket takes one outcome of each hash function and costs the sum of their costs. Both arrays are
-    indexed by row, function and outcome. Costs only add up, so keeping the best ``count`` choices after
-    each function gives exactly the best overall.
+    A bucket takes one outcome of each hash function and costs the sum of their costs. Both are indexed
+    by function, row and outcome. Costs only add up, so keeping the best ``count`` choices after each
+    function gives exactly the best overall.
     """
-    rows, functions, _ = codes.shape
-    keys, totals = np.zeros((rows, 1), np.uint64), np.zeros((rows, 1), costs.dtype)
-    for function in range(functions):
-        parts = scrambled(scrambled(codes[:, function], function), table)
+    rows = len(codes[0])
+    keys, totals = np.zeros((rows, 1), np.uint64), np.zeros((rows, 1), costs[0].dtype)
+    for function, (outcomes, prices) in enumerate(zip(codes, costs)):
+        parts = scrambled(scrambled(outcomes, function), table)
         keys = (parts[:, :, None] + keys[:, None, :]).reshape(rows, -1)
-        totals = (costs[:, function, :, None] + totals[:, None, :]).reshape(rows, -1)
+        totals = (prices[:, :, None] + totals[:, None, :]).reshape(rows, -1)
         best = np.argsort(totals, axis=1, kind="stable")[:, :count]
         keys, totals = np.take_along_axis(keys, best, 1), np.take_along_axis(totals, best, 1)
     return keys.view(np.int64)

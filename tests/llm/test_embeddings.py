@@ -44,9 +44,9 @@ def test_the_fast_transform_equals_the_hadamard_matrix():
 
 
 def test_buckets_are_probed_in_order_of_their_summed_cost():
-    costs, codes = np.random.default_rng(0).random((1, 5, 3)), np.arange(15).reshape(1, 5, 3)
-    choices = sorted(product(range(3), repeat=5), key=lambda choice: costs[0, range(5), choice].sum())[:20]
-    chosen = np.array([codes[0, range(5), choice] for choice in choices])[:, :, None]
+    costs, codes = np.random.default_rng(0).random((5, 1, 3)), np.arange(15).reshape(5, 1, 3)
+    choices = sorted(product(range(3), repeat=5), key=lambda choice: costs[range(5), 0, choice].sum())[:20]
+    chosen = np.array([codes[range(5), 0, choice] for choice in choices]).T[:, :, None]
     expected = likeliest_buckets(chosen, np.zeros(chosen.shape), 1, table=7).ravel()
     assert likeliest_buckets(codes, costs, 20, table=7)[0].tolist() == expected.tolist()
 
