@@ -64,7 +64,8 @@ class Merge(NamedTuple):
 class TableStore:
     """The tables at one location. Without a location, a new one in the shared folder is used.
 
-    A large table can be kept in named parts, such as months, which are read and replaced singly.
+    A large table can be kept in named parts, such as months, which are read and replaced singly. A table
+    may also have a ``Layout`` that all its writes follow, and take increments that a ``Merge`` combines.
     """
 
     def __init__(self, spark: SparkSession, location: Output = None):

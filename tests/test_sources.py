@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake import Ledger, TableStore
 from ledgerlake.sources.ledger import FILE_OPTIONS
-from ledgerlake.sources.scratch import materialize, shared_folder
+from ledgerlake.sources.scratch import LoopState, keeping_result, materialize, shared_folder
+from ledgerlake.sources.store import Layout, Merge
 from tests.support import assert_same_rows, tuples
 
 
@@ -103,3 +104,39 @@ def test_a_local_session_without_a_shared_folder_makes_one_and_keeps_it():
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
     session = SimpleNamespace(conf={}, sparkContext=context)
     assert shared_folder(session) == shared_folder(session) and Path(shared_folder(session)).is_dir()
+
+
+def test_only_the_latest_state_of_a_loop_and_the_kept_result_remain(spark):
+    def exists(rows):
+        return all(Path(urlparse(path).path).exists() for path in rows.inputFiles())
+
+    with keeping_result(spark) as keep:
+        state = LoopState()
+        first = state.advance(spark.range(3))
+        second = state.advance(first.where("id > 0"))
+        assert not exists(first) and exists(second)
+        result = keep(second)
+    assert not exists(second) and result.count() == 2
+
+
+def test_compaction_keeps_a_layout(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    with store.change() as change:
+        change.arrange("numbers", Layout({"parity": "id % 2"}, ["id"]))
+        change.append("numbers", spark.range(4))
+    with store.change() as change:
+        change.append("numbers", spark.range(4, 8))
+    store.compact("numbers")
+    rows = TableStore(spark, tmp_path).read("numbers")
+    assert sorted(tuples(rows)) == [(id, id % 2) for id in range(8)]
+    assert sorted(path.split("/")[-2] for path in rows.inputFiles()) == ["parity=0", "parity=1"]
+
+
+def test_folding_small_increments_leaves_a_large_folder_alone(spark, tmp_path):
+    store, merge = TableStore(spark, tmp_path), Merge(["id"], {"n": "sum(n)"})
+    for rows in (50_000, *[1] * 8):
+        with store.change() as change:
+            change.increment("counts", spark.range(rows, numPartitions=1).selectExpr("id", "1L AS n"), merge)
+    store.fold_small_folders()
+    assert len(store.superseded_folders()) == 8 and store.increments("counts").count() == 50_001
+    assert tuples(store.read("counts").where("n != 1")) == [(0, 9)]
