@@ -45,6 +45,8 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
         for texts in batches:
             for piece in text_pieces(texts):
                 yield function(texts[piece])
+        # Workers outlive their tasks, and would otherwise keep what the largest task needed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(text_or_empty(text))
 

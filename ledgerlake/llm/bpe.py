@@ -29,7 +29,7 @@ from ledgerlake.llm.batches import as_lists, map_texts
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
 # The bytes that stand for themselves in a vocabulary file. The others are written from U+0100 on.
 _PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
-_CACHE_ENTRIES = 400_000
+_CACHE_ENTRIES = 200_000
 _WORD_END = -1
 
 
