@@ -49,9 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids``, with digests that prove the round trip. A null text has no tokens."""
     prefer_small_batches(spark)
-    codec = BytePairCodec(tokenizer_file())
-    encoded = docs.select("doc_id", codec.encode("text").alias("token_ids"))
-    return encoded.select("doc_id", *round_trip_digests("token_ids", codec), "token_ids")
+    return round_trip_digests(docs, BytePairCodec(tokenizer_file()), with_ids=True)
 
 
 STAGES = [

@@ -186,33 +186,45 @@ class _TextEncoder:
         return as_lists(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
 
 
+class _TextDecoder:
+    """Joins the bytes of each list's tokens. One more entry, which is empty, stands for all unknown ids."""
+
+    def __init__(self, ids: dict[bytes, int], added: dict[str, int]):
+        tokens = {number: token for token, number in ids.items()}
+        tokens.update({number: content.encode() for content, number in added.items()})
+        self._unknown = max(tokens) + 1
+        self._tokens = pa.array([tokens.get(number, b"") for number in range(self._unknown + 1)], pa.binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        numbers = lists.flatten().fill_null(self._unknown).to_numpy()
+        parts = self._tokens.take(np.where((numbers < 0) | (numbers > self._unknown), self._unknown, numbers))
+        joined = pc.binary_join(as_lists(parts, lists.value_lengths().fill_null(0).to_numpy()), b"")
+        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+
+
 class BytePairCodec:
     """Turns texts into token ids and back, exactly as the tokenizers library does with the same file.
 
     The file is read where the job is submitted, and its tables travel with the tasks. Both directions
     are column expressions, so every row is kept as it is, repeated ones too, and nothing is shuffled.
+    ``encode_batch`` and ``decode_batch`` do the same to Arrow arrays, for a task that chains several steps.
     """
 
     def __init__(self, path: str):
         ids, merges, added = read_vocabulary(path)
-        self._encoder = _TextEncoder(ids, merges, added)
-        self._tokens = {number: token for token, number in ids.items()}
-        self._tokens.update({number: content.encode() for content, number in added.items()})
+        self.encode_batch = _TextEncoder(ids, merges, added)
+        self.decode_batch = _TextDecoder(ids, added)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, without padding or added markers. A null or empty text has none."""
-        return map_texts(text, self._encoder, "array<int>")
+        return map_texts(text, self.encode_batch, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids. Null and unknown ids give nothing, and broken UTF-8 gives replacement characters."""
-        unknown = max(self._tokens) + 1
-        tokens = pa.array([self._tokens.get(number, b"") for number in range(unknown + 1)], pa.binary())
+        decode_batch = self.decode_batch
 
         @F.arrow_udf("string")
         def text_of(lists: pa.Array) -> pa.Array:
-            numbers = lists.flatten().fill_null(unknown).to_numpy()
-            parts = tokens.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
-            joined = pc.binary_join(as_lists(parts, lists.value_lengths().fill_null(0).to_numpy()), b"")
-            return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+            return decode_batch(lists)
 
         return text_of(ids)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import map_texts
 from ledgerlake.llm.bpe import BytePairCodec
 from ledgerlake.llm.cross_polytope import embedding_groups
 from ledgerlake.llm.katz import fit_katz
@@ -112,26 +114,34 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
 
 
-def round_trip_digests(ids: str, codec: BytePairCodec) -> list[Column]:
-    """``n_tokens``, and the SHA-256 of the ids as little-endian 32-bit integers and of the text they decode to."""
+def round_trip_digests(documents: DataFrame, codec: BytePairCodec, *, with_ids: bool = False) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, and ``token_ids`` if asked for.
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        rows = lists.to_numpy(zero_copy_only=False)
-        return pa.array([sha256(row.astype("<u4")).hexdigest() for row in rows], pa.string())
+    The ids are hashed as little-endian 32-bit integers, and the text that they decode to as UTF-8. One
+    Python worker does all of it; a second would double the memory and send every id through the JVM and back.
+    """
+
+    def digests(contents: Iterable[bytes]) -> pa.Array:
+        return pa.array([sha256(content).hexdigest() for content in contents], pa.string())
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = codec.encode_batch(texts)
+        columns = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": digests(row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)),
+            "decoded_sha256": digests(codec.decode_batch(ids).cast(pa.binary()).to_pylist()),
+        }
+        return pa.record_batch({**columns, "token_ids": ids} if with_ids else columns).to_struct_array()
 
-    return [
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        digest(ids).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
-    ]
+    fields = "n_tokens: bigint, ids_sha256: string, decoded_sha256: string"
+    result_type = f"struct<{fields}, token_ids: array<int>>" if with_ids else f"struct<{fields}>"
+    results = documents.select("doc_id", map_texts("text", round_trip, result_type).alias("result"))
+    return results.select("doc_id", "result.*")
 
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, giving digests of both."""
-    codec = BytePairCodec(tokenizer_file(tokenizer_dir))
-    encoded = read_table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select("doc_id", *round_trip_digests("ids", codec))
+    return round_trip_digests(read_table(spark, folder, "documents"), BytePairCodec(tokenizer_file(tokenizer_dir)))
 
 
 def secret_findings(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

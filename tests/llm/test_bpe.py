@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.bpe import BytePairCodec, Merges, WordTrie
-from ledgerlake.llm.queries import token_round_trip
+from ledgerlake.llm.queries import round_trip_digests, token_round_trip
 from ledgerlake.llm.tables import tokenizer_file
 from tests.llm.support import ODD_TEXTS, frame, read_rows, write_corpus
 from tests.support import tuples
@@ -89,6 +89,21 @@ def test_the_digests_of_the_sample(spark, sample, library):
     assert sorted(tuples(token_round_trip(spark, sample))) == sorted(expected)
 
 
+def test_the_digests_of_odd_and_repeated_rows(spark, library, codec):
+    rows, expected = [*enumerate(ODD_TEXTS)] * 2, []
+    for id, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
+        expected.append((id, len(ids), *digests, ids))
+    assert sorted(tuples(round_trip_digests(frame(spark, "documents", rows), codec, with_ids=True))) == sorted(expected)
+
+
+def test_the_round_trip_calls_python_once(spark, sample, capsys):
+    token_round_trip(spark, sample).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("EvalPython") == 1 and plan.count("apply(") == 1
+
+
 def test_no_documents(spark, tmp_path):
     assert token_round_trip(spark, write_corpus(tmp_path)).collect() == []
 
