@@ -9,7 +9,7 @@ from ledgerlake.functions.moments import with_spread, z_exceeds, z_may_exceed, z
 from ledgerlake.functions.money import rounded_ratio
 from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import MONEY, TIME, WITHDRAWAL
-from ledgerlake.operators.aggregates import summarise_through
+from ledgerlake.operators.aggregates import recombine, summarise
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import accumulate
@@ -34,10 +34,14 @@ def unusual_withdrawals(ledger: Ledger, threshold: float) -> DataFrame:
     """The withdrawals that may have a z-score above the threshold, or none, beside their owner's spread.
 
     The statistics are aggregated and joined back; a window would hold a customer's history in one task.
+    The withdrawals are read twice: the counts of the first pass also tell the second which accounts are hot.
     """
-    withdrawals, owners = _withdrawals(ledger), account_owners(ledger)
-    moments = summarise_through(withdrawals, owners, "account_id", ["user_id"], amount_moments())
-    scored = lookup(withdrawals, materialize(lookup(owners, moments, "user_id")), "account_id")
+    withdrawals = _withdrawals(ledger)
+    per_account = summarise(withdrawals, ["account_id"], amount_moments())
+    per_account = materialize(per_account.join(account_owners(ledger), "account_id"))
+    moments = recombine(per_account, ["user_id"], amount_moments())
+    owners = lookup(per_account.select("account_id", "user_id"), moments, "user_id")
+    scored = lookup(withdrawals, owners, "account_id", key_counts=per_account.selectExpr("account_id", "n AS rows"))
     return materialize(with_spread(scored.where(z_may_exceed(threshold))))
 
 

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.skew import hash_is_in, hot_keys
+from ledgerlake.operators.skew import counted_hot_keys, hash_is_in, hot_keys
 from ledgerlake.sources.scratch import materialize
 
 # Joins a dimension to facts that are already chosen, in the given way.
@@ -36,14 +36,21 @@ def fits_broadcast(dimension: DataFrame) -> bool:
 
 
 def prepare_lookup(
-    facts: DataFrame, keys: Sequence[str], like: DataFrame, skew_from: DataFrame | None = None
+    facts: DataFrame,
+    keys: Sequence[str],
+    like: DataFrame,
+    skew_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> Lookup:
     """Choose once how to join the facts, for a loop that joins them to many dimensions with the rows of ``like``."""
     keys = list(keys)
     if fits_broadcast(like):
         return lambda dimension, how: facts.join(F.broadcast(dimension), keys, how)
 
-    hot = hot_keys(facts if skew_from is None else skew_from, keys)
+    if key_counts is None:
+        hot = hot_keys(facts if skew_from is None else skew_from, keys)
+    else:
+        hot = counted_hot_keys(key_counts, keys)
     if not hot:
         return lambda dimension, how: facts.join(dimension, keys, how)
 
@@ -68,6 +75,7 @@ def lookup(
     how: str = "inner",
     *,
     skew_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
     reread: bool = False,
 ) -> DataFrame:
     """Join facts to a dimension with one row per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -75,9 +83,11 @@ def lookup(
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, with the
     facts of each hot key spread over many tasks and its dimension row copied to all of them.
     ``skew_from`` is a frame with the same hot keys as the facts that is cheaper to sample.
+    ``key_counts`` has the facts' number of ``rows`` per key, if that is known, and spares the sample.
     ``reread`` says that the result will be read several times, so a shuffled join is stored.
     """
-    joined = prepare_lookup(facts, [on] if isinstance(on, str) else on, dimension, skew_from)(dimension, how)
+    keys = [on] if isinstance(on, str) else on
+    joined = prepare_lookup(facts, keys, dimension, skew_from, key_counts)(dimension, how)
     return materialize(joined) if reread and not fits_broadcast(dimension) else joined
 
 

@@ -50,3 +50,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sample = bounded_sample(rows.select(key_hash(keys).alias("hash"))).collect()
     counts = Counter(row.hash for row in sample)
     return {value: -(-count // SAMPLES_PER_SLICE) for value, count in counts.items() if count > SAMPLES_PER_SLICE}
+
+
+def counted_hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """As ``hot_keys``, but exactly and without a pass over the rows, from each key's number of ``rows``."""
+    slices = sample_size(key_counts.sparkSession) // SAMPLES_PER_SLICE
+    slice_rows = (key_counts.agg(F.sum("rows")).first()[0] or 0) // slices + 1
+    hot = key_counts.where(F.col("rows") > slice_rows)
+    return dict(hot.select(key_hash(keys), F.ceil(F.col("rows") / slice_rows)).collect())

@@ -63,7 +63,7 @@ def plan_of(spark, sample, capsys, stored):
         ("transactions_with_owner", 2, 0),
         ("account_ranking", 1, 1),
         ("monthly_behaviour_shifts", 0, 1),
-        ("withdrawal_outliers", 3, 2),
+        ("withdrawal_outliers", 2, 2),
         ("post_transfers", 4, 4),
         ("load_transactions", 3, 4),
     ],
@@ -75,6 +75,14 @@ def test_extra_passes_over_a_large_ledger_stay_few(
     assert sampled.call_count <= sample_passes and stored.call_count <= scratch_tables
 
 
+def test_counts_name_the_hot_keys_and_their_slices(spark):
+    counts = spark.range(1001).selectExpr("id", "IF(id = 7, 1000000000, 1) AS rows")
+    (hash_of_seven,) = counts.where("id = 7").select(skew.key_hash(["id"])).first()
+    assert skew.counted_hot_keys(counts, ["id"]) == {hash_of_seven: skew.sample_size(spark) // skew.SAMPLES_PER_SLICE}
+    assert skew.counted_hot_keys(counts.where("id != 7"), ["id"]) == {}
+    assert skew.counted_hot_keys(counts.limit(0), ["id"]) == {}
+
+
 def test_salting_reads_no_extra_column(plan_of, no_broadcast):
     assert "fraud_label" not in plan_of("transactions_with_owner")
 
