@@ -11,13 +11,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 2**20
+BATCH_BYTES = 4 * PIECE_BYTES
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
     """Send texts to Python 4 MB at a time, unless the session has chosen a size. This affects memory only."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * PIECE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -38,12 +39,14 @@ def text_pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return pieces(pc.binary_length(texts).to_numpy(), limit)
 
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str, piece_bytes: int = PIECE_BYTES
+) -> Column:
     """Apply a function from whole texts to one value each. It sees null as the empty text."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for piece in text_pieces(texts):
+            for piece in text_pieces(texts, piece_bytes):
                 yield function(texts[piece])
         # Workers outlive their tasks, and would otherwise keep what the largest task needed.
         pa.default_memory_pool().release_unused()

@@ -9,27 +9,22 @@ depth-first walk carries these last tokens from each prefix to all the words tha
 from __future__ import annotations
 
 import json
-import sys
-import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
-from ledgerlake.llm.batches import as_lists, map_texts
+from ledgerlake.llm.batches import BATCH_BYTES, as_lists, map_texts, text_pieces
+from ledgerlake.llm.bpe_words import WordSplitter
 
-# How byte-level BPE cuts a text into words, with places for the classes of letters and of numbers.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
 # The bytes that stand for themselves in a vocabulary file. The others are written from U+0100 on.
 _PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
-_CACHE_ENTRIES = 200_000
+_KNOWN_PAIRS = 200_000
+_KNOWN_WORD_BYTES = 2**24
 _WORD_END = -1
 
 
@@ -106,7 +101,7 @@ class Merges:
                         break
                     before = last_tokens[end - size]
                     if (fits := known.get(pair := before << 24 | token)) is None:
-                        if len(known) >= _CACHE_ENTRIES:
+                        if len(known) >= _KNOWN_PAIRS:
                             known.clear()
                         fits = known[pair] = self._stay_apart(before, token)
                     if fits:
@@ -120,15 +115,6 @@ class Merges:
             yield word, encoding[::-1]
 
 
-def _disputed_characters() -> str:
-    """Ranges of the characters that are letters or numbers in ``regex`` but too new for the tokenizers library."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    recent = "".join(each for each in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(each) == "Cn")
-    unknown = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}]+"), "removed").pre_tokenize_str(recent + chr(sys.maxunicode))
-    runs = groupby(enumerate("".join(part for part, _ in unknown)), lambda item: ord(item[1]) - item[0])
-    return "".join(f"{run[0][1]}-{run[-1][1]}" for run in (list(items) for _, items in runs))
-
-
 def read_vocabulary(path: str) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]], dict[str, int]]:
     """The token ids, merges and added tokens in a JSON file of the tokenizers library."""
     with open(path, encoding="utf-8") as file:
@@ -151,39 +137,43 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], list[tuple[bytes, byte
 
 
 class _TextEncoder:
-    """Encodes a task's texts piece by piece, remembering a bounded number of words."""
+    """Encodes a task's texts batch by batch. Only words that it doesn't remember become Python objects."""
 
     def __init__(self, ids: dict[bytes, int], merges: list[tuple[bytes, bytes]], added: dict[str, int]):
         self._merges = Merges(merges)
-        self._ids = [ids[token] for token in self._merges.tokens]
-        self._added = added
-        self._added_pattern = regex.compile(rf"({'|'.join(map(regex.escape, sorted(added, reverse=True))) or '(?!)'})")
-        self._disputed = f"[{_disputed_characters()}]"
-        classes = {"letter": r"\p{L}", "number": r"\p{N}"}
-        narrowed = {name: f"[{members}--{self._disputed}]" for name, members in classes.items()}
-        self._usual_pattern = regex.compile(_WORD_PATTERN.format(**classes))
-        self._careful_pattern = regex.compile(_WORD_PATTERN.format(**narrowed), regex.VERSION1)
-        self._encoded: dict[str | int, bytes] = {}
-
-    def _words(self, text: str, is_disputed: bool) -> list[str | int]:
-        """The words of a text, with the id in place of each added token."""
-        pattern, words = self._careful_pattern if is_disputed else self._usual_pattern, []
-        for place, part in enumerate(self._added_pattern.split(text)):
-            words += [self._added[part]] if place % 2 else pattern.findall(part, concurrent=False)
-        return words
+        self._ids = np.array([ids[token] for token in self._merges.tokens], np.int32)
+        self._split = WordSplitter(added)
+        self._added_count = len(added)
+        self._words = pa.array([content.encode() for content in added], pa.binary())
+        self._encodings = pa.array([[number] for number in added.values()], pa.list_(pa.int32()))
+
+    def _forget_latest(self) -> None:
+        """Stay within the memory bound. The words met first are kept, as the frequent ones are among them."""
+        while len(self._words) > self._added_count and self._words.nbytes + self._encodings.nbytes > _KNOWN_WORD_BYTES:
+            kept = max(len(self._words) // 2, self._added_count)
+            self._words, self._encodings = self._words[:kept], self._encodings[:kept]
+
+    def _learn(self, new_words: pa.Array) -> np.ndarray:
+        """Encode distinct words along their trie, and return the places at which they are now remembered."""
+        words, counts, ranks = [], array("i"), array("i")
+        for word, encoding in self._merges.encode_words(new_words.to_numpy(zero_copy_only=False)):
+            words.append(word)
+            counts.append(len(encoding))
+            ranks.fromlist(encoding)
+        walked, first_place = pa.array(words, pa.binary()), len(self._words)
+        self._words = pa.concat_arrays([self._words, walked])
+        self._encodings = pa.concat_arrays([self._encodings, as_lists(self._ids[np.array(ranks)], np.array(counts))])
+        return first_place + pc.index_in(new_words, walked).to_numpy()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        encoded = self._encoded
-        if len(encoded) > _CACHE_ENTRIES:
-            encoded.clear()
-        encoded.update({number: array("i", [number]).tobytes() for number in self._added.values()})
-
-        split = list(map(self._words, texts.to_pylist(), pc.match_substring_regex(texts, self._disputed).to_pylist()))
-        new_words = set(chain.from_iterable(split)).difference(encoded)
-        for word, ranks in self._merges.encode_words(map(str.encode, new_words)):
-            encoded[word.decode()] = array("i", [self._ids[rank] for rank in ranks]).tobytes()
-        packed = [b"".join(map(encoded.__getitem__, words)) for words in split]
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
+        self._forget_latest()
+        split = [self._split(texts[piece]) for piece in text_pieces(texts)]
+        words = pa.chunked_array(split, pa.list_(pa.binary())).combine_chunks()
+        distinct = words.flatten().dictionary_encode()
+        places = np.array(pc.index_in(distinct.dictionary, self._words).fill_null(-1))
+        places[places < 0] = self._learn(distinct.dictionary.filter(places < 0))
+        by_word = self._encodings.take(places[distinct.indices.to_numpy()])
+        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
 
 class _TextDecoder:
@@ -217,7 +207,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, without padding or added markers. A null or empty text has none."""
-        return map_texts(text, self.encode_batch, "array<int>")
+        return map_texts(text, self.encode_batch, "array<int>", BATCH_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids. Null and unknown ids give nothing, and broken UTF-8 gives replacement characters."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import map_texts
+from ledgerlake.llm.batches import BATCH_BYTES, map_texts
 from ledgerlake.llm.bpe import BytePairCodec
 from ledgerlake.llm.cross_polytope import embedding_groups
 from ledgerlake.llm.katz import fit_katz
@@ -135,7 +135,7 @@ def round_trip_digests(documents: DataFrame, codec: BytePairCodec, *, with_ids:
 
     fields = "n_tokens: bigint, ids_sha256: string, decoded_sha256: string"
     result_type = f"struct<{fields}, token_ids: array<int>>" if with_ids else f"struct<{fields}>"
-    results = documents.select("doc_id", map_texts("text", round_trip, result_type).alias("result"))
+    results = documents.select("doc_id", map_texts("text", round_trip, result_type, BATCH_BYTES).alias("result"))
     return results.select("doc_id", "result.*")
 
 

@@ -3,21 +3,27 @@
 import random
 import struct
 from hashlib import sha256
+from itertools import product
 from os.path import commonprefix
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.bpe import BytePairCodec, Merges, WordTrie
+from ledgerlake.llm.bpe_words import WordSplitter
 from ledgerlake.llm.queries import round_trip_digests, token_round_trip
 from ledgerlake.llm.tables import tokenizer_file
-from tests.llm.support import ODD_TEXTS, frame, read_rows, write_corpus
+from tests.llm.support import ODD_TEXTS, frame, prose, read_rows, write_corpus
 from tests.support import tuples
 
 WORDS = st.sets(st.text("ab", min_size=1, max_size=12).map(str.encode), max_size=30)
+# The pattern by which byte-level BPE defines its words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +63,23 @@ def test_any_merge_list_encodes_as_merging_step_by_step_does(words, dice):
         assert [table.tokens[rank] for rank in ranks] == parts
 
 
+def test_every_short_text_is_split_as_the_pattern_says_whatever_its_neighbours():
+    texts = ["".join(parts) for size in range(6) for parts in product([*"'slé1! \n", "<a b>"], repeat=size)]
+    texts += ["".join(parts) for parts in product("'strevmld ", repeat=4)]
+    random.Random(0).shuffle(texts)
+    for text, words in zip(texts, WordSplitter(["<a b>"])(pa.array(texts)).to_pylist(), strict=True):
+        expected = [word for part in text.split("<a b>") for word in [*regex.findall(WORD_PATTERN, part), "<a b>"]]
+        assert [word.decode() for word in words] == expected[:-1]
+
+
+def test_forgetting_words_changes_no_encoding(library, monkeypatch):
+    monkeypatch.setattr("ledgerlake.llm.bpe._KNOWN_WORD_BYTES", 500)
+    encode = BytePairCodec(tokenizer_file()).encode_batch
+    for texts in [[], [""], *([prose(seed // 2), "<|endoftext|>", ""] for seed in range(10))]:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, library, codec):
     dice = random.Random(1)
     parts = [*"aZé1²日😀'!\n\t\r\x1c\x85\xa0\u2028\u200b\u0301", " ", "  ", "'s", "'LL", "<|endoftext|>", "<|endof"]
