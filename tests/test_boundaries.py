@@ -19,6 +19,7 @@ from ledgerlake.reports.histories import customer_balance_history, recurring_pay
 from ledgerlake.reports.profiles import profile_column_selectivity
 from ledgerlake.streaming.alerts import stream_withdrawal_velocity
 from ledgerlake.streaming.figures import stream_monthly_deposits, stream_portfolio_values, stream_withdrawal_profiles
+from ledgerlake.streaming.postings import stream_load_transactions
 from tests.support import NOON, account, deliver, line, transaction, transfer_request, tuples, user, write_ledger
 
 DAY = 86_400
@@ -226,3 +227,16 @@ def test_a_second_batch_adds_to_the_running_figures(spark, tmp_path, job, expect
     deliver(source, "bank_transactions", numbered((2, 2, 6), (3, 2, 1), (2, 1, 30), start=3))
     deliver(source, "load_rows", [quote(4, 1, "99"), quote(6, 2, "2.004")])
     assert tuples(job(spark, source, tmp_path / "output")) == expected
+
+
+def test_a_streamed_line_loads_once_and_an_equal_payload_on_another_line_loads_too(spark, tmp_path):
+    good = {"account_id": 1, "type_id": "2", "amount": "-0.005"}
+    changes = [{}, {}, {"transaction_date": "2020-02-29 00:00:00"}, {"transaction_date": "2023-02-29 00:00:00"}]
+    changes += [{"transaction_date": None}, {"account_id": "2"}, {"type_id": "4"}, {"amount": " 1"}]
+    lines = [line(id, "bank_transactions", json.dumps(good | change)) for id, change in enumerate(changes, 1)]
+    folder = write_ledger(tmp_path, bank_accounts=[account(1)], load_rows=[*lines, lines[0]])
+    assert sorted(tuples(stream_load_transactions(spark, folder))) == [
+        (1, 1, 2, Decimal("-0.01"), NOON),
+        (2, 1, 2, Decimal("-0.01"), NOON),
+        (3, 1, 2, Decimal("-0.01"), datetime(2020, 2, 29)),
+    ]
