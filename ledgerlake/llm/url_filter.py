@@ -9,8 +9,8 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, combinations
+from collections.abc import Iterator, Mapping, Sequence, Sized
+from itertools import chain, combinations, groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +24,9 @@ from ledgerlake.sources.scratch import materialize, scratch_scope
 ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _BASKET_TOKENS = 12
+_OUTPUT_ROWS = 10_000
+
+Tokens = tuple[str, ...]
 
 
 def url_host(url: Column | str) -> Column:
@@ -85,23 +88,90 @@ class _InvertedIndex:
             yield [number for number, tokens in listed if tokens <= present]
 
 
-def _frequent_combinations(examples: DataFrame, least: int, max_tokens: int, max_rules: int) -> list[tuple[str, ...]]:
-    """The token sets that FP-growth finds with one verdict at least ``least`` times.
+def _check_count(found: Sized, max_rules: int) -> None:
+    if len(found) > max_rules:
+        raise ValueError(f"over {max_rules} token combinations are frequent; raise min_support or max_rules")
+
 
-    FP-growth lists every subset of a frequent basket, so a long URL is dealt into overlapping short baskets.
+def _frequent(sets: DataFrame, least: int, max_rules: int) -> tuple[set[Tokens], dict[Tokens, int]]:
+    """The sets of ``tokens`` that have one verdict in ``least`` URLs, and the URL counts of those worth extending.
+
+    No rule is surer than a set that has a single verdict. A set in as many URLs as its rarest part,
+    ``part_urls``, has a token that tells nothing, and so has every larger set.
     """
-    stride = _BASKET_TOKENS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - stride, F.lit(1)), F.lit(stride))
-    baskets = examples.select("tokens", "verdict", F.explode(starts).alias("start")).select(
-        F.array_append(F.slice("tokens", "start", _BASKET_TOKENS), F.col("verdict")).alias("items")
+    counts = sets.groupBy("tokens", "part_urls").agg(
+        F.sum("urls").alias("urls"), F.sum(F.when(F.col("verdict") == BLOCK, F.col("urls")).otherwise(0)).alias("bad")
     )
-    itemsets = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
+    frequent = counts.where(f"greatest(bad, urls - bad) >= {least} AND NOT urls <=> part_urls")
+    _check_count(rows := frequent.limit(max_rules + 1).collect(), max_rules)
+    return {tuple(row.tokens) for row in rows}, {tuple(row.tokens): row.urls for row in rows if 0 < row.bad < row.urls}
+
+
+def _extensions(baskets: DataFrame, parts: Mapping[Tokens, int]) -> DataFrame:
+    """Each basket's sets that give one of the equally long ``parts`` whichever token is left out."""
+    stems = list(parts)
+    index = _InvertedIndex(stems)
+
+    def extended(batch: pa.RecordBatch) -> Iterator[dict]:
+        for basket, numbers in zip(batch.select(["verdict", "urls"]).to_pylist(), index.matches(batch["tokens"])):
+            for _, alike in groupby(sorted(stems[number] for number in numbers), lambda stem: stem[:-1]):
+                for first, second in combinations(alike, 2):
+                    tokens = first + second[-1:]
+                    if part_urls := min(parts.get(part, 0) for part in combinations(tokens, len(first))):
+                        yield {**basket, "tokens": tokens, "part_urls": part_urls}
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(map(extended, batches))
+        while some := list(islice(rows, _OUTPUT_ROWS)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    return baskets.mapInArrow(extend, "verdict string, urls bigint, tokens array<string>, part_urls bigint")
+
+
+def _fp_growth(baskets: DataFrame, least: int, max_tokens: int, max_rules: int) -> set[Tokens]:
+    """The token sets that FP-growth finds with one verdict in at least ``least`` baskets."""
+    if (count := baskets.count()) < least:
+        return set()
+    items = baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(items).freqItemsets
     tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
     proposed = itemsets.where(F.size(tokens).between(1, max_tokens) & (F.size(tokens) < F.size("items")))
-    rows = proposed.select(tokens).distinct().limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"over {max_rules} token combinations are frequent; raise min_support or max_rules")
-    return sorted(tuple(row[0]) for row in rows)
+    _check_count(rows := proposed.select(tokens).distinct().limit(max_rules + 1).collect(), max_rules)
+    return {tuple(row[0]) for row in rows}
+
+
+def _frequent_combinations(examples: DataFrame, least: int, max_tokens: int, max_rules: int) -> list[Tokens]:
+    """Token sets that have one verdict at least ``least`` times, among them all that are surer than their parts.
+
+    A URL's basket has its tokens that are worth extending. FP-growth lists every subset of a frequent
+    basket, so it gets the short ones. The tokens of long baskets are combined one more at a time, and
+    counted in all baskets, since a set may be frequent only in the short and long ones together.
+    """
+    singles = examples.select(F.explode("tokens").alias("token"), "verdict").selectExpr(
+        "array(token) AS tokens", "verdict", "1L AS urls", "bigint(NULL) AS part_urls"
+    )
+    proposed, useful = _frequent(singles, least, max_rules)
+
+    @F.arrow_udf("array<string>")
+    def basket(token_lists: pa.Array) -> pa.Array:
+        kept = ([token for token in tokens if (token,) in useful] for tokens in token_lists.to_pylist())
+        return pa.array(map(sorted, kept), pa.list_(pa.string()))
+
+    baskets = materialize(examples.withColumn("tokens", basket("tokens")))
+    is_long = F.size("tokens") > _BASKET_TOKENS
+    proposed |= _fp_growth(baskets.where(~is_long), least, max_tokens, max_rules)
+
+    in_long = baskets.where(is_long).select(F.explode("tokens")).distinct().collect()
+    parts = {part: useful[part] for part in map(tuple, in_long)}
+    distinct = baskets.groupBy("tokens", "verdict").agg(F.count("*").alias("urls"))
+    spread = distinct.repartition(examples.sparkSession.sparkContext.defaultParallelism, "tokens")
+    for _ in range(1, max_tokens):
+        if not parts:
+            break
+        found, parts = _frequent(_extensions(spread, parts), least, max_rules)
+        proposed |= found
+    _check_count(proposed, max_rules)
+    return sorted(tokens for tokens in proposed if len(tokens) <= max_tokens)
 
 
 def mine_url_rules(

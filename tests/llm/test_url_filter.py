@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations, product
 
+import pytest
+
 from ledgerlake.llm.queries import url_verdicts
 from ledgerlake.llm.url_filter import Rule, mine_url_rules, strongest_rule
 from tests.llm.support import read_rows, write_corpus
@@ -74,6 +76,51 @@ def test_a_very_long_repeated_url_is_mined_and_matched_to_its_end(spark):
     assert unseen.select(strongest_rule("url", rules)["verdict"]).first()[0] == "block"
 
 
+def brute_force_rules(rows, least, max_tokens=3):
+    counts = Counter()
+    for url, verdict in rows:
+        parts = zip(("host", "path", "query"), re.search(r"://([^/]*)([^?]*)(.*)", url).groups())
+        tokens = sorted({f"{name}:{word}" for name, part in parts for word in re.findall("[a-z]+", part)})
+        counts.update((part, verdict) for size in range(max_tokens) for part in combinations(tokens, size + 1))
+    sure = {key: n / (counts[key[0], "allow"] + counts[key[0], "block"]) for key, n in counts.items() if n >= least}
+    return {
+        Rule(tokens, verdict, counts[tokens, verdict], share)
+        for (tokens, verdict), share in sure.items()
+        if share >= 0.9
+        if all(sure[part, verdict] < share for size in range(1, len(tokens)) for part in combinations(tokens, size))
+    }
+
+
+@pytest.mark.parametrize("long_urls", [6, 1])
+def test_a_rule_joins_host_and_query_across_a_long_path(spark, long_urls):
+    paths = ["-".join("abcdefghijklmnop")] * long_urls + [""] * (6 - long_urls)
+    rows = [
+        (f"http://{site}.biz/{path}?{query}", "block" if (site, query) == ("bets", "aff") else "allow")
+        for site, path, query in product(["bets", "news"], paths, ["aff", "home"])
+    ]
+    rules = mine_url_rules(spark.createDataFrame(rows, ["url", "verdict"]), min_examples=6)
+    assert Rule(("host:bets", "query:aff"), "block", 6, 1.0) in rules
+    assert set(rules) == brute_force_rules(rows, 6)
+
+
+def test_rules_from_urls_of_mixed_lengths_equal_brute_force(spark):
+    dice, rows = random.Random(2), []
+    for _ in range(200):
+        site, query = dice.choice(["bets", "news"]), dice.choice(["aff", "home"])
+        words = dice.sample("abcdefghijklmnopqrstuvwxyz", dice.randint(0, 18))
+        is_bad = ((site, query) == ("bets", "aff") and "a" in words) or dice.random() < 0.1
+        rows.append((f"http://{site}.biz/{'-'.join(words)}?{query}", "block" if is_bad else "allow"))
+    rules = mine_url_rules(spark.createDataFrame(rows, ["url", "verdict"]), min_examples=8, max_tokens=4)
+    assert set(rules) == brute_force_rules(rows, 8, max_tokens=4)
+
+
+def test_tokens_that_always_come_together_are_not_combined_further(spark):
+    path = "/".join(map("".join, product("abcdefg", repeat=3)))
+    rows = [(f"http://bets.biz/{path}", "block"), (f"http://news.biz/{path}", "allow")] * 5
+    rules = mine_url_rules(spark.createDataFrame(rows, ["url", "verdict"]))
+    assert [rule.tokens for rule in rules] == [("host:bets",), ("host:news",)]
+
+
 def test_mined_rules_decide_only_the_pages_that_are_not_listed(spark, sample):
     rows = url_verdicts(spark, sample).collect()
     assert sorted((row.page_id,) for row in rows) == sorted(read_rows(sample, "pages", "page_id"))
