@@ -9,6 +9,7 @@ source's permuted blocks and shuffles their documents locally.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import one_row_per_id
 from ledgerlake.operators.aggregates import total
-from ledgerlake.operators.ordered import accumulate
+from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.ordered import accumulate, numbered
 from ledgerlake.sources.scratch import materialize
 
-# A node of the tree holds a quota for every source, and the table of sources is broadcast.
-MAX_SOURCES = 10_000
+# A node of the tree has a row for each range of this many sources.
+_RANGE_SOURCES = 256
 _LEAST_SHARDS = 64
 _SHARD_WORDS = 50_000_000
 _LEVELS_PER_STAGE = 6
@@ -42,27 +44,28 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def repeating_weights(*weights: float) -> Column:
     """These weights over and over, for the sources in order of their names, with the null source last."""
-    return F.get(F.lit([float(weight) for weight in weights]), F.col("source_number") % len(weights))
+    return F.get(F.lit([float(weight) for weight in weights]), (F.col("source_number") % len(weights)).cast("int"))
 
 
-def _with_targets(sources: DataFrame, weight: Column, budget_share: float, max_epochs: int) -> DataFrame:
+def _with_targets(sources: DataFrame, weight: Column, budget: float, max_epochs: int) -> DataFrame:
     """Share the budget by weight, giving what a full source can't take to the others.
 
     Sources fill up in order of capacity per weight. Supposing that the first few are full gives a lower
     bound on the words per unit of weight that the rest must take, and the highest bound is the answer.
     """
     capacity = F.col("source_size") * float(max_epochs)
-    filling = Window.orderBy(F.try_divide(capacity, "weight").asc_nulls_last(), "source_number")
-    everything = Window.partitionBy()
-    before = F.sum(capacity).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - capacity
-    weight_left = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    return (
-        sources.withColumn("source_number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+    weighted = materialize(
+        numbered(sources.withColumn("is_null", F.isnull("source")), ["is_null", "source"], "source_number", after=-1)
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("level", F.try_divide(F.sum("source_size").over(everything) * budget_share - before, weight_left))
-        .withColumn("target", F.least(capacity, F.col("weight") * F.zeroifnull(F.max("level").over(everything))))
-        .drop("level")
+        .withColumn("full_at", F.coalesce(F.try_divide(capacity, "weight"), F.lit(sys.float_info.max)))
     )
+    filled = accumulate(weighted, [], ["full_at", "source_number"], {"before": total("source_size")}, inclusive=False)
+    # Summed from the far end, since subtracting from the total would lose weights that are small beside the others.
+    backwards = materialize(filled).withColumns({"back": -F.col("full_at"), "back_number": -F.col("source_number")})
+    levels = materialize(accumulate(backwards, [], ["back", "back_number"], {"weight_left": total("weight")}))
+    bound = F.try_divide(budget - F.col("before") * float(max_epochs), "weight_left")
+    target = F.least(capacity, F.col("weight") * levels.agg(F.zeroifnull(F.max(bound))).first()[0])
+    return levels.select(*sources.columns, "source_number", "weight", target.alias("target"))
 
 
 def _uniform(*keys: Column) -> Column:
@@ -96,12 +99,14 @@ def _splitter(seed: int) -> Callable[[DataFrame], DataFrame]:
     """The step that halves each node's range of shards, and draws the left half's blocks source by source."""
 
     def draw(urn: Column, quota: Column) -> Column:
-        def without(taken: Column) -> Column:
+        def without(drawn: Column) -> Column:
+            taken = F.when(quota.is_rest, urn.wanted - drawn).otherwise(drawn)
             left, wanted = (urn.left - quota.blocks).alias("left"), (urn.wanted - taken).alias("wanted")
             return F.struct(left, wanted, F.concat(urn.taken, F.array(taken)).alias("taken"))
 
         key = F.xxhash64(F.lit(seed), "shard", "shards", quota.source_number)
-        return hypergeometric(urn.left, quota.blocks, urn.wanted, key, without)
+        marked = F.when(quota.is_rest, urn.left - quota.blocks).otherwise(quota.blocks)
+        return hypergeometric(urn.left, marked, urn.wanted, key, without)
 
     def child(shard: Column, shards: Column, part: Callable[[Column, Column], Column]) -> Column:
         quotas = F.filter(F.zip_with("quotas", "taken", part), lambda quota: quota.blocks > 0)
@@ -118,24 +123,46 @@ def _splitter(seed: int) -> Callable[[DataFrame], DataFrame]:
     return lambda nodes: (
         nodes.withColumns({"blocks": blocks, "half": F.expr("shards div 2")})
         .withColumn("taken", drawn)
-        .select(F.inline(F.array(left, right)))
-        .where("size(quotas) > 0")
+        .select("leaf", F.inline(F.array(left, right)))
+        .where("exists(quotas, quota -> quota.source_number >= 0)")
     )
 
 
+def _source_ranges(quotas: DataFrame) -> DataFrame:
+    """The ``quotas`` of each range of sources, led by a few with negative numbers that stand for all other ranges.
+
+    Each range is a ``leaf`` of a binary tree, and gets the total of every branch off its path, from the root
+    down. Both sides of a fork make the same draw for the lower branch, and the higher one takes the rest
+    (``is_rest``). So all ranges agree on every split without meeting.
+    """
+
+    def quota(number: str, is_rest: str) -> str:
+        fields = f"bigint({number}) AS source_number, blocks AS of_source, 0L AS first, blocks, {is_rest} AS is_rest"
+        return f"struct({fields}) AS quota"
+
+    quotas = quotas.where("blocks > 0")
+    depth = ((quotas.agg(F.max("source_number")).first()[0] or 0) // _RANGE_SOURCES).bit_length()
+    placed = quotas.withColumn("leaf", F.expr(f"source_number div {_RANGE_SOURCES} + {2**depth}"))
+    entries = placed.selectExpr("leaf", quota("source_number", "false"))
+    if depth:
+        branch = F.explode(F.array(*(F.shiftright("leaf", height) for height in range(depth))))
+        paths = materialize(placed.groupBy("leaf").agg(F.sum("blocks").alias("blocks")).withColumn("branch", branch))
+        totals = paths.groupBy("branch").agg(F.sum("blocks").alias("blocks"))
+        others = lookup(paths.selectExpr("leaf", "branch ^ 1 AS branch"), totals, "branch")
+        entries = entries.union(others.selectExpr("leaf", quota(f"branch div 2 - {2**depth}", "branch % 2 = 1")))
+    return entries.groupBy("leaf").agg(F.sort_array(F.collect_list("quota")).alias("quotas"))
+
+
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """The ``shard`` of every ``block`` of every ``source_number``, given how many ``blocks`` each source has."""
-    quota = F.expr("struct(source_number, blocks AS of_source, 0L AS first, blocks)")
-    nodes = quotas.where("blocks > 0").agg(F.sort_array(F.collect_list(quota)).alias("quotas"))
-    nodes = nodes.selectExpr("0L AS shard", f"{shards}L AS shards", "quotas")
+    nodes = _source_ranges(quotas).selectExpr("leaf", "0L AS shard", f"{shards}L AS shards", "quotas")
     split = _splitter(seed)
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = split(nodes)
+    for level in range((shards - 1).bit_length() + 1):
+        nodes = split(nodes) if level else nodes
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "shard")
-    places = nodes.select("shard", F.inline("quotas")).withColumn(
-        "place", F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1))
-    )
+            nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "leaf", "shard")
+    dealt = nodes.select("shard", F.inline("quotas")).where("source_number >= 0")
+    places = dealt.withColumn("place", F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1)))
     block = F.pmod(F.col("place").cast("decimal(18)") * _STRIDE + F.hash(F.lit(seed), "source_number"), "of_source")
     return places.select("source_number", block.cast("bigint").alias("block"), "shard")
 
@@ -189,12 +216,11 @@ def plan_mix(
     sizes = measured.groupBy("doc_id").agg(F.min("measures").alias("of")).select("doc_id", "of.size", "of.source")
     sizes = materialize(sizes)
     sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    source_count, words = sources.selectExpr("count(*)", "zeroifnull(sum(source_size))").first()
-    if source_count > MAX_SOURCES:
-        raise ValueError(f"a mix takes up to {MAX_SOURCES} sources, not {source_count}; group them first")
-    sources = materialize(_with_targets(sources, weight, budget_share, max_epochs))
-    known = F.broadcast(sources.withColumnRenamed("source", "name"))
-    sized = sizes.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    words = sources.selectExpr("zeroifnull(sum(source_size))").first()[0]
+    sources = _with_targets(sources, weight, float(budget_share * words), max_epochs)
+    # Within a struct, the null source equals itself.
+    sizes, known = (rows.withColumn("name", F.struct("source")) for rows in (sizes, sources))
+    sized = lookup(sizes, known.drop("source"), "name", reread=True).drop("name")
 
     ordered = sized.where("size > 0").drop("source").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     copies = (

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.mixing import MAX_SOURCES, deal_blocks, hypergeometric, named_weights, plan_mix
+from ledgerlake.llm.mixing import deal_blocks, hypergeometric, named_weights, plan_mix
 from ledgerlake.llm.queries import source_mix, standard_mix
 from tests.llm.support import ODD_TEXTS, frame, prose, read_rows, words_of, write_corpus
 from tests.support import tuples
@@ -101,7 +101,21 @@ def test_a_corpus_without_words(spark, tmp_path, rows):
     assert tuples(source_mix(spark, write_corpus(tmp_path, documents=rows))) == [(1, 0, 0, 0.0, 0)] * len(rows)
 
 
-def test_too_many_sources_are_refused_instead_of_dropped(spark):
-    documents = spark.range(MAX_SOURCES + 1).selectExpr("id AS doc_id", "'word' AS text", "string(id) AS source")
-    with pytest.raises(ValueError, match="sources"):
-        standard_mix(documents)
+def test_many_sources_all_reach_their_targets_without_a_broadcast(spark, no_broadcast):
+    sizes = {f"site{number}": 1 + number % 7 for number in range(10_500)} | {None: 4}
+    rows = [(id, "word " * size, None, name) for id, (name, size) in enumerate(sizes.items())]
+    mix, targets = standard_mix(frame(spark, "documents", rows)), reshared_targets(sizes)
+    assert dict(tuples(mix.documents, "source", "target")) == pytest.approx(targets)
+    taken = Counter(dict(tuples(mix.draws.groupBy("doc_id").sum("size"))))
+    assert all(abs(taken[id] - targets[name]) <= sizes[name] / 2 + 1e-6 for id, *_, name in rows)
+
+
+def test_ranges_of_sources_agree_on_equal_shards_of_random_composition(spark):
+    quotas = {source: 0 if 500 < source < 800 else source % 61 for source in range(1300)}
+    dealt = tuples(deal_blocks(spark.createDataFrame(quotas.items(), "source_number int, blocks bigint"), 300, seed=1))
+    assert sorted(row[:2] for row in dealt) == [(source, block) for source in quotas for block in range(quotas[source])]
+    size, sizes = len(dealt) // 300, Counter(shard for *_, shard in dealt)
+    assert sorted(sizes) == list(range(300)) and set(sizes.values()) == {size, size + 1}
+    of_low_sources = np.bincount([shard for source, _, shard in dealt if source < 400])
+    share = of_low_sources.sum() / len(dealt)
+    assert of_low_sources.var() == pytest.approx(size * share * (1 - share), rel=0.25)
