@@ -13,6 +13,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -46,14 +47,30 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def _smoothed(frequencies: Mapping[int, int], highest: int) -> dict[int, float]:
+    """The frequencies of the counts up to ``highest`` on the Simple Good-Turing line (Gale and Sampson, 1995).
+
+    Each frequency is averaged over the gap around its count, and a power law is fitted to all of them.
+    """
+    counts = sorted(count for count, ngrams in frequencies.items() if ngrams)
+    if len(counts) < 2:
+        return {}
+    around = np.array([0, *counts, 2 * counts[-1] - counts[-2]])
+    density = np.array([frequencies[count] for count in counts]) / ((around[2:] - around[:-2]) / 2)
+    slope, intercept = np.polyfit(np.log(counts), np.log(density), 1)
+    return {count: float(np.exp(intercept + slope * np.log(count))) for count in range(1, highest + 1)}
+
+
 def good_turing_discounts(frequencies: Mapping[int, int], trusted_above: int) -> list[float]:
     """The share of a count of 1, 2, ... that an n-gram keeps, given how many n-grams have each count.
 
-    Larger counts are kept whole. Where the estimates are not all between 0 and 1, as in a tiny corpus,
-    fewer counts are discounted; as a last resort a count of 1 keeps half.
+    Larger counts are kept whole. Where the raw estimates are not all between 0 and 1, as in a corpus with
+    many copies, the frequencies are smoothed. That fails only if they fall no faster than 1 / count, as in
+    a tiny corpus. Then fewer counts are discounted; as a last resort a count of 1 keeps half.
     """
-    mass = [count * frequencies.get(count, 0) for count in range(trusted_above + 2)]
-    for highest in range(trusted_above, 1, -1):
+    estimates = frequencies, _smoothed(frequencies, trusted_above + 1)
+    for highest, estimate in product(range(trusted_above, 1, -1), estimates):
+        mass = [count * estimate.get(count, 0) for count in range(highest + 2)]
         if all(mass[1 : highest + 1]) and (whole := mass[highest + 1] / mass[1]) < 1:
             shares = [(mass[count + 1] / mass[count] - whole) / (1 - whole) for count in range(1, highest + 1)]
             if all(0 < share < 1 for share in shares):
@@ -180,12 +197,12 @@ def _ngram_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     return summed_shards(parcels, keys, lambda _, counts: counts)
 
 
-def _count_frequencies(ngrams: ShardedTable, highest: int) -> dict[int, int]:
-    """How many n-grams have each count, where the highest stands for all from there on."""
+def _count_frequencies(ngrams: ShardedTable) -> dict[int, int]:
+    """How many n-grams have each count. Of N tokens there are at most √(2N) different counts."""
 
     def tally(block: Block) -> pa.Table:
-        frequencies = np.bincount(np.minimum(unpack(block["parcel"])["count"].to_numpy(), highest))
-        return pa.table({"count": np.arange(len(frequencies)), "ngrams": frequencies})
+        counts, frequencies = np.unique(unpack(block["parcel"])["count"].to_numpy(), return_counts=True)
+        return pa.table({"count": counts.astype(np.int64), "ngrams": frequencies})
 
     return dict(map_blocks(ngrams.blocks, tally, "count long, ngrams long").groupBy("count").sum("ngrams").collect())
 
@@ -344,7 +361,7 @@ def fit_katz(
             for each in orders:
                 store(_ngram_counts(blocks, each, size.shards(each)), f"ngrams/order={each}")
 
-        frequencies = [_count_frequencies(tables.ngrams(each), trusted_above + 2) for each in orders]
+        frequencies = [_count_frequencies(tables.ngrams(each)) for each in orders]
         shares = [good_turing_discounts(each, trusted_above) for each in frequencies]
         freed = sum(count * frequencies[0].get(count, 0) * (1 - share) for count, share in enumerate(shares[0], 1))
         total = size.tokens + (not freed)

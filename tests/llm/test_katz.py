@@ -71,6 +71,21 @@ def test_discounts_follow_the_formula_and_free_the_share_of_singletons():
     assert good_turing_discounts({}, 5) == good_turing_discounts({1: 1, 2: 9}, 5) == [0.5]
 
 
+def test_frequencies_with_gaps_are_discounted_by_their_power_law():
+    # Spread over gaps of 2, these are 7200 / count ** 2.
+    frequencies = {2: 3600, 4: 900, 6: 400, 8: 225, 10: 144}
+    expected = [(count / (count + 1) - 1 / 6) / (1 - 1 / 6) for count in range(1, 6)]
+    assert good_turing_discounts(frequencies, 5) == pytest.approx(expected)
+
+
+def test_a_corpus_of_many_copies_has_all_small_counts_discounted(spark):
+    training = zipf_texts(200, 4) + zipf_texts(120, 4)
+    model, rows = fit_katz(frame(spark, "documents", enumerate(training))), list(enumerate(zipf_texts(20, 5)))
+    for shares in model.discounting.shares:
+        assert len(shares) == 5 and 0 < shares[0] and shares == sorted(shares) and shares[-1] < 1
+    assert sorted(tuples(model.score(frame(spark, "documents", rows)))) == list(expected_scores(training, rows, 2))
+
+
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_scores_equal_the_plain_version_across_many_blocks(spark, tmp_path, no_broadcast, order):
     training = zipf_texts(200, 1) + ["always the same"] * 70 + ODD_TEXTS[:-1]
