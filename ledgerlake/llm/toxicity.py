@@ -3,6 +3,7 @@
 Every term has a weight and a short vector, and each pair of terms in a text adds the inner product of
 their vectors. So an insult and the name of a group can be toxic together though harmless apart.
 Terms are words and their beginnings, which lets a stem stand for inflections that were never seen.
+The most frequent and most telling terms have a column each, and all others share a hashed table.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from ledgerlake.operators.arrays import scrambled
 from ledgerlake.sources.scratch import materialize, scratch_scope
 
 _HASH_BITS = 30
+_BUCKETS = 2**16
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _BATCH_ROWS = 128
+_PIECE_ROWS = 2_000
 _STEPS = 1_000
 # The chi-square value that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -64,17 +67,21 @@ class SparseRows(NamedTuple):
 
     def take(self, rows: np.ndarray) -> SparseRows:
         entries = expand_ranges((np.cumsum(self.sizes) - self.sizes)[rows], self.sizes[rows])
-        return SparseRows(self.sizes[rows], self.columns[entries], self.values[entries])
+        return SparseRows(self.sizes[rows], self.columns[entries].astype(np.intp), self.values[entries])
 
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
 
 def term_rows(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """A row per text and a column per given term. A value rises towards 1 with the term's share of the words."""
+    """A row per text, with a column per given term and then a fixed number that the others share by hash.
+
+    A value rises towards 1 with the column's share of the words.
+    """
     owner, hashes, word_counts = hashed_terms(texts)
     column = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    cells, counts = np.unique((owner << 32 | column)[column >= 0], return_counts=True)
+    column = np.where(column >= 0, column, len(terms) + hashes % _BUCKETS)
+    cells, counts = np.unique(owner << 32 | column, return_counts=True)
     owner = cells >> 32
     values = counts / (counts + 1 + word_counts[owner] / 100)
     return SparseRows(np.bincount(owner, minlength=len(texts)), cells.astype(np.int32), values.astype(np.float32))
@@ -82,7 +89,7 @@ def term_rows(texts: pa.Array, terms: np.ndarray) -> SparseRows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` holds hashes. Each has an entry in ``weights`` and a column in ``factors``."""
+    """``terms`` holds hashes. Each, and then each bucket of the other terms, has its ``weights`` and ``factors``."""
 
     terms: np.ndarray
     bias: np.ndarray
@@ -108,14 +115,17 @@ def train_machine(rows: SparseRows, labels: np.ndarray, terms: np.ndarray, rank:
     A weight learns faster and is penalised less the more one-sided its term is, so that with few labels
     the telling terms are preferred to the many that fit by chance.
     """
-    random, width, count = np.random.default_rng(0), len(terms), len(labels)
+    random, width, count = np.random.default_rng(0), len(terms) + _BUCKETS, len(labels)
     share = (labels.sum() + 0.5) / (count + 1.5)
     prior = np.log(share / (1 - share))
     model = ToxicityModel(terms, np.array([prior]), np.zeros(width), random.normal(0, 0.02, (rank, width)))
     if len(set(labels)) < 2:
+        model.factors.fill(0)
         return model
 
-    toxic, clean = (np.bincount(rows.columns, np.repeat(labels == label, rows.sizes), width) for label in (1, 0))
+    clean, toxic = texts = np.zeros((2, width))
+    for label, columns in zip(labels, np.split(rows.columns, np.cumsum(rows.sizes))):
+        texts[int(label), columns] += 1
     trust = np.clip(np.abs(np.log((toxic + 2 * share) / (clean + 2 - 2 * share)) - prior) / 4, 0.02, 1)
     draw = 1 / np.sqrt(np.where(labels, share, 1 - share))
     bias, weights, factors = Adam(model.bias), Adam(model.weights), Adam(model.factors)
@@ -159,15 +169,36 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return np.unique(telling.union(frequent).toArrow()["term"].to_numpy())
 
 
+def _training_rows(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """The rows and labels in order of ``doc_id``. They are fetched in pieces, so that the matrix is held only once."""
+
+    def as_struct(texts: pa.Array) -> pa.Array:
+        sizes, *entries = term_rows(texts, terms)
+        return pa.StructArray.from_arrays([as_lists(each, sizes) for each in entries], ["columns", "values"])
+
+    row = map_texts("text", as_struct, "struct<columns: array<int>, values: array<float>>")
+    stored = materialize(examples.select("doc_id", "toxic", row.alias("row")))
+    outline = stored.select("doc_id", "toxic", F.size("row.columns")).toArrow().sort_by("doc_id")
+    ids, labels, sizes = outline[0].to_pylist(), outline[1].to_numpy(), outline[2].to_numpy()
+    rows, filled = SparseRows(sizes, np.empty(sizes.sum(), np.int32), np.empty(sizes.sum(), np.float32)), 0
+    for first in range(0, len(ids), _PIECE_ROWS):
+        some = ids[first : first + _PIECE_ROWS]
+        piece = stored.where(F.col("doc_id").between(some[0], some[-1])).toArrow().sort_by("doc_id").flatten()
+        columns, values = (pc.list_flatten(piece[name]).to_numpy() for name in ("row.columns", "row.values"))
+        entries = slice(filled, filled + len(columns))
+        rows.columns[entries], rows.values[entries], filled = columns, values, entries.stop
+    return rows, labels
+
+
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, *, rank: int = 4, max_examples: int = 10_000, max_terms: int = 4_096
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    The model is fitted on at most ``max_examples`` documents of each label, and uses at most ``max_terms``
-    terms with vectors of length ``rank``. Null ids and labels and all other columns are ignored. A repeated
-    id counts once, as toxic if any label says so. Unless both labels occur, every text scores about the
-    toxic share, or 1/3 if there is no label at all.
+    The model is fitted on at most ``max_examples`` documents of each label. Every term has a weight and
+    a vector of length ``rank``: up to ``max_terms`` have their own, and the others those of their hash bucket.
+    Null ids and labels and all other columns are ignored. A repeated id counts once, as toxic if any label
+    says so. Unless both labels occur, every text scores about the toxic share, or 1/3 if there is no label at all.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     clean, toxic = (
@@ -177,14 +208,5 @@ def fit_toxicity_model(
     with scratch_scope(documents.sparkSession):
         examples = materialize(with_texts(clean.union(toxic), documents).withColumn("text", text_or_empty("text")))
         terms = _choose_terms(examples, max_terms)
-
-        def as_struct(texts: pa.Array) -> pa.Array:
-            sizes, *entries = term_rows(texts, terms)
-            return pa.StructArray.from_arrays([as_lists(each, sizes) for each in entries], ["columns", "values"])
-
-        row = map_texts("text", as_struct, "struct<columns: array<int>, values: array<float>>")
-        table = examples.select("doc_id", "toxic", row.alias("row")).toArrow().sort_by("doc_id").flatten()
-
-    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("row.columns", "row.values"))
-    rows = SparseRows(pc.list_value_length(table["row.columns"]).to_numpy(), *entries)
-    return train_machine(rows, table["toxic"].to_numpy(), terms, rank)
+        rows, is_toxic = _training_rows(examples, terms)
+    return train_machine(rows, is_toxic, terms, rank)

@@ -89,6 +89,19 @@ def test_pairs_are_learnt_that_no_additive_model_can_tell(spark):
     assert accuracy(rank=4) > 0.95
 
 
+def test_a_pair_is_learnt_whose_words_are_neither_frequent_nor_telling_alone(spark):
+    common, documents, labels = prose(0, 400), [], []
+    for id in range(1000):
+        subject, remark = ["zorgians", "locusts"][id % 2], ["vermin", "neighbours"][id // 2 % 2]
+        documents.append((id, f"{common} {subject} {prose(id, 4)} {remark}"))
+        labels.append((id, None, int(id % 2 == id // 2 % 2)))
+    documents = frame(spark, "documents", documents)
+    model = fit_toxicity_model(documents, frame(spark, "labels", labels[:800]))
+    assert not np.isin(hashed_terms(pa.array(["zorgians locusts vermin neighbours"]))[1], model.terms).any()
+    held_out = tuples(documents.where("doc_id >= 800").select("doc_id", model.score("text")))
+    assert np.mean([(score >= 0.5) == labels[id][2] for id, score in held_out]) > 0.95
+
+
 @pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
 def test_odd_rows_get_a_score_of_their_whole_text(spark, fit):
     texts = [prose(id) + " TWIT!!" * 30 * (id % 4 == 0) for id in range(100)]
