@@ -28,7 +28,7 @@ def fixed_findings(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(patterns)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -105,10 +105,19 @@ def test_the_fixed_kinds_equal_plain_regular_expressions(spark, folder):
 
 def test_all_spans_are_listed_in_order(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[(1, f"pwd=x9!Kq#72 token={HEX}"), (2, None)])
-    expected = [(1, "password:4:12,assign:19:43,hex:19:43"), (2, "")]
+    expected = [(1, "password:4:12,assign:13:43,hex:19:43"), (2, "")]
     assert sorted(tuples(secret_findings(spark, folder), "doc_id", "spans")) == expected
 
 
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_is_masked(spark):
+    texts = ["😀 Token = 'abcdef'", f"{HEX}api_key=abcdef"]
+    rows = frame(spark, "documents", enumerate(texts)).select(SCANNER.find("text"), SCANNER.redact("text")).collect()
+    assert [([span[:3] for span in spans], text) for spans, text in rows] == [
+        ([("assign", 2, 17)], "😀 Token = '[REDACTED]'"),
+        ([("hex", 0, 25), ("assign", 24, 38)], "[REDACTED]pi_key=[REDACTED]"),
+    ]
+
+
 def test_redaction_leaves_nothing_to_find_and_clean_text_alone(spark):
     texts = [f'é token = "{HEX}", pwd=x9!Kq#72 {ACCESS}.'] * 2 + ODD_TEXTS
     redacted = frame(spark, "documents", enumerate(texts)).select(SCANNER.redact("text").alias("text"))
