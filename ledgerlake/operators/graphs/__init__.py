@@ -1,5 +1,5 @@
 """Graph algorithms as joins and aggregates over a table of edges from ``src`` to ``dst``.
 
-No step gathers a node's neighbours in one place, so a hub is just a hot key. Every pass is stored
+No step gathers more than a block of edges in one place, so a hub is just a hot key. Every pass is stored
 in the shared folder, which keeps plans short and limits the loss of an executor to one pass.
 """

@@ -3,99 +3,169 @@
 from __future__ import annotations
 
 import itertools
-from fractions import Fraction
+from collections import defaultdict, deque
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.aggregates import largest, summarise, total
+from ledgerlake.operators.aggregates import count, largest, summarise, total
+from ledgerlake.operators.graphs.components import connected_components
 from ledgerlake.operators.graphs.edges import both_ways, with_both_ends
-from ledgerlake.operators.joins import Lookup, lookup, prepare_lookup
+from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.ordered import accumulate
 from ledgerlake.sources.scratch import LoopState, keeping_result, materialize
 
+BLOCK_TIES = 100_000
 
-def _best_offers(labels: DataFrame, to_neighbours: Lookup, charge: float) -> DataFrame:
-    """Each node's ``own`` community and the ``best`` one for it, both with their total strength as ``volume``.
+# A move must gain this share of the node's strength, so that rounding errors can't keep it moving.
+_MARGIN = 1e-9
+
+
+def _partners(ties: DataFrame, charge: float, seed: int, crowd: int) -> DataFrame:
+    """Each ``src`` that would gain by joining a neighbour, with the best one as ``dst``.
+
+    Equal gains are told apart by ``pair``, a hash that both ends of a tie share. ``load`` is the node's number
+    of ties, counted up to a ``crowd``: a block holds only those whose other end is in it and counts them too.
+    """
+    gain = F.col("weight") - F.expr("double(src_strength) * dst_strength") * charge
+    pair = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"), F.lit(seed))
+    offer = F.struct(gain.alias("gain"), pair.alias("pair"), "dst", "dst_strength", "weight")
+    pays = gain > 2 * _MARGIN * F.least("src_strength", "dst_strength")
+    best = summarise(ties, ["src", "src_strength"], {"best": largest(F.when(pays, offer)), "ties": count()})
+    return best.where("best IS NOT NULL").selectExpr("src", "src_strength", "best.*", f"least(ties, {crowd}) AS load")
+
+
+def _join_hubs(partners: DataFrame, hubs: DataFrame, charge: float) -> DataFrame:
+    """The hubs and the nodes that join them, most devoted first, for as long as that raises modularity."""
+    suitors = lookup(partners, hubs.select("dst"), "dst").join(hubs.selectExpr("dst AS src"), "src", "left_anti")
+    suitors = materialize(suitors.withColumn("place", F.expr("src_strength / weight")))
+    queued = accumulate(suitors, ["dst"], ["place", "src"], {"ahead": total("src_strength")}, inclusive=False)
+    admitted = queued.where(F.col("weight") > F.expr("double(src_strength) * (dst_strength + ahead)") * charge)
+    members = admitted.select("src", "dst", "src_strength").union(hubs.select("dst", "dst", "dst_strength"))
+    members = materialize(members.toDF("node", "community", "strength"))
+    volumes = summarise(members, ["community"], {"volume": total("strength")})
+    return lookup(members, volumes, "community").select("node", "community", "volume")
+
+
+def _blocks(partners: DataFrame, bonds: DataFrame, block_ties: int) -> DataFrame:
+    """Deal the nodes into blocks of about ``block_ties``, keeping those together that a chain of ``bonds`` joins.
+
+    A cluster too large for a block is cut into pieces. Two nodes that chose each other stay in the same piece.
+    """
+    clusters = connected_components(bonds).toDF("src", "cluster")
+    members = partners.join(clusters, "src", "left").withColumn("cluster", F.coalesce("cluster", "src"))
+    members = materialize(members.select("src", "src_strength", "pair", "load", "cluster"))
+    block_count = members.selectExpr("zeroifnull(sum(load))").first()[0] // block_ties + 1
+    block = f"pmod(xxhash64(cluster, pmod(pair, ceil(cluster_load / {block_ties}))), {block_count})"
+    sized = lookup(members, summarise(members, ["cluster"], {"cluster_load": total("load")}), "cluster")
+    return materialize(sized.selectExpr("src AS node", "src_strength AS strength", f"{block} AS block"))
+
+
+def _settle(block: pa.Table, charge: float) -> pa.Table:
+    """Let every node of a block join the community in it that raises modularity most, until none can raise it.
 
     A community offers the weight of the node's ties into it, less a charge on what its other members weigh.
     """
-    members = lookup(labels, summarise(labels, ["community"], {"volume": total("strength")}), "community")
-    ties = to_neighbours(members.selectExpr("node AS dst", "community", "volume"), "inner")
-    offer = ["node", "strength", "community", "volume"]
-    offers = summarise(
-        ties.withColumnRenamed("src", "node")
-        .selectExpr(*offer, "weight", "false AS is_own")
-        .union(members.selectExpr(*offer, "0", "true")),
-        offer,
-        {"weight": total("weight"), "is_own": largest("is_own")},
-    )
-    gain = F.col("weight") - F.expr("volume - IF(is_own, strength, 0)") * charge * F.col("strength")
-    return summarise(
-        offers,
-        ["node", "strength"],
-        {
-            "best": largest(F.struct(gain.alias("gain"), "volume", "community")),
-            "own": largest(F.when(F.col("is_own"), F.struct(gain.alias("gain"), "volume", "community", "weight"))),
-        },
+    block = block.select(["src", "src_strength", "dst", "weight"])
+    block = block.sort_by([(name, "ascending") for name in ("src_strength", "src", "dst")])
+    ties, strength = defaultdict(list), {}
+    for node, node_strength, neighbour, weight in zip(*(column.to_numpy().tolist() for column in block.columns)):
+        ties[node].append((neighbour, weight))
+        strength[node] = node_strength
+
+    community, volume = {node: node for node in ties}, dict(strength)
+    queue, waiting = deque(ties), set(ties)
+    has_moved = False
+    while queue:
+        waiting.remove(node := queue.popleft())
+        own, price, offers = community[node], charge * strength[node], {}
+        volume[own] -= strength[node]
+        for neighbour, weight in ties[node]:
+            other = community[neighbour]
+            offers[other] = offers.get(other, -price * volume[other]) + weight
+        best = max(offers, key=offers.get)
+        if offers[best] - offers[own] > _MARGIN * strength[node]:
+            community[node], has_moved = best, True
+            stirred = [other for other, _ in ties[node] if other not in waiting and community[other] != best]
+            queue.extend(stirred)
+            waiting.update(stirred)
+        volume[community[node]] += strength[node]
+        # A move also changes the charges of nodes that aren't its neighbours, so all get another turn.
+        if has_moved and not queue:
+            queue, waiting, has_moved = deque(ties), set(ties), False
+    labels = list(community.values())
+    return pa.table({"node": list(community), "community": labels, "volume": [volume[label] for label in labels]})
+
+
+def _move_nodes(ties: DataFrame, partners: DataFrame, charge: float, block_ties: int, crowd: int) -> DataFrame:
+    """Each ``node`` that has a partner, with the ``community`` it ends in and that community's strength as ``volume``.
+
+    Every community lies with one hub or in one block, so moves made side by side never spoil each other's gains.
+    """
+    sought = summarise(partners, ["dst", "dst_strength"], {"load": total("load")})
+    hubs, bonds, with_hubs = sought.where(F.col("load") > crowd), partners, None
+    if not hubs.isEmpty():
+        with_hubs = materialize(_join_hubs(partners, materialize(hubs), charge))
+        partners = materialize(partners.join(with_hubs.selectExpr("node AS src"), "src", "left_anti"))
+        bonds = lookup(partners, with_hubs.selectExpr("node AS dst"), "dst", "left_anti")
+
+    blocks = _blocks(partners, bonds, block_ties)
+    inside = with_both_ends(ties, blocks, "block").where("src_block = dst_block")
+    # A weightless tie to itself makes a node's own community one of its offers, even without a neighbour in the block.
+    settled = (
+        inside.select("src_block", "src", "src_strength", "dst", "weight")
+        .union(blocks.selectExpr("block", "node", "strength", "node", "0"))
+        .groupBy("src_block")
+        .applyInArrow(lambda block: _settle(block, charge), "node bigint, community bigint, volume bigint")
     )
+    return settled if with_hubs is None else settled.union(with_hubs)
 
 
-def _move_nodes(links: DataFrame, resolution: float) -> DataFrame:
-    """Let every node join the neighbouring community that raises modularity most, until none can raise it.
+def _ties_between(ties: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ties of the next level, whose nodes are the groups.
 
-    Many nodes move at once, though to a smaller community only in every other pass, so that neighbours
-    don't keep swapping places. Moves that together fail to raise modularity are taken back and tried with
-    fewer nodes. The node with most to gain always moves and succeeds alone, so the search ends.
+    Nodes without a partner drop out: if joining no neighbour pays, joining no union of them ever will.
     """
-    nodes = materialize(summarise(links, [F.col("src").alias("node")], {"strength": total("weight")}))
-    all_weight = nodes.agg(F.sum("strength")).first()[0] or 1
-    ties = lookup(links.where("src != dst"), nodes.toDF("src", "strength"), "src", reread=True)
-    labels = nodes.withColumn("community", F.col("node"))
-    to_neighbours = prepare_lookup(ties, ["dst"], like=labels)
-
-    is_restless = "best.gain - own.gain > 1e-9 * strength"
-    accepted, spare, modularity, share = LoopState(), LoopState(), None, 1.0
-    for number in itertools.count():
-        trial = spare.advance(_best_offers(labels, to_neighbours, charge=resolution / all_weight))
-        inside, squares, keenest = trial.selectExpr(
-            "zeroifnull(sum(own.weight))",
-            "zeroifnull(sum(strength::decimal(19) * own.volume::decimal(18)))",
-            f"max_by(node, (best.gain - own.gain, node)) FILTER (WHERE {is_restless})",
-        ).first()
-        reached = inside - Fraction(resolution) * int(squares) / all_weight
-        if modularity is None or reached > modularity:
-            offers, leader, modularity, share = trial, keenest, reached, min(1.0, share * 2)
-            accepted, spare = spare, accepted
-        else:
-            share /= 2
-        if leader is None:
-            return offers.select("node", "own.community")
-        is_drawn = f"pmod(xxhash64(node, {number}), {2**40}) < {int(share * 2**40)}"
-        is_allowed = "true" if number % 2 else "(best.volume, best.community) > (own.volume, own.community)"
-        moves = f"node = {leader}L OR {is_restless} AND {is_allowed} AND {is_drawn}"
-        labels = offers.selectExpr("node", "strength", f"IF({moves}, best.community, own.community) AS community")
-
-
-def modular_communities(edges: DataFrame, resolution: float) -> DataFrame:
+    ends = with_both_ends(ties, groups.selectExpr("node", "(community, volume) AS group"), "group").selectExpr(
+        "src_group.community AS src",
+        "src_group.volume AS src_strength",
+        "dst_group.community AS dst",
+        "dst_group.volume AS dst_strength",
+        "weight",
+    )
+    return summarise(ends.where("src != dst"), ends.columns[:-1], {"weight": total("weight")})
+
+
+def modular_communities(edges: DataFrame, resolution: float, block_ties: int = BLOCK_TIES) -> DataFrame:
     """Label each ``node`` that has an edge with a ``community``, ignoring the direction of the weighted edges.
 
     This is the Louvain method (Blondel et al., 2008): nodes gather into small groups, and the groups
     gather in the same way, level after level, until no move raises modularity. Modularity charges a
     community for its total weight, so a hub that everyone is tied to can't absorb them.
+
+    Within a level, nodes move inside blocks of about ``block_ties`` ties, all side by side, so the number of
+    Spark jobs doesn't grow with the number of moves. Every level draws new blocks from all the ties left.
     """
-    spark, level, labelled = edges.sparkSession, LoopState(), LoopState()
-    links, labels = both_ways(edges), None
-    while True:
-        links = level.advance(summarise(links, ["src", "dst"], {"weight": total("weight")}))
-        with keeping_result(spark) as keep:
-            groups = keep(_move_nodes(links, resolution))
-        if labels is None:
-            labels = groups
-        elif groups.where("node != community").isEmpty():
-            return labels
-        else:
-            regrouped = lookup(labels.toDF("node", "group"), groups.toDF("group", "community"), "group")
-            labels = labelled.advance(regrouped.drop("group"))
-        links = with_both_ends(links, groups, "community").selectExpr(
-            "src_community AS src", "dst_community AS dst", "weight"
-        )
+    spark, crowd = edges.sparkSession, block_ties // 4 + 1
+    with keeping_result(spark) as keep_labels:
+        level = LoopState()
+        links = level.advance(summarise(both_ways(edges), ["src", "dst"], {"weight": total("weight")}))
+        nodes = materialize(summarise(links, [F.col("src").alias("node")], {"strength": total("weight")}))
+        charge = resolution / (nodes.agg(F.sum("strength")).first()[0] or 1)
+        ties = level.advance(with_both_ends(links.where("src != dst"), nodes, "strength"))
+        renamings = [nodes.selectExpr("node", "node AS community")]
+        for seed in itertools.count():
+            with keeping_result(spark) as keep:
+                partners = materialize(_partners(ties, charge, seed, crowd))
+                if partners.isEmpty():
+                    break
+                groups = keep(_move_nodes(ties, partners, charge, block_ties, crowd))
+            renamings.append(groups.drop("volume"))
+            ties = level.advance(_ties_between(ties, groups))
+
+        labels = renamings.pop()
+        for earlier in reversed(renamings):
+            renamed = lookup(earlier, labels.toDF("community", "later"), "community", "left")
+            labels = renamed.selectExpr("node", "coalesce(later, community) AS community")
+        return keep_labels(labels)

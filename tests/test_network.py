@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,7 +15,9 @@ from ledgerlake.network.equivalent_sql import CIRCULAR_TRANSFERS, TRACE_FRAUD_PR
 from ledgerlake.network.groups import linked_customers, transfer_communities, transfer_networks
 from ledgerlake.network.links import circular_transfers, transfer_centrality
 from ledgerlake.network.tracing import trace_fraud_proceeds
+from ledgerlake.operators.graphs.communities import modular_communities
 from ledgerlake.operators.graphs.components import connected_components
+from ledgerlake.sources import scratch
 from tests.support import NOON, account, assert_same_rows, run_sql, transfer_tables, tuples, user, write_ledger
 
 
@@ -164,3 +167,42 @@ def test_no_two_communities_would_be_more_modular_together(spark, tmp_path):
     strength, between = Counter(itertools.chain(*ends)), Counter((a, b) for a, b in ends if a != b)
     charge = 0.5 / (2 * len(pairs))
     assert between and all(ties <= charge * strength[a] * strength[b] for (a, b), ties in between.items())
+
+
+def communities_of(spark, pairs, resolution, **options):
+    """Each node's community, and the number of tables stored on the way."""
+    edges = spark.createDataFrame([(*pair, 1) for pair in pairs], "src bigint, dst bigint, weight bigint")
+    with patch.object(scratch, "_stored", wraps=scratch._stored) as stored:
+        return dict(tuples(modular_communities(edges, resolution, **options))), stored.call_count
+
+
+def assert_no_merger_pays(pairs, community, resolution):
+    ends = [sorted((community[a], community[b])) for a, b in pairs]
+    strength, between = Counter(itertools.chain(*ends)), Counter((a, b) for a, b in ends if a != b)
+    assert all(2 * len(pairs) * ties <= resolution * strength[a] * strength[b] for (a, b), ties in between.items())
+
+
+def test_a_network_that_needs_many_moves_settles_in_few_passes(spark):
+    dice = random.Random(3)
+    pairs = [tuple(dice.sample(range(1500), 2)) for _ in range(9000)]
+    community, tables = communities_of(spark, pairs, 2.0)
+    assert_no_merger_pays(pairs, community, 2.0)
+    assert tables <= 50
+
+
+def test_small_blocks_recover_circles_and_a_hub_takes_its_payers_at_once(spark):
+    circles = [list(range(start, start + 5)) for start in range(10, 210, 10)]
+    star = [1, *range(1000, 1600)]
+    pairs = [pair for circle in circles for pair in itertools.permutations(circle, 2)] * 2
+    pairs += [(circle[0], 1) for circle in circles] + [(payer, 1) for payer in star[1:]]
+    community, tables = communities_of(spark, pairs, 1.0, block_ties=80)
+    members = defaultdict(list)
+    for node in sorted(community):
+        members[community[node]].append(node)
+    assert sorted(members.values()) == [star, *circles]
+    assert tables <= 50
+
+
+def test_a_circle_larger_than_a_block_still_becomes_one_community(spark):
+    community, _ = communities_of(spark, list(itertools.combinations(range(8), 2)), 0.5, block_ties=12)
+    assert sorted(community) == list(range(8)) and len(set(community.values())) == 1
