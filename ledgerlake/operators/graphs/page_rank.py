@@ -29,7 +29,7 @@ def _run_block(scores: DataFrame, along_edges: Lookup, damping: float, base: flo
     for _ in range(_STEPS_PER_BLOCK):
         senders = along_edges(current.toDF("src", "received"), "left")
         current = senders.groupBy("dst").agg(F.sum(score * F.col("share")))
-    return scores.join(current.toDF("node", "received"), "node", "left").withColumn("next", score)
+    return scores.join(current.toDF("node", "received").hint("merge"), "node", "left").withColumn("next", score)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -42,9 +42,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     edges = materialize(edges)
     sent = summarise(edges, [F.col("src").alias("node")], {"sent": total("weight")})
-    nodes = materialize(nodes.join(sent, "node", "left"))
+    nodes = materialize(nodes.join(sent.hint("merge"), "node", "left"))
     shares = lookup(edges, nodes.toDF("src", "sent"), "src").selectExpr("src", "dst", "weight / sent AS share")
-    along_edges = prepare_lookup(materialize(shares), ["src"], like=nodes)
+    along_edges = prepare_lookup(materialize(shares), ["src"])
 
     scores = nodes.selectExpr("node", "sent IS NULL AS is_idle", "1D AS score")
     node_count, idle_score = scores.selectExpr("count(*)", "count_if(is_idle)").first()

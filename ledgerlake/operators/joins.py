@@ -35,18 +35,10 @@ def fits_broadcast(dimension: DataFrame) -> bool:
     return estimated_bytes(dimension) <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def prepare_lookup(
-    facts: DataFrame,
-    keys: Sequence[str],
-    like: DataFrame,
-    skew_from: DataFrame | None = None,
-    key_counts: DataFrame | None = None,
+def _salted_lookup(
+    facts: DataFrame, keys: list[str], skew_from: DataFrame | None = None, key_counts: DataFrame | None = None
 ) -> Lookup:
-    """Choose once how to join the facts, for a loop that joins them to many dimensions with the rows of ``like``."""
-    keys = list(keys)
-    if fits_broadcast(like):
-        return lambda dimension, how: facts.join(F.broadcast(dimension), keys, how)
-
+    """Find the facts' hot keys, for joins that spread each of them over many tasks."""
     if key_counts is None:
         hot = hot_keys(facts if skew_from is None else skew_from, keys)
     else:
@@ -68,6 +60,16 @@ def prepare_lookup(
     return join
 
 
+def prepare_lookup(facts: DataFrame, keys: Sequence[str]) -> Lookup:
+    """Look for hot keys once, for a loop that joins the same facts to a new dimension in every pass.
+
+    These joins always shuffle. A broadcast gathers the whole dimension in one process, and a loop would
+    do that again in every pass.
+    """
+    join = _salted_lookup(facts, list(keys))
+    return lambda dimension, how: join(dimension.hint("merge"), how)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -86,9 +88,11 @@ def lookup(
     ``key_counts`` has the facts' number of ``rows`` per key, if that is known, and spares the sample.
     ``reread`` says that the result will be read several times, so a shuffled join is stored.
     """
-    keys = [on] if isinstance(on, str) else on
-    joined = prepare_lookup(facts, keys, dimension, skew_from, key_counts)(dimension, how)
-    return materialize(joined) if reread and not fits_broadcast(dimension) else joined
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    joined = _salted_lookup(facts, keys, skew_from, key_counts)(dimension, how)
+    return materialize(joined) if reread else joined
 
 
 def orphan_flag(column: str) -> str:

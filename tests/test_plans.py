@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlake.jobs import all_jobs
 from ledgerlake.operators import ordered, skew
+from ledgerlake.operators.graphs.page_rank import page_rank
 from ledgerlake.sources import scratch
 
 JOBS = all_jobs()
@@ -116,3 +117,12 @@ def test_the_dashboard_scans_transactions_once(plan_of):
 @pytest.mark.parametrize("name", ["check_not_null", "check_type_bounds"])
 def test_payloads_are_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json") == 1
+
+
+def test_page_rank_broadcasts_nothing_in_its_passes(spark, stored, capsys):
+    edges = spark.range(1, 4).selectExpr("id AS src", "0L AS dst", "1D AS weight")
+    page_rank(spark.range(4).toDF("node"), edges, damping=0.85, tolerance=0.5)
+    passes = [call.args[0] for call in stored.call_args_list if "next" in call.args[0].columns]
+    for rows in passes:
+        rows.explain()
+    assert passes and "Broadcast" not in capsys.readouterr().out
