@@ -19,6 +19,17 @@ _MAX_SLICES = 20_000
 # The most rows that one task is ever given to work through in sequence.
 BLOCK_ROWS = 1_000_000
 
+# The rows for a task that sorts and groups them several times over, and holds a copy for each of those steps.
+SORTED_ROWS = 250_000
+
+
+def sorting_partitions(rows: DataFrame) -> int:
+    """How many partitions leave each about ``SORTED_ROWS`` of these rows at most. They should be cheap to count.
+
+    Spark sizes partitions by their compressed bytes, which says little about what a chain of sorts will hold.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // SORTED_ROWS))
+
 
 def sample_size(spark: SparkSession) -> int:
     """The most rows that a sample holds, which follows from the number of shuffle partitions."""

@@ -11,11 +11,12 @@ from ledgerlake.functions.transaction_types import has_known_type, has_type
 from ledgerlake.model import MONEY, TOTAL, TRANSFER
 from ledgerlake.operators.aggregates import count, largest, smallest, summarise, summarise_through, total
 from ledgerlake.operators.frames import shaped, stack
+from ledgerlake.operators.skew import sorting_partitions
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.views import account_owners, first_details, latest_time, with_month
 
 
-def _daily_flows(ledger: Ledger) -> DataFrame:
+def _daily_flows(ledger: Ledger, partitions: int) -> DataFrame:
     """Per user and day with any movement, the ``net`` change and the part of it ``received`` by transfer."""
     movements = ledger.transactions.where(has_known_type()).withColumn("day", F.col("transaction_date").cast("date"))
     keys = ["user_id", "day"]
@@ -24,7 +25,7 @@ def _daily_flows(ledger: Ledger) -> DataFrame:
     transfers = movements.where(has_type(TRANSFER)).join(recipients, "id")
     accounts = account_owners(ledger).drop("user_id")
     received = summarise_through(transfers, accounts, "account_id", keys, {"received": total("amount")})
-    flows = stack([booked, received.withColumn("net", F.col("received"))]).repartition("user_id")
+    flows = stack([booked, received.withColumn("net", F.col("received"))]).repartition(partitions, "user_id")
     return flows.groupBy(keys).agg(*(F.zeroifnull(F.sum(name)).cast(TOTAL).alias(name) for name in ("net", "received")))
 
 
@@ -36,14 +37,15 @@ def customer_balance_history(spark: SparkSession, source: Source) -> DataFrame:
     Only days with a movement are rows, each weighted by how long its balance lasts.
     """
     ledger = Ledger.of(spark, source)
+    partitions = sorting_partitions(ledger.transactions)
     stored = ledger.accounts.groupBy(F.col("owner").alias("user_id")).agg(
         *(F.sum(name).cast(TOTAL).alias(name) for name in ("balance", "overdrawn_limit"))
     )
     backwards = Window.partitionBy("user_id").orderBy(F.desc("day"))
     held_until = F.least(F.lag("day").over(backwards), F.date_add(F.last_day("day"), 1))
     days = (
-        _daily_flows(ledger)
-        .join(stored, "user_id")
+        _daily_flows(ledger, partitions)
+        .join(stored.repartition(partitions, "user_id"), "user_id")
         .withColumn("before", (F.col("balance") - F.sum("net").over(backwards)).cast(TOTAL))
         .withColumns({"after": F.expr("before + net").cast(TOTAL), "held": F.datediff(held_until, "day")})
     )

@@ -1,14 +1,17 @@
 """The shapes of the physical plans, which decide whether a job holds up on a large ledger."""
 
 import re
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.jobs import all_jobs
 from ledgerlake.operators import ordered, skew
 from ledgerlake.operators.graphs.page_rank import page_rank
 from ledgerlake.sources import scratch
+from tests.support import account, settings, transaction, write_ledger
 
 JOBS = all_jobs()
 READ_ONLY = [
@@ -126,3 +129,27 @@ def test_page_rank_broadcasts_nothing_in_its_passes(spark, stored, capsys):
     for rows in passes:
         rows.explain()
     assert passes and "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def many_tasks_worth(spark, tmp_path, monkeypatch):
+    """A ledger with 100 customers a core and one deposit each, while a task is meant to sort only 20 rows."""
+    monkeypatch.setattr(skew, "SORTED_ROWS", 20, raising=False)
+    ids = range(100 * spark.sparkContext.defaultParallelism)
+    deposits = [transaction(id, id, 2, id) for id in ids]
+    return write_ledger(tmp_path, bank_accounts=[account(id) for id in ids], bank_transactions=deposits)
+
+
+def assert_whole_in_small_tasks(result):
+    sizes = Counter(row[-1] for row in result.select("*", F.spark_partition_id()).collect())
+    assert sizes.total() == 100 * result.sparkSession.sparkContext.defaultParallelism
+    assert max(sizes.values()) <= 50
+
+
+def test_balance_histories_get_more_tasks_instead_of_larger_ones(spark, many_tasks_worth):
+    assert_whole_in_small_tasks(JOBS["customer_balance_history"](spark, many_tasks_worth))
+
+
+def test_joining_the_stored_balances_keeps_the_tasks_small(spark, many_tasks_worth, no_broadcast):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert_whole_in_small_tasks(JOBS["customer_balance_history"](spark, many_tasks_worth))
