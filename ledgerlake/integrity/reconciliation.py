@@ -14,7 +14,7 @@ from ledgerlake.operators.aggregates import count, largest, recombine, smallest,
 from ledgerlake.operators.frames import shaped, stack
 from ledgerlake.operators.joins import lookup, orphan_flag, with_orphan_flags
 from ledgerlake.operators.ordered import accumulate, windowed
-from ledgerlake.operators.skew import hash_is_in, hot_keys
+from ledgerlake.operators.skew import hash_is_in, hot_keys, sorting_partitions
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.views import account_keys, volume
@@ -93,8 +93,8 @@ def reconcile_audit(spark: SparkSession, source: Source) -> DataFrame:
     Rows logged by the account's owner are paired first ('by_owner'), then the leftovers whoever
     logged them ('by_other'). What remains is 'unaudited' or has 'no_transaction'.
 
-    Both steps run behind one shuffle by operation. Only operations too frequent for one task are set
-    aside and numbered in slices.
+    Both steps run behind one shuffle by operation, whose partitions grow in number with the ledger.
+    Only operations too frequent for one task are set aside and numbered in slices.
     """
     ledger = Ledger.of(spark, source)
     booked = ledger.transactions.where(has_known_type()).selectExpr("id AS transaction_id", "account_id", *OPERATION)
@@ -104,7 +104,8 @@ def reconcile_audit(spark: SparkSession, source: Source) -> DataFrame:
     rows, by_user = rows.withColumn("user_id", F.coalesce("owner_id", "initiator_id")), [*OPERATION_KEY, "user_id"]
 
     hot = hot_keys(stack([booked, audits]), OPERATION_KEY)
-    usual = rows.where(~hash_is_in(OPERATION_KEY, hot)).repartition(*OPERATION_KEY)
+    partitions = sorting_partitions(stack([ledger.transactions, ledger.audit_logs]))
+    usual = rows.where(~hash_is_in(OPERATION_KEY, hot)).repartition(partitions, *OPERATION_KEY)
     matched = [_paired_in_id_order(_paired_in_id_order(usual, by_user, windowed), OPERATION_KEY, windowed)]
     if hot:
         frequent = materialize(rows.where(hash_is_in(OPERATION_KEY, hot)))

@@ -153,3 +153,7 @@ def test_balance_histories_get_more_tasks_instead_of_larger_ones(spark, many_tas
 def test_joining_the_stored_balances_keeps_the_tasks_small(spark, many_tasks_worth, no_broadcast):
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         assert_whole_in_small_tasks(JOBS["customer_balance_history"](spark, many_tasks_worth))
+
+
+def test_audit_matching_gets_more_tasks_instead_of_larger_ones(spark, many_tasks_worth):
+    assert_whole_in_small_tasks(JOBS["reconcile_audit"](spark, many_tasks_worth))
