@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import wealth
@@ -24,6 +24,41 @@ ABSORBED_CUSTOMERS = "absorbed_customers"
 _COPIED = ("amount", "transaction_date")
 
 
+def _judged(transactions: DataFrame, details: DataFrame) -> DataFrame:
+    """Each detail as stored, with its ``action`` and any new values that are ``due`` from its transaction.
+
+    A transaction that lacks a suitable detail has a row too. Only those rows have a ``type_id``.
+    """
+    key = ["transaction_id", "kind"]
+    matched = transactions.join(summarise(details, key, {"id": smallest("id")}), key, "left")
+    # A transaction without a detail goes by its own id, since a null key would send all of them to one task.
+    due = matched.select(
+        F.coalesce("id", "transaction_id").alias("due_id"),
+        F.when(F.isnull("id"), F.col("type_id")).alias("type_id"),
+        *(F.col(name).alias(f"due_{name}") for name in _COPIED),
+    )
+    is_lacking, values = F.isnotnull("type_id"), F.struct(*(F.col(f"due_{name}").alias(name) for name in _COPIED))
+    action = (
+        F.when(F.isnull("due_id") & ~is_lacking, "removed")
+        .when(has_type(TRANSFER), "unrepairable")
+        .when(is_lacking, "created")
+        .when(values == F.struct(*_COPIED), "kept")
+        .otherwise("corrected")
+    )
+    judged = details.join(due, (F.col("id") == F.col("due_id")) & ~is_lacking, "full").withColumn("action", action)
+    return judged.withColumns(
+        {
+            "transaction_id": F.when(is_lacking, F.col("due_id")).otherwise(F.col("transaction_id")),
+            "kind": F.coalesce(type_name(str.lower), "kind"),
+            "due": F.when(~F.col("action").isin("kept", "removed"), values),
+        }
+    ).select(*details.columns, "action", "type_id", "due")
+
+
+def _mended(judged: DataFrame) -> DataFrame:
+    return judged.withColumns({name: F.coalesce(f"due.{name}", name) for name in _COPIED}).drop("due")
+
+
 def repair_transaction_details(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Restore one agreeing detail per transaction, and list what was done to each.
 
@@ -33,29 +68,28 @@ def repair_transaction_details(spark: SparkSession, source: Source, output: Outp
     """
     store = TableStore(spark, output)
     ledger = store.ledger(source)
-    key = ["transaction_id", "kind"]
     transactions = ledger.transactions.where(has_known_type()).select(
         F.col("id").alias("transaction_id"), type_name(str.lower).alias("kind"), "type_id", *_COPIED
     )
-    matched = materialize(transactions.join(summarise(ledger.details, key, {"id": smallest("id")}), key, "left"))
-    action = (
-        F.when(F.isnull("due"), "removed").when(F.col("due") == F.struct(*_COPIED), "kept").otherwise("corrected")
-    )
-    due = matched.select("id", F.struct(*_COPIED).alias("due"))
-    judged = materialize(ledger.details.join(due, "id", "left").withColumn("action", action))
-    mended = judged.withColumns({name: F.coalesce(f"due.{name}", name) for name in _COPIED})
+    seen = Observation()
+    judged = materialize(_judged(transactions, ledger.details).observe(seen, F.max("id").alias("largest_id")))
+    # Most details are sound, so the steps that need only the others don't go through all of them again.
+    faulty = materialize(judged.where("action != 'kept'"))
+    creatable = _mended(faulty.where("action = 'created'")).select(*transactions.columns, "action")
+    unrepairable = _mended(faulty.where("action = 'unrepairable'"))
+    in_order = materialize(numbered(creatable, ["transaction_id"], "id"))
 
-    lacking = matched.where("id IS NULL").drop("id")
-    creatable, unrepairable = lacking.where(~has_type(TRANSFER)), lacking.where(has_type(TRANSFER))
     with store.change() as change:
-        last_id = change.reserve_ids(ledger, DETAILS.name, creatable.count())
-        created = numbered(creatable, ["transaction_id"], "id", after=last_id).withColumns(
-            {"rate": F.when(has_type(WITHDRAWAL), default_value(DETAILS["rate"])), "action": F.lit("created")}
+        change.start_ids_after(DETAILS.name, seen.get["largest_id"])
+        last_id = change.reserve_ids(ledger, DETAILS.name, in_order.count())
+        created = in_order.withColumns(
+            {"id": F.col("id") + last_id, "rate": F.when(has_type(WITHDRAWAL), default_value(DETAILS["rate"]))}
         )
-        change.replace(DETAILS.name, stack([mended.where("action != 'removed'"), created]).select(DETAILS.columns))
-        change.append(DETAIL_QUARANTINE, judged.where("action != 'kept'").drop("due"))
+        staying = _mended(judged.where("action IN ('kept', 'corrected')"))
+        change.replace(DETAILS.name, stack([staying, created]).select(DETAILS.columns))
+        change.append(DETAIL_QUARANTINE, faulty.where("action IN ('removed', 'corrected')").drop("type_id", "due"))
         change.replace(UNREPAIRABLE_TRANSFERS, unrepairable.select("transaction_id", *_COPIED))
-    return stack([mended, created, unrepairable.withColumn("action", F.lit("unrepairable"))]).selectExpr(
+    return stack([_mended(judged.where("action != 'created'")), created]).selectExpr(
         "transaction_id", "id AS detail_id", "action", "kind", "amount", "rate", "transaction_date"
     )
 

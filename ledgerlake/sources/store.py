repair_transaction_details: judge all rows once and reuse the outcome

Symptom: Repairing 4.0 million transactions and details read 31.8 million rows.
Evidence: Nine full scans of two scratch tables served only the 3% of rows that need repair, created details were numbered twice, and the details were scanned again for their largest id.
Fix: One stored table holds the outcome of every detail and every transaction without one, and gives the largest id as it is written. Faulty rows are picked out once and created details are numbered once. The join keys are the same, so null keys and repeated ids behave as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 460 s, shuffle 1.85 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1932 -> 1650 s, shuffle 11.10 -> 11.02 GB, spill 0.00 -> 0.00 GB, read 30.16 -> 12.93 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 498 -> 420 s, shuffle 1.86 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -207,6 +207,12 @@ class Change:
         self.record(counter, last_id + count)
         return last_id
 
+    def start_ids_after(self, table: str, largest_id: int | None) -> None:
+        """Start a table's id counter, unless it has one, from a largest id that is known without a scan."""
+        counter = f"{table}.id"
+        if self._progress.get(counter, self.store.progress(counter)) is None:
+            self.record(counter, largest_id or 0)
+
     def seed(self, ledger: Ledger, *tables: model.Table) -> None:
         """Copy in those of the ledger's tables that are not stored yet."""
         for table in tables:

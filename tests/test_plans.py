@@ -4,7 +4,9 @@ import re
 from collections import Counter
 from unittest.mock import Mock
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import all_jobs
@@ -46,6 +48,28 @@ def sampled(monkeypatch):
     return recorder
 
 
+@pytest.fixture
+def scanned(spark, monkeypatch):
+    """Records the folder of every scan in the plans that are written, counted or collected."""
+    folders = []
+
+    def record(owner, name, frame_of=lambda rows: rows):
+        action = getattr(owner, name)
+
+        def recording(self, *args, **options):
+            leaves = frame_of(self)._jdf.queryExecution().optimizedPlan().collectLeaves()
+            tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+            folders.extend([table.relation().location().rootPaths().head().toUri().getPath() for table in tables])
+            return action(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for name in ("count", "collect"):
+        record(type(spark.range(0)), name)
+    return folders
+
+
 @pytest.fixture
 def plan_of(spark, sample, capsys, stored):
     """The plans of a job's result and of every scratch table on the way to it."""
@@ -79,6 +103,12 @@ def test_extra_passes_over_a_large_ledger_stay_few(
     assert sampled.call_count <= sample_passes and stored.call_count <= scratch_tables
 
 
+def test_the_repair_passes_over_whole_tables_only_six_times(spark, sample, tmp_path, scanned):
+    JOBS["repair_transaction_details"](spark, sample).write.parquet(str(tmp_path / "result"))
+    sizes = [ds.dataset(folder).count_rows() for folder in scanned]
+    assert sum(size > max(sizes) / 2 for size in sizes) <= 6
+
+
 def test_counts_name_the_hot_keys_and_their_slices(spark):
     counts = spark.range(1001).selectExpr("id", "IF(id = 7, 1000000000, 1) AS rows")
     (hash_of_seven,) = counts.where("id = 7").select(skew.key_hash(["id"])).first()

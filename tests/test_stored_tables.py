@@ -1,6 +1,7 @@
 """What the writing jobs leave in the store, beyond the result that they return."""
 
 import json
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from ledgerlake.integrity.constraints import check_foreign_keys
 from ledgerlake.integrity.repairs import (
     ABSORBED_CUSTOMERS,
     DETAIL_QUARANTINE,
+    UNREPAIRABLE_TRANSFERS,
     merge_duplicate_customers,
     repair_transaction_details,
 )
@@ -282,6 +284,29 @@ def test_a_finished_run_posts_the_requests_that_arrive_later(spark, source, outp
     assert totals == [("loaded", 0, 0), ("posted", 1, 1)]
 
 
+def test_the_repair_copes_with_null_keys_and_repeated_ids(spark, source, output):
+    transactions = [(1, 2, 10), (2, 2, None), (None, 2, 30), (4, 1, 40), (4, 1, 40), (5, 3, 50), (6, None, 60)]
+    details = [(4, 1, 10), (4, 1, 10), (4, 9, 11), (5, 2, None), (7, None, 30), (None, 1, 10), (8, 6, 60)]
+    write_ledger(
+        source,
+        bank_transactions=[transaction(id, 1, type_id, amount) for id, type_id, amount in transactions],
+        transaction_details=[
+            transaction(id, 1, 2, amount, transaction_id=parent, kind="deposit") for id, parent, amount in details
+        ],
+    )
+    result = repair_transaction_details(spark, source, output)
+    assert Counter(tuples(result, "transaction_id", "detail_id", "action", "amount")) == Counter(
+        [(1, 4, "kept", 10), (1, 4, "kept", 10), (9, 4, "corrected", 10), (2, 5, "kept", None)]
+        + [(None, 7, "removed", 30), (1, None, "removed", 10), (6, 8, "removed", 60), (5, None, "unrepairable", 50)]
+        + [(None, 9, "created", 30), (4, 10, "created", 40), (4, 11, "created", 40)]
+    )
+    store = TableStore(spark, output)
+    assert sorted(tuples(store.ledger().details, "id")) == [(4,), (4,), (4,), (5,), (9,), (10,), (11,)]
+    assert sorted(tuples(store.read(DETAIL_QUARANTINE), "amount", "id")) == [(10, None), (11, 4), (30, 7), (60, 8)]
+    assert store.read(DETAIL_QUARANTINE).columns == [*store.ledger().details.columns, "action"]
+    assert tuples(store.read(UNREPAIRABLE_TRANSFERS)) == [(5, 50, NOON)]
+
+
 def test_repairs_keep_what_they_remove_and_move_every_reference(spark, source, output):
     def detail(id, kind, amount):
         return {**transaction(id, 1, 3, amount), "transaction_id": 1, "kind": kind, "user_destination_id": 2}
