@@ -9,10 +9,11 @@ from ledgerlake.functions.moments import with_spread, z_exceeds, z_may_exceed, z
 from ledgerlake.functions.money import rounded_ratio
 from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import MONEY, TIME, WITHDRAWAL
-from ledgerlake.operators.aggregates import recombine, summarise
+from ledgerlake.operators.aggregates import recombine
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import accumulate
+from ledgerlake.sources.activity import account_activity
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.views import account_owners, amount_moments, customers
@@ -37,7 +38,7 @@ def unusual_withdrawals(ledger: Ledger, threshold: float) -> DataFrame:
     The withdrawals are read twice: the counts of the first pass also tell the second which accounts are hot.
     """
     withdrawals = _withdrawals(ledger)
-    per_account = summarise(withdrawals, ["account_id"], amount_moments())
+    per_account = recombine(account_activity(ledger).where(has_type(WITHDRAWAL)), ["account_id"], amount_moments())
     per_account = materialize(per_account.join(account_owners(ledger), "account_id"))
     moments = recombine(per_account, ["user_id"], amount_moments())
     owners = lookup(per_account.select("account_id", "user_id"), moments, "user_id")

@@ -13,6 +13,7 @@ from ledgerlake.model import LARGE_AMOUNT, MONEY, NEAR_LIMIT, TOTAL, TRANSFER, W
 from ledgerlake.operators.aggregates import count, summarise
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import lookup
+from ledgerlake.sources.activity import transaction_counts
 from ledgerlake.sources.feeds import valid_requests
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.views import account_keys, is_active, owned_accounts, volume
@@ -28,13 +29,16 @@ def alert_reason(large: Decimal = LARGE_AMOUNT, near_limit: Decimal = NEAR_LIMIT
     )
 
 
-def rule_alerts(ledger: Ledger, transactions: DataFrame, reason: Column) -> DataFrame:
+def rule_alerts(
+    ledger: Ledger, transactions: DataFrame, reason: Column, key_counts: DataFrame | None = None
+) -> DataFrame:
     """The transactions that have a ``reason``, with their account's IBAN and their owner's contact."""
     movements = transactions.where(has_known_type()).selectExpr(
         "id AS transaction_id", "account_id", "type_id", "amount", "transaction_date"
     )
     accounts = owned_accounts(ledger, ["iban", "withdrawal_limit", "transfer_limit"], ["name", "email"])
-    return lookup(movements, accounts, "account_id").withColumn("reason", reason).where("reason IS NOT NULL")
+    screened = lookup(movements, accounts, "account_id", key_counts=key_counts)
+    return screened.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def suspicious_transactions(
@@ -45,7 +49,8 @@ def suspicious_transactions(
     Limits apply to each transaction singly, so a limit of 0 flags every positive amount.
     """
     ledger = Ledger.of(spark, source)
-    alerts = rule_alerts(ledger, ledger.transactions, alert_reason(large, near_limit))
+    counts = transaction_counts(ledger, has_known_type())
+    alerts = rule_alerts(ledger, ledger.transactions, alert_reason(large, near_limit), counts)
     return (
         alerts.withColumns({"user_name": F.col("name"), "txn_type": type_name()})
         .select("transaction_id", "user_name", "email", "iban", "txn_type", "amount", "transaction_date", "reason")

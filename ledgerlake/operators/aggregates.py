@@ -54,6 +54,12 @@ def summarise(rows: DataFrame, keys: Sequence[Column | str], measures: Measures)
     )
 
 
+def as_summaries(rows: DataFrame, measures: Measures) -> DataFrame:
+    """Add the measures of each row alone, so that it can stand in for a summary."""
+    values = {name: F.col(m.value) if isinstance(m.value, str) else m.value for name, m in measures.items()}
+    return rows.withColumns(values)
+
+
 def recombine(summaries: DataFrame, keys: Sequence[Column | str], measures: Measures) -> DataFrame:
     """Combine rows that already hold the measures into one row per key."""
     return summarise(summaries, keys, {name: Measure(measure.combine, name) for name, measure in measures.items()})

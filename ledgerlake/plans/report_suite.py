@@ -15,8 +15,9 @@ from ledgerlake.operators.threads import side_by_side
 from ledgerlake.reports.accounts import account_ranking, transactions_with_owner
 from ledgerlake.reports.customers import top_customers_by_volume, top_depositors
 from ledgerlake.reports.trends import kpi_dashboard, monthly_deposit_trend
+from ledgerlake.sources.activity import SummedLedger
 from ledgerlake.sources.ledger import Ledger, Source
-from ledgerlake.sources.scratch import Output
+from ledgerlake.sources.scratch import Output, scratch_scope
 from ledgerlake.sources.store import TableStore
 
 REPORTS = (
@@ -45,16 +46,17 @@ def publish_reports(store: TableStore, ledger: Ledger) -> None:
     """
     state = _fingerprint(ledger)
 
-    def publish(report) -> None:
+    def publish(report, summed: Ledger) -> None:
         with store.change() as change:
-            change.replace(report.__name__, report(store.spark, ledger))
+            change.replace(report.__name__, report(store.spark, summed))
             change.record(report.__name__, state)
             change.record(SUITE, None)
 
-    with side_by_side() as start:
-        for report in REPORTS:
-            if store.progress(report.__name__) != state:
-                start(publish, report)
+    if outdated := [report for report in REPORTS if store.progress(report.__name__) != state]:
+        with scratch_scope(store.spark), side_by_side() as start:
+            summed = SummedLedger(ledger)
+            for report in outdated:
+                start(publish, report, summed)
     if store.progress(SUITE) != state:
         with store.change() as change:
             change.record(SUITE, state)

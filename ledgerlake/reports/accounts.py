@@ -11,10 +11,11 @@ from ledgerlake.functions.dates import month_label
 from ledgerlake.functions.money import beyond_overdraft, or_zero, signed_amount, wealth
 from ledgerlake.functions.transaction_types import has_known_type, has_type
 from ledgerlake.model import MONEY, TIME, TOTAL, WITHDRAWAL
-from ledgerlake.operators.aggregates import count, largest, summarise, total
+from ledgerlake.operators.aggregates import count, largest, recombine, summarise, total
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.joins import fits_broadcast, lookup
 from ledgerlake.operators.ordered import accumulate
+from ledgerlake.sources.activity import account_activity, transaction_counts
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.views import account_keys, is_active, latest_time, owned_accounts, totals_by_type, with_month
@@ -26,7 +27,12 @@ def transactions_with_owner(spark: SparkSession, source: Source, *, type_id: int
     Transactions whose account or owner is not stored are left out.
     """
     ledger = Ledger.of(spark, source)
-    named = lookup(ledger.transactions.where(has_type(type_id)), owned_accounts(ledger, owner=["name"]), "account_id")
+    named = lookup(
+        ledger.transactions.where(has_type(type_id)),
+        owned_accounts(ledger, owner=["name"]),
+        "account_id",
+        key_counts=transaction_counts(ledger, has_type(type_id)),
+    )
     return named.select("id", "account_id", "type_id", "amount", "transaction_date", "name")
 
 
@@ -39,7 +45,7 @@ def account_ranking(spark: SparkSession, source: Source, *, n: int = 10) -> Data
     ledger = Ledger.of(spark, source)
     accounts = (
         owned_accounts(ledger, ["iban", "balance", "stock_value"], [F.col("name").alias("owner_name")])
-        .join(summarise(ledger.transactions, ["account_id"], {"txn_count": count()}), "account_id", "left")
+        .join(recombine(account_activity(ledger), ["account_id"], {"txn_count": count()}), "account_id", "left")
         .withColumns({"wealth": wealth(), "txn_count": or_zero("txn_count")})
     )
     if not fits_broadcast(ledger.accounts):

@@ -12,14 +12,16 @@ from ledgerlake.model import DEPOSIT, MONEY, TIME, TOTAL
 from ledgerlake.operators.aggregates import Measures, count, largest, recombine, summarise, summarise_through, total
 from ledgerlake.operators.frames import shaped
 from ledgerlake.operators.ordered import with_ranks
+from ledgerlake.sources.activity import account_activity
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.views import account_owners, customers, owned_accounts, totals_by_type, volume, with_month
 
 
-def _largest_totals(ledger: Ledger, transactions: DataFrame, measures: Measures, n: int) -> DataFrame:
+def _largest_totals(ledger: Ledger, activity: DataFrame, measures: Measures, n: int) -> DataFrame:
     """The ``n`` stored customers with the largest ``total_amount``; ties go to the lower id."""
-    per_user = summarise_through(transactions, account_owners(ledger), "account_id", ["user_id"], measures)
+    pieces = {name: measure._replace(value=name) for name, measure in measures.items()}
+    per_user = summarise_through(activity, account_owners(ledger), "account_id", ["user_id"], pieces)
     named = per_user.join(customers(ledger, "name", "email"), "user_id")
     return named.orderBy(F.desc("total_amount"), "user_id").limit(n)
 
@@ -31,7 +33,7 @@ def top_customers_by_volume(spark: SparkSession, source: Source, *, n: int = 10)
     """
     ledger = Ledger.of(spark, source)
     # Everyone with a larger total is among the first n too, so ranking after the cut gives the global rank.
-    top = _largest_totals(ledger, ledger.transactions, volume(), n).withColumns(
+    top = _largest_totals(ledger, account_activity(ledger), volume(), n).withColumns(
         {
             "avg_amount": mean_amount("total_amount", "txn_count"),
             "volume_rank": F.rank().over(Window.orderBy(F.desc("total_amount"))),
@@ -50,7 +52,7 @@ def top_depositors(spark: SparkSession, source: Source, *, n: int = 10, type_id:
     Deposits are pooled over a customer's accounts and added as stored. Ties go to the lower id.
     """
     ledger = Ledger.of(spark, source)
-    deposits = ledger.transactions.where(has_type(type_id))
+    deposits = account_activity(ledger).where(has_type(type_id))
     return shaped(
         _largest_totals(ledger, deposits, {**volume(), "max_amount": largest("amount")}, n),
         f"user_id bigint, name string, email string, txn_count bigint, total_amount {TOTAL}, max_amount {MONEY}",

@@ -11,8 +11,9 @@ from ledgerlake.functions.dates import month_label
 from ledgerlake.functions.money import mean_amount, percent_change
 from ledgerlake.functions.transaction_types import has_type
 from ledgerlake.model import DEPOSIT, LARGE_AMOUNT, MONEY, TOTAL
-from ledgerlake.operators.aggregates import Measures, count, recombine, summarise, summarise_through
+from ledgerlake.operators.aggregates import Measures, as_summaries, count, recombine, summarise, summarise_through
 from ledgerlake.operators.frames import shaped, stack
+from ledgerlake.sources.activity import account_activity
 from ledgerlake.sources.ledger import Ledger, Source
 from ledgerlake.sources.views import account_owners, totals_by_type, volume, volume_and_range, with_month
 
@@ -62,8 +63,9 @@ def kpi_measures(large: Decimal) -> Measures:
 def kpi_dashboard(spark: SparkSession, source: Source, *, large: Decimal = LARGE_AMOUNT) -> DataFrame:
     """Give nine global indicators as label and text value. Without transactions the amounts are null."""
     ledger = Ledger.of(spark, source)
+    pieces = account_activity(ledger, large).withColumn("amount", F.col("total_amount"))
     activity = (
-        summarise(ledger.transactions, [], kpi_measures(large))
+        recombine(as_summaries(pieces, totals_by_type()), [], kpi_measures(large))
         .withColumn("avg_amount", mean_amount("total_amount", "txn_count"))
         .withColumns({name: F.when(F.col("txn_count") > 0, F.col(name)) for name in _MONEY_INDICATORS})
     )

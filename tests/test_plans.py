@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs import all_jobs
 from ledgerlake.operators import ordered, skew
 from ledgerlake.operators.graphs.page_rank import page_rank
+from ledgerlake.plans.report_suite import REPORTS
 from ledgerlake.sources import scratch
-from tests.support import account, settings, transaction, write_ledger
+from ledgerlake.sources.store import TableStore
+from tests.support import account, assert_same_rows, equivalent_sql, run_sql, settings, transaction, user, write_ledger
 
 JOBS = all_jobs()
 READ_ONLY = [
@@ -109,6 +111,22 @@ def test_the_repair_passes_over_whole_tables_only_six_times(spark, sample, tmp_p
     assert sum(size > max(sizes) / 2 for size in sizes) <= 6
 
 
+def test_the_reports_share_their_sums_whatever_the_keys(spark, tmp_path, no_broadcast, scanned):
+    hot = [transaction(id, 1, id % 3 + 1, id) for id in range(300)]
+    odd = [(7, 1, 1, 90000), (7, 1, 1, 90000), (8, None, 2, 5), (9, 2, None, 6), (10, 99, 1, 7), (11, 3, 2, 8)]
+    source = write_ledger(
+        tmp_path / "source",
+        bank_users=[user(1), user(2)],
+        bank_accounts=[account(1), account(2), account(3), account(4, owner=1)],
+        bank_transactions=hot + [transaction(*row) for row in odd],
+    )
+    JOBS["run_report_suite"](spark, source, tmp_path / "output")
+    assert sum("bank_transactions" in folder for folder in scanned) <= 7
+    store = TableStore(spark, tmp_path / "output")
+    for report in REPORTS:
+        assert_same_rows(store.read(report.__name__), run_sql(source, equivalent_sql(report)))
+
+
 def test_counts_name_the_hot_keys_and_their_slices(spark):
     counts = spark.range(1001).selectExpr("id", "IF(id = 7, 1000000000, 1) AS rows")
     (hash_of_seven,) = counts.where("id = 7").select(skew.key_hash(["id"])).first()
