@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import beyond_overdraft
@@ -16,9 +16,15 @@ from ledgerlake.sources.store import Change, TableStore
 
 CONTROL_TOTALS, STAGES_DONE = "control_totals", "end_to_end"
 
+# The tables in which posting numbers new rows.
+_NUMBERED = (TRANSACTIONS.name, AUDIT_LOGS.name)
 
-def control_totals(ledger: Ledger, stage: str) -> DataFrame:
-    """One row of counts and sums by which two states of the ledger can be compared."""
+
+def control_totals(ledger: Ledger, stage: str, largest_ids: Observation | None = None) -> DataFrame:
+    """One row of counts and sums by which two states of the ledger can be compared.
+
+    The same pass can tell ``largest_ids`` the largest transaction and audit id, under the names of their tables.
+    """
     contributions = stack(
         [
             ledger.users.selectExpr("1 AS user_count"),
@@ -27,13 +33,16 @@ def control_totals(ledger: Ledger, stage: str) -> DataFrame:
                 F.col("balance").alias("total_balance"),
                 beyond_overdraft(F.col("balance")).cast("int").alias("overdrawn_accounts"),
             ),
-            ledger.transactions.selectExpr("1 AS txn_count", "amount AS total_amount"),
-            ledger.audit_logs.selectExpr("1 AS audit_count"),
+            ledger.transactions.selectExpr("1 AS txn_count", "amount AS total_amount", f"id AS {TRANSACTIONS.name}"),
+            ledger.audit_logs.selectExpr("1 AS audit_count", f"id AS {AUDIT_LOGS.name}"),
         ]
     )
-    sums = (f"coalesce(sum({figure}), 0) AS {figure}" for figure in contributions.columns)
+    sums = (f"coalesce(sum({figure}), 0) AS {figure}" for figure in contributions.drop(*_NUMBERED).columns)
+    totals = contributions.selectExpr(*sums, *(f"max({table}) AS {table}" for table in _NUMBERED))
+    if largest_ids is not None:
+        totals = totals.observe(largest_ids, *(F.max(table).alias(table) for table in _NUMBERED))
     return shaped(
-        contributions.selectExpr(*sums).withColumn("stage", F.lit(stage)),
+        totals.withColumn("stage", F.lit(stage)),
         "stage string, user_count bigint, account_count bigint, txn_count bigint, audit_count bigint, "
         f"total_amount {TOTAL}, total_balance {TOTAL}, overdrawn_accounts bigint",
     )
@@ -48,12 +57,18 @@ def run_ledger_end_to_end(spark: SparkSession, source: Source, output: Output =
     """
     store, extracts = TableStore(spark, output), Ledger.of(spark, source)
 
-    def write_totals(change: Change, stage: str) -> None:
-        change.rewrite(CONTROL_TOTALS, control_totals(store.ledger(), stage), F.col("stage"), [stage])
+    def write_totals(change: Change, stage: str, largest_ids: Observation | None = None) -> None:
+        totals = control_totals(store.ledger(), stage, largest_ids)
+        change.rewrite(CONTROL_TOTALS, totals, F.col("stage"), [stage]).result()
+
+    def take_stock(change: Change) -> None:
+        write_totals(change, "loaded", largest_ids := Observation())
+        for table, largest_id in largest_ids.get.items():
+            change.start_ids_after(table, largest_id)
 
     preparing = (
         lambda change: change.seed(extracts, USERS, ACCOUNTS, TRANSACTIONS, AUDIT_LOGS),
-        lambda change: write_totals(change, "loaded"),
+        take_stock,
         lambda change: publish_reports(store, store.ledger()),
     )
     stages = (*preparing, lambda change: post_pending(store, extracts), lambda change: write_totals(change, "posted"))

@@ -284,6 +284,25 @@ def test_a_finished_run_posts_the_requests_that_arrive_later(spark, source, outp
     assert totals == [("loaded", 0, 0), ("posted", 1, 1)]
 
 
+def test_posting_after_the_first_totals_needs_no_scan_for_the_largest_ids(spark, source, output, monkeypatch):
+    write_ledger(
+        source,
+        bank_users=[user(1)],
+        bank_accounts=[account(1), account(2)],
+        bank_transactions=[transaction(id, 1, 2, 5) for id in (7, None, 7, 3)],
+        transfer_requests=[transfer_request(1, 1, 2, 5)],
+    )
+    counters = []
+
+    def note_counters(store, ledger):
+        counters.extend(store.progress(f"{table}.id") for table in ("bank_transactions", "audit_logs"))
+
+    monkeypatch.setattr("ledgerlake.plans.end_to_end.publish_reports", note_counters)
+    assert tuples(run_ledger_end_to_end(spark, source, output), "txn_count", "audit_count") == [(4, 0), (5, 1)]
+    assert tuples(TableStore(spark, output).read(transfers.JOURNAL), "transaction_id", "audit_id") == [(8, 1)]
+    assert counters == [7, 0]
+
+
 def test_the_repair_copes_with_null_keys_and_repeated_ids(spark, source, output):
     transactions = [(1, 2, 10), (2, 2, None), (None, 2, 30), (4, 1, 40), (4, 1, 40), (5, 3, 50), (6, None, 60)]
     details = [(4, 1, 10), (4, 1, 10), (4, 9, 11), (5, 2, None), (7, None, 30), (None, 1, 10), (8, 6, 60)]
