@@ -51,9 +51,11 @@ def suspicious_transactions(
     ledger = Ledger.of(spark, source)
     counts = transaction_counts(ledger, has_known_type())
     alerts = rule_alerts(ledger, ledger.transactions, alert_reason(large, near_limit), counts)
+    # A global sort reads its input twice, first for a sample. Shuffling the few alerts spares a second run of the join.
     return (
         alerts.withColumns({"user_name": F.col("name"), "txn_type": type_name()})
         .select("transaction_id", "user_name", "email", "iban", "txn_type", "amount", "transaction_date", "reason")
+        .repartition("transaction_id")
         .orderBy(F.desc("amount"), "transaction_id")
     )
 

@@ -161,6 +161,12 @@ def test_each_bank_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_customers_per_bank"))
 
 
+def test_sorting_the_alerts_does_not_run_the_join_again(spark, sample, capsys, no_broadcast):
+    JOBS["suspicious_transactions"](spark, sample).explain()
+    sampled_for_the_sort = capsys.readouterr().out.partition("Exchange rangepartitioning")[2].partition("Exchange")[0]
+    assert sampled_for_the_sort and "Join" not in sampled_for_the_sort
+
+
 def test_the_dashboard_scans_transactions_once(plan_of):
     assert plan_of("kpi_dashboard").count("bank_transactions.parquet") == 1
 
